@@ -51,7 +51,7 @@ def approx_active_staff(spark: SparkSession, data_dir: str, output_dir: str | No
     The sketches are brought up to date first. With the same ``output_dir`` that takes only the new facts.
     """
     store, columns = Store.at(spark, output_dir), ["topic", "month_start"]
-    extend_staff_sketches(Star.in_folder(spark, data_dir), store)
+    extend_staff_sketches(Star.at(spark, data_dir), store)
     return (
         store.read(STAFF_SKETCHES)
         .select(at_each_grain(SKETCH_GRAINS, columns), "entries", "staff")
@@ -62,7 +62,7 @@ def approx_active_staff(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def approx_hours_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median, 90th and 99th percentile of an entry's hours for each position and month."""
-    star = Star.in_folder(spark, data_dir)
+    star = Star.at(spark, data_dir)
     fractions = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     estimates = F.percentile_approx("standard_hours", list(fractions.values()), QUANTILE_ACCURACY)
     return (

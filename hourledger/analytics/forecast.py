@@ -22,7 +22,7 @@ def forecast_topic_hours(spark: SparkSession, data_dir: str, start: date = FOREC
 
     Next to each forecast stand the hours really booked, and those of the last month before as a baseline.
     """
-    star, hours, age = Star.in_folder(spark, data_dir), F.col("standard_hours"), F.col("age")
+    star, hours, age = Star.at(spark, data_dir), F.col("standard_hours"), F.col("age")
     credible = F.least(F.nanvl(hours, F.lit(0.0)), F.lit(MAX_CREDIBLE_HOURS)).cast("decimal(18, 6)")
     monthly = materialize(
         star.facts.join(star.dates, "date_id")

@@ -71,7 +71,7 @@ def attrition_risk(spark: SparkSession, data_dir: str, day: date = SCORING_DAY)
     nobody's own fate shapes their risk.
     """
     people = materialize(
-        career_features(Star.in_folder(spark, data_dir), day).withColumns(
+        career_features(Star.at(spark, data_dir), day).withColumns(
             {"fold": F.pmod(F.xxhash64("service_number"), F.lit(FOLDS)), "label": F.col("has_left").cast("double")}
         )
     )
@@ -121,7 +121,7 @@ def work_profile_clusters(
 
     Returns each employee's group and their distance from its mean.
     """
-    profiles, chapters = work_profiles(Star.in_folder(spark, data_dir))
+    profiles, chapters = work_profiles(Star.at(spark, data_dir))
     profiles = materialize(profiles)
     size = profiles.count()
     # k-means draws its start by position in the data, so the layout is fixed to get the same groups every time.

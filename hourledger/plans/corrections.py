@@ -108,10 +108,15 @@ def book_recovered_work(warehouse: Warehouse, run_date: date, at: datetime) -> D
 def restate_warehouse(warehouse: Warehouse, run_date: date, at: datetime) -> DataFrame:
     """Correct the stale facts and publish them with a mart rebuilt to match. Returns the corrections."""
     stale = restate(warehouse)
+    consolidate_mart(warehouse, run_date, at)
+    return stale
+
+
+def consolidate_mart(warehouse: Warehouse, run_date: date, at: datetime) -> None:
+    """Publish a mart rebuilt from all facts, with one row per group in place of the loads' partial sums."""
     state.save_state(warehouse, [recompute_mart(warehouse, run_date).cursor])
     check_and_log(warehouse, at)
     warehouse.publish()
-    return stale
 
 
 def retry_rejected_work(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:

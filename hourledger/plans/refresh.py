@@ -115,7 +115,7 @@ def refresh_from_tables(
 ) -> RunResult:
     """Run the daily job on a folder with the three raw tables."""
     delivery = Delivery.from_tables(Folder(spark, input_dir), run_date)
-    return refresh(Warehouse(spark, warehouse_dir), delivery, run_date, options)
+    return refresh(Warehouse.existing(spark, warehouse_dir), delivery, run_date, options)
 
 
 def refresh_from_workbooks(
@@ -123,7 +123,7 @@ def refresh_from_workbooks(
 ) -> RunResult:
     """Run the daily job on a drop folder with the forms as spreadsheet files."""
     delivery = Delivery.from_workbooks(list_drop_folders(spark, drop_dir), run_date)
-    return refresh(Warehouse(spark, warehouse_dir), delivery, run_date, options)
+    return refresh(Warehouse.existing(spark, warehouse_dir), delivery, run_date, options)
 
 
 def catch_up(source: Folder, warehouse_dir: str, run_dates: list[date]) -> DataFrame:
@@ -132,7 +132,7 @@ def catch_up(source: Folder, warehouse_dir: str, run_dates: list[date]) -> DataF
     Returns, per run, the sizes of the dimensions and the mart afterwards and the facts it added.
     """
     spark = source.spark
-    warehouse = Warehouse(spark, warehouse_dir)
+    warehouse = Warehouse.existing(spark, warehouse_dir)
     figures = [_run_figures(warehouse, warehouse.read(FACTS), RUN_DATE).limit(0)] if not run_dates else []
     for run_date in sorted(run_dates):
         delivery = Delivery.from_tables(source, run_date)

@@ -28,7 +28,7 @@ from hourledger.schemas import (
 )
 from hourledger.sources.folder import Folder, TableSource
 from hourledger.sources.store import publish_table
-from hourledger.sources.warehouse import Warehouse
+from hourledger.sources.warehouse import Warehouse, stored_tables
 from hourledger.star import Star
 
 # The length and range constraints of the star schema. Besides, no column but active_to may be null.
@@ -96,7 +96,7 @@ def require_sound_changes(warehouse: Warehouse) -> None:
 
 def check_stored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per table of the star schema, how many rows there are and how many break a not-null, length or range rule."""
-    source = Folder(spark, data_dir)
+    source = stored_tables(spark, data_dir)
     checked = count_rows({table.name: source.read(table) for table in STAR_TABLES}, "table_name", "checked_rows")
     violations = union_all(_rule_violations(table, source.read(table)) for table in STAR_TABLES)
     invalid = violations.groupBy("table_name").agg(
@@ -107,7 +107,7 @@ def check_stored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that break one of the five foreign keys of the star schema, with the rows that hold them."""
-    source = Folder(spark, data_dir)
+    source = stored_tables(spark, data_dir)
     return _missing_parents(source, {child: source.read(child) for child in FOREIGN_KEYS})
 
 
@@ -132,7 +132,7 @@ def check_unique_keys(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def check_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps, overlaps, reversed or empty intervals and versions that change nothing, in both histories."""
-    source = Folder(spark, data_dir)
+    source = stored_tables(spark, data_dir)
     return union_all(_history_problems(source.read(dimension.table), dimension) for dimension in (STAFF, RATES))
 
 
@@ -165,7 +165,7 @@ def _history_problems(versions: DataFrame, dimension: VersionedDimension) -> Dat
 
 def work_outside_validity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours booked while the employee was not employed, or under a rate-card point that had been withdrawn."""
-    star = Star.in_folder(spark, data_dir)
+    star = Star.at(spark, data_dir)
     by_point = (
         star.facts.join(star.dates, "date_id")
         .join(star.works, "work_id")

@@ -13,7 +13,7 @@ from hourledger.operators.quantiles import exact_quantiles
 from hourledger.operators.scd2 import covered_spans, covers, covers_a_day
 from hourledger.schemas import EMPLOYEES
 from hourledger.session import materialize
-from hourledger.sources.folder import Folder
+from hourledger.sources.warehouse import stored_tables
 
 PERSON = ["service_number"]
 
@@ -27,7 +27,7 @@ def monthly_headcount(spark: SparkSession, data_dir: str, as_of: date = REPORT_D
     this_month, first, end = F.lit(month_offset(as_of, 0)), F.col("first_month"), F.col("end_month")
     person, version = Window.partitionBy(*PERSON), F.struct("active_from", "emp_id", "position_name")
     ranges = (
-        Folder(spark, data_dir)
+        stored_tables(spark, data_dir)
         .read(EMPLOYEES)
         .groupBy(
             *PERSON,
@@ -63,7 +63,7 @@ def position_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     Successive versions in one position are one stay, even across a rehire.
     """
     in_order = {"keys": PERSON, "slices": ["active_from", id_slice("emp_id")], "order": ["active_from", "emp_id"]}
-    versions = Folder(spark, data_dir).read(EMPLOYEES).filter(covers_a_day())
+    versions = stored_tables(spark, data_dir).read(EMPLOYEES).filter(covers_a_day())
     stays = with_previous(versions, "position_from", F.col("position_name"), **in_order)
     stays = materialize(
         stays.filter(~F.col("position_name").eqNullSafe(F.col("position_from"))).select(
@@ -82,7 +82,7 @@ def position_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_retention(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """For each year's hires, the share employed on each anniversary up to ``as_of``. The rehired count again."""
-    employees = Folder(spark, data_dir).read(EMPLOYEES)
+    employees = stored_tables(spark, data_dir).read(EMPLOYEES)
     hires = employees.groupBy(*PERSON).agg(F.min("active_from").alias("hired"))
     day = F.add_months("hired", F.col("years_after") * 12)
 
@@ -115,7 +115,7 @@ def headcount_projection(
 
     today = F.lit(as_of)
     flows = materialize(
-        Folder(spark, data_dir)
+        stored_tables(spark, data_dir)
         .read(EMPLOYEES)
         .groupBy(*PERSON)
         .agg(position_on(F.add_months(today, -12)).alias("origin"), position_on(today).alias("position_name"))

@@ -10,6 +10,7 @@ from hourledger.operators.ordering import top_per_group
 from hourledger.operators.summaries import at_each_grain
 from hourledger.schemas import RATE_SNAPSHOTS
 from hourledger.sources.delivery import latest_snapshot
+from hourledger.sources.folder import Folder
 from hourledger.star import Star
 
 ROLLUP_GRAINS = {
@@ -26,7 +27,7 @@ FULL_WEEK_HOURS = 40
 def hours_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours, entries and exact distinct staff by topic and by position, per month and overall."""
     columns = ["topic", "position_name", "month_start"]
-    sums = Star.in_folder(spark, data_dir).totals("service_number", *columns)
+    sums = Star.at(spark, data_dir).totals("service_number", *columns)
     return (
         sums.select(at_each_grain(ROLLUP_GRAINS, columns), "service_number", "hours", "entries")
         .groupBy("grain", *columns)
@@ -41,7 +42,7 @@ def hours_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_employees_per_topic(spark: SparkSession, data_dir: str, places: int = 3) -> DataFrame:
     """The employees with the most hours on each topic in each month. Rounding noise does not decide a place."""
     group = ["topic", "month_start"]
-    sums = Star.in_folder(spark, data_dir).totals(*group, "service_number")
+    sums = Star.at(spark, data_dir).totals(*group, "service_number")
     leaders = top_per_group(sums, "place", group, [F.round("hours", 6).desc(), "service_number"], places)
     return leaders.select(*group, "place", "service_number", "hours")
 
@@ -56,7 +57,7 @@ def employee_hours_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     last_idle_month = F.coalesce(F.add_months(F.lead("month_start").over(by_month), -1), "month_start")
     months = F.posexplode(F.sequence("month_start", "until", F.expr("INTERVAL 1 MONTH")))
     return (
-        Star.in_folder(spark, data_dir)
+        Star.at(spark, data_dir)
         .totals("service_number", "month_start")
         .withColumn("until", last_idle_month)
         .select("service_number", "hours", months.alias("idle_months", "month_start"))
@@ -76,7 +77,7 @@ def weekly_overload(spark: SparkSession, data_dir: str, limit: float = FULL_WEEK
     """The days on which an employee's hours over the past seven days exceed a full working week."""
     week = Window.partitionBy("service_number").orderBy(F.unix_date("calendar_date")).rangeBetween(-6, 0)
     return (
-        Star.in_folder(spark, data_dir)
+        Star.at(spark, data_dir)
         .totals("service_number", "calendar_date")
         .select(
             "service_number",
@@ -94,7 +95,7 @@ def rate_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Work whose point is not on that card is unpriced and keeps its booked hours.
     """
-    star = Star.in_folder(spark, data_dir)
+    star = Star(Folder(spark, data_dir))
     usable = latest_snapshot(star.source.read(RATE_SNAPSHOTS)).filter(is_positive("ratio"))
     card = latest_per_key(usable, ["standard_id"], ["last_update_date", "rate_row_id"])
     piecework = (

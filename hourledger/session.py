@@ -15,6 +15,9 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Lets a few small files be split over the cores, and many small workbooks be packed into one task.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression makes building a plan four times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

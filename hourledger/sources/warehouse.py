@@ -3,20 +3,28 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourledger.operators.changes import diff_rows
 from hourledger.operators.keyed import assign_ids, union_all
 from hourledger.schemas import FOREIGN_KEYS, WAREHOUSE_TABLES, Table
 from hourledger.session import run_together
-from hourledger.sources.folder import Folder
+from hourledger.sources.folder import Folder, TableSource
 from hourledger.sources.store import Store
 
 
 class Warehouse(Store):
     """The ``stg``, ``dds`` and ``cdm`` layers at one location."""
 
+    @classmethod
+    def existing(cls, spark: SparkSession, location: str) -> "Warehouse":
+        """The warehouse at ``location``. A mistyped location raises an error instead of starting an empty one."""
+        warehouse = cls(spark, location)
+        if not warehouse.version:
+            raise FileNotFoundError(f"No warehouse has been created at {warehouse.location}.")
+        return warehouse
+
     @classmethod
     def cloned_from(cls, source: Folder, tables: Sequence[Table], location: str | None = None) -> "Warehouse":
         """A new warehouse that starts with some tables of ``source``; the others are empty.
@@ -61,3 +69,9 @@ class Warehouse(Store):
         if after[: len(before)] == before:
             before, after = [], after[len(before) :]
         return diff_rows(self.read(table, before), self.read(table, after), [table.id_column], table.columns)
+
+
+def stored_tables(spark: SparkSession, location: str) -> TableSource:
+    """The warehouse at ``location`` if there is one, else the folder of tables there."""
+    warehouse = Warehouse(spark, location)
+    return warehouse if warehouse.version else Folder(spark, location)

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourledger.schemas import DATES, EMPLOYEES, FACTS, STANDARD_POINTS, TOPICS, WORKS_INFO
-from hourledger.sources.folder import Folder, TableSource
+from hourledger.sources.folder import TableSource
+from hourledger.sources.warehouse import stored_tables
 
 EMPLOYEE = ("service_number", "employee_name", "position_name")
 
@@ -24,8 +25,9 @@ class Star:
         self.facts = source.read(FACTS) if facts is None else facts
 
     @classmethod
-    def in_folder(cls, spark: SparkSession, location: str) -> "Star":
-        return cls(Folder(spark, location))
+    def at(cls, spark: SparkSession, location: str) -> "Star":
+        """The star of a warehouse, or of a folder with its tables."""
+        return cls(stored_tables(spark, location))
 
     @cached_property
     def employees(self) -> DataFrame:

@@ -39,12 +39,14 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
     assert len(actual) == len(expected), f"found {len(actual)} rows, expected {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    """The result has the columns, types and rows of the statement."""
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:
+    """The result has the columns, types and rows of the statement. Returns the number of rows."""
     described = run_sql(f"DESCRIBE SELECT * FROM ({sql})", data_dir)
     expected_types = [(name, _DUCKDB_TYPES.get(kind, kind)) for name, kind, *_ in described]
     assert result.dtypes == expected_types, f"found {result.dtypes}, expected {expected_types}"
-    assert_same_rows(result.collect(), run_sql(sql, data_dir))
+    expected = run_sql(sql, data_dir)
+    assert_same_rows(result.collect(), expected)
+    return len(expected)
 
 
 def _is_same(found, wanted) -> bool:
