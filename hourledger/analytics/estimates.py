@@ -80,9 +80,10 @@ def frequent_work_texts(spark: SparkSession, data_dir: str, min_share: float = 0
     """
     is_hourly = is_blank("amount_sheets", "double") | (F.col("amount_sheets") == 0)
     texts = Folder(spark, data_dir).read(WORK_LOG).filter(is_hourly & ~is_blank("work_text")).select("work_text")
-    heavy = F.broadcast(heavy_buckets(texts, ["work_text"], min_share))  # at most 1 / min_share rows
+    bucket = hash_bucket(["work_text"], 1 << 16)
+    heavy = F.broadcast(heavy_buckets(texts, bucket, min_share))  # at most 1 / min_share rows
     return (
-        texts.join(heavy, hash_bucket(["work_text"]) == F.col("_bucket"))
+        texts.join(heavy, bucket == F.col("_bucket"))
         .groupBy("work_text")
         .agg(F.count("*").alias("entries"), F.max("_total").alias("total_entries"))
         .filter(F.col("entries") / F.col("total_entries") >= min_share)

@@ -22,6 +22,7 @@ FOLDS = 5
 
 MEAN_PROFILES = Table("models", "work_profiles")
 PROFILES_PER_PARTITION = 500_000
+MIN_PARTITIONS = 8
 
 
 def career_features(star: Star, day: date) -> DataFrame:
@@ -125,7 +126,7 @@ def work_profile_clusters(
     profiles = materialize(profiles)
     size = profiles.count()
     # k-means draws its start by position in the data, so the layout is fixed to get the same groups every time.
-    laid_out = profiles.repartition(size // PROFILES_PER_PARTITION + 1, "service_number")
+    laid_out = profiles.repartition(max(size // PROFILES_PER_PARTITION, MIN_PARTITIONS), "service_number")
     vectors = cut_lineage(
         laid_out.sortWithinPartitions("service_number").withColumn("features", array_to_vector("profile"))
     )

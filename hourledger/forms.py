@@ -20,6 +20,9 @@ from hourledger.schemas import (
 NO_TOPIC = "Вне темы"
 HOURLY_POINT = "0"
 
+# Timesheet lines that agree in these columns are the same entry, whoever typed them and wherever they stand.
+ENTRY = ("service_number", "work_date", "amount_sheets", "amount_hours", "topic", "standard_point", "work_text")
+
 
 @dataclass(frozen=True, eq=False)
 class Form:

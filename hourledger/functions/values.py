@@ -3,20 +3,20 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# What an empty text cell looks like after a spreadsheet export.
-BLANK_TEXTS = ("", "NaN")
-
 _PLAIN_NUMBER = "0." + "#" * 340  # room for the digits of the smallest double
 
 
+def blank_condition(column: str, data_type: str = "string") -> str:
+    """SQL for whether a cell was left empty, which exports write as null, empty text or NaN.
+
+    Nothing is trimmed: a single space is a value.
+    """
+    spelt_out = {"string": f" OR `{column}` IN ('', 'NaN')", "double": f" OR isnan(`{column}`)"}
+    return f"(`{column}` IS NULL{spelt_out.get(data_type, '')})"
+
+
 def is_blank(column: str, data_type: str = "string") -> Column:
-    """Whether a cell was left empty. Nothing is trimmed: a single space is a value."""
-    value = F.col(column)
-    if data_type == "string":
-        return value.isNull() | value.isin(*BLANK_TEXTS)
-    if data_type == "double":
-        return value.isNull() | F.isnan(value)
-    return value.isNull()
+    return F.expr(blank_condition(column, data_type))
 
 
 def is_positive(column: str) -> Column:
@@ -31,7 +31,7 @@ def standard_hours(sheets: str = "amount_sheets", hours: str = "amount_hours", r
 
 def number_to_text(number: Column) -> Column:
     """The shortest plain decimal that reads back as the same double: 8, 2.5, 10000000, 0.0001."""
-    # Before version 19 the JVM prints some huge round numbers with noise, such as 2e23 as 1.9999999999999998E23.
+    # Before version 19 the JVM prints some huge numbers with noise, such as 2e23 as 1.9999999999999998E23.
     rounded = F.format_string("%.14e", number)
     denoised = F.when(rounded.try_cast("double") == number, rounded.try_cast("decimal(38, 0)").cast("string"))
     plain = F.call_function("format_number", number + 0.0, F.lit(_PLAIN_NUMBER))

@@ -23,6 +23,11 @@ def diff_rows(before: DataFrame, after: DataFrame, keys: Sequence[str], columns:
     )
 
 
+def as_inserts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The feed that inserts ``rows``."""
+    return rows.selectExpr(*keys, "'INSERT' AS action_name", "if(false, struct(*), NULL) AS OLD", "struct(*) AS NEW")
+
+
 def change_image(old: Column, new: Column) -> Column:
     """A change as JSON: the new row for an insert, the old for a delete, and both for an update."""
     action = F.col("action_name")

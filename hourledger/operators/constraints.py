@@ -2,12 +2,12 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourledger.functions.values import is_blank
+from hourledger.functions.values import blank_condition
+from hourledger.operators.joins import narrowed_to
 from hourledger.operators.keyed import union_all
 
 
@@ -31,18 +31,19 @@ class Rule:
     def required(self) -> bool:
         return self.default is None and not self.optional
 
-    def blank(self, rows: DataFrame) -> Column:
+    def blank(self, rows: DataFrame) -> str:
+        """The SQL condition for a blank value."""
         if self.null_only:
-            return F.isnull(self.column)
-        return is_blank(self.column, rows.schema[self.column].dataType.simpleString())
+            return f"`{self.column}` IS NULL"
+        return blank_condition(self.column, rows.schema[self.column].dataType.simpleString())
 
-    def limits(self) -> dict[str, Column]:
-        """The conditions that a filled value must meet, by the name of the rule."""
+    def limits(self) -> dict[str, str]:
+        """The SQL conditions that a filled value must meet, by the name of the rule."""
         limits = {}
         if self.max_length is not None:
-            limits["too_long"] = F.length(self.column) <= self.max_length
+            limits["too_long"] = f"length(`{self.column}`) <= {self.max_length}"
         if self.allowed is not None:
-            limits["range"] = F.expr(self.allowed)
+            limits["range"] = f"({self.allowed})"
         return limits
 
 
@@ -51,14 +52,14 @@ def keeps_rules(rows: DataFrame, rules: Sequence[Rule]) -> Column:
     conditions = []
     for rule in rules:
         blank, limits = rule.blank(rows), rule.limits().values()
-        conditions += [~blank, *limits] if rule.required else [blank | limit for limit in limits]
-    return reduce(lambda left, right: left & right, conditions)
+        conditions += [f"NOT {blank}", *limits] if rule.required else [f"({blank} OR {limit})" for limit in limits]
+    return F.expr(" AND ".join(conditions))
 
 
 def valid_rows(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The rows that break no rule, with defaults in place of their blanks."""
     filled = {
-        rule.column: F.when(rule.blank(rows), rule.default).otherwise(F.col(rule.column))
+        rule.column: F.when(F.expr(rule.blank(rows)), rule.default).otherwise(F.col(rule.column))
         for rule in rules
         if rule.default is not None
     }
@@ -69,11 +70,10 @@ def invalid_rows(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The other rows, unchanged, with ``violations``: an array of ``column_name`` and broken ``rule``."""
     findings = []
     for rule in rules:
-        broken = F.when(rule.blank(rows), "required" if rule.required else None)
-        for name, limit in rule.limits().items():
-            broken = broken.when(~limit, name)
-        findings.append(F.struct(F.lit(rule.column).alias("column_name"), broken.alias("rule")))
-    violations = F.filter(F.array(*findings), lambda finding: finding["rule"].isNotNull())
+        cases = [f"WHEN {rule.blank(rows)} THEN " + ("'required'" if rule.required else "NULL")]
+        cases += [f"WHEN NOT {limit} THEN '{name}'" for name, limit in rule.limits().items()]
+        findings.append(f"struct('{rule.column}' AS column_name, CASE {' '.join(cases)} END AS rule)")
+    violations = F.expr(f"filter(array({', '.join(findings)}), finding -> finding.rule IS NOT NULL)")
     return rows.filter(~keeps_rules(rows, rules)).withColumn("violations", violations)
 
 
@@ -100,14 +100,15 @@ def missing_parents(child: DataFrame, parents: Mapping[str, DataFrame]) -> DataF
     Returns ``column_name``, ``missing_id``, the number of ``child_rows`` and the ``first_row_id`` among them.
     All foreign keys share one scan, and only distinct ids are shuffled.
     """
+    pointer = ["column_name", "missing_id"]
     used = (
         child.select(F.col(child.columns[0]).alias("row_id"), *parents)
-        .unpivot("row_id", list(parents), "column_name", "missing_id")
-        .groupBy("column_name", "missing_id")
+        .unpivot("row_id", list(parents), *pointer)
+        .groupBy(*pointer)
         .agg(F.count("*").alias("child_rows"), F.min("row_id").alias("first_row_id"))
     )
     known = union_all(
-        parent.select(F.lit(column).alias("column_name"), F.col(column).alias("missing_id"))
+        narrowed_to(parent.select(column), child, [column]).select(F.lit(column), column).toDF(*pointer)
         for column, parent in parents.items()
     )
-    return used.join(known, ["column_name", "missing_id"], "left_anti")
+    return used.join(known, pointer, "left_anti")

@@ -12,21 +12,24 @@ from pyspark.sql import functions as F
 
 from hourledger.session import cut_lineage
 
-HASH_BUCKETS = 1 << 16
+# Salted pieces land on tasks at random, so they are cut well below a task's fair share of the rows.
+PIECES_PER_TASK = 16
+# Keys are salted by hash bucket. This many buckets to a piece keep the copied part of a table to a few percent.
+BUCKETS_PER_PIECE = 64
 
 
-def hash_bucket(keys: Sequence[str]) -> Column:
-    """A number below ``HASH_BUCKETS`` that depends on the key values alone."""
-    return F.pmod(F.xxhash64(*keys), F.lit(HASH_BUCKETS))
+def hash_bucket(keys: Sequence[str], buckets: int) -> Column:
+    """A number below ``buckets`` that depends on the key values alone."""
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets))
 
 
-def heavy_buckets(rows: DataFrame, keys: Sequence[str], min_share: float) -> DataFrame:
-    """Each hash ``_bucket`` that holds at least ``min_share`` of the rows, with its ``_share`` of the ``_total``.
+def heavy_buckets(rows: DataFrame, bucket: Column, min_share: float) -> DataFrame:
+    """Each ``_bucket`` that holds at least ``min_share`` of the rows, with its ``_share`` of the ``_total``.
 
     Every key that frequent lies in one of them, and there are at most ``1 / min_share``. Counting buckets
-    instead of keys keeps the shuffle small however many distinct keys there are.
+    instead of keys keeps the shuffle small however many or long the keys are.
     """
-    counts = rows.groupBy(hash_bucket(keys).alias("_bucket")).count()
+    counts = rows.groupBy(bucket.alias("_bucket")).count()
     counts = counts.withColumn("_total", counts.agg(F.sum("count")).scalar())
     return counts.selectExpr("_bucket", "count / _total AS _share", "_total").filter(F.col("_share") >= min_share)
 
@@ -50,20 +53,31 @@ def lookup_join(
     return rows.join(table.withColumnsRenamed(renamed), conditions, how).drop("_salt", *renamed.values())
 
 
+def narrowed_to(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A large ``table`` less most of what matches none of ``rows``, provided that takes no shuffle.
+
+    Spark cannot broadcast the kept side of an outer or anti join, and would shuffle the whole table for the sake
+    of a few rows. Their key hashes can still be broadcast, to thin the table out as it is read.
+    """
+    if _fits_broadcast(table):
+        return table
+    hashes = rows.select(F.xxhash64(*on).alias("_hash")).distinct()
+    return table.join(hashes, F.xxhash64(*on) == F.col("_hash"), "left_semi") if _fits_broadcast(hashes) else table
+
+
 def _fits_broadcast(table: DataFrame) -> bool:
     estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return int(str(estimate)) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def _salt_heavy_keys(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    piece = 1 / (4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    heavy = heavy_buckets(rows, on, piece).select("_bucket", F.ceil(F.col("_share") / piece).alias("_pieces"))
-    heavy = F.broadcast(cut_lineage(heavy))  # at most four rows per shuffle partition
-    pieces = F.coalesce("_pieces", F.lit(1))
+    all_pieces = PIECES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucket = hash_bucket(on, all_pieces * BUCKETS_PER_PIECE)
+    heavy = F.broadcast(cut_lineage(heavy_buckets(rows, bucket, 1 / all_pieces)))  # at most all_pieces rows
+    pieces = F.coalesce(F.ceil(F.col("_share") * all_pieces), F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(heavy, hash_bucket(on) == F.col("_bucket"), "left")
-        return marked.select(*side.columns, salt.alias("_salt"))
+        return side.join(heavy, bucket == F.col("_bucket"), "left").select(*side.columns, salt.alias("_salt"))
 
     # The salt comes from the row's content, so a retried task sends each row where it went before.
     return (

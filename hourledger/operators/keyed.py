@@ -6,9 +6,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hourledger.operators.joins import HASH_BUCKETS, hash_bucket
+from hourledger.operators.joins import hash_bucket
 from hourledger.operators.ordering import Columns, with_rank
 
+ID_BUCKETS = 1 << 16
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more frames with the same column names, repeats included."""
@@ -38,10 +40,10 @@ def assign_ids(
 
     If several rows share their keys, name their ``order`` and its ``slices``: ids then rise in that order.
     """
-    bucketed = rows.withColumn("_bucket", hash_bucket(keys))
+    bucketed = rows.withColumn("_bucket", hash_bucket(keys, ID_BUCKETS))
     if order:
         ranked = with_rank(bucketed, "_rank", ["_bucket"], slices, order)
     else:
         ranked = bucketed.withColumn("_rank", F.row_number().over(Window.partitionBy("_bucket").orderBy(*keys)))
-    new_id = (F.col("_rank").cast("bigint") - 1) * HASH_BUCKETS + F.col("_bucket") + (after + 1)
+    new_id = (F.col("_rank").cast("bigint") - 1) * ID_BUCKETS + F.col("_bucket") + (after + 1)
     return ranked.select(new_id.alias(name), *rows.columns)

@@ -3,10 +3,11 @@
 A backup is a store of its own, in a folder named after its time. It is finished once it is published.
 """
 
+from collections.abc import Mapping
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from hourledger.operators.summaries import count_rows
 from hourledger.schemas import Table
@@ -37,8 +38,17 @@ def take_backup(warehouse: Store, at: datetime, backups_dir: str | None = None,
     if backup.version:
         return backup
     base = latest_backup(spark, backups_dir) if incremental else None
-    copies = [partial(_copy_table, table, warehouse, backup, base) for table in warehouse.tables()]
-    counts, *_ = run_together(spark, partial(_row_counts, warehouse), *copies)
+    counts, to_copy = {}, {}
+    for table in warehouse.tables():
+        folders, held = warehouse.folders(table), base.notes["copied_from"].get(table.path) if base else None
+        is_extension = bool(held) and folders[: len(held)] == held
+        backup.link(table, base.folders(table) if is_extension else [], warehouse.schema_of(table))
+        counts[table.path] = base.notes["row_counts"][table.path] if is_extension else 0
+        if new := folders[len(held) :] if is_extension else folders:
+            to_copy[table] = warehouse.read(table, new)
+    copies = [partial(backup.append, table, rows) for table, rows in to_copy.items()]
+    for path, count in run_together(spark, partial(_row_counts, to_copy), *copies)[0].items():
+        counts[path] += count
     backup.notes = {
         "stamp": stamp,
         "row_counts": counts,
@@ -61,26 +71,20 @@ def restore_backup(backup: Store, warehouse: Store) -> None:
         raise UnusableBackup(f"There is no finished backup at {backup.location}.")
     for table in warehouse.tables():
         warehouse.clear(table)
-    run_together(backup.spark, *(partial(_copy_table, table, backup, warehouse) for table in backup.tables()))
-    found = _row_counts(warehouse)
+    tables = backup.tables()
+    copies = run_together(backup.spark, *(partial(_restore_table, table, backup, warehouse) for table in tables))
+    found = _row_counts(dict(zip(tables, copies)))
     if wrong := [path for path, recorded in backup.notes["row_counts"].items() if found[path] != recorded]:
         raise UnusableBackup(f"{', '.join(wrong)} in {backup.location}: not the recorded number of rows.")
     warehouse.notes = backup.notes["warehouse_notes"]
     warehouse.publish()
 
 
-def _copy_table(table: Table, source: Store, target: Store, base: Store | None = None) -> None:
-    folders, shared = source.folders(table), []
-    held = base.notes["copied_from"].get(table.path) if base else None
-    if held and folders[: len(held)] == held:
-        folders, shared = folders[len(held) :], base.folders(table)
-    target.link(table, shared, source.schema_of(table))
-    if folders:
-        target.append(table, source.read(table, folders))
+def _restore_table(table: Table, backup: Store, warehouse: Store) -> DataFrame:
+    warehouse.link(table, [], backup.schema_of(table))
+    return warehouse.append(table, backup.read(table)) if backup.folders(table) else warehouse.read(table)
 
 
-def _row_counts(store: Store) -> dict[str, int]:
-    counts = {table.path: 0 for table in store.tables()}
-    if filled := {table.path: store.read(table) for table in store.tables() if store.folders(table)}:
-        counts.update(count_rows(filled, "path").collect())
-    return counts
+def _row_counts(tables: Mapping[Table, DataFrame]) -> dict[str, int]:
+    frames = {table.path: rows for table, rows in tables.items()}
+    return dict(count_rows(frames, "path").collect()) if frames else {}

@@ -6,15 +6,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourledger.audit.trail import log_changes
 from hourledger.defaults import RUN_DATE
 from hourledger.forms import TIMESHEET
 from hourledger.operators.keyed import upsert_by_key
 from hourledger.plans import state
 from hourledger.plans.dimensions import RATES, STAFF, add_work_info, merge_list
 from hourledger.plans.facts import REJECTED_WORK, append_facts, keep_rejects
-from hourledger.plans.mart import extend_mart, recompute_mart
+from hourledger.plans.mart import MartLoad, extend_mart, recompute_mart
 from hourledger.plans.pricing import is_matched, match_versions
-from hourledger.plans.refresh import check_and_log
+from hourledger.quality.stored import require_sound_changes
 from hourledger.schemas import (
     DATES,
     EMPLOYEES,
@@ -99,9 +100,7 @@ def book_recovered_work(warehouse: Warehouse, run_date: date, at: datetime) -> D
     """Retry the rejects and publish the recovered lines as facts and mart rows. Returns the new facts."""
     recovered = retry_rejects(warehouse)
     facts = append_facts(warehouse, recovered, recovered, ("log_id", "received_on"))
-    state.save_state(warehouse, [extend_mart(warehouse, run_date).cursor])
-    check_and_log(warehouse, at)
-    warehouse.publish()
+    _publish_audited(warehouse, extend_mart(warehouse, run_date), at)
     return facts
 
 
@@ -114,8 +113,12 @@ def restate_warehouse(warehouse: Warehouse, run_date: date, at: datetime) -> Dat
 
 def consolidate_mart(warehouse: Warehouse, run_date: date, at: datetime) -> None:
     """Publish a mart rebuilt from all facts, with one row per group in place of the loads' partial sums."""
-    state.save_state(warehouse, [recompute_mart(warehouse, run_date).cursor])
-    check_and_log(warehouse, at)
+    _publish_audited(warehouse, recompute_mart(warehouse, run_date), at)
+
+
+def _publish_audited(warehouse: Warehouse, mart: MartLoad, at: datetime) -> None:
+    state.save_state(warehouse, [mart.cursor])
+    run_together(warehouse.spark, partial(require_sound_changes, warehouse), partial(log_changes, warehouse, at))
     warehouse.publish()
 
 

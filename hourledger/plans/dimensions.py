@@ -5,12 +5,15 @@ The functions that take ``data_dir`` run one such step on a private clone of the
 
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourledger.defaults import RUN_DATE
 from hourledger.forms import RATE_CARD, STAFF_LIST, TIMESHEET, Form
+from hourledger.operators.joins import narrowed_to
+from hourledger.operators.keyed import assign_ids
 from hourledger.operators.scd2 import Versioning, merge_versions, with_version_numbers
 from hourledger.plans import state
 from hourledger.plans.pricing import with_rate
@@ -76,17 +79,24 @@ def merge_list(
         warehouse.replace(table, merged)
         return state.greatest_entry(listed.filter(is_change), spec.changed_on, dimension.mark_key, "last_date")
 
-    return run_together(warehouse.spark, merge, lambda: stage(warehouse, dimension.form, listed))[0]
+    return run_together(warehouse.spark, merge, partial(stage, warehouse, dimension.form, listed))[0]
 
 
-def add_missing(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
+def add_missing(warehouse: Warehouse, table: Table, rows: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Insert those of ``rows`` that an insert-only dimension lacks, and return all of them with their ids.
 
-    The stored dimension is read once. Later lookups use the result, which is only as large as the load.
+    The dimension, or the part of it given as ``stored``, is read once. Later lookups use the result, which is
+    only as large as the load.
     """
     keys, is_stored = list(UNIQUE_KEYS[table]), F.col(table.id_column).isNotNull()
-    found = materialize(rows.distinct().join(warehouse.read(table).select(table.id_column, *keys), keys, "left"))
-    added = warehouse.insert(table, found.filter(~is_stored).drop(table.id_column), keys)
+    stored = (warehouse.read(table) if stored is None else stored).select(table.id_column, *keys)
+    found, last_id = run_together(
+        warehouse.spark,
+        partial(materialize, rows.distinct().join(narrowed_to(stored, rows, keys), keys, "left")),
+        partial(warehouse.last_id, table),
+    )
+    unseen = found.filter(~is_stored).drop(table.id_column)
+    added = warehouse.append(table, assign_ids(unseen, table.id_column, last_id, keys))
     return added.unionByName(found.filter(is_stored))
 
 
@@ -107,7 +117,11 @@ def add_dates(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
 def add_work_info(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Lines without a rate version are skipped; whether their employee is known does not matter."""
     rated = lines.filter(F.col("standard_point_id").isNotNull())
-    return add_missing(warehouse, WORKS_INFO, rated.select(*UNIQUE_KEYS[WORKS_INFO]))
+    # This dimension is as large as the facts, but most of it belongs to rates that are no longer in use.
+    point = ["standard_point_id"]
+    in_use = warehouse.read(STANDARD_POINTS).join(rated.select(*point).distinct(), point, "left_semi")
+    stored = narrowed_to(warehouse.read(WORKS_INFO), in_use, point)
+    return add_missing(warehouse, WORKS_INFO, rated.select(*UNIQUE_KEYS[WORKS_INFO]), stored)
 
 
 def load_employees(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:

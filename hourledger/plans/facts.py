@@ -6,7 +6,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourledger.forms import TIMESHEET
+from hourledger.forms import ENTRY, TIMESHEET
+from hourledger.operators.joins import narrowed_to
 from hourledger.operators.keyed import assign_ids
 from hourledger.plans import state
 from hourledger.plans.dimensions import add_dates, add_topics, add_work_info
@@ -63,9 +64,12 @@ def keep_rejects(warehouse: Warehouse, lines: DataFrame, tried: DataFrame) -> No
     Earlier rejects wait there for a retry, unless they came again among the lines ``tried`` in this load.
     """
     judged = with_outcome(lines.select(*WORK_LOG.columns), warehouse.read(EMPLOYEES), warehouse.read(STANDARD_POINTS))
-    same_line = ["source_file", "source_row", "service_number", "work_date"]
-    waiting = warehouse.read(REJECTED_WORK).join(tried, same_line, "left_anti")
-    warehouse.replace(REJECTED_WORK, waiting.unionByName(judged.filter(F.col("outcome") != LOADED)))
+    rejects = judged.filter(F.col("outcome") != LOADED)
+    if warehouse.folders(REJECTED_WORK):
+        waiting, same_line = warehouse.read(REJECTED_WORK), ["source_file", *ENTRY]
+        again = narrowed_to(tried.select(*same_line), waiting, same_line).distinct()
+        rejects = rejects.unionByName(waiting.join(again, same_line, "left_anti"))
+    warehouse.replace(REJECTED_WORK, rejects)
 
 
 def load_work(warehouse: Warehouse, staged: DataFrame) -> DataFrame:

@@ -31,12 +31,13 @@ from hourledger.schemas import (
     EMPLOYEES,
     FACTS,
     HISTORY_MART,
+    LOAD_INFO,
     RECENT_MART,
     STAFF_SNAPSHOTS,
     STANDARD_POINTS,
     STAR_TABLES,
 )
-from hourledger.session import run_together
+from hourledger.session import run_together, short_lived_tables
 from hourledger.sources.delivery import Delivery
 from hourledger.sources.folder import Folder
 from hourledger.sources.warehouse import Warehouse
@@ -55,7 +56,7 @@ class RunOptions:
 
     ``started_at`` stamps the backup and the audit entries; by default it is the run date's scheduled start.
     A ``strict`` run refuses a delivery with any invalid row, instead of setting such rows aside.
-    ``after_step`` is told of each finished step: backup, staging, facts, mart and checks.
+    ``after_step`` is told of each finished step: backup, staging, facts, checks and state.
     """
 
     started_at: datetime | None = None
@@ -73,43 +74,49 @@ class RunResult:
 
 
 def refresh(warehouse: Warehouse, delivery: Delivery, run_date: date, options: RunOptions = RunOptions()) -> RunResult:
-    """Load one delivery and publish the outcome."""
-    spark, started_at = warehouse.spark, options.started_at or scheduled_start(run_date)
+    """Back the warehouse up, load one delivery and publish the outcome."""
+    started_at = options.started_at or scheduled_start(run_date)
     take_backup(warehouse, started_at, options.backups_dir, incremental=True)
     options.after_step("backup")
-
     if options.strict:
         require_valid(warehouse, delivery.by_form())
     if delivery.unreadable_files is not None:
         warehouse.replace(UNREADABLE_FILES, delivery.unreadable_files)
+    with short_lived_tables(warehouse.spark):
+        result = _load(warehouse, delivery, run_date, started_at, options.after_step)
+    warehouse.publish()
+    return result
+
+
+def _load(
+    warehouse: Warehouse, delivery: Delivery, run_date: date, at: datetime, after_step: Callable[[str], None]
+) -> RunResult:
     staged, staff_mark, rates_mark = run_together(
-        spark,
+        warehouse.spark,
         partial(stage, warehouse, TIMESHEET, delivery.work_log),
         partial(merge_list, warehouse, STAFF, delivery.staff, run_date),
         partial(merge_list, warehouse, RATES, delivery.rates, run_date),
     )
-    options.after_step("staging")
+    after_step("staging")
 
     facts = load_work(warehouse, staged)
-    options.after_step("facts")
-
-    mart, work_marks = run_together(
-        spark, partial(extend_mart, warehouse, run_date), partial(advanced_marks, warehouse, staged, facts)
+    after_step("facts")
+
+    mart, work_marks, *_ = run_together(
+        warehouse.spark,
+        partial(extend_mart, warehouse, run_date),
+        partial(advanced_marks, warehouse, staged, facts),
+        partial(require_sound_changes, warehouse),
+        partial(log_changes, warehouse, at, STAR_TABLES),
     )
-    save_state(warehouse, [staff_mark, rates_mark, work_marks, mart.cursor])
-    options.after_step("mart")
+    after_step("checks")
 
-    check_and_log(warehouse, started_at)
-    options.after_step("checks")
-    warehouse.publish()
+    save_state(warehouse, [staff_mark, rates_mark, work_marks, mart.cursor])
+    log_changes(warehouse, at, [LOAD_INFO])
+    after_step("state")
     return RunResult(facts, mart.rows)
 
 
-def check_and_log(warehouse: Warehouse, at: datetime) -> None:
-    """The last step before publishing: check the constraints of the pending changes and audit them."""
-    run_together(warehouse.spark, partial(require_sound_changes, warehouse), partial(log_changes, warehouse, at))
-
-
 def refresh_from_tables(
     spark: SparkSession, input_dir: str, warehouse_dir: str, run_date: date, options: RunOptions = RunOptions()
 ) -> RunResult:

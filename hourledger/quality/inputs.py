@@ -79,11 +79,11 @@ def match_unknown_employees(spark: SparkSession, data_dir: str, max_edits: int =
         .dropna(subset=typed)
         .groupBy(*typed)
         .agg(F.count("*").alias("entries"))
-        .join(employees, "service_number", "left_anti")
+        .join(employees.select("service_number").distinct(), "service_number", "left_anti")
         .select("*", folded_name)
     )
     namesakes = employees.select(folded_name, F.col("service_number").alias("candidate"))
-    namesakes = namesakes.join(unknown, "name", "left_semi")
+    namesakes = namesakes.join(unknown.select("name").distinct(), "name", "left_semi")
     suggestions = (
         edit_distance_join(unknown, namesakes, ["name"], "service_number", "candidate", max_edits)
         .groupBy("name", "service_number")

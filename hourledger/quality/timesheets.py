@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourledger.defaults import REPORT_DATE, RUN_DATE
+from hourledger.forms import ENTRY
 from hourledger.functions.values import is_blank, is_positive
 from hourledger.operators.quantiles import cumulative_weights, exact_quantiles, quantile
 from hourledger.operators.scd2 import is_open
@@ -14,17 +15,18 @@ from hourledger.session import materialize
 from hourledger.sources.delivery import latest_snapshot
 from hourledger.sources.folder import Folder
 
-# Lines that agree in these raw values are the same entry, whoever typed them into whichever file.
-ENTRY = ("service_number", "work_date", "amount_sheets", "amount_hours", "topic", "standard_point", "work_text")
-
 LATE_AFTER_DAYS = 7
 
 
 def duplicate_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Entries booked more than once, within a file or across files. A load counts every copy."""
+    """Entries booked more than once, within a file or across files. A load counts every copy.
+
+    Hashes are counted first, so only the few lines whose hash repeats are grouped by their whole text.
+    """
+    log = Folder(spark, data_dir).read(WORK_LOG).withColumn("hash", F.xxhash64(*ENTRY))
+    repeated = materialize(log.groupBy("hash").count().filter(F.col("count") > 1).select("hash"))
     return (
-        Folder(spark, data_dir)
-        .read(WORK_LOG)
+        log.join(repeated, "hash", "left_semi")
         .groupBy(*ENTRY)
         .agg(
             F.min("log_id").alias("first_log_id"),

@@ -2,19 +2,25 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from hourledger.sources.files import file_system_of
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Timesheets compress well. Without this, a table many times the broadcast limit would pass for a small one.
+    "spark.sql.sources.fileCompressionFactor": "5",
     # Lets a few small files be split over the cores, and many small workbooks be packed into one task.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -23,6 +29,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_short_lived: ContextVar[list[str]] = ContextVar("short_lived_tables")
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's settings. Under ``spark-submit``, leave ``master`` to the cluster."""
@@ -61,9 +69,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     path = scratch_dir(rows.sparkSession, "rows")
     rows.write.parquet(path)
+    _short_lived.get([]).append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def short_lived_tables(spark: SparkSession) -> Iterator[None]:
+    """On leaving the block, remove the scratch tables that ``materialize`` has made within it, and no others."""
+    made = []
+    outer = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(outer)
+        for path in made:
+            file_system, table = file_system_of(spark, path)
+            file_system.delete(table, True)
+
+
 def cut_lineage(rows: DataFrame) -> DataFrame:
     """A reliable checkpoint of ``rows``, for loops and other results whose size does not steer a join."""
     checkpoint_dir(rows.sparkSession)
@@ -76,5 +99,5 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     The steps inherit the caller's job group. If one fails, its error is raised after all have ended.
     """
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]

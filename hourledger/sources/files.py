@@ -2,30 +2,32 @@
 
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _open(spark: SparkSession, path: str):
+def file_system_of(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's ``FileSystem`` and ``Path`` for a path."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
 
 
 def qualify(spark: SparkSession, path: str) -> str:
     """``path`` as an absolute address with its scheme."""
-    file_system, target = _open(spark, path)
+    file_system, target = file_system_of(spark, path)
     return file_system.makeQualified(target).toString()
 
 
 def list_matches(spark: SparkSession, pattern: str, last: int | None = None) -> list[str]:
     """The paths that match a glob, in order of their names; with ``last``, only so many from the end."""
-    file_system, target = _open(spark, pattern)
+    file_system, target = file_system_of(spark, pattern)
     found = file_system.globStatus(target) or []
     start = 0 if last is None else max(len(found) - last, 0)
     return [found[index].getPath().toString() for index in range(start, len(found))]
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    file_system, target = _open(spark, path)
+    file_system, target = file_system_of(spark, path)
     stream = file_system.open(target)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -35,7 +37,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Make a file appear whole or not at all. Raises ``FileExistsError`` rather than replace one."""
-    file_system, target = _open(spark, path)
+    file_system, target = file_system_of(spark, path)
     draft = target.suffix(f".{uuid.uuid4().hex}.draft")
     stream = file_system.create(draft, False)
     try:

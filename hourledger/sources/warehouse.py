@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourledger.operators.changes import diff_rows
+from hourledger.operators.changes import as_inserts, diff_rows
 from hourledger.operators.keyed import assign_ids, union_all
 from hourledger.schemas import FOREIGN_KEYS, WAREHOUSE_TABLES, Table
 from hourledger.session import run_together
@@ -67,7 +67,7 @@ class Warehouse(Store):
         """
         before, after = self.folders(table, published=True), self.folders(table)
         if after[: len(before)] == before:
-            before, after = [], after[len(before) :]
+            return as_inserts(self.read(table, after[len(before) :]), [table.id_column])
         return diff_rows(self.read(table, before), self.read(table, after), [table.id_column], table.columns)
 
 

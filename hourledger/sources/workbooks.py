@@ -23,6 +23,7 @@ from hourledger.operators.keyed import latest_per_key
 from hourledger.schemas import Table
 from hourledger.session import materialize
 from hourledger.sources import sheet_cells
+from hourledger.sources.files import qualify
 from hourledger.sources.sheet_cells import DAYS_1900, DAYS_1904, ISO_DATE, NUMBER, TEXT
 
 # Executors then need no installed copy of the package.
@@ -45,13 +46,22 @@ _RECORDS_PER_BATCH = 10_000
 
 
 def list_drop_folders(spark: SparkSession, pattern: str) -> DataFrame:
-    """The files directly in a folder, or in each folder that a glob matches. Subfolders are not entered."""
-    found = spark.read.format("binaryFile").load(pattern)
+    """The files directly in a folder, or in each folder that a glob matches. Files in subfolders are not read."""
+
+    def address(path: Column) -> Column:
+        return F.regexp_replace(path, "^([^:/]+):///", "$1:/").alias("path")
+
+    def depth(path: Column) -> Column:
+        return F.size(F.split(address(path), "/"))
+
+    # Only a recursive listing keeps Spark from taking a subfolder such as "year=2024" for a partition.
+    tree = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(pattern)
+    is_direct = depth(F.col("path")) == depth(F.lit(qualify(spark, pattern))) + 1
+    found = tree.select(address(F.col("_metadata.file_path")), "modificationTime", "content").filter(is_direct)
     # Spark lists files of zero bytes but yields no row for them, and they have to show up as unreadable.
-    listed = spark.createDataFrame(pa.table({"path": pa.array(found.inputFiles(), pa.string())}))
-    address = F.regexp_replace("path", r"^([^:/]+):///", "$1:/").alias("path")
-    empty = listed.select(address).join(found.select(address), "path", "left_anti")
-    files = found.select(address, "modificationTime", "content").unionByName(empty, allowMissingColumns=True)
+    listed = spark.createDataFrame(pa.table({"path": pa.array(tree.inputFiles(), pa.string())}))
+    empty = listed.select(address(F.col("path"))).filter(is_direct).join(found, "path", "left_anti")
+    files = found.unionByName(empty, allowMissingColumns=True)
     path = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
     return files.select(
         F.xxhash64("path", "modificationTime").alias("file_id"),

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from hourledger.forms import TIMESHEET
+from hourledger.forms import ENTRY, TIMESHEET
 from hourledger.functions.values import is_blank
 from hourledger.operators.joins import lookup_join
-from hourledger.quality.timesheets import ENTRY
 from hourledger.schemas import WORK_LOG, WORKBOOKS, Table
 from hourledger.session import materialize, run_together
 from hourledger.sources.folder import Folder

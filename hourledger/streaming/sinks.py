@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from hourledger.operators.keyed import latest_per_key
 from hourledger.schemas import Table
+from hourledger.session import short_lived_tables
 from hourledger.sources.store import Store
 
 # An upserted table is folded into one folder whenever it would grow beyond this many.
@@ -27,7 +28,8 @@ def into_store(stream: DataFrame, location: str, apply: Callable[[Store, DataFra
         if store.notes.get("last_batch", -1) >= batch:
             rows.write.format("noop").mode("append").save()  # stateful operators must still see the batch
             return
-        apply(store, rows)
+        with short_lived_tables(store.spark):
+            apply(store, rows)
         store.notes["last_batch"] = batch
         store.publish()
 

@@ -13,6 +13,7 @@ from tests.awkward_rows import write_with_awkward_rows
 def spark():
     settings = {
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }
