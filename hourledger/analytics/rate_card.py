@@ -62,7 +62,8 @@ def suggest_standard_point(
     lines = lines.select("log_id", "received_on", "standard_point", "work_text")
     lines = lookup_join(lines, known, ["standard_point"], "left")
     is_example = F.col("logged_point").isNotNull() & (F.col("received_on") < training_end)
-    examples, others = materialize(lines.filter(is_example).select("logged_point", "work_text")), lines.filter(~is_example)
+    examples = materialize(lines.filter(is_example).select("logged_point", "work_text"))
+    others = lines.filter(~is_example)
     if examples.isEmpty():
         return others.selectExpr(
             "log_id", "logged_point", "CAST(NULL AS string) AS suggested_point", "CAST(NULL AS double) AS confidence"
@@ -70,7 +71,8 @@ def suggest_standard_point(
     model_dir = model_dir or scratch_dir(spark, "point-model")
     train_point_model(examples).save(model_dir)
     confidence = F.round(F.array_max(vector_to_array("probability")), 6).alias("confidence")
-    return PipelineModel.load(model_dir).transform(others).select("log_id", "logged_point", "suggested_point", confidence)
+    scored = PipelineModel.load(model_dir).transform(others)
+    return scored.select("log_id", "logged_point", "suggested_point", confidence)
 
 
 def calibrate_rates(spark: SparkSession, data_dir: str, min_entries: int = 5) -> DataFrame:

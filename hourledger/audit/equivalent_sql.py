@@ -47,7 +47,8 @@ def replayed_employees(before: str) -> str:
     )
     SELECT try_cast(image ->> 'emp_id' AS BIGINT) AS emp_id, image ->> 'service_number' AS service_number,
            image ->> 'employee_name' AS employee_name, image ->> 'position_name' AS position_name,
-           try_cast(image ->> 'active_from' AS DATE) AS active_from, try_cast(image ->> 'active_to' AS DATE) AS active_to
+           try_cast(image ->> 'active_from' AS DATE) AS active_from,
+           try_cast(image ->> 'active_to' AS DATE) AS active_to
     FROM entries
     WHERE action_name IN ('INSERT', 'UPDATE', 'DELETE') AND regexp_full_match(image ->> 'emp_id', '-?[0-9]+')
       AND step > (SELECT coalesce(max(step), 0) FROM entries WHERE action_name = 'TRUNCATE')

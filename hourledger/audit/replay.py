@@ -80,7 +80,8 @@ def audit_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_point_in_time(spark: SparkSession, data_dir: str, before: datetime = LOOK_BACK_TO) -> DataFrame:
     """The employee dimension as it stood at an earlier moment, from the audit log alone."""
-    return replay(stored_tables(spark, data_dir).read(AUDIT_LOG).filter(F.col("action_ts") < wall_clock(before)), EMPLOYEES)
+    log = stored_tables(spark, data_dir).read(AUDIT_LOG)
+    return replay(log.filter(F.col("action_ts") < wall_clock(before)), EMPLOYEES)
 
 
 def audit_drift(spark: SparkSession, data_dir: str) -> DataFrame:

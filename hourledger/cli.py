@@ -133,7 +133,7 @@ def _parser() -> argparse.ArgumentParser:
     command("rebuild-mart", _rebuild_mart)
     command("restore", _restore).add_argument("--backup", required=True, help="folder of one backup")
     command("reset", _reset).add_argument("--confirm", action="store_true", required=True)
-    command("load-branches", _load_branches).add_argument("--drops", required=True, help="a folder or a glob of folders")
+    command("load-branches", _load_branches).add_argument("--drops", required=True, help="folder or glob of folders")
     return parser
 
 

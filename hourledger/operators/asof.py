@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hourledger.operators.joins import lookup_join
 from hourledger.operators.keyed import latest_per_key
+from hourledger.session import materialize
 
 # With up to this many versions per key it is cheapest to test a row against each of them.
 SHORT_HISTORY = 100
@@ -27,22 +28,19 @@ def asof_join(
     starts, whatever end date it carries. Rows without a version are dropped, or kept with ``how="left"``.
 
     Only the versions are sorted, after being thinned to one per key and day; each row meets at most one of them
-    in an equi-join. If some key has a long history, rows first look up the quarter in which their version
-    began, so that none is tested against all versions of its key.
+    in an equi-join. The rows of a key with a long history first look up the quarter in which their version began,
+    so that they are not tested against all of its versions.
     """
     timeline = latest_per_key(versions, [*on, valid_from], [tie_break])
-    if _has_long_history(versions, on):
-        timeline = timeline.withColumn("_quarter", F.trunc(valid_from, "quarter"))
-        quarters = timeline.groupBy(*on, "_quarter").agg(F.min(valid_from).alias(valid_from))
-        rows = _interval_join(rows, quarters, on, at, valid_from, how).drop(valid_from)
-        on = [*on, "_quarter"]
+    if not versions.groupBy(*on).count().filter(F.col("count") > SHORT_HISTORY).isEmpty():
+        is_long = F.count("*").over(Window.partitionBy(*on)) > SHORT_HISTORY
+        timeline = timeline.withColumn("_quarter", F.when(is_long, F.year(valid_from) * 4 + F.quarter(valid_from)))
+        quarters = timeline.dropna(subset="_quarter").groupBy(*on, "_quarter").agg(F.min(valid_from).alias(valid_from))
+        rows = _interval_join(rows, materialize(quarters), on, at, valid_from, "left").drop(valid_from)
+        rows, timeline, on = rows.fillna(0, "_quarter"), timeline.fillna(0, "_quarter"), [*on, "_quarter"]
     return _interval_join(rows, timeline, on, at, valid_from, how).drop("_quarter")
 
 
-def _has_long_history(versions: DataFrame, on: Sequence[str]) -> bool:
-    return not versions.groupBy(*on).count().filter(F.col("count") > SHORT_HISTORY).isEmpty()
-
-
 def _interval_join(
     rows: DataFrame, timeline: DataFrame, on: Sequence[str], at: str, valid_from: str, how: str
 ) -> DataFrame:

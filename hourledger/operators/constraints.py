@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from hourledger.functions.values import blank_condition
 from hourledger.operators.joins import narrowed_to
 from hourledger.operators.keyed import union_all
+from hourledger.session import materialize
 
 
 @dataclass(frozen=True)
@@ -89,6 +90,13 @@ def with_whole_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.filter(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
 
 
+def with_repeated_hash(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that may share their key with another. Run first, it spares long keys most of a shuffle."""
+    hashes = rows.groupBy(F.xxhash64(*keys).alias("_hash")).count()
+    repeated = materialize(hashes.filter(F.col("count") > 1).select("_hash"))
+    return rows.join(repeated, F.xxhash64(*keys) == F.col("_hash"), "left_semi")
+
+
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Key values held by more than one row, with their ``copies``."""
     return with_whole_key(rows, keys).groupBy(*keys).agg(F.count("*").alias("copies")).filter("copies > 1")

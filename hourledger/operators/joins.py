@@ -29,7 +29,7 @@ def heavy_buckets(rows: DataFrame, bucket: Column, min_share: float) -> DataFram
     Every key that frequent lies in one of them, and there are at most ``1 / min_share``. Counting buckets
     instead of keys keeps the shuffle small however many or long the keys are.
     """
-    counts = rows.groupBy(bucket.alias("_bucket")).count()
+    counts = cut_lineage(rows.groupBy(bucket.alias("_bucket")).count())
     counts = counts.withColumn("_total", counts.agg(F.sum("count")).scalar())
     return counts.selectExpr("_bucket", "count / _total AS _share", "_total").filter(F.col("_share") >= min_share)
 
@@ -73,7 +73,7 @@ def _fits_broadcast(table: DataFrame) -> bool:
 def _salt_heavy_keys(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     all_pieces = PIECES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bucket = hash_bucket(on, all_pieces * BUCKETS_PER_PIECE)
-    heavy = F.broadcast(cut_lineage(heavy_buckets(rows, bucket, 1 / all_pieces)))  # at most all_pieces rows
+    heavy = F.broadcast(heavy_buckets(rows, bucket, 1 / all_pieces))  # at most all_pieces rows
     pieces = F.coalesce(F.ceil(F.col("_share") * all_pieces), F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:

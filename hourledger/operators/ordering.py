@@ -26,36 +26,48 @@ def magnitude_slice(column: str) -> Column:
 
 
 def with_running_total(
-    rows: DataFrame, name: str, weight: Column, keys: Sequence[str], slices: Columns, order: Columns
+    rows: DataFrame, weight: Column, keys: Sequence[str], slices: Columns, order: Columns
 ) -> DataFrame:
-    """Add the sum of ``weight`` over the rows of the group up to and including each row."""
+    """Add ``cumulative``, the sum of ``weight`` up to and including each row, and the group's ``total``."""
     sliced, stretch = rows.withColumn("_slice", F.struct(*slices)), [*keys, "_slice"]
-    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         sliced.groupBy(*stretch)
         .agg(F.sum(weight).alias("_weight"))
-        .select(*stretch, F.coalesce(F.sum("_weight").over(earlier), F.lit(0)).alias("_carried"))
+        .select(*stretch, _carried_weight(keys), F.sum("_weight").over(Window.partitionBy(*keys)).alias("total"))
     )
     so_far = Window.partitionBy(*stretch).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
         sliced.withColumn("_within", F.sum(weight).over(so_far))
         .join(carried, stretch)
-        .select(*rows.columns, (F.col("_carried") + F.col("_within")).alias(name))
+        .select(*rows.columns, (F.col("_carried") + F.col("_within")).alias("cumulative"), "total")
     )
 
 
+def _carried_weight(keys: Sequence[str]) -> Column:
+    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum("_weight").over(earlier), F.lit(0)).alias("_carried")
+
+
 def with_rank(rows: DataFrame, name: str, keys: Sequence[str], slices: Columns, order: Columns) -> DataFrame:
     """Number the rows of each group from 1."""
-    return with_running_total(rows, name, F.lit(1), keys, slices, order)
+    counted = with_running_total(rows, F.lit(1), keys, slices, order)
+    return counted.select(*rows.columns, F.col("cumulative").alias(name))
 
 
 def with_line_numbers(rows: DataFrame, name: str, keys: Sequence[str], order: Columns) -> DataFrame:
-    """``with_rank`` for an order without natural slices, such as text: range partitions serve as slices.
+    """``with_rank`` for an order without natural slices, such as text: the partitions of a sort serve as slices.
 
-    Their bounds come from a sample, so the partitioned rows are written down before they are counted.
+    Spark may cut them elsewhere each time it sorts, so the sorted rows are written down before they are counted.
     """
-    ranged = materialize(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
-    return with_rank(ranged, name, keys, ["_range"], order).drop("_range")
+    places = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    placed, stretch = materialize(rows.orderBy(*keys, *order).withColumns(places)), [*keys, "_slice"]
+    carried = materialize(
+        placed.groupBy(*stretch)
+        .agg(F.count("*").alias("_weight"), F.min("_place").alias("_first_place"))
+        .select(*stretch, "_first_place", _carried_weight(keys))
+    )
+    number = F.col("_carried") + F.col("_place") - F.col("_first_place") + 1
+    return placed.join(carried, stretch).select(*rows.columns, number.alias(name))
 
 
 def with_previous(

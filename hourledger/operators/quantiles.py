@@ -5,7 +5,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourledger.operators.joins import lookup_join
 from hourledger.operators.ordering import magnitude_slice, with_running_total
 
 
@@ -14,9 +13,7 @@ def cumulative_weights(histogram: DataFrame, keys: Sequence[str], value: str, we
 
     ``histogram`` has one row per group and distinct finite value.
     """
-    totals = histogram.groupBy(*keys).agg(F.sum(weight).alias("total"))
-    running = with_running_total(histogram, "cumulative", F.col(weight), keys, [magnitude_slice(value)], [value])
-    return lookup_join(running, totals, keys)
+    return with_running_total(histogram, F.col(weight), keys, [magnitude_slice(value)], [value])
 
 
 def quantile(value: str, fraction: float) -> Column:

@@ -31,7 +31,7 @@ def one_edit_links(texts: DataFrame, column: str) -> DataFrame:
         .select("text", F.unhex(F.sha2(pattern, 256)).alias("pattern"))
     )
     shared = fitted.groupBy("pattern").count().filter(F.col("count") > 1).select("pattern")
-    fitted = materialize(fitted.join(materialize(shared), "pattern"))
+    fitted = materialize(fitted.join(materialize(shared), "pattern", "left_semi"))
     least = fitted.groupBy("pattern").agg(F.min("text").alias("other"))
     return lookup_join(fitted, least, ["pattern"]).select("text", "other")
 
@@ -53,11 +53,12 @@ def edit_distance_join(
         in_reach = rows.filter(F.length(text) <= reach).select(*on, text).distinct()
         return in_reach.withColumn("_form", F.explode(forms))
 
+    # Spark's size estimates miss how the forms multiply the rows, so it must not choose to broadcast a side.
     return (
         shortened(left, left_text, right, right_text)
-        .join(shortened(right, right_text, left, left_text), [*on, "_form"])
-        .select(*on, left_text, right_text, F.levenshtein(left_text, right_text).alias("edits"))
-        .filter(F.col("edits") <= max_edits)
+        .join(shortened(right, right_text, left, left_text).hint("merge"), [*on, "_form"])
+        .select(*on, left_text, right_text, F.levenshtein(left_text, right_text, max_edits).alias("edits"))
+        .filter(F.col("edits") >= 0)
         .distinct()
     )
 

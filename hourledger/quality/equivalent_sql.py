@@ -41,12 +41,14 @@ WHERE last_update_date <= {saved("employees_last_date", "last_date", "DATE")}
 
 SUGGESTED_EMPLOYEES = """
 WITH typed AS (
-    SELECT service_number, employee_name, count(*) AS entries FROM work_log ANTI JOIN dm_employees USING (service_number)
+    SELECT service_number, employee_name, count(*) AS entries
+    FROM work_log ANTI JOIN dm_employees USING (service_number)
     WHERE service_number IS NOT NULL AND employee_name IS NOT NULL GROUP BY ALL
 ), pairs AS (
     SELECT DISTINCT t.service_number, t.employee_name, e.service_number AS candidate,
            t.service_number || e.service_number AS letters
-    FROM typed t JOIN dm_employees e ON replace(lower(e.employee_name), ' ', '') = replace(lower(t.employee_name), ' ', '')
+    FROM typed t JOIN dm_employees e
+      ON replace(lower(e.employee_name), ' ', '') = replace(lower(t.employee_name), ' ', '')
 ), near AS (
     -- levenshtein counts bytes, so the letters of each pair are first mapped to single bytes
     SELECT *, levenshtein(translate(service_number, letters, 'abcdefghijklmnopqrstuvwxyz'),

@@ -1,12 +1,21 @@
 """The constraints of the stored warehouse, which Parquet does not enforce, and the soundness of its history."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
+from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from hourledger.operators.asof import asof_join
-from hourledger.operators.constraints import Rule, list_violations, missing_parents, repeated_keys, with_whole_key
+from hourledger.operators.constraints import (
+    Rule,
+    list_violations,
+    missing_parents,
+    repeated_keys,
+    with_repeated_hash,
+    with_whole_key,
+)
 from hourledger.operators.keyed import union_all
 from hourledger.operators.ordering import id_slice, with_previous
 from hourledger.operators.scd2 import covered_spans
@@ -26,6 +35,7 @@ from hourledger.schemas import (
     WORKS_INFO,
     Table,
 )
+from hourledger.session import run_together
 from hourledger.sources.folder import Folder, TableSource
 from hourledger.sources.store import publish_table
 from hourledger.sources.warehouse import Warehouse, stored_tables
@@ -66,6 +76,10 @@ def _rule_violations(table: Table, rows: DataFrame) -> DataFrame:
     return list_violations(rows, rules, table.name)
 
 
+def _repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    return repeated_keys(with_repeated_hash(rows, key) if "work_text" in key else rows, key)
+
+
 def _missing_parents(source: TableSource, children: Mapping[Table, DataFrame]) -> DataFrame:
     return union_all(
         missing_parents(children[child], {parent.id_column: source.read(parent) for parent in parents}).select(
@@ -84,14 +98,24 @@ def require_sound_changes(warehouse: Warehouse) -> None:
         table: warehouse.pending_changes(table).filter(F.col("NEW").isNotNull()).select("NEW.*")
         for table in STAR_TABLES
     }
-    faults = [_missing_parents(warehouse, pending).selectExpr("child_table", "column_name", "'foreign_key'")]
-    for table, rows in pending.items():
-        faults.append(_rule_violations(table, rows).select("table_name", "column_name", "rule"))
-        key = UNIQUE_KEYS.get(table, (table.id_column,))
-        faults.append(repeated_keys(rows, key).select(F.lit(table.name), F.lit(",".join(key)), F.lit("unique")))
     fault = ["table_name", "column_name", "rule"]
-    if found := union_all(rows.toDF(*fault) for rows in faults).groupBy(*fault).count().collect():
-        raise ConstraintViolation("; ".join("{}.{} breaks {} ({} times)".format(*row) for row in sorted(found)))
+
+    def broken_rules() -> DataFrame:
+        return union_all(_rule_violations(table, rows) for table, rows in pending.items()).select(*fault)
+
+    def broken_links() -> DataFrame:
+        return _missing_parents(warehouse, pending).selectExpr("child_table", "column_name", "'foreign_key'")
+
+    def broken_key(table: Table) -> DataFrame:
+        key = UNIQUE_KEYS.get(table, (table.id_column,))
+        return _repeated_keys(pending[table], key).select(F.lit(table.name), F.lit(",".join(key)), F.lit("unique"))
+
+    def tally(check: Callable[[], DataFrame]) -> list[Row]:
+        return check().toDF(*fault).groupBy(*fault).count().collect()
+
+    checks = [broken_links, broken_rules, *(partial(broken_key, table) for table in pending)]
+    if found := sorted(chain(*run_together(warehouse.spark, *(partial(tally, check) for check in checks)))):
+        raise ConstraintViolation("; ".join("{}.{} breaks {} ({} times)".format(*row) for row in found))
 
 
 def check_stored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +140,7 @@ def check_unique_keys(spark: SparkSession, data_dir: str, output_dir: str | None
     source, keys = Folder(spark, data_dir), UNIQUE_KEYS | EXPECTED_KEYS
     tables = {table: with_whole_key(source.read(table), key) for table, key in keys.items()}
     repeats = union_all(
-        repeated_keys(rows, keys[table]).select(
+        _repeated_keys(rows, keys[table]).select(
             F.lit(table.name).alias("table_name"), F.to_json(F.struct(*keys[table])).alias("key_value"), "copies"
         )
         for table, rows in tables.items()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hourledger.defaults import REPORT_DATE, RUN_DATE
 from hourledger.forms import ENTRY
 from hourledger.functions.values import is_blank, is_positive
+from hourledger.operators.constraints import with_repeated_hash
 from hourledger.operators.quantiles import cumulative_weights, exact_quantiles, quantile
 from hourledger.operators.scd2 import is_open
 from hourledger.schemas import EMPLOYEES, STAFF_SNAPSHOTS, WORK_LOG
@@ -19,14 +20,9 @@ LATE_AFTER_DAYS = 7
 
 
 def duplicate_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Entries booked more than once, within a file or across files. A load counts every copy.
-
-    Hashes are counted first, so only the few lines whose hash repeats are grouped by their whole text.
-    """
-    log = Folder(spark, data_dir).read(WORK_LOG).withColumn("hash", F.xxhash64(*ENTRY))
-    repeated = materialize(log.groupBy("hash").count().filter(F.col("count") > 1).select("hash"))
+    """Entries booked more than once, within a file or across files. A load counts every copy."""
     return (
-        log.join(repeated, "hash", "left_semi")
+        with_repeated_hash(Folder(spark, data_dir).read(WORK_LOG), ENTRY)
         .groupBy(*ENTRY)
         .agg(
             F.min("log_id").alias("first_log_id"),

@@ -201,7 +201,8 @@ HAVING count(*) > 0
 
 TOP_EMPLOYEES = f"""
 SELECT topic, month_start,
-       (row_number() OVER (PARTITION BY topic, month_start ORDER BY round(hours, 6) DESC, service_number))::INT AS place,
+       (row_number() OVER (PARTITION BY topic, month_start ORDER BY round(hours, 6) DESC, service_number))::INT
+           AS place,
        service_number, hours
 FROM (
     SELECT topic, {MONTH_START} AS month_start, service_number, sum(standard_hours) AS hours

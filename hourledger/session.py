@@ -19,6 +19,7 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Timesheets compress well. Without this, a table many times the broadcast limit would pass for a small one.
     "spark.sql.sources.fileCompressionFactor": "5",
     # Lets a few small files be split over the cores, and many small workbooks be packed into one task.

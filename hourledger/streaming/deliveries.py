@@ -77,15 +77,18 @@ def apply_marks(lines: DataFrame, location: str) -> DataStreamWriter:
             batch.select(*day, "work_date")
             .unionByName(known)
             .groupBy(*day)
-            .agg(F.max("work_date").alias("latest"))
+            .agg(F.min("work_date").alias("earliest"), F.max("work_date").alias("latest"))
             .select(
                 *day,
+                "earliest",
                 F.max("latest").over(by_day.rowsBetween(Window.unboundedPreceding, -1)).alias("earlier_mark"),
                 F.max("latest").over(by_day).alias("mark"),
                 F.lead("received_on").over(by_day).isNull().alias("is_last"),
             )
         )
-        judged = lookup_join(batch, days, day)
+        # Few days bring late lines, and only those have to be joined to the batch.
+        late_days = materialize(days.filter("earliest <= earlier_mark").select(*day, "earlier_mark"))
+        judged = lookup_join(batch, late_days, day, "left")
         is_late = F.coalesce(F.col("work_date") <= F.col("earlier_mark"), F.lit(False))
         run_together(
             store.spark,

@@ -31,7 +31,8 @@ STORED_DAYS += [day(text) for text in ("2024-07-01", "2024-11-30", "2024-12-01",
 NEW_DAYS = [day("2025-01-13") + timedelta(days) for days in (0, 1, 2, 3, 5, 19, 47, 48, 90, 151, 153, 400)]
 BAD_DAYS = [None, day("1999-12-31"), day("2000-01-01"), day("2000-12-31"), day("2001-01-01")]
 LIST_DAYS = [day("2025-02-15"), day("2025-04-15"), day("2025-06-15")]
-MALFORMED_JSON = ['{"7": "2030-01-01"', '[{"7": "2030-01-01"}]', '{"7": "2030-01-01"} x', "{'7': '2030-01-01'}", "", "5"]
+MALFORMED_JSON = ['{"7": "2030-01-01"', '[{"7": "2030-01-01"}]', '{"7": "2030-01-01"} x', "{'7': '2030-01-01'}"]
+MALFORMED_JSON += ["", "5"]
 
 
 def awkward_rows(seed: int) -> dict[str, list[tuple]]:

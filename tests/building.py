@@ -26,6 +26,7 @@ _ARROW_TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
 }
 _SHEET = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+_PACKAGE = "http://schemas.openxmlformats.org/package/2006/relationships"
 _LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
 day = date.fromisoformat
@@ -77,7 +78,7 @@ def xlsx(lines: Sequence[Sequence], shared_strings: str = "", date1904: bool = F
             f'<Relationship Id="r{index}" Type="{_LINKS}/{kind}" Target="{target}"/>'
             for index, (kind, target) in enumerate(targets)
         )
-        return f'<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">{listed}</Relationships>'
+        return f'<Relationships xmlns="{_PACKAGE}">{listed}</Relationships>'
 
     rows = "".join(f'<row r="{n}">{"".join(map(xlsx_cell, line))}</row>' for n, line in enumerate(lines, 1) if line)
     return zipped(

@@ -38,7 +38,8 @@ def altered(data_dir: str, target: Path, statements: dict[Table, str]) -> str:
 def test_staff_estimates_stay_close_when_the_sketches_are_extended(spark, large_dir, tmp_path):
     first_half = {FACTS: "FROM fct_works WHERE fact_id < (SELECT median(fact_id) FROM fct_works)"}
     estimates.approx_active_staff(spark, altered(large_dir, tmp_path / "half", first_half), str(tmp_path / "saved"))
-    found = {row[:3]: row[3:] for row in estimates.approx_active_staff(spark, large_dir, str(tmp_path / "saved")).collect()}
+    extended = estimates.approx_active_staff(spark, large_dir, str(tmp_path / "saved"))
+    found = {row[:3]: row[3:] for row in extended.collect()}
     exact = {row[:3]: row[3:] for row in run_sql(EXACT_ACTIVE_STAFF, large_dir)}
     assert found.keys() == exact.keys()
     for group, (entries, employees) in exact.items():
@@ -46,7 +47,8 @@ def test_staff_estimates_stay_close_when_the_sketches_are_extended(spark, large_
 
 
 def test_small_staffs_are_counted_exactly_even_with_odd_numbers(spark, awkward_dir):
-    assert_same_rows(estimates.approx_active_staff(spark, awkward_dir).collect(), run_sql(EXACT_ACTIVE_STAFF, awkward_dir))
+    found = estimates.approx_active_staff(spark, awkward_dir)
+    assert_same_rows(found.collect(), run_sql(EXACT_ACTIVE_STAFF, awkward_dir))
 
 
 @pytest.mark.parametrize("data", ["large_dir", "awkward_dir"])
@@ -134,7 +136,8 @@ def test_a_risk_rests_neither_on_the_own_fate_nor_on_later_work(spark, awkward_d
         EMPLOYEES: f"SELECT * REPLACE ({leaves}) FROM dm_employees",
         FACTS: "FROM fct_works SEMI JOIN (FROM dm_dates WHERE calendar_date < '2024-07-01') USING (date_id)",
     }
-    assert (number, True, risk) in rows_of(people.attrition_risk(spark, altered(awkward_dir, tmp_path / "other", changes)))
+    rescored = people.attrition_risk(spark, altered(awkward_dir, tmp_path / "other", changes))
+    assert (number, True, risk) in rows_of(rescored)
 
 
 def test_profile_groups_are_tight_and_the_same_in_any_layout(spark, samples, tmp_path, configure):
@@ -149,7 +152,7 @@ def test_profile_groups_are_tight_and_the_same_in_any_layout(spark, samples, tmp
 
     found = rows_of(people.work_profile_clusters(spark, data_dir, output_dir=str(tmp_path)))
     assert [row[:2] for row in found] == sorted((number, sum(own.values())) for number, own in counts.items())
-    profiles = np.array([[counts[number].get(chapter, 0) / entries for chapter in chapters] for number, entries, *_ in found])
+    profiles = np.array([[counts[row[0]].get(chapter, 0) / row[1] for chapter in chapters] for row in found])
     groups, distances = np.array([row[2] for row in found]), np.array([row[3] for row in found])
     means = np.array([profiles[groups == group].mean(axis=0) for group in groups])
     assert set(groups) <= set(range(6)) and np.allclose(distances, np.linalg.norm(profiles - means, axis=1))

@@ -134,7 +134,8 @@ def test_staging_and_quarantine_split_the_input_and_are_replaced(spark, source,
 def test_one_bad_row_keeps_all_of_staging_as_it_was(spark, warehouse):
     def offer(log_id: int, ratio: float) -> None:
         card = frame(spark, RATE_SNAPSHOTS, [(1, RUN_DATE, "1.1", ratio, "drawing", MAY)])
-        staging.stage_all_or_nothing(warehouse, {TIMESHEET: frame(spark, WORK_LOG, [line(log_id, "001")]), RATE_CARD: card})
+        log = frame(spark, WORK_LOG, [line(log_id, "001")])
+        staging.stage_all_or_nothing(warehouse, {TIMESHEET: log, RATE_CARD: card})
 
     offer(1, 0.5)
     before = contents(warehouse, [STAGED_WORK_LOG, STAGED_RATES])
@@ -165,7 +166,7 @@ def test_marks_stay_if_no_line_at_all_can_be_loaded(spark, tmp_path):
 
 def test_marks_are_kept_in_small_values_as_their_number_grows(spark, warehouse):
     for size in (3_000, 20_000):
-        seen = spark.range(size).select(F.col("id").cast("string").alias("service_number"), F.lit(MAY).alias("work_date"))
+        seen = spark.range(size).selectExpr("string(id) AS service_number", "DATE '2025-05-05' AS work_date")
         marks = state.raise_marks(state.work_marks(warehouse.read(LOAD_INFO)), seen)
         state.save_state(warehouse, [state.mark_entries(marks)])
         assert state.work_marks(warehouse.read(LOAD_INFO)).count() == size

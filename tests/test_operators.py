@@ -222,7 +222,8 @@ def test_the_edit_distance_join_misses_no_pair(spark, rng):
         return [(rng.choice("xxy"), "".join(rng.choices("01з😀", k=rng.randrange(7)))) for _ in range(60)]
 
     left, right = [*numbers(), ("x", "0" * 40)], numbers()
-    expected = {(name, a, b, edits(a, b)) for name, a in left for other, b in right if name == other and edits(a, b) <= 2}
+    namesakes = {(name, a, b, edits(a, b)) for name, a in left for other, b in right if name == other}
+    expected = [pair for pair in namesakes if pair[-1] <= 2]
     sides = frame(spark, "name string, a string", left), frame(spark, "name string, b string", right)
     assert_same_rows(edit_distance_join(*sides, ["name"], "a", "b", 2).collect(), expected)
 

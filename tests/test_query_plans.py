@@ -49,7 +49,7 @@ def data_dir(samples) -> str:
     ],
     ids=lambda query: query.__name__,
 )
-def test_without_broadcasts_joins_are_still_on_keys_and_work_stays_in_the_jvm(spark, data_dir, plan_of, configure, query):
+def test_large_joins_are_on_keys_and_work_stays_in_the_jvm(spark, data_dir, plan_of, configure, query):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     assert not re.search("Cartesian|NestedLoop|Python|InArrow", plan_of(query(spark, data_dir)))
 

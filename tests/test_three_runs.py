@@ -16,7 +16,16 @@ from hourledger.plans.mart import read_mart
 from hourledger.plans.refresh import refresh_from_workbooks, table_totals
 from hourledger.plans.setup import create_warehouse
 from hourledger.reports import lifecycle, work
-from hourledger.schemas import AUDIT_LOG, AUDITED_TABLES, EMPLOYEES, FACTS, HISTORY_MART, LOAD_INFO, RECENT_MART, STAGED_RATES
+from hourledger.schemas import (
+    AUDIT_LOG,
+    AUDITED_TABLES,
+    EMPLOYEES,
+    FACTS,
+    HISTORY_MART,
+    LOAD_INFO,
+    RECENT_MART,
+    STAGED_RATES,
+)
 from hourledger.sources.store import Store
 from hourledger.sources.warehouse import Warehouse
 from hourledger.sources.workbooks import UNREADABLE_FILES
@@ -86,7 +95,8 @@ def test_aged_months_move_to_history_even_without_new_facts(runs):
 def test_marks_rise_and_survive_an_absence(runs):
     staff_marks = [state.saved_date(run.read(LOAD_INFO), state.EMPLOYEES_MARK) for run in runs]
     assert staff_marks == [day("2024-10-01"), day("2024-12-01"), day("2025-03-01")]
-    marks = [[(number, f"{mark:%m-%d}") for number, mark in rows_of(state.work_marks(run.read(LOAD_INFO)))] for run in runs]
+    saved = [rows_of(state.work_marks(run.read(LOAD_INFO))) for run in runs]
+    marks = [[(number, f"{mark:%m-%d}") for number, mark in rows] for rows in saved]
     assert marks[0] == [("001", "11-05"), ("002", "11-08"), ("003", "11-07"), ("999", "11-07")]
     assert marks[1] == marks[2] == [("001", "12-01"), ("002", "12-11"), ("003", "11-07"), ("999", "11-07")]
 

@@ -41,11 +41,12 @@ def test_the_sample_log_survives_a_trip_through_a_workbook(spark, samples, write
 def test_xlsx_cells_convert_by_the_type_of_their_column(spark):
     strings = "<si><t>plain</t></si><si><r><t>ri</t></r><r><t>ch_x000D_</t></r><rPh><t>hint</t></rPh></si>"
     error, formula = '<c t="e"><f>NA()</f><v>#N/A</v></c>', "<c><f>15/2</f><v>7.5</v></c>"
+    text_formula = '<c t="str"><f>A1</f><v> x </v></c>'
     lines = [
         (2.0, "2.5", '<c t="s"><v>0</v></c>', "2025-03-03"),
         ("004", "2,5", '<c t="s"><v>1</v></c>', "03.03.2025"),
         (),
-        ("<c><v>1.1000000000000001</v></c>", formula, '<c t="str"><f>A1</f><v> x </v></c>', '<c s="2"><v>45719.75</v></c>'),
+        ("<c><v>1.1000000000000001</v></c>", formula, text_formula, '<c s="2"><v>45719.75</v></c>'),
         ("1.10", '<c s="3"><v>3</v></c>', 1e21, 45719),
         (MARCH, MARCH, '<c t="b"><v>1</v></c>', "2025-02-30"),
         (error, "1e3", error, '<c s="1"><v>60</v></c>'),
@@ -75,7 +76,8 @@ def test_ods_repeats_are_spelt_out_and_empty_ones_skipped(spark):
     twice = '<table:table-cell table:number-columns-repeated="2" office:value-type="float" office:value="5"/>'
     spaced = (
         '<table:table-cell office:value-type="string"><office:annotation><text:p>remark</text:p></office:annotation>'
-        '<text:p>a<text:s text:c="2"/><text:span>b</text:span><text:tab/>c</text:p><text:p>d</text:p></table:table-cell>'
+        '<text:p>a<text:s text:c="2"/><text:span>b</text:span><text:tab/>c</text:p>'
+        "<text:p>d</text:p></table:table-cell>"
     )
     lines = with_headers(RATE_CARD, [(twice, spaced, MARCH), (), ("last",), ()])
     assert decoded(spark, RATE_CARD, "standard.xlsx", ods(lines, repeats={1: 2, 2: 500_000, 4: 500_000})) == [
@@ -116,7 +118,8 @@ def test_every_file_is_accounted_for(spark, tmp_path):
     for _ in range(2):
         branches.ingest_work_log_workbooks(spark, data_dir, output_dir)
     store = Store(spark, output_dir)
-    assert rows_of(store.read(branches.RAW_TIMESHEETS), "file_id", "source_row") == [(1, 2), (1, 4), (2, 2), (2, 3), (2, 4)]
+    lines = rows_of(store.read(branches.RAW_TIMESHEETS), "file_id", "source_row")
+    assert lines == [(1, 2), (1, 4), (2, 2), (2, 3), (2, 4)]
     assert store.read(UNREADABLE_FILES).count() == 5
 
 
@@ -148,7 +151,8 @@ def test_a_list_is_replaced_only_from_a_readable_file(spark, tmp_path):
 
     def ingest(run: str, *files: tuple) -> list[tuple]:
         data_dir = write_tables(tmp_path / run, workbooks=delivered(*files))
-        return rows_of(branches.ingest_staff_workbooks(spark, data_dir, str(tmp_path / "output")), "folder", "employee_name")
+        lists = branches.ingest_staff_workbooks(spark, data_dir, str(tmp_path / "output"))
+        return rows_of(lists, "folder", "employee_name")
 
     broken = ("a", "employees.xlsx", b"plain text")
     first = ingest("first", staff("a", "Old"), staff("a", "Ann"), broken, staff("b", "Bo"), staff("c", "Cy"))
@@ -188,7 +192,8 @@ def test_the_sample_workbooks_give_the_hours_of_a_line_by_line_calculation(spark
     hours, entries = Counter(), Counter()
 
     def in_force(rows, line, column, key):
-        started = [r for r in rows if (r.folder, r[column]) == (line.folder, key) and r.last_update_date <= line.work_date]
+        own = [row for row in rows if (row.folder, row[column]) == (line.folder, key)]
+        started = [row for row in own if row.last_update_date <= line.work_date]
         return max(started, key=lambda row: (row.last_update_date, row.source_row), default=None)
 
     for line in TIMESHEET.valid(branches.ingest_work_log_workbooks(spark, data_dir)).collect():
