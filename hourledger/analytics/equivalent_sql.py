@@ -71,13 +71,14 @@ WITH card AS (
 ), timed AS (
     SELECT * FROM work_log JOIN card ON standard_id = standard_point
     WHERE isfinite(amount_sheets) AND amount_sheets > 0 AND isfinite(amount_hours) AND amount_hours > 0
-), best AS (
-    SELECT standard_id, count(*) AS entries, fitted_ratio,
-           avg(abs(amount_hours - fitted_ratio * amount_sheets)) AS mean_abs_error, card_ratio
-    FROM timed
-    JOIN (SELECT DISTINCT standard_id, amount_hours / amount_sheets AS fitted_ratio FROM timed) USING (standard_id)
-    GROUP BY standard_id, fitted_ratio, card_ratio HAVING count(*) >= 5
-    QUALIFY mean_abs_error <= min(mean_abs_error) OVER (PARTITION BY standard_id) * (1 + 1e-12)
 )
-SELECT * FROM best QUALIFY fitted_ratio = min(fitted_ratio) OVER (PARTITION BY standard_id)
+SELECT standard_id, count(*) AS entries, fitted_ratio,
+       avg(abs(amount_hours - fitted_ratio * amount_sheets)) AS mean_abs_error, card_ratio
+FROM timed
+JOIN (SELECT DISTINCT standard_id, amount_hours / amount_sheets AS fitted_ratio FROM timed) USING (standard_id)
+GROUP BY standard_id, fitted_ratio, card_ratio
+-- The error is convex, so it is least from where its slope, summed without rounding, is no longer negative.
+HAVING count(*) >= 5
+   AND sum(if(amount_hours / amount_sheets <= fitted_ratio, 1, -1) * amount_sheets::DECIMAL(30, 6)) >= 0
+QUALIFY fitted_ratio = min(fitted_ratio) OVER (PARTITION BY standard_id)
 """

@@ -73,14 +73,14 @@ def _fits_broadcast(table: DataFrame) -> bool:
 def _salt_heavy_keys(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     all_pieces = PIECES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bucket = hash_bucket(on, all_pieces * BUCKETS_PER_PIECE)
-    heavy = F.broadcast(heavy_buckets(rows, bucket, 1 / all_pieces))  # at most all_pieces rows
+    heavy = heavy_buckets(rows, bucket, 1 / all_pieces)
+    heavy = F.broadcast(heavy.select("_bucket", "_share"))  # at most all_pieces rows
     pieces = F.coalesce(F.ceil(F.col("_share") * all_pieces), F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         return side.join(heavy, bucket == F.col("_bucket"), "left").select(*side.columns, salt.alias("_salt"))
 
-    # The salt comes from the row's content, so a retried task sends each row where it went before.
-    return (
-        salted(rows, F.pmod(F.xxhash64(*rows.columns), pieces)),
-        salted(table, F.explode(F.sequence(F.lit(0), pieces - 1))),
-    )
+    # A retried task must send each row where it went before. So the salt comes from the row's content, leaving out
+    # doubles, which may be sums whose last bits differ when they are computed again.
+    content = F.xxhash64(*(column for column, kind in rows.dtypes if kind != "double" or column in on))
+    return salted(rows, F.pmod(content, pieces)), salted(table, F.explode(F.sequence(F.lit(0), pieces - 1)))

@@ -108,6 +108,11 @@ def _facts_and_mart(store: Store, accepted: DataFrame, employees: DataFrame) ->
     return store.replace(BRANCH_MART, mart)
 
 
+def ingest_timesheet_folders(spark: SparkSession, pattern: str, output_dir: str) -> DataFrame:
+    """``ingest_timesheets`` for the files directly in a drop folder, or in all that a glob matches."""
+    return ingest_timesheets(Store(spark, output_dir), list_drop_folders(spark, pattern))
+
+
 def load_branch_folders(spark: SparkSession, pattern: str, output_dir: str) -> DataFrame:
     """``load_branches`` for a drop folder, or for all that a glob such as ``/drops/branch_*`` matches."""
     return load_branches(Store(spark, output_dir), list_drop_folders(spark, pattern))

@@ -17,13 +17,14 @@ from hourledger.sources.store import Store
 from hourledger.sources.warehouse import Warehouse
 
 VIOLATIONS = Table("quarantine", "violations", "table_name string, row_id bigint, column_name string, rule string")
+REFUSALS = Table("quarantine", "refusals", f"{VIOLATIONS.ddl}, commit_no bigint")
 
 
 class InputRefused(Exception):
     """An all-or-nothing load met broken rules. ``violations`` lists them."""
 
     def __init__(self, violations: DataFrame):
-        super().__init__(f"Staging was left as it is: see the table {VIOLATIONS.path} for the broken rules.")
+        super().__init__(f"Staging was left as it is: see the table {REFUSALS.path} for the broken rules.")
         self.violations = violations
 
 
@@ -44,8 +45,9 @@ def stage(store: Store, form: Form, rows: DataFrame, table: Table | None = None)
 
 
 def require_valid(store: Store, offered: Mapping[Form, DataFrame]) -> None:
-    """Record the violations of the offered rows; if there are any, publish them and raise ``InputRefused``."""
-    violations = store.replace(VIOLATIONS, union_all(form.violations(rows) for form, rows in offered.items()))
+    """If any offered row breaks a rule, add the violations to the table of refusals and raise ``InputRefused``."""
+    found = union_all(form.violations(rows) for form, rows in offered.items())
+    violations = store.append(REFUSALS, found.withColumn("commit_no", F.lit(store.version + 1))).drop("commit_no")
     if not violations.isEmpty():
         store.publish()
         raise InputRefused(violations)
@@ -88,7 +90,8 @@ def _attempt(warehouse: Warehouse, number: int, offered: Mapping[Form, DataFrame
     reader = warehouse.reopen()
     offers = count_rows({form.table.name: offered[form] for form in FORMS}, "table_name", "offered_rows")
     staged = count_rows({form.table.name: reader.read(form.staged) for form in FORMS}, "table_name", "staged_rows")
-    invalid = reader.read(VIOLATIONS).groupBy("table_name").agg(F.count_distinct("row_id").alias("invalid_rows"))
+    violations = reader.read(REFUSALS).filter(F.col("commit_no") == reader.version)
+    invalid = violations.groupBy("table_name").agg(F.count_distinct("row_id").alias("invalid_rows"))
     return (
         offers.join(staged, "table_name")
         .join(invalid, "table_name", "left")

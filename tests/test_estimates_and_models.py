@@ -85,7 +85,8 @@ def piecework(tmp_path: Path, lines: list[tuple[str, str | None, str]]) -> str:
 def test_suggestions_depend_on_the_whole_text_but_not_on_its_case(spark, tmp_path):
     early, late = "2025-05-14", "2025-05-15"
     training = [(early, "1.1", "чертёж вала"), (early, "1.1", "чертёж оси"), (early, "1.10", "расчёт вала")]
-    others = [(late, "1.1", "РАСЧЁТ"), (early, "0", "расчёт"), (early, None, "ой " * 5000 + "расчёт"), (late, "9", "№ 1")]
+    others = [(late, "1.1", "РАСЧЁТ"), (early, "0", "расчёт"), (early, None, "ой " * 5000 + "расчёт")]
+    others.append((late, "9", "№ 1"))
     found = rows_of(rate_card.suggest_standard_point(spark, piecework(tmp_path, training + others)))
     assert [row[:3] for row in found] == [(3, "1.1", "1.10"), (4, None, "1.10"), (5, None, "1.10"), (6, None, "1.1")]
     assert found[0][3] == found[1][3]

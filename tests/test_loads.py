@@ -148,7 +148,7 @@ def test_one_bad_row_keeps_all_of_staging_as_it_was(spark, warehouse):
 def test_a_strict_run_fails_without_loading(source, warehouse):
     assert main(["refresh", warehouse.location, "--tables", source.location, "--strict"]) == 1
     assert warehouse.reopen().folders(FACTS) == warehouse.folders(FACTS)
-    assert warehouse.reopen().read(staging.VIOLATIONS).count() == 2
+    assert warehouse.reopen().read(staging.REFUSALS).count() == 2
 
 
 def test_no_list_changes_nothing_but_an_empty_one_closes_everybody(spark, warehouse):

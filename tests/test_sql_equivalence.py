@@ -99,6 +99,21 @@ STATEMENTS = {
     rate_card.calibrate_rates: analytics_sql.FITTED_RATES,
 }
 
+# Queries with lookups that take another path once their table is too large to broadcast.
+WITH_SALTED_LOOKUPS = [
+    refresh.daily_refresh,
+    pricing.monthly_hours,
+    work.topic_hours,
+    lifecycle.lifecycle_flags,
+    hours.rate_change_impact,
+    stored.work_outside_validity,
+    deliveries.stream_work_marks,
+    networks.work_teams,
+    networks.topic_spelling_groups,
+    networks.topic_staff_overlap,
+    rate_card.calibrate_rates,
+]
+
 STATEMENTS_WITHOUT_IDS = [
     (dimensions.load_topics, "topic_id", plans_sql.EXTENDED_TOPICS),
     (dimensions.load_dates, "date_id", plans_sql.EXTENDED_DATES),
@@ -112,6 +127,12 @@ def test_query_matches_its_statement(spark, awkward_dir, query):
     assert assert_matches_sql(result, STATEMENTS[query], awkward_dir) > 0
 
 
+@pytest.mark.parametrize("query", WITH_SALTED_LOOKUPS, ids=lambda query: query.__name__)
+def test_query_matches_its_statement_when_nothing_can_be_broadcast(spark, awkward_dir, configure, query):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert_matches_sql(query(spark, awkward_dir), STATEMENTS[query], awkward_dir)
+
+
 @pytest.mark.parametrize(("query", "id_column", "sql"), STATEMENTS_WITHOUT_IDS, ids=["topics", "dates", "work_info"])
 def test_insert_only_dimension_matches_its_statement_and_has_unique_ids(spark, awkward_dir, query, id_column, sql):
     result = query(spark, awkward_dir)

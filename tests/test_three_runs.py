@@ -173,6 +173,7 @@ def test_a_rehire_turns_the_exit_into_a_change_without_position(runs):
 def test_reports_and_commands_read_the_live_warehouse(spark, runs, tmp_path, capsys):
     location = runs[2].location
     assert work.employee_hours(spark, location, RUN_DATES[1]).count() == 5
+    assert rows_of(work.topic_hours(spark, location, RUN_DATES[1], "T2"), "service_number", "hours") == [("003", 1.5)]
     assert main(["dashboards", location, "--output", str(tmp_path), "--date", "2024-12-10"]) == 0
     published = Store(spark, str(tmp_path))
     assert (published.read(work.WORK_DETAIL).count(), published.read(lifecycle.STAFF_EVENTS).count()) == (7, 4)

@@ -143,6 +143,8 @@ def test_drop_folders_are_read_without_subfolders_but_with_empty_files(spark, tm
     first = [("филиал 1", "employees.xlsx", "unreadable"), ("филиал 1", "headsectors_info_1 (копия)+50%.xlsx", "ok")]
     assert report("филиал 1") == first
     assert report("филиал *") == [*first, ("филиал 2", "headsectors_info_4.xlsx", "ok")]
+    lines = branches.ingest_timesheet_folders(spark, f"{tmp_path}/филиал 1/", str(tmp_path / "output"))
+    assert rows_of(lines, *TIMESHEET.headers) == [LINE]
 
 
 def test_a_list_is_replaced_only_from_a_readable_file(spark, tmp_path):
