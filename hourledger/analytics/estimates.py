@@ -26,7 +26,8 @@ QUANTILE_ACCURACY = 2_000  # ranks are off by at most one part in this many
 
 def extend_staff_sketches(star: Star, store: Store) -> None:
     """Fold the facts that the saved sketches have not seen into them, keeping one per topic and month."""
-    saved, group = store.read(STAFF_SKETCHES), ["topic", "month_start"]
+    saved = store.read(STAFF_SKETCHES)
+    group = ["topic", "month_start"]
     seen = saved.agg(F.max("last_fact_id")).first()[0]
     facts = star.facts if seen is None else star.facts.filter(F.col("fact_id") > seen)
     counters = [F.sum("entries").alias("entries"), F.max("last_fact_id").alias("last_fact_id")]
@@ -50,7 +51,8 @@ def approx_active_staff(spark: SparkSession, data_dir: str, output_dir: str | No
 
     The sketches are brought up to date first. With the same ``output_dir`` that takes only the new facts.
     """
-    store, columns = Store.at(spark, output_dir), ["topic", "month_start"]
+    store = Store.at(spark, output_dir)
+    columns = ["topic", "month_start"]
     extend_staff_sketches(Star.at(spark, data_dir), store)
     return (
         store.read(STAFF_SKETCHES)

@@ -22,7 +22,9 @@ def forecast_topic_hours(spark: SparkSession, data_dir: str, start: date = FOREC
 
     Next to each forecast stand the hours really booked, and those of the last month before as a baseline.
     """
-    star, hours, age = Star.at(spark, data_dir), F.col("standard_hours"), F.col("age")
+    star = Star.at(spark, data_dir)
+    hours = F.col("standard_hours")
+    age = F.col("age")
     credible = F.least(F.nanvl(hours, F.lit(0.0)), F.lit(MAX_CREDIBLE_HOURS)).cast("decimal(18, 6)")
     monthly = materialize(
         star.facts.join(star.dates, "date_id")
@@ -74,5 +76,6 @@ def _working_days(start: date, months: int) -> int:
 
 
 def _lookup(values: Mapping[int, float], key: Column) -> Column:
-    keys, numbers = F.lit(list(values)).cast("array<int>"), F.lit(list(values.values())).cast("array<double>")
+    keys = F.lit(list(values)).cast("array<int>")
+    numbers = F.lit(list(values.values())).cast("array<double>")
     return F.map_from_arrays(keys, numbers)[key]

@@ -31,7 +31,8 @@ def career_features(star: Star, day: date) -> DataFrame:
     The features are logarithms of length of service, number of versions, entries per day and days since the
     last entry, and whether there is any entry.
     """
-    today, started = F.lit(day), F.col("active_from") <= day
+    today = F.lit(day)
+    started = F.col("active_from") <= day
     careers = (
         star.source.read(EMPLOYEES)
         .groupBy("service_number")
@@ -79,11 +80,14 @@ def attrition_risk(spark: SparkSession, data_dir: str, day: date = SCORING_DAY)
     tallies = people.groupBy("fold", "has_left").count().collect()
 
     def score(fold: int) -> DataFrame:
-        scored, others = people.filter(F.col("fold") == fold), [row for row in tallies if row.fold != fold]
-        seen, left = sum(row["count"] for row in others), sum(row["count"] for row in others if row.has_left)
+        scored = people.filter(F.col("fold") == fold)
+        others = [row for row in tallies if row.fold != fold]
+        seen = sum(row["count"] for row in others)
+        left = sum(row["count"] for row in others if row.has_left)
         if 0 < left < seen:
             model = LogisticRegression(regParam=0.01).fit(people.filter(F.col("fold") != fold))
-            scored, risk = model.transform(scored), F.round(vector_to_array("probability")[1], 6)
+            scored = model.transform(scored)
+            risk = F.round(vector_to_array("probability")[1], 6)
         else:  # with a single outcome there is nothing to fit but the base rate
             risk = F.lit((left + 1) / (seen + 2))
         return scored.select("service_number", "has_left", risk.alias("risk"))

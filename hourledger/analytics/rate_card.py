@@ -81,7 +81,8 @@ def calibrate_rates(spark: SparkSession, data_dir: str, min_entries: int = 5) ->
     The fit has the least absolute error, so tenfold typos do not sway it. That is the lower median of the lines'
     hours per sheet, weighted by their sheets, and it is found exactly, without iterating.
     """
-    source, point = Folder(spark, data_dir), ["standard_point"]
+    source = Folder(spark, data_dir)
+    point = ["standard_point"]
     sheets, hours, lines = F.col("amount_sheets"), F.col("amount_hours"), F.col("count")
     timed = source.read(WORK_LOG).filter(is_positive("amount_sheets") & is_positive("amount_hours"))
     timed = materialize(lookup_join(timed.groupBy(*point, sheets, hours).count(), _piece_rates(source), point))

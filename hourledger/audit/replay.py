@@ -23,7 +23,8 @@ def replay(log: DataFrame, table: Table) -> DataFrame:
     Every entry carries a whole row, so nothing has to be applied in sequence: a row is decided by its last entry
     after the last TRUNCATE. Entries without a readable id are skipped, and unreadable fields are null.
     """
-    action, moment = F.col("action_name"), F.struct(*ENTRY_ORDER)
+    action = F.col("action_name")
+    moment = F.struct(*ENTRY_ORDER)
     entries = log.filter(F.col("audited_table") == table.name)
     emptied = entries.filter(action == "TRUNCATE").agg(F.max(moment)).scalar()
     updated = parse_object(F.col("row_data"), "struct<NEW: map<string, string>>")["NEW"]
@@ -63,7 +64,8 @@ def field_changes(log: DataFrame) -> DataFrame:
 
 def drift(rows: DataFrame, log: DataFrame, table: Table) -> DataFrame:
     """The ids on which a table and its replayed log disagree, with the ``finding`` and the differing columns."""
-    attributes, action = table.columns[1:], F.col("action_name")
+    attributes = table.columns[1:]
+    action = F.col("action_name")
     differing = [F.when(~F.col("OLD")[name].eqNullSafe(F.col("NEW")[name]), name) for name in attributes]
     finding = F.when(action == "INSERT", "only_in_table").when(action == "DELETE", "only_in_log")
     return diff_rows(replay(log, table), rows, [table.id_column], attributes).select(

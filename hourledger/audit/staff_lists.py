@@ -44,7 +44,8 @@ def list_changes(snapshots: DataFrame) -> DataFrame:
 def history_from_lists(snapshots: DataFrame) -> DataFrame:
     """One version per run of successive lists in which an employee has the same name and position."""
     by_list = Window.partitionBy("service_number").orderBy("snapshot_date")
-    day, values = F.col("snapshot_date"), F.struct("employee_name", "position_name")
+    day = F.col("snapshot_date")
+    values = F.struct("employee_name", "position_name")
     goes_on = (F.lag("next_list").over(by_list) == day) & F.lag(values).over(by_list).eqNullSafe(values)
     is_listed_next = F.lead(day).over(by_list) == F.col("next_list")
     end_reason = F.when(is_listed_next, "changed").when(F.col("next_list").isNotNull(), "removed")

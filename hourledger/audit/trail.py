@@ -52,7 +52,8 @@ def audit_employee_changes(spark: SparkSession, data_dir: str, run_date: date =
     The result names a version by its employee and number, so its images leave out the ``emp_id``. Those in the
     log keep it, because a replay goes by it.
     """
-    source, at = Folder(spark, data_dir), scheduled_start(run_date)
+    source = Folder(spark, data_dir)
+    at = scheduled_start(run_date)
     warehouse = Warehouse.cloned_from(source, [EMPLOYEES, LOAD_INFO, AUDIT_LOG])
     save_state(warehouse, [merge_list(warehouse, STAFF, list_in_force(source, STAFF.form, run_date), run_date)])
     changes = warehouse.pending_changes(EMPLOYEES)

@@ -13,7 +13,7 @@ from hourledger.quality.stored import ConstraintViolation
 from hourledger.reports.lifecycle import publish_staff_dashboard
 from hourledger.reports.work import publish_work_dashboard
 from hourledger.schemas import EMPLOYEES, HISTORY_MART, RECENT_MART
-from hourledger.session import build_session
+from hourledger.session import build_session, short_lived_tables
 from hourledger.sources.database import Database
 from hourledger.sources.folder import Folder, SchemaMismatch
 from hourledger.sources.store import Store
@@ -45,7 +45,8 @@ def _catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _dashboards(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace the datasets behind the work and the staff dashboard."""
-    warehouse, store = Warehouse.existing(spark, args.warehouse), Store(spark, args.output)
+    warehouse = Warehouse.existing(spark, args.warehouse)
+    store = Store(spark, args.output)
     publish_work_dashboard(Star(warehouse), store, args.date)
     publish_staff_dashboard(warehouse.read(EMPLOYEES), store, args.date)
 
@@ -54,7 +55,8 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace the two mart tiers in a SQL database."""
     warehouse = Warehouse.existing(spark, args.warehouse)
     url = args.url or spark.conf.get(publishing.DATABASE_URL_SETTING)
-    publishing.publish_mart(Database(spark, url), warehouse.read(RECENT_MART), warehouse.read(HISTORY_MART))
+    database = Database(spark, url, dict(option.split("=", 1) for option in args.option))
+    publishing.publish_mart(database, warehouse.read(RECENT_MART), warehouse.read(HISTORY_MART))
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -124,7 +126,9 @@ def _parser() -> argparse.ArgumentParser:
     missed.add_argument("--tables", required=True, help="folder with the three raw tables as Parquet")
     missed.add_argument("--dates", required=True, nargs="+", type=date.fromisoformat, help="the missed run dates")
     command("dashboards", _dashboards).add_argument("--output", required=True, help="location of the datasets")
-    command("publish", _publish).add_argument("--url", help=f"JDBC URL (default: {publishing.DATABASE_URL_SETTING})")
+    publish = command("publish", _publish)
+    publish.add_argument("--url", help=f"JDBC URL (default: the setting {publishing.DATABASE_URL_SETTING})")
+    publish.add_argument("--option", action="append", default=[], metavar="NAME=VALUE", help="a JDBC option")
     query = command("sql", _sql)
     query.add_argument("query")
     query.add_argument("--rows", type=int, default=50, help="rows to show (default: 50)")
@@ -142,8 +146,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("hourledger").setLevel(logging.INFO)
+    spark = build_session()
     try:
-        args.run(build_session(), args)
+        with short_lived_tables(spark):
+            args.run(spark, args)
     except _REFUSALS as refusal:
         log.error("%s", refusal)
         return 1

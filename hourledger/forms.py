@@ -47,6 +47,7 @@ class Form:
         return list_violations(rows, self.rules, self.table.name)
 
 
+# The headers as they stand in row 1 of each form, and the limits of the columns they fill.
 TIMESHEET = Form(
     kind="work_log",
     table=WORK_LOG,

@@ -37,7 +37,9 @@ def asof_join(
         timeline = timeline.withColumn("_quarter", F.when(is_long, F.year(valid_from) * 4 + F.quarter(valid_from)))
         quarters = timeline.dropna(subset="_quarter").groupBy(*on, "_quarter").agg(F.min(valid_from).alias(valid_from))
         rows = _interval_join(rows, materialize(quarters), on, at, valid_from, "left").drop(valid_from)
-        rows, timeline, on = rows.fillna(0, "_quarter"), timeline.fillna(0, "_quarter"), [*on, "_quarter"]
+        rows = rows.fillna(0, "_quarter")
+        timeline = timeline.fillna(0, "_quarter")
+        on = [*on, "_quarter"]
     return _interval_join(rows, timeline, on, at, valid_from, how).drop("_quarter")
 
 

@@ -52,7 +52,8 @@ def keeps_rules(rows: DataFrame, rules: Sequence[Rule]) -> Column:
     """Whether a row breaks no rule. Never null, and plain enough to be pushed into a Parquet scan."""
     conditions = []
     for rule in rules:
-        blank, limits = rule.blank(rows), rule.limits().values()
+        blank = rule.blank(rows)
+        limits = rule.limits().values()
         conditions += [f"NOT {blank}", *limits] if rule.required else [f"({blank} OR {limit})" for limit in limits]
     return F.expr(" AND ".join(conditions))
 

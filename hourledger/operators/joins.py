@@ -35,16 +35,21 @@ def heavy_buckets(rows: DataFrame, bucket: Column, min_share: float) -> DataFram
 
 
 def lookup_join(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", where: Column | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    where: Column | None = None,
+    row_id: str | None = None,
 ) -> DataFrame:
     """Add the other columns of ``table`` to ``rows``, matching on the columns ``on`` and on ``where``.
 
     ``how`` is ``inner`` or ``left``. A table within the session's broadcast limit is left for Spark to
     broadcast. Beyond it, the rows of frequent keys are salted over as many tasks as their share calls for, and
-    only the table rows of those keys are copied.
+    only the table rows of those keys are copied. The salt is drawn from ``row_id``, or else from the whole row.
     """
     if not _fits_broadcast(table):
-        rows, table = _salt_heavy_keys(rows, table, on)
+        rows, table = _salt_heavy_keys(rows, table, on, row_id)
         on = [*on, "_salt"]
     renamed = {key: f"_matched_{key}" for key in on}
     conditions = [F.col(key) == F.col(other) for key, other in renamed.items()]
@@ -70,7 +75,9 @@ def _fits_broadcast(table: DataFrame) -> bool:
     return int(str(estimate)) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def _salt_heavy_keys(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def _salt_heavy_keys(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], row_id: str | None
+) -> tuple[DataFrame, DataFrame]:
     all_pieces = PIECES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bucket = hash_bucket(on, all_pieces * BUCKETS_PER_PIECE)
     heavy = heavy_buckets(rows, bucket, 1 / all_pieces)
@@ -82,5 +89,6 @@ def _salt_heavy_keys(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> tu
 
     # A retried task must send each row where it went before. So the salt comes from the row's content, leaving out
     # doubles, which may be sums whose last bits differ when they are computed again.
-    content = F.xxhash64(*(column for column, kind in rows.dtypes if kind != "double" or column in on))
-    return salted(rows, F.pmod(content, pieces)), salted(table, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    content = [row_id] if row_id else [column for column, kind in rows.dtypes if kind != "double" or column in on]
+    every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))
+    return salted(rows, F.pmod(F.xxhash64(*content), pieces)), salted(table, every_salt)

@@ -29,7 +29,8 @@ def with_running_total(
     rows: DataFrame, weight: Column, keys: Sequence[str], slices: Columns, order: Columns
 ) -> DataFrame:
     """Add ``cumulative``, the sum of ``weight`` up to and including each row, and the group's ``total``."""
-    sliced, stretch = rows.withColumn("_slice", F.struct(*slices)), [*keys, "_slice"]
+    sliced = rows.withColumn("_slice", F.struct(*slices))
+    stretch = [*keys, "_slice"]
     carried = (
         sliced.groupBy(*stretch)
         .agg(F.sum(weight).alias("_weight"))
@@ -60,7 +61,8 @@ def with_line_numbers(rows: DataFrame, name: str, keys: Sequence[str], order: Co
     Spark may cut them elsewhere each time it sorts, so the sorted rows are written down before they are counted.
     """
     places = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-    placed, stretch = materialize(rows.orderBy(*keys, *order).withColumns(places)), [*keys, "_slice"]
+    placed = materialize(rows.orderBy(*keys, *order).withColumns(places))
+    stretch = [*keys, "_slice"]
     carried = materialize(
         placed.groupBy(*stretch)
         .agg(F.count("*").alias("_weight"), F.min("_place").alias("_first_place"))
@@ -74,7 +76,8 @@ def with_previous(
     rows: DataFrame, name: str, value: Column, keys: Sequence[str], slices: Columns, order: Sequence[str]
 ) -> DataFrame:
     """Add ``value`` of the row directly before each row in its group; null for the first."""
-    sliced, stretch = rows.withColumn("_slice", F.struct(*slices)), [*keys, "_slice"]
+    sliced = rows.withColumn("_slice", F.struct(*slices))
+    stretch = [*keys, "_slice"]
     carried = (
         sliced.groupBy(*stretch)
         .agg(F.max_by(value, F.struct(*order)).alias("_last"))

@@ -4,7 +4,7 @@ A backup is a store of its own, in a folder named after its time. It is finished
 """
 
 from collections.abc import Mapping
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,38 +27,49 @@ def default_backups_dir(warehouse: Store) -> str:
 
 
 def take_backup(warehouse: Store, at: datetime, backups_dir: str | None = None, incremental: bool = False) -> Store:
-    """Copy every table and record its row count. A finished backup of the same time is kept as it is.
+    """Copy every table and record its row count.
+
+    A finished backup is never touched. If there is one of this time and of the same state, as after a failed
+    load, it is returned; if it is of another state, the new backup is dated a second later.
 
     An ``incremental`` backup copies only the folders written since the last finished backup and points to that
     one for the rest. It costs as much as the day's changes, but needs the earlier backups to stay.
     """
-    spark, stamp = warehouse.spark, at.strftime(STAMP_FORMAT)
+    spark = warehouse.spark
+    stamp = at.strftime(STAMP_FORMAT)
     backups_dir = backups_dir or default_backups_dir(warehouse)
+    state = {table.path: warehouse.folders(table) for table in warehouse.tables()}
     backup = Store(spark, f"{backups_dir}/{stamp}")
     if backup.version:
-        return backup
+        is_same = backup.notes["copied_from"] == state
+        return backup if is_same else take_backup(warehouse, at + timedelta(seconds=1), backups_dir, incremental)
+
     base = latest_backup(spark, backups_dir) if incremental else None
     counts, to_copy = {}, {}
     for table in warehouse.tables():
-        folders, held = warehouse.folders(table), base.notes["copied_from"].get(table.path) if base else None
-        is_extension = bool(held) and folders[: len(held)] == held
-        backup.link(table, base.folders(table) if is_extension else [], warehouse.schema_of(table))
-        counts[table.path] = base.notes["row_counts"][table.path] if is_extension else 0
-        if new := folders[len(held) :] if is_extension else folders:
-            to_copy[table] = warehouse.read(table, new)
+        held = _folders_held(base, table, state[table.path])
+        backup.link(table, base.folders(table) if held else [], warehouse.schema_of(table))
+        counts[table.path] = base.notes["row_counts"][table.path] if held else 0
+        if new_folders := state[table.path][held:]:
+            to_copy[table] = warehouse.read(table, new_folders)
     copies = [partial(backup.append, table, rows) for table, rows in to_copy.items()]
-    for path, count in run_together(spark, partial(_row_counts, to_copy), *copies)[0].items():
-        counts[path] += count
+    copied_counts, *_ = run_together(spark, partial(_row_counts, to_copy), *copies)
     backup.notes = {
         "stamp": stamp,
-        "row_counts": counts,
-        "copied_from": {table.path: warehouse.folders(table) for table in warehouse.tables()},
+        "row_counts": {path: count + copied_counts.get(path, 0) for path, count in counts.items()},
+        "copied_from": state,
         "warehouse_notes": warehouse.notes,
     }
     backup.publish()
     return backup.reopen()
 
 
+def _folders_held(backup: Store | None, table: Table, folders: list[str]) -> int:
+    """How many of a table's first folders a backup has copied; 0 if the table has been replaced since."""
+    held = backup.notes["copied_from"].get(table.path, []) if backup else []
+    return len(held) if folders[: len(held)] == held else 0
+
+
 def latest_backup(spark: SparkSession, backups_dir: str) -> Store | None:
     """The finished backup with the greatest timestamp."""
     backups = (Store(spark, folder) for folder in reversed(files.list_matches(spark, f"{backups_dir}/[0-9]*")))

@@ -47,7 +47,8 @@ def ingest_lists(store: Store, files: DataFrame, form: Form) -> DataFrame:
 
     A folder with only broken files keeps its list, whereas a file with nothing but headers empties it.
     """
-    workbooks, table = Workbooks.decode(files, [form]), raw_list(form)
+    workbooks = Workbooks.decode(files, [form])
+    table = raw_list(form)
     lines = workbooks.current_lines(form).select("folder", "source_row", "file_id", *form.headers)
     if store.folders(table):
         lines = lines.unionByName(store.read(table).join(workbooks.newest_files(form), "folder", "left_anti"))

@@ -71,7 +71,8 @@ def merge_list(
         return None
 
     def merge() -> DataFrame:
-        table, spec = dimension.table, dimension.versioning
+        table = dimension.table
+        spec = dimension.versioning
         is_change = dimension.form.is_valid(listed)
         if mark := state.saved_date(warehouse.read(LOAD_INFO), dimension.mark_key):
             is_change &= F.col(spec.changed_on) > mark
@@ -88,7 +89,8 @@ def add_missing(warehouse: Warehouse, table: Table, rows: DataFrame, stored: Dat
     The dimension, or the part of it given as ``stored``, is read once. Later lookups use the result, which is
     only as large as the load.
     """
-    keys, is_stored = list(UNIQUE_KEYS[table]), F.col(table.id_column).isNotNull()
+    keys = list(UNIQUE_KEYS[table])
+    is_stored = F.col(table.id_column).isNotNull()
     stored = (warehouse.read(table) if stored is None else stored).select(table.id_column, *keys)
     found, last_id = run_together(
         warehouse.spark,
@@ -135,7 +137,8 @@ def load_standards(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
 
 
 def _load_versions(source: Folder, dimension: VersionedDimension, run_date: date) -> DataFrame:
-    warehouse, spec = Warehouse.cloned_from(source, [dimension.table, LOAD_INFO]), dimension.versioning
+    warehouse = Warehouse.cloned_from(source, [dimension.table, LOAD_INFO])
+    spec = dimension.versioning
     mark = merge_list(warehouse, dimension, list_in_force(source, dimension.form, run_date), run_date)
     state.save_state(warehouse, [mark])
     warehouse.publish()

@@ -231,7 +231,9 @@ points_mark_0 AS (SELECT {saved("standard_last_date", "last_date", "DATE")})
 def merge(name: str, run: int, run_date: str) -> str:
     """Common table expressions that lead from dimension ``<name>_<run - 1>`` and its mark to those of ``run``."""
     snapshots, line_id, version_id, key, attributes = _DIMENSIONS[name]
-    stored, mark, changes = f"{name}_{run - 1}", f"(FROM {name}_mark_{run - 1})", f"{name}_changes_{run}"
+    stored = f"{name}_{run - 1}"
+    mark = f"(FROM {name}_mark_{run - 1})"
+    changes = f"{name}_changes_{run}"
     is_current = f"snapshot_date = (SELECT max(snapshot_date) FROM {snapshots} WHERE snapshot_date <= {run_date})"
     return f"""
     {name}_list_{run} AS MATERIALIZED (FROM {snapshots} WHERE {is_current}),
@@ -342,10 +344,12 @@ SELECT unnest(['retry', 'rerun']) AS phase, * FROM totals
 
 def catch_up_figures(runs: int) -> str:
     """The figures of the first ``runs`` catch-up runs. Each builds on the last, so they are spelt out in turn."""
-    steps, figures = [STORED_STATE], []
+    steps = [STORED_STATE]
+    figures = []
     for run in range(1, runs + 1):
         day = f"(SELECT DISTINCT snapshot_date FROM staff_snapshots ORDER BY 1 LIMIT 1 OFFSET {run - 1})"
-        lines, marks = f"SELECT * FROM ({STAGED_LINES}) WHERE received_on <= {day}", f"FROM marks_{run - 1}"
+        lines = f"SELECT * FROM ({STAGED_LINES}) WHERE received_on <= {day}"
+        marks = f"FROM marks_{run - 1}"
         facts = priced(past_marks(lines, marks), f"employees_{run}", f"points_{run}")
         taken = f"FROM facts_{run}" + (f" UNION ALL BY NAME {FACTS_PAST_CURSOR}" if run == 1 else "")
         earlier = f"UNION ALL FROM mart_{run - 1}" if run > 1 else ""

@@ -66,7 +66,8 @@ def keep_rejects(warehouse: Warehouse, lines: DataFrame, tried: DataFrame) -> No
     judged = with_outcome(lines.select(*WORK_LOG.columns), warehouse.read(EMPLOYEES), warehouse.read(STANDARD_POINTS))
     rejects = judged.filter(F.col("outcome") != LOADED)
     if warehouse.folders(REJECTED_WORK):
-        waiting, same_line = warehouse.read(REJECTED_WORK), ["source_file", *ENTRY]
+        waiting = warehouse.read(REJECTED_WORK)
+        same_line = ["source_file", *ENTRY]
         again = narrowed_to(tried.select(*same_line), waiting, same_line).distinct()
         rejects = rejects.unionByName(waiting.join(again, same_line, "left_anti"))
     warehouse.replace(REJECTED_WORK, rejects)
@@ -121,7 +122,8 @@ def advance_work_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the marks that a load of the log would leave. Returns each employee's old and new mark."""
     source = Folder(spark, data_dir)
     warehouse = Warehouse.cloned_from(source, [LOAD_INFO, EMPLOYEES, STANDARD_POINTS])
-    staged, old = TIMESHEET.valid(source.read(WORK_LOG)), state.work_marks(warehouse.read(LOAD_INFO))
+    staged = TIMESHEET.valid(source.read(WORK_LOG))
+    old = state.work_marks(warehouse.read(LOAD_INFO))
     judged = with_outcome(state.past_mark(staged, old), warehouse.read(EMPLOYEES), warehouse.read(STANDARD_POINTS))
     state.save_state(warehouse, [advanced_marks(warehouse, staged, judged.filter(F.col("outcome") == LOADED))])
     warehouse.publish()

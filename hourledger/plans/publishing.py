@@ -60,7 +60,8 @@ def publish_mart_to_database(
 
     They are published twice over, as on two days running; the second time replaces the first.
     """
-    database, is_aged = reporting_database(spark, url), before_month(retention_cutoff(run_date))
+    database = reporting_database(spark, url)
+    is_aged = before_month(retention_cutoff(run_date))
     sums = materialize(Star.at(spark, data_dir).monthly_sums())
     for _ in range(2):
         publish_mart(database, sums.filter(~is_aged), sums.filter(is_aged))

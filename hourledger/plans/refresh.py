@@ -129,8 +129,10 @@ def refresh_from_workbooks(
     spark: SparkSession, drop_dir: str, warehouse_dir: str, run_date: date, options: RunOptions = RunOptions()
 ) -> RunResult:
     """Run the daily job on a drop folder with the forms as spreadsheet files."""
-    delivery = Delivery.from_workbooks(list_drop_folders(spark, drop_dir), run_date)
-    return refresh(Warehouse.existing(spark, warehouse_dir), delivery, run_date, options)
+    warehouse = Warehouse.existing(spark, warehouse_dir)
+    with short_lived_tables(spark):
+        delivery = Delivery.from_workbooks(list_drop_folders(spark, drop_dir), run_date)
+        return refresh(warehouse, delivery, run_date, options)
 
 
 def catch_up(source: Folder, warehouse_dir: str, run_dates: list[date]) -> DataFrame:
@@ -138,9 +140,10 @@ def catch_up(source: Folder, warehouse_dir: str, run_dates: list[date]) -> DataF
 
     Returns, per run, the sizes of the dimensions and the mart afterwards and the facts it added.
     """
-    spark = source.spark
-    warehouse = Warehouse.existing(spark, warehouse_dir)
-    figures = [_run_figures(warehouse, warehouse.read(FACTS), RUN_DATE).limit(0)] if not run_dates else []
+    warehouse = Warehouse.existing(source.spark, warehouse_dir)
+    if not run_dates:
+        return _run_figures(warehouse, warehouse.read(FACTS), RUN_DATE).limit(0)
+    figures = []
     for run_date in sorted(run_dates):
         delivery = Delivery.from_tables(source, run_date)
         received = delivery.work_log.filter(F.col("received_on") <= run_date)
@@ -150,7 +153,8 @@ def catch_up(source: Folder, warehouse_dir: str, run_dates: list[date]) -> DataF
 
 
 def _run_figures(warehouse: Warehouse, new_facts: DataFrame, run_date: date) -> DataFrame:
-    employees, rows = warehouse.read(EMPLOYEES), F.count("*")
+    employees = warehouse.read(EMPLOYEES)
+    rows = F.count("*")
     figures = {
         "employee_versions": employees.agg(rows),
         "open_employees": employees.agg(F.count_if(is_open())),

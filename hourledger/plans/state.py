@@ -61,7 +61,8 @@ def work_marks(state: DataFrame) -> DataFrame:
 def flag_behind_mark(lines: DataFrame, marks: DataFrame) -> DataFrame:
     """Add ``is_behind``: whether a line is dated on or before its employee's mark."""
     is_behind = F.coalesce(F.col("work_date") <= F.col("mark"), F.lit(False))
-    return lookup_join(lines, marks, ["service_number"], "left").withColumn("is_behind", is_behind).drop("mark")
+    marked = lookup_join(lines, marks, ["service_number"], "left", row_id="log_id")
+    return marked.withColumn("is_behind", is_behind).drop("mark")
 
 
 def past_mark(lines: DataFrame, marks: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourledger.forms import FORMS, STAFF_LIST, TIMESHEET
+from hourledger.operators.joins import lookup_join
 from hourledger.operators.keyed import latest_per_key, union_all
 from hourledger.operators.scd2 import is_open
 from hourledger.operators.similarity import edit_distance_join
@@ -72,18 +73,15 @@ def match_unknown_employees(spark: SparkSession, data_dir: str, max_edits: int =
     A candidate has the same name, ignoring case and spaces, and a number at most ``max_edits`` typos away.
     """
     source = Folder(spark, data_dir)
-    employees, typed = source.read(EMPLOYEES), ["service_number", "employee_name"]
+    employees = source.read(EMPLOYEES)
+    typed = ["service_number", "employee_name"]
     folded_name = F.replace(F.lower("employee_name"), F.lit(" ")).alias("name")
-    unknown = materialize(
-        source.read(WORK_LOG)
-        .dropna(subset=typed)
-        .groupBy(*typed)
-        .agg(F.count("*").alias("entries"))
-        .join(employees.select("service_number").distinct(), "service_number", "left_anti")
-        .select("*", folded_name)
-    )
+    logged = source.read(WORK_LOG).dropna(subset=typed).groupBy(*typed).agg(F.count("*").alias("entries"))
+    known = employees.groupBy("service_number").agg(F.lit(True).alias("is_known"))
+    unknown = lookup_join(logged, known, ["service_number"], "left").filter(F.isnull("is_known"))
+    unknown = materialize(unknown.select(*typed, "entries", folded_name))
     namesakes = employees.select(folded_name, F.col("service_number").alias("candidate"))
-    namesakes = namesakes.join(unknown.select("name").distinct(), "name", "left_semi")
+    namesakes = lookup_join(namesakes, unknown.select("name").distinct(), ["name"])
     suggestions = (
         edit_distance_join(unknown, namesakes, ["name"], "service_number", "candidate", max_edits)
         .groupBy("name", "service_number")

@@ -137,7 +137,8 @@ def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_unique_keys(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the repeated values of every key that should be unique, and sum the findings up per table."""
-    source, keys = Folder(spark, data_dir), UNIQUE_KEYS | EXPECTED_KEYS
+    source = Folder(spark, data_dir)
+    keys = UNIQUE_KEYS | EXPECTED_KEYS
     tables = {table: with_whole_key(source.read(table), key) for table, key in keys.items()}
     repeats = union_all(
         _repeated_keys(rows, keys[table]).select(

@@ -66,7 +66,8 @@ def missing_timesheets(
     The period runs from ``first_day`` up to, but not including, ``end``. Working days are numbered without the
     weekends, so a stretch is just the gap between two booked numbers and no calendar is laid out per employee.
     """
-    source, monday = Folder(spark, data_dir), F.lit(first_day - timedelta(days=first_day.weekday()))
+    source = Folder(spark, data_dir)
+    monday = F.lit(first_day - timedelta(days=first_day.weekday()))
 
     def working_days_before(day: Column) -> Column:
         return (F.floor(F.datediff(day, monday) / 7) * 5 + F.least(F.weekday(day), F.lit(5))).cast("int")

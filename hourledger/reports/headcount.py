@@ -24,8 +24,11 @@ def monthly_headcount(spark: SparkSession, data_dir: str, as_of: date = REPORT_D
     A version is reduced to the range of month ends it covers, and equal ranges are counted together before they
     are spread over their months. Only the employees whose ranges overlap are resolved month by month.
     """
-    this_month, first, end = F.lit(month_offset(as_of, 0)), F.col("first_month"), F.col("end_month")
-    person, version = Window.partitionBy(*PERSON), F.struct("active_from", "emp_id", "position_name")
+    this_month = F.lit(month_offset(as_of, 0))
+    first = F.col("first_month")
+    end = F.col("end_month")
+    person = Window.partitionBy(*PERSON)
+    version = F.struct("active_from", "emp_id", "position_name")
     ranges = (
         stored_tables(spark, data_dir)
         .read(EMPLOYEES)

@@ -13,8 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hourledger.sources.files import file_system_of
 
-SETTINGS = {
+START_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every expression makes building a plan four times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+TUNING_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -24,19 +30,24 @@ SETTINGS = {
     "spark.sql.sources.fileCompressionFactor": "5",
     # Lets a few small files be split over the cores, and many small workbooks be packed into one task.
     "spark.sql.files.openCostInBytes": "256k",
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every expression makes building a plan four times slower.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Keeps the state of streams on disk instead of on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 _short_lived: ContextVar[list[str]] = ContextVar("short_lived_tables")
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the library's settings. Under ``spark-submit``, leave ``master`` to the cluster."""
-    builder = SparkSession.builder.appName("hourledger").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """A session tuned for the jobs, wherever neither ``settings`` nor ``spark-submit`` say otherwise."""
+    builder = SparkSession.builder.appName("hourledger").config(map={**START_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    chosen = spark.conf.getAll
+    for name in TUNING_DEFAULTS.keys() - chosen.keys():
+        spark.conf.set(name, TUNING_DEFAULTS[name])
+    return spark
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -89,7 +100,7 @@ def short_lived_tables(spark: SparkSession) -> Iterator[None]:
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:
-    """A reliable checkpoint of ``rows``, for loops and other results whose size does not steer a join."""
+    """A reliable checkpoint of ``rows``, for results whose size does not steer a join."""
     checkpoint_dir(rows.sparkSession)
     return rows.checkpoint()
 

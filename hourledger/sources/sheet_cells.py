@@ -57,7 +57,8 @@ def read_form(content: bytes, headers: Sequence[str]) -> list[tuple[int, int, li
 
 def _xlsx_lines(archive: ZipFile) -> Iterator[Line]:
     book_path = _related_parts(archive, "")["officeDocument"]
-    book, parts = fromstring(archive.read(book_path)), _related_parts(archive, book_path)
+    book = fromstring(archive.read(book_path))
+    parts = _related_parts(archive, book_path)
     first_tab = next(value for name, value in book.find("{*}sheets/{*}sheet").items() if name.endswith("}id"))
     from_1904 = any(options.get("date1904") in ("1", "true") for options in book.findall("{*}workbookPr"))
     shared = fromstring(archive.read(parts["sharedStrings"])) if "sharedStrings" in parts else ()
@@ -65,7 +66,8 @@ def _xlsx_lines(archive: ZipFile) -> Iterator[Line]:
     date_styles = _date_styles(fromstring(archive.read(parts["styles"]))) if "styles" in parts else set()
 
     def read_cell(cell: Element, namespace: str) -> Cell:
-        cell_type, value = cell.get("t", "n"), cell.findtext(f"{namespace}v", "")
+        cell_type = cell.get("t", "n")
+        value = cell.findtext(f"{namespace}v", "")
         if cell_type == "inlineStr":
             return TEXT, "".join(_xlsx_text(item) for item in cell.findall(f"{namespace}is"))
         if cell_type == "s":
@@ -78,7 +80,10 @@ def _xlsx_lines(archive: ZipFile) -> Iterator[Line]:
     for _, row in iterparse(archive.open(parts[first_tab])):
         if not row.tag.endswith("}row"):
             continue
-        namespace, number, column, cells = row.tag.removesuffix("row"), int(row.get("r", number + 1)), 0, {}
+        namespace = row.tag.removesuffix("row")
+        number = int(row.get("r", number + 1))
+        column = 0
+        cells = {}
         for cell in row.findall(f"{namespace}c"):
             column = _column_number(cell.get("r", "")) or column + 1
             kind, value = read_cell(cell, namespace)
@@ -130,7 +135,9 @@ def _ods_lines(archive: ZipFile) -> Iterator[Line]:
         if node.tag != f"{_TABLE}table-row":
             continue
         if not tabs_read:
-            copies, column, cells = int(node.get(f"{_TABLE}number-rows-repeated", 1)), 0, {}
+            copies = int(node.get(f"{_TABLE}number-rows-repeated", 1))
+            column = 0
+            cells = {}
             for cell in node:
                 end = min(column + int(cell.get(f"{_TABLE}number-columns-repeated", 1)), _MAX_COLUMNS)
                 kind, value = _ods_cell(cell)

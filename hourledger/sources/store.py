@@ -90,7 +90,8 @@ class Store:
         commit = {"version": self.version + 1, "notes": self.notes, "tables": self._current}
         path = f"{self.location}/_commits/{commit['version']:010d}.json"
         files.create_text(self.spark, path, json.dumps(commit, indent=1))
-        self.version, self._published = commit["version"], dict(self._current)
+        self.version = commit["version"]
+        self._published = dict(self._current)
 
     def _write(self, table: Table, rows: DataFrame, kept: list[str]) -> DataFrame:
         folder = f"{self.location}/{table.path}/{self.version + 1:010d}-{uuid.uuid4().hex[:12]}"

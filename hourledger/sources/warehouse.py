@@ -65,7 +65,8 @@ class Warehouse(Store):
 
         If rows were only appended, the rest of the table is not read.
         """
-        before, after = self.folders(table, published=True), self.folders(table)
+        before = self.folders(table, published=True)
+        after = self.folders(table)
         if after[: len(before)] == before:
             return as_inserts(self.read(table, after[len(before) :]), [table.id_column])
         return diff_rows(self.read(table, before), self.read(table, after), [table.id_column], table.columns)

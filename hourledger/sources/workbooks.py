@@ -163,7 +163,13 @@ def _decode(files: DataFrame, forms: Sequence[Form], keep_lines: bool) -> DataFr
         yield pa.RecordBatch.from_pylist(records, arrow_schema)
 
     wanted = files.withColumn("kind", file_kind()).filter(F.col("kind").isin(*headers))
-    return wanted.select(*_FILE_COLUMNS, "file_bytes").mapInArrow(decode_batches, schema)
+    return _over_all_cores(wanted.select(*_FILE_COLUMNS, "file_bytes")).mapInArrow(decode_batches, schema)
+
+
+def _over_all_cores(files: DataFrame) -> DataFrame:
+    """Decoding takes far longer per byte than Spark assumes, so a delivery of a few splits is spread out first."""
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return files.repartition(cores, "file_id") if files.rdd.getNumPartitions() <= cores else files
 
 
 def _as_text(cell: Column) -> Column:

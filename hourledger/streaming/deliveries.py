@@ -15,7 +15,7 @@ from hourledger.sources.folder import Folder
 from hourledger.sources.store import Store
 from hourledger.sources.workbooks import UNREADABLE_FILES, Workbooks
 from hourledger.streaming.backfill import backfill
-from hourledger.streaming.sinks import KeyedTable, into_store
+from hourledger.streaming.sinks import KeyedTable, append_batch, into_store
 
 DECODED_LINES = Table("live", "timesheet_lines")
 DISTINCT_ENTRIES = Table("live", "distinct_entries")
@@ -33,8 +33,8 @@ def ingest_deliveries(files: DataFrame, location: str) -> DataStreamWriter:
         workbooks = Workbooks.decode(batch, [TIMESHEET])
         run_together(
             store.spark,
-            partial(store.append, DECODED_LINES, workbooks.lines(TIMESHEET)),
-            partial(store.append, UNREADABLE_FILES, workbooks.failures()),
+            partial(append_batch, store, DECODED_LINES, workbooks.lines(TIMESHEET)),
+            partial(append_batch, store, UNREADABLE_FILES, workbooks.failures()),
         )
 
     return into_store(files, location, decode)
@@ -53,7 +53,7 @@ def pass_entries_once(lines: DataFrame, location: str) -> DataStreamWriter:
     )
 
     def append_new(store: Store, seen: DataFrame) -> None:
-        store.append(DISTINCT_ENTRIES, seen.filter("is_new").select("log_id", *ENTRY))
+        append_batch(store, DISTINCT_ENTRIES, seen.filter("is_new").select("log_id", *ENTRY))
 
     return into_store(entries, location, append_new)
 
@@ -92,8 +92,8 @@ def apply_marks(lines: DataFrame, location: str) -> DataStreamWriter:
         is_late = F.coalesce(F.col("work_date") <= F.col("earlier_mark"), F.lit(False))
         run_together(
             store.spark,
-            partial(store.append, ACCEPTED_LINES, judged.filter(~is_late)),
-            partial(store.append, SKIPPED_LINES, judged.filter(is_late)),
+            partial(append_batch, store, ACCEPTED_LINES, judged.filter(~is_late)),
+            partial(append_batch, store, SKIPPED_LINES, judged.filter(is_late)),
             partial(MARKS.upsert, store, days.filter("is_last")),
         )
 

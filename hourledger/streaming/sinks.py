@@ -12,7 +12,7 @@ from hourledger.schemas import Table
 from hourledger.session import short_lived_tables
 from hourledger.sources.store import Store
 
-# An upserted table is folded into one folder whenever it would grow beyond this many.
+# Every batch adds a folder to its tables. This many are merged into one, so that a stream can run for years.
 MAX_FOLDERS = 32
 
 
@@ -37,6 +37,24 @@ def into_store(stream: DataFrame, location: str, apply: Callable[[Store, DataFra
     return writer.foreachBatch(write_batch)
 
 
+def append_batch(store: Store, table: Table, rows: DataFrame) -> None:
+    """Append to a table that gains rows with every batch.
+
+    Folders merge like the digits of a counter that carries, so their number and the times that a row is
+    rewritten both grow with the logarithm of the batches.
+    """
+    store.append(table, rows)
+    batches = store.version + 1
+    carried = 1
+    while batches % MAX_FOLDERS == 0:
+        batches //= MAX_FOLDERS
+        carried += MAX_FOLDERS - 1
+    if carried > 1:
+        folders = store.folders(table)
+        store.link(table, folders[:-carried])
+        store.append(table, store.read(table, folders[-carried:]))
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per key, which a batch updates at the cost of its own rows.

@@ -37,7 +37,8 @@ def keep_monthly_hours(lines: DataFrame, location: str, dimensions: TableSource)
     """Keep ``MONTHLY_HOURS`` per topic and position: each batch is summed and added to the months it touches."""
 
     def add_batch(store: Store, batch: DataFrame) -> None:
-        employees, points = dimensions.read(EMPLOYEES), dimensions.read(STANDARD_POINTS)
+        employees = dimensions.read(EMPLOYEES)
+        points = dimensions.read(STANDARD_POINTS)
         added = materialize(sum_by_month(TIMESHEET.valid(batch), employees, points, ["topic", "position_name"]))
         sums = added.unionByName(MONTHLY_HOURS.read(store, added.select(*MONTHLY_HOURS.keys)))
         sums = sums.groupBy(*MONTHLY_HOURS.keys).agg(F.sum("hours").alias("hours"), F.sum("entries").alias("entries"))

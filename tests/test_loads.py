@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hourledger.cli import main
 from hourledger.forms import RATE_CARD, TIMESHEET
-from hourledger.plans import backup, corrections, mart, setup, staging, state
+from hourledger.plans import backup, corrections, mart, publishing, setup, staging, state
 from hourledger.plans.dimensions import STAFF, merge_list
 from hourledger.plans.facts import REJECTED_WORK, advance_work_marks
 from hourledger.plans.refresh import Cancelled, RunOptions, refresh_from_tables
@@ -151,6 +151,19 @@ def test_a_strict_run_fails_without_loading(source, warehouse):
     assert warehouse.reopen().read(staging.REFUSALS).count() == 2
 
 
+def test_the_maintenance_commands_work_one_after_the_other(spark, source, warehouse):
+    def hours_after(command: str, *options: str) -> list[tuple]:
+        assert main([command, warehouse.location, "--date", str(RUN_DATE), *options]) == 0
+        return rows_of(mart.read_mart(warehouse.reopen()), "month", "hours")
+
+    database = publishing.reporting_database(spark)
+    assert hours_after("catch-up", "--tables", source.location, "--dates", str(RUN_DATE)) == [(1, 101.0), (5, 1.0)]
+    assert hours_after("retry") == hours_after("rebuild-mart") == hours_after("backup") == [(1, 101.0), (5, 1.0)]
+    assert hours_after("restate") == hours_after("publish", "--url", database.url) == [(1, 4.0), (5, 1.0)]
+    assert hours_after("reset", "--confirm") == []
+    assert rows_of(publishing.read_published_mart(database), "month", "hours") == [(1, 4.0), (5, 1.0)]
+
+
 def test_no_list_changes_nothing_but_an_empty_one_closes_everybody(spark, warehouse):
     assert merge_list(warehouse, STAFF, None, RUN_DATE) is None
     assert rows_of(warehouse.read(EMPLOYEES), "active_to") == [(None,)]
@@ -246,7 +259,8 @@ def test_an_incremental_backup_copies_only_what_is_new(spark, warehouse):
     backup.take_backup(warehouse, MORNING)
     warehouse.append(TOPICS, frame(spark, TOPICS, [(2, "later")]))
     warehouse.publish()
-    second = backup.take_backup(warehouse, MORNING.replace(day=16), incremental=True)
+    second = backup.take_backup(warehouse, MORNING, incremental=True)
+    assert second.notes["stamp"] == backup.take_backup(warehouse, MORNING).notes["stamp"] == "20250615060001"
     own_files = list(Path(second.location.removeprefix("file:")).rglob("*.parquet"))
     assert sum(pq.read_metadata(file).num_rows for file in own_files) == 1
     assert contents(second, DETAIL_TABLES) == contents(warehouse, DETAIL_TABLES)

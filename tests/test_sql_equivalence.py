@@ -106,6 +106,7 @@ WITH_SALTED_LOOKUPS = [
     work.topic_hours,
     lifecycle.lifecycle_flags,
     hours.rate_change_impact,
+    inputs.match_unknown_employees,
     stored.work_outside_validity,
     deliveries.stream_work_marks,
     networks.work_teams,

@@ -92,14 +92,21 @@ def test_an_unreadable_file_does_not_stop_the_stream(spark, tmp_path):
     ]
 
 
-def test_an_upserted_table_is_folded_without_losing_a_key(spark, tmp_path, monkeypatch):
+def test_folders_are_merged_without_losing_a_row(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(sinks, "MAX_FOLDERS", 2)
-    table, store = sinks.KeyedTable("latest", "key int, value int", ("key",)), Store(spark, str(tmp_path))
-    for batch in range(1, 5):
-        table.upsert(store, frame(spark, table.ddl, [(0, batch), (batch, batch)]))
+    store = Store(spark, str(tmp_path))
+    latest = sinks.KeyedTable("latest", "key int, value int", ("key",))
+    every = Table("live", "every")
+    folders = []
+    for batch in range(1, 6):
+        rows = frame(spark, latest.ddl, [(0, batch), (batch, batch)])
+        latest.upsert(store, rows)
+        sinks.append_batch(store, every, rows)
         store.publish()
-    assert rows_of(table.read(store)) == [(0, 4), (1, 1), (2, 2), (3, 3), (4, 4)]
-    assert len(store.folders(table.table)) == 2
+        folders.append((len(store.folders(latest.table)), len(store.folders(every))))
+    assert rows_of(latest.read(store)) == [(0, 5), (1, 1), (2, 2), (3, 3), (4, 4), (5, 5)]
+    assert rows_of(store.read(every)) == sorted((key, batch) for batch in range(1, 6) for key in (0, batch))
+    assert folders == [(1, 1), (2, 1), (2, 2), (2, 1), (2, 2)]
 
 
 def test_a_backfill_delivers_every_row_once_and_in_order(spark):
