@@ -103,6 +103,24 @@ WHERE regexp_full_match(entry.value ->> '$', '\d{4}-\d{2}-\d{2}')
 GROUP BY ALL HAVING mark IS NOT NULL
 """
 
+TYPED_STATE = r"""
+WITH state AS (
+    SELECT state_key,
+           CASE WHEN json_valid(state_value) AND trim(state_value) LIKE '{%' THEN state_value ELSE '{}' END AS fields
+    FROM load_info
+), marks AS (
+    SELECT state_key, entry.key AS service_number, entry.value ->> '$' AS day
+    FROM state, json_each(fields) entry WHERE starts_with(state_key, 'works_last_dates')
+), texts AS (
+    SELECT *, if(state_key IN ('employees_last_date', 'standard_last_date'), fields ->> 'last_date', day) AS text
+    FROM state LEFT JOIN marks USING (state_key)
+)
+SELECT state_key, service_number,
+       if(regexp_full_match(text, '\d{4}-\d{2}-\d{2}'), try_cast(text AS DATE), NULL) AS last_date,
+       if(state_key = 'full_works_last_id', try_cast(fields ->> 'last_id' AS BIGINT), NULL) AS last_id
+FROM texts
+"""
+
 
 def past_marks(lines: str, marks: str) -> str:
     return f"""SELECT l.* FROM ({lines}) l LEFT JOIN ({marks}) m USING (service_number)

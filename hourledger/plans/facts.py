@@ -55,7 +55,8 @@ def append_facts(
         .select(*line_key, *FACTS.columns[1:])
     )
     # A fact numbered at or below the cursor would never reach the mart.
-    return warehouse.append(FACTS, assign_ids(resolved, "fact_id", max(last_fact, cursor), line_key), line_key)
+    numbered = assign_ids(resolved, "fact_id", max(last_fact, cursor), line_key)
+    return warehouse.append(FACTS, numbered.sortWithinPartitions("date_id"), line_key)
 
 
 def keep_rejects(warehouse: Warehouse, lines: DataFrame, tried: DataFrame) -> None:

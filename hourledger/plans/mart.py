@@ -99,7 +99,7 @@ def append_to_mart(warehouse: Warehouse, facts: DataFrame, run_date: date) -> Ma
         cutoff, sums = run_together(
             warehouse.spark,
             partial(roll_over, warehouse, run_date),
-            partial(materialize, Star(warehouse, facts).monthly_sums()),
+            partial(materialize, Star(warehouse, facts).monthly_sums().sortWithinPartitions("year", "month")),
         )
         written = run_together(
             warehouse.spark,
@@ -115,9 +115,13 @@ def append_to_mart(warehouse: Warehouse, facts: DataFrame, run_date: date) -> Ma
 
 
 def extend_mart(warehouse: Warehouse, run_date: date) -> MartLoad:
-    """Take the facts past the cursor. Ids rise from load to load, so the files of earlier loads are skipped."""
+    """Take the facts past the cursor. The folders that an earlier call has taken whole are not even listed."""
+    folders = warehouse.folders(FACTS)
+    last_taken = warehouse.notes.get("last_folder_in_mart")
+    unseen = folders[folders.index(last_taken) + 1 :] if last_taken in folders else folders
+    warehouse.notes["last_folder_in_mart"] = folders[-1] if folders else None
     cursor = state.saved_cursor(warehouse.read(LOAD_INFO))
-    return append_to_mart(warehouse, warehouse.read(FACTS).filter(F.col("fact_id") > cursor), run_date)
+    return append_to_mart(warehouse, warehouse.read(FACTS, unseen).filter(F.col("fact_id") > cursor), run_date)
 
 
 def recompute_mart(warehouse: Warehouse, run_date: date) -> MartLoad:

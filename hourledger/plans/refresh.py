@@ -36,6 +36,7 @@ from hourledger.schemas import (
     STAFF_SNAPSHOTS,
     STANDARD_POINTS,
     STAR_TABLES,
+    WORKS_INFO,
 )
 from hourledger.session import run_together, short_lived_tables
 from hourledger.sources.delivery import Delivery
@@ -107,7 +108,7 @@ def _load(
         partial(extend_mart, warehouse, run_date),
         partial(advanced_marks, warehouse, staged, facts),
         partial(require_sound_changes, warehouse),
-        partial(log_changes, warehouse, at, STAR_TABLES),
+        partial(_log_star_changes, warehouse, at),
     )
     after_step("checks")
 
@@ -117,6 +118,13 @@ def _load(
     return RunResult(facts, mart.rows)
 
 
+def _log_star_changes(warehouse: Warehouse, at: datetime) -> None:
+    """The entries of the two large tables get files of their own, which a replay of any other table can skip."""
+    large = [FACTS, WORKS_INFO]
+    log_changes(warehouse, at, large)
+    log_changes(warehouse, at, [table for table in STAR_TABLES if table not in large])
+
+
 def refresh_from_tables(
     spark: SparkSession, input_dir: str, warehouse_dir: str, run_date: date, options: RunOptions = RunOptions()
 ) -> RunResult:

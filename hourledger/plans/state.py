@@ -6,6 +6,7 @@ timesheet lines. The *cursor* is the last fact that the mart has taken.
 
 from collections.abc import Iterable
 from datetime import date
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from hourledger.schemas import LOAD_INFO, WORK_LOG, Table
 from hourledger.session import materialize
 from hourledger.sources.folder import Folder
 from hourledger.sources.store import publish_table
-from hourledger.sources.warehouse import Warehouse
+from hourledger.sources.warehouse import Warehouse, stored_tables
 
 # The keys of the state. Work marks may be spread over any number of keys with their prefix.
 EMPLOYEES_MARK = "employees_last_date"
@@ -34,15 +35,19 @@ EXPORTED_STATE = Table("export", "load_state", "state_key string, state_value st
 
 def saved_date(state: DataFrame, key: str, field: str = "last_date") -> date | None:
     """The date saved under ``key``; None if it is absent or malformed."""
-    return _saved(state, key, parse_iso_date(parse_object(F.col("state_value"), f"struct<{field}: string>")[field]))
+    return _saved(state, key, parse_iso_date(_field(field, "string")))
 
 
 def saved_cursor(state: DataFrame) -> int:
     """The mart's cursor; 0 if it is absent or malformed."""
-    return _saved(state, MART_CURSOR, parse_object(F.col("state_value"), "struct<last_id: bigint>")["last_id"]) or 0
+    return _saved(state, MART_CURSOR, _field("last_id", "bigint")) or 0
 
 
-def _saved(state: DataFrame, key: str, value: Column):
+def _field(name: str, kind: str) -> Column:
+    return parse_object(F.col("state_value"), f"struct<{name}: {kind}>")[name]
+
+
+def _saved(state: DataFrame, key: str, value: Column) -> Any:
     row = state.filter(F.col("state_key") == key).select(value).first()
     return row[0] if row else None
 
@@ -87,7 +92,8 @@ def date_entry(spark: SparkSession, key: str, field: str, day: date) -> DataFram
 
 
 def _entry(row: DataFrame, key: str) -> DataFrame:
-    return row.select(F.lit(key).alias("state_key"), F.to_json(F.struct("*")).alias("state_value"))
+    # As a bare literal the key would be folded away, and joins on it would stop being equi-joins.
+    return row.select(F.explode(F.create_map(F.lit(key), F.to_json(F.struct("*")))).alias("state_key", "state_value"))
 
 
 def mark_entries(marks: DataFrame) -> DataFrame:
@@ -117,6 +123,28 @@ def save_state(warehouse: Warehouse, entries: Iterable[DataFrame | None], table:
     warehouse.replace(table, upsert_by_key(state, updates, ["state_key"]))
 
 
+def read_load_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved state as the loads understand it: one typed row per mark or cursor.
+
+    A row with neither ``last_date`` nor ``last_id`` is a value that they cannot use. They take it for no mark at
+    all, and would load the same rows again.
+    """
+    key = F.col("state_key")
+    marks = F.when(key.startswith(WORK_MARKS), parse_object(F.col("state_value")))
+    day = F.when(key.isin(EMPLOYEES_MARK, STANDARDS_MARK), _field("last_date", "string")).otherwise(F.col("day"))
+    return (
+        stored_tables(spark, data_dir)
+        .read(LOAD_INFO)
+        .select("*", F.explode_outer(marks).alias("service_number", "day"))
+        .select(
+            "state_key",
+            "service_number",
+            parse_iso_date(day).alias("last_date"),
+            F.when(key == MART_CURSOR, _field("last_id", "bigint")).alias("last_id"),
+        )
+    )
+
+
 def export_load_state(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the marks that the valid raw rows imply, with one entry of work marks per timesheet file.
 

@@ -1,7 +1,7 @@
 """What the checks return with their default settings, stated independently in DuckDB SQL for the tests."""
 
 from hourledger.plans import equivalent_sql as loads
-from hourledger.plans.equivalent_sql import STAGED_LINES, WORK_MARKS, filled, saved, valid
+from hourledger.plans.equivalent_sql import RUN_DATE, STAGED_LINES, WORK_MARKS, filled, saved, valid
 from hourledger.reports.equivalent_sql import covers
 
 INPUT_VIOLATIONS = loads.INPUT_VIOLATIONS
@@ -24,6 +24,20 @@ SELECT source_file, outcome, count(*) AS row_count, min(log_id) AS first_log_id
 ) GROUP BY ALL
 """
 
+KEYS_TO_CLOSE = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, {key} AS natural_key, min(active_from) AS open_since
+    FROM {table} d, (SELECT max(snapshot_date) AS newest FROM {snapshots} WHERE snapshot_date <= {RUN_DATE})
+    WHERE active_to IS NULL AND newest IS NOT NULL
+      AND NOT EXISTS (FROM {snapshots} s WHERE s.{key} = d.{key} AND snapshot_date = newest)
+    GROUP BY {key}
+    """
+    for table, snapshots, key in [
+        ("dm_employees", "staff_snapshots", "service_number"),
+        ("dm_standard_points", "rate_snapshots", "standard_id"),
+    ]
+)
+
 LOST_STAFF_CHANGES = f"""
 WITH newest AS (
     SELECT * FROM {valid("staff_snapshots", "staff_row_id")}

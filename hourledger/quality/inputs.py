@@ -1,19 +1,23 @@
 """What the loads will refuse, skip or miss in the raw inputs."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourledger.defaults import RUN_DATE
 from hourledger.forms import FORMS, STAFF_LIST, TIMESHEET
 from hourledger.operators.joins import lookup_join
 from hourledger.operators.keyed import latest_per_key, union_all
 from hourledger.operators.scd2 import is_open
 from hourledger.operators.similarity import edit_distance_join
 from hourledger.plans import state
+from hourledger.plans.dimensions import RATES, STAFF, VersionedDimension
 from hourledger.plans.pricing import LOADED, with_outcome
 from hourledger.plans.staging import VIOLATIONS
 from hourledger.schemas import EMPLOYEES, LOAD_INFO, STAFF_SNAPSHOTS, STANDARD_POINTS, WORK_LOG, Table
 from hourledger.session import materialize
-from hourledger.sources.delivery import latest_snapshot
+from hourledger.sources.delivery import latest_snapshot, list_in_force
 from hourledger.sources.folder import Folder
 from hourledger.sources.store import publish_table
 from hourledger.star import EMPLOYEE
@@ -50,6 +54,24 @@ def reconcile_log_outcomes(spark: SparkSession, data_dir: str, output_dir: str |
     )
 
 
+def missing_keys(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """The employees and rate-card points that a load on ``run_date`` would close, because their list lacks them.
+
+    Leaving somebody out by mistake looks just like an exit, so this is worth reading before the load.
+    """
+    source = Folder(spark, data_dir)
+
+    def absent(dimension: VersionedDimension) -> DataFrame:
+        (key,) = dimension.versioning.keys
+        listed = list_in_force(source, dimension.form, run_date)
+        open_versions = source.read(dimension.table).filter(is_open())
+        held = open_versions.groupBy(key).agg(F.min("active_from").alias("open_since"))
+        gone = held.limit(0) if listed is None else held.join(listed.select(key).distinct(), key, "left_anti")
+        return gone.selectExpr(f"'{dimension.table.name}' AS table_name", f"{key} AS natural_key", "open_since")
+
+    return union_all([absent(STAFF), absent(RATES)])
+
+
 def lost_staff_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hires, returns and edits in the newest staff list that no load will take, being dated up to its mark."""
     source = Folder(spark, data_dir)

@@ -62,6 +62,11 @@ FROM (
 ) GROUP BY ALL
 """
 
+PRESENT_STAFF = """
+SELECT service_number, emp_id, employee_name, position_name, active_from FROM dm_employees WHERE active_to IS NULL
+QUALIFY row_number() OVER (PARTITION BY service_number ORDER BY active_from DESC, emp_id DESC) = 1
+"""
+
 VERSION_FLAGS = """
 SELECT * EXCLUDE (ends), ends AND NOT is_retire AS is_change FROM (
     SELECT v.emp_id, s.emp_id AS successor_id, v.service_number, v.position_name AS position_from,

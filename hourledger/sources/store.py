@@ -58,9 +58,9 @@ class Store:
     def read(self, table: Table, folders: Sequence[str] | None = None) -> DataFrame:
         """The table, or some of its folders. The result stays the same whatever is written later."""
         folders = self.folders(table) if folders is None else folders
-        reader = self.spark.read.schema(self.schema_of(table))
         if not folders:
-            return reader.parquet().limit(0)
+            return self.spark.createDataFrame([], self.schema_of(table)).limit(0)  # lets the optimiser drop it
+        reader = self.spark.read.schema(self.schema_of(table))
         if table.partition_by:
             return union_all(reader.parquet(folder) for folder in folders)
         return reader.parquet(*folders)

@@ -1,5 +1,7 @@
 """Every query with an exact answer returns what its independent SQL statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from hourledger.analytics import estimates, networks, rate_card
@@ -43,6 +45,7 @@ STATEMENTS = {
     dimensions.load_standards: plans_sql.MERGED_STANDARDS,
     facts.load_facts: plans_sql.NEW_FACTS,
     facts.advance_work_marks: plans_sql.OLD_AND_NEW_MARKS,
+    state.read_load_state: plans_sql.TYPED_STATE,
     state.export_load_state: plans_sql.EXPORTED_STATE,
     mart.load_mart: plans_sql.APPENDED_MART_ROWS,
     mart.mart_roll_over: plans_sql.MART_MONTHS_BY_LOAD,
@@ -54,6 +57,7 @@ STATEMENTS = {
     work.topic_hours: reports_sql.TOPIC_HOURS,
     work.month_topics: reports_sql.MONTH_TOPICS,
     work.work_detail: reports_sql.WORK_DETAIL,
+    lifecycle.current_versions: reports_sql.PRESENT_STAFF,
     lifecycle.lifecycle_flags: reports_sql.VERSION_FLAGS,
     lifecycle.lifecycle_events: reports_sql.STAFF_EVENTS,
     lifecycle.lifecycle_event_counts: reports_sql.STAFF_EVENT_COUNTS,
@@ -69,6 +73,7 @@ STATEMENTS = {
     hours.rate_change_impact: reports_sql.REPRICED_PIECEWORK,
     inputs.validate_inputs: quality_sql.INPUT_VIOLATIONS,
     inputs.reconcile_log_outcomes: quality_sql.LOG_OUTCOMES,
+    inputs.missing_keys: quality_sql.KEYS_TO_CLOSE,
     inputs.lost_staff_changes: quality_sql.LOST_STAFF_CHANGES,
     inputs.match_unknown_employees: quality_sql.SUGGESTED_EMPLOYEES,
     timesheets.duplicate_entries: quality_sql.DUPLICATE_ENTRIES,
@@ -121,17 +126,27 @@ STATEMENTS_WITHOUT_IDS = [
     (dimensions.load_work_info, "work_id", plans_sql.NEW_WORK_INFO),
 ]
 
+CASES = [(query, "broadcast") for query in STATEMENTS] + [(query, "salted") for query in WITH_SALTED_LOOKUPS]
 
-@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_statement(spark, awkward_dir, query):
-    result = query(spark, awkward_dir)
-    assert assert_matches_sql(result, STATEMENTS[query], awkward_dir) > 0
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, awkward_dir):
+    """The selected cases, started side by side: on so few rows a query mostly waits for Spark to plan it."""
+    sessions = {"broadcast": spark, "salted": spark.newSession()}
+    sessions["salted"].conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+    def compare(query, joins: str) -> int:
+        return assert_matches_sql(query(sessions[joins], awkward_dir), STATEMENTS[query], awkward_dir)
+
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {(case["query"], case["joins"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("query", WITH_SALTED_LOOKUPS, ids=lambda query: query.__name__)
-def test_query_matches_its_statement_when_nothing_can_be_broadcast(spark, awkward_dir, configure, query):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    assert_matches_sql(query(spark, awkward_dir), STATEMENTS[query], awkward_dir)
+@pytest.mark.parametrize(("query", "joins"), CASES)
+def test_query_matches_its_statement(comparisons, query, joins):
+    assert comparisons[query, joins].result() > 0
 
 
 @pytest.mark.parametrize(("query", "id_column", "sql"), STATEMENTS_WITHOUT_IDS, ids=["topics", "dates", "work_info"])
