@@ -68,8 +68,7 @@ def approx_hours_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     fractions = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     estimates = F.percentile_approx("standard_hours", list(fractions.values()), QUANTILE_ACCURACY)
     return (
-        star.facts.join(star.dates, "date_id")
-        .join(star.employees, "emp_id")
+        star.joined(star.dates, star.employees.select("emp_id", "position_name"))
         .groupBy("position_name", "month_start")
         .agg(F.count("*").alias("entries"), *(estimates[index].alias(name) for index, name in enumerate(fractions)))
     )

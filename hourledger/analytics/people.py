@@ -105,8 +105,7 @@ def work_profiles(star: Star) -> tuple[DataFrame, list[str]]:
         lambda chapter: F.coalesce(F.col("per_chapter")[chapter], F.lit(0)) / F.col("entries"),
     )
     profiles = (
-        star.facts.join(star.works, "work_id")
-        .join(points, "standard_point_id")
+        star.joined(star.amounts, points)
         .groupBy("emp_id", "chapter")
         .count()
         .join(star.employees, "emp_id")

@@ -1,8 +1,8 @@
 """Joins that stay balanced when one key holds much of a table.
 
-Adaptive execution splits a skewed join by itself, but only if both sides are shuffled just for that join.
-That holds for lookups in stored dimensions, which are therefore written as plain joins. It does not hold if
-the looked-up side was grouped or windowed by the join key a moment before. ``lookup_join`` is for those.
+Adaptive execution splits a skewed join by itself, but only if both sides are shuffled just for that join, which
+is not so if the looked-up side was grouped or windowed by the key a moment before. ``lookup_join`` works either
+way. The jobs use it wherever raw rows meet a table that grows, and plain joins where they have been summed first.
 """
 
 from collections.abc import Sequence
@@ -41,15 +41,17 @@ def lookup_join(
     how: str = "inner",
     where: Column | None = None,
     row_id: str | None = None,
+    probe: DataFrame | None = None,
 ) -> DataFrame:
     """Add the other columns of ``table`` to ``rows``, matching on the columns ``on`` and on ``where``.
 
     ``how`` is ``inner`` or ``left``. A table within the session's broadcast limit is left for Spark to
     broadcast. Beyond it, the rows of frequent keys are salted over as many tasks as their share calls for, and
     only the table rows of those keys are copied. The salt is drawn from ``row_id``, or else from the whole row.
+    The keys are counted in ``probe``, if given: a frame that has the same ones as ``rows`` but is cheaper to compute.
     """
     if not _fits_broadcast(table):
-        rows, table = _salt_heavy_keys(rows, table, on, row_id)
+        rows, table = _salt_heavy_keys(rows, table, on, row_id, rows if probe is None else probe)
         on = [*on, "_salt"]
     renamed = {key: f"_matched_{key}" for key in on}
     conditions = [F.col(key) == F.col(other) for key, other in renamed.items()]
@@ -76,11 +78,11 @@ def _fits_broadcast(table: DataFrame) -> bool:
 
 
 def _salt_heavy_keys(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], row_id: str | None
+    rows: DataFrame, table: DataFrame, on: Sequence[str], row_id: str | None, probe: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     all_pieces = PIECES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bucket = hash_bucket(on, all_pieces * BUCKETS_PER_PIECE)
-    heavy = heavy_buckets(rows, bucket, 1 / all_pieces)
+    heavy = heavy_buckets(probe, bucket, 1 / all_pieces)
     heavy = F.broadcast(heavy.select("_bucket", "_share"))  # at most all_pieces rows
     pieces = F.coalesce(F.ceil(F.col("_share") * all_pieces), F.lit(1))
 

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from hourledger.audit.trail import log_changes
 from hourledger.defaults import RUN_DATE
 from hourledger.forms import TIMESHEET
+from hourledger.operators.joins import lookup_join
 from hourledger.operators.keyed import upsert_by_key
 from hourledger.plans import state
 from hourledger.plans.dimensions import RATES, STAFF, add_work_info, merge_list
-from hourledger.plans.facts import REJECTED_WORK, append_facts, keep_rejects
-from hourledger.plans.mart import MartLoad, extend_mart, recompute_mart
+from hourledger.plans.facts import REJECTED_WORK, advanced_marks, append_facts, keep_rejects
+from hourledger.plans.mart import extend_mart, recompute_mart
 from hourledger.plans.pricing import is_matched, match_versions
 from hourledger.quality.stored import require_sound_changes
 from hourledger.schemas import (
@@ -56,51 +57,49 @@ def retry_rejects(warehouse: Warehouse) -> DataFrame:
 def stale_facts(source: TableSource) -> DataFrame:
     """The facts whose versions or hours are not what the dimensions now give for their day.
 
-    Each has the right values under the usual names, the stored ones under ``old_``, and its work attributes.
+    Each has the right values under the usual names, the stored ones under ``old_``, and its amounts.
     Facts that lack a dimension row or a version are left alone.
     """
     star = Star(source)
-    booked = (
-        star.facts.join(star.dates.drop("month_start"), "date_id")
-        .join(star.works.drop("work_text"), "work_id")
-        .join(star.points.drop("ratio"), "standard_point_id")
-        .join(star.employees.select("emp_id", "service_number"), "emp_id")
-        .withColumnsRenamed(
-            {
-                "emp_id": "old_emp_id",
-                "standard_point_id": "old_standard_point_id",
-                "standard_hours": "old_hours",
-                "calendar_date": "work_date",
-                "standard_id": "standard_point",
-            }
-        )
-    )
+    as_line = {
+        "emp_id": "old_emp_id",
+        "standard_point_id": "old_standard_point_id",
+        "standard_hours": "old_hours",
+        "calendar_date": "work_date",
+        "standard_id": "standard_point",
+    }
+    booked = star.joined(star.dates, star.amounts, star.points, star.employees.select("emp_id", "service_number"))
+    booked = materialize(booked.drop("month_start", "ratio").withColumnsRenamed(as_line))
     old, new = F.col("old_hours"), F.col("standard_hours")
     is_stale = (
         (F.col("emp_id") != F.col("old_emp_id"))
         | (F.col("standard_point_id") != F.col("old_standard_point_id"))
         | ((old != new) & (F.abs(old - new) > HOURS_TOLERANCE))  # NaN minus NaN exceeds any tolerance
     )
-    repriced = match_versions(booked, source.read(EMPLOYEES), source.read(STANDARD_POINTS))
-    # The long texts are fetched last, for the few facts that need them.
-    return repriced.filter(is_matched() & is_stale).join(star.works.select("work_id", "work_text"), "work_id")
+    return match_versions(booked, source.read(EMPLOYEES), source.read(STANDARD_POINTS)).filter(is_matched() & is_stale)
 
 
 def restate(warehouse: Warehouse) -> DataFrame:
     """Correct the stale facts under their own ids, adding the work attributes they need. Returns them."""
-    stale = materialize(stale_facts(warehouse)).drop("work_id")
+    stale = materialize(stale_facts(warehouse))
     if not stale.isEmpty():
-        corrected = stale.join(add_work_info(warehouse, stale), list(UNIQUE_KEYS[WORKS_INFO]))
+        star = Star(warehouse, stale)
+        lines = materialize(star.joined(star.works.select("work_id", "work_text")).drop("work_id"))
+        corrected = lookup_join(lines, add_work_info(warehouse, lines), UNIQUE_KEYS[WORKS_INFO], row_id="fact_id")
         corrected = materialize(corrected.select(*FACTS.columns))
         warehouse.replace(FACTS, upsert_by_key(warehouse.read(FACTS), corrected, ["fact_id"]))
     return stale
 
 
 def book_recovered_work(warehouse: Warehouse, run_date: date, at: datetime) -> DataFrame:
-    """Retry the rejects and publish the recovered lines as facts and mart rows. Returns the new facts."""
+    """Retry the rejects and publish the recovered lines as facts and mart rows. Returns the new facts.
+
+    The marks move past these lines, in case the load that rejected them took nothing and left them behind.
+    """
     recovered = retry_rejects(warehouse)
     facts = append_facts(warehouse, recovered, recovered, ("log_id", "received_on"))
-    _publish_audited(warehouse, extend_mart(warehouse, run_date), at)
+    progress = [extend_mart(warehouse, run_date).cursor, advanced_marks(warehouse, recovered, facts)]
+    _publish_audited(warehouse, progress, at)
     return facts
 
 
@@ -113,11 +112,11 @@ def restate_warehouse(warehouse: Warehouse, run_date: date, at: datetime) -> Dat
 
 def consolidate_mart(warehouse: Warehouse, run_date: date, at: datetime) -> None:
     """Publish a mart rebuilt from all facts, with one row per group in place of the loads' partial sums."""
-    _publish_audited(warehouse, recompute_mart(warehouse, run_date), at)
+    _publish_audited(warehouse, [recompute_mart(warehouse, run_date).cursor], at)
 
 
-def _publish_audited(warehouse: Warehouse, mart: MartLoad, at: datetime) -> None:
-    state.save_state(warehouse, [mart.cursor])
+def _publish_audited(warehouse: Warehouse, state_entries: list[DataFrame | None], at: datetime) -> None:
+    state.save_state(warehouse, state_entries)
     run_together(warehouse.spark, partial(require_sound_changes, warehouse), partial(log_changes, warehouse, at))
     warehouse.publish()
 

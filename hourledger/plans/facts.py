@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourledger.forms import ENTRY, TIMESHEET
-from hourledger.operators.joins import narrowed_to
+from hourledger.operators.joins import lookup_join, narrowed_to
 from hourledger.operators.keyed import assign_ids
 from hourledger.plans import state
 from hourledger.plans.dimensions import add_dates, add_topics, add_work_info
@@ -47,13 +47,14 @@ def append_facts(
         partial(warehouse.last_id, FACTS),
         partial(state.saved_cursor, warehouse.read(LOAD_INFO)),
     )
-    resolved = (
-        matched.filter(is_matched())
-        .join(works, list(UNIQUE_KEYS[WORKS_INFO]))
-        .join(topics.withColumnRenamed("topic_name", "topic"), "topic")
-        .join(dates.withColumnRenamed("calendar_date", "work_date"), "work_date")
-        .select(*line_key, *FACTS.columns[1:])
-    )
+    resolved = accepted = matched.filter(is_matched())
+    for dimension, keys in (
+        (works, UNIQUE_KEYS[WORKS_INFO]),
+        (topics.withColumnRenamed("topic_name", "topic"), ["topic"]),
+        (dates.withColumnRenamed("calendar_date", "work_date"), ["work_date"]),
+    ):
+        resolved = lookup_join(resolved, dimension, keys, row_id="log_id", probe=accepted)
+    resolved = resolved.select(*line_key, *FACTS.columns[1:])
     # A fact numbered at or below the cursor would never reach the mart.
     numbered = assign_ids(resolved, "fact_id", max(last_fact, cursor), line_key)
     return warehouse.append(FACTS, numbered.sortWithinPartitions("date_id"), line_key)
@@ -105,8 +106,7 @@ def load_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     state.save_state(warehouse, [advanced_marks(warehouse, staged, facts)])
     warehouse.publish()
     star = Star(warehouse, facts)
-    described = facts.join(star.works, "work_id").join(star.topics, "topic_id").join(star.dates, "date_id")
-    return described.select(
+    return star.joined(star.works, star.topics, star.dates).select(
         "log_id",
         "emp_id",
         "standard_point_id",

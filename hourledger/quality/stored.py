@@ -192,9 +192,7 @@ def work_outside_validity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours booked while the employee was not employed, or under a rate-card point that had been withdrawn."""
     star = Star.at(spark, data_dir)
     by_point = (
-        star.facts.join(star.dates, "date_id")
-        .join(star.works, "work_id")
-        .join(star.points, "standard_point_id")
+        star.joined(star.dates, star.amounts, star.points)
         .groupBy("standard_id", "calendar_date")
         .agg(F.sum("standard_hours").alias("hours"), F.count("*").alias("entries"))
     )

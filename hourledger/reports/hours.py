@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourledger.functions.values import is_positive
-from hourledger.operators.joins import lookup_join
 from hourledger.operators.keyed import latest_per_key
 from hourledger.operators.ordering import top_per_group
 from hourledger.operators.summaries import at_each_grain
@@ -99,8 +98,7 @@ def rate_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     usable = latest_snapshot(star.source.read(RATE_SNAPSHOTS)).filter(is_positive("ratio"))
     card = latest_per_key(usable, ["standard_id"], ["last_update_date", "rate_row_id"])
     piecework = (
-        star.facts.join(star.works.filter(F.col("amount_sheets") != 0), "work_id")
-        .join(star.points, "standard_point_id")
+        star.joined(star.amounts.filter(F.col("amount_sheets") != 0), star.points)
         .groupBy("topic_id", "standard_id")
         .agg(
             F.count("*").alias("entries"),
@@ -109,7 +107,7 @@ def rate_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     return (
-        lookup_join(piecework, card.select("standard_id", "ratio"), ["standard_id"], "left")
+        piecework.join(card.select("standard_id", "ratio"), "standard_id", "left")
         .groupBy("topic_id")
         .agg(
             F.sum("entries").alias("entries"),

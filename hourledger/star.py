@@ -6,18 +6,21 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourledger.operators.joins import lookup_join, narrowed_to
 from hourledger.schemas import DATES, EMPLOYEES, FACTS, STANDARD_POINTS, TOPICS, WORKS_INFO
 from hourledger.sources.folder import TableSource
 from hourledger.sources.warehouse import stored_tables
 
 EMPLOYEE = ("service_number", "employee_name", "position_name")
 
+_GROWING_DIMENSIONS = (EMPLOYEES.id_column, TOPICS.id_column, WORKS_INFO.id_column)
+
 
 class Star:
     """The facts of ``source``, or only the given ones, with their dimensions.
 
-    No join carries a hint. Spark broadcasts a dimension while its files are small, and otherwise splits the
-    partition of a hot id, such as a pooled contractor's, at run time.
+    Employees, topics and work attributes are broadcast only while their files are small. Beyond that, a hot id,
+    such as a pooled contractor's, is either salted or summed up before the join.
     """
 
     def __init__(self, source: TableSource, facts: DataFrame | None = None):
@@ -39,13 +42,19 @@ class Star:
 
     @cached_property
     def dates(self) -> DataFrame:
+        """Always broadcast: with one row per calendar day, it stays small whatever the firm's size."""
         month_start = F.trunc("calendar_date", "month").alias("month_start")
-        return self.source.read(DATES).select("date_id", "calendar_date", month_start)
+        return F.broadcast(self.source.read(DATES).select("date_id", "calendar_date", month_start))
 
     @cached_property
     def works(self) -> DataFrame:
         return self.source.read(WORKS_INFO)
 
+    @cached_property
+    def amounts(self) -> DataFrame:
+        """``works`` without its long texts."""
+        return self.works.drop("work_text")
+
     @cached_property
     def points(self) -> DataFrame:
         return self.source.read(STANDARD_POINTS).select("standard_point_id", "standard_id", "ratio")
@@ -59,6 +68,18 @@ class Star:
         days = self.dates.filter((day >= first_day) & (day < end)).select("date_id").collect()
         return Star(self.source, self.facts.filter(F.col("date_id").isin([row.date_id for row in days])))
 
+    def joined(self, *dimensions: DataFrame, how: str = "inner") -> DataFrame:
+        """Each fact with the columns of ``dimensions``, which are looked up by their first column, the id."""
+        rows = self.facts
+        for dimension in dimensions:
+            key = dimension.columns[:1]
+            if key[0] in _GROWING_DIMENSIONS:
+                wanted = narrowed_to(dimension, self.facts, key)
+                rows = lookup_join(rows, wanted, key, how, row_id="fact_id", probe=self.facts)
+            else:
+                rows = rows.join(dimension, key, how)
+        return rows
+
     def totals(self, *by: str) -> DataFrame:
         """``hours`` and ``entries`` by columns of the employee, topic and date dimensions.
 

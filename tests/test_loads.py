@@ -12,7 +12,7 @@ from hourledger.cli import main
 from hourledger.forms import RATE_CARD, TIMESHEET
 from hourledger.plans import backup, corrections, mart, publishing, setup, staging, state
 from hourledger.plans.dimensions import STAFF, merge_list
-from hourledger.plans.facts import REJECTED_WORK, advance_work_marks
+from hourledger.plans.facts import REJECTED_WORK, advance_work_marks, load_work
 from hourledger.plans.refresh import Cancelled, RunOptions, refresh_from_tables
 from hourledger.quality.stored import ConstraintViolation, check_stored_rows, require_sound_changes
 from hourledger.schemas import (
@@ -104,6 +104,19 @@ def test_rejects_are_booked_once_after_their_employee_is_known(spark, tmp_path):
     assert rows_of(mart.read_mart(warehouse.reopen()), "service_number", "hours") == [("001", 1.0), ("002", 1.0)]
 
 
+def test_lines_recovered_after_a_load_that_took_nothing_are_not_loaded_again(spark, tmp_path):
+    source = Folder(spark, write_tables(tmp_path, **TABLES | {"dm_employees": []}))
+    warehouse = Warehouse.cloned_from(source, DETAIL_TABLES)
+    staged = TIMESHEET.valid(source.read(WORK_LOG))
+    for _ in range(2):
+        assert load_work(warehouse, staged).isEmpty()
+    assert rows_of(warehouse.read(REJECTED_WORK), "log_id") == [(1,), (2,)]
+
+    merge_list(warehouse, STAFF, source.read(STAFF_SNAPSHOTS), RUN_DATE)
+    assert corrections.book_recovered_work(warehouse, RUN_DATE, MORNING).count() == 1
+    assert load_work(warehouse, staged).isEmpty()
+
+
 def test_restating_corrects_in_place_and_then_finds_nothing(spark, source, warehouse):
     merge_list(warehouse, STAFF, source.read(STAFF_SNAPSHOTS), RUN_DATE)
     assert corrections.restate_warehouse(warehouse, RUN_DATE, MORNING).count() == 2

@@ -4,6 +4,7 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hourledger.analytics.estimates import frequent_work_texts
 from hourledger.audit.replay import audit_drift
@@ -11,6 +12,7 @@ from hourledger.plans.pricing import monthly_hours, position_on_work_date
 from hourledger.quality.stored import check_references, work_outside_validity
 from hourledger.quality.timesheets import missing_timesheets
 from hourledger.reports import headcount, hours, lifecycle, work
+from hourledger.session import materialize
 from hourledger.star import Star
 from tests.building import day
 
@@ -73,17 +75,26 @@ def test_rankings_are_trimmed_before_the_shuffle(spark, data_dir, plan_of):
     assert re.search("WindowGroupLimit.*Partial", plan_of(hours.top_employees_per_topic(spark, data_dir)))
 
 
-def test_spark_splits_the_hot_ids_of_star_joins(spark, samples, plan_of, configure):
+def test_facts_of_one_employee_are_spread_over_the_tasks(spark, data_dir, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    star = Star.at(spark, data_dir)
+    pooled = Star(star.source, materialize(star.facts.withColumn("emp_id", F.lit(1).cast("bigint"))))
+    per_task = [row["count"] for row in pooled.joined(star.employees).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == star.facts.count() and max(per_task) < sum(per_task) / 4
+
+
+def test_spark_splits_a_hot_id_that_is_left_after_summing(spark, samples, plan_of, configure):
+    # Spark's size limits, scaled down to the sample.
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.shuffle.partitions": "64",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
             "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
         }
     )
-    star = Star.at(spark, str(samples / "sf0.1"))
-    lines = work.detail_lines(Star(star.source, star.facts.repartition(8)), day("2025-01-15"))
-    lines.collect()
-    assert re.search(r"Join\(skew=true\) \[emp_id", plan_of(lines))
+    sums = Star.at(spark, str(samples / "sf0.1")).monthly_sums()
+    sums.collect()
+    assert re.search(r"Join\(skew=true\) \[emp_id", plan_of(sums))

@@ -108,7 +108,9 @@ STATEMENTS = {
 WITH_SALTED_LOOKUPS = [
     refresh.daily_refresh,
     pricing.monthly_hours,
+    corrections.restate_facts,
     work.topic_hours,
+    work.work_detail,
     lifecycle.lifecycle_flags,
     hours.rate_change_impact,
     inputs.match_unknown_employees,
