@@ -59,7 +59,7 @@ def forecast_topic_hours(spark: SparkSession, data_dir: str, start: date = FOREC
 def firm_forecast(hours_by_age: Mapping[int, float], start: date, months_ahead: int) -> float:
     """The firm's hours in a coming month: the trend of its hours per working day, times that month's days.
 
-    The trend may lead at most a quarter away from the recent level.
+    The trend is kept within 25% of the recent level.
     """
     if not hours_by_age:
         return 0.0

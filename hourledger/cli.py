@@ -98,6 +98,12 @@ def _reset(spark: SparkSession, args: argparse.Namespace) -> None:
     setup.empty_for_reload(Warehouse.existing(spark, args.warehouse), args.at, confirmed=args.confirm)
 
 
+def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders that no table needs any longer. They may be expired once no query is reading them."""
+    for folder in Warehouse.existing(spark, args.warehouse).superseded_folders():
+        print(folder)
+
+
 def _load_branches(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the drop folders of new branches, each with its own staff list and rate card."""
     branches.load_branch_folders(spark, args.drops, args.warehouse)
@@ -137,6 +143,7 @@ def _parser() -> argparse.ArgumentParser:
     command("rebuild-mart", _rebuild_mart)
     command("restore", _restore).add_argument("--backup", required=True, help="folder of one backup")
     command("reset", _reset).add_argument("--confirm", action="store_true", required=True)
+    command("superseded", _superseded)
     command("load-branches", _load_branches).add_argument("--drops", required=True, help="folder or glob of folders")
     return parser
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from hourledger.operators.joins import hash_bucket
 from hourledger.operators.ordering import Columns, with_rank
 
-ID_BUCKETS = 1 << 16
+# Many times the tasks of even a large cluster, so that hashing the buckets to tasks comes out even.
+ID_BUCKETS = 1 << 20
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

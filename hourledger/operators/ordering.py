@@ -20,6 +20,11 @@ def id_slice(column: str) -> Column:
     return F.shiftright(column, 16)
 
 
+def day_slices(day: str, row_id: str) -> Columns:
+    """Slices for an order by date and then unique id: a day is cut further only every 16 million ids."""
+    return [day, F.shiftright(row_id, 24)]
+
+
 def magnitude_slice(column: str) -> Column:
     """Slices of finite numbers of any scale: values far from zero share one only if they are within 0.1%."""
     return F.floor(F.signum(column) * F.log1p(F.abs(column)) * 1000)

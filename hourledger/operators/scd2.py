@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hourledger.operators.joins import lookup_join
 from hourledger.operators.keyed import assign_ids
-from hourledger.operators.ordering import id_slice, with_rank
+from hourledger.operators.ordering import day_slices, id_slice, with_rank
 
 
 @dataclass(frozen=True)
@@ -67,7 +67,7 @@ def open_versions(changes: DataFrame, spec: Versioning, last_id: int) -> DataFra
         .withColumn("_next_day", F.lead(day).over(Window.partitionBy(*spec.keys).orderBy(day)))
     )
     numbered = assign_ids(
-        changes, spec.version_id, last_id, spec.keys, [day, id_slice(spec.line_id)], [day, spec.line_id]
+        changes, spec.version_id, last_id, spec.keys, day_slices(day, spec.line_id), [day, spec.line_id]
     )
     end = F.when(F.col(spec.line_id) == F.col("_last_line"), F.col("_next_day")).otherwise(F.col(day))
     return numbered.join(days, [*spec.keys, day]).select(

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hourledger.operators.constraints import with_repeated_hash
 from hourledger.operators.joins import lookup_join
 from hourledger.operators.ordering import top_per_group
 from hourledger.session import materialize
@@ -24,7 +25,7 @@ def one_edit_links(texts: DataFrame, column: str) -> DataFrame:
     text, gap, width = F.col("text"), F.col("gap"), F.col("width")
     pattern = F.concat_ws(":", gap, F.left(text, gap), F.substr(text, gap + width + 1))
     fitted = (
-        texts.select(F.col(column).alias("text"))
+        _sharing_a_half(texts.select(F.col(column).alias("text")))
         .withColumn("gap", F.explode(F.sequence(F.lit(0), F.length(text))))
         .withColumn("width", F.explode(F.lit([0, 1])))
         .filter(gap + width <= F.length(text))
@@ -36,6 +37,17 @@ def one_edit_links(texts: DataFrame, column: str) -> DataFrame:
     return lookup_join(fitted, least, ["pattern"]).select("text", "other")
 
 
+def _sharing_a_half(texts: DataFrame) -> DataFrame:
+    """The texts that can have a link at all: one edit leaves a half of the shorter text intact.
+
+    A text has twice as many patterns as characters, so this spares the most where a cell holds pages of it.
+    """
+    halves = texts.selectExpr("text", "explode(array(length(text), length(text) - 1)) AS shorter").selectExpr(
+        "*", "posexplode(array(left(text, shorter div 2), right(text, shorter div 2))) AS (side, half)"
+    )
+    return with_repeated_hash(halves, ["shorter", "side", "half"]).select("text").distinct()
+
+
 def edit_distance_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], left_text: str, right_text: str, max_edits: int
 ) -> DataFrame:

@@ -17,7 +17,7 @@ from hourledger.operators.constraints import (
     with_whole_key,
 )
 from hourledger.operators.keyed import union_all
-from hourledger.operators.ordering import id_slice, with_previous
+from hourledger.operators.ordering import day_slices, with_previous
 from hourledger.operators.scd2 import covered_spans
 from hourledger.operators.summaries import count_rows
 from hourledger.plans.dimensions import RATES, STAFF, VersionedDimension
@@ -170,7 +170,7 @@ def _history_problems(versions: DataFrame, dimension: VersionedDimension) -> Dat
         "previous",
         F.struct(end, attributes.alias("attributes")),
         spec.keys,
-        ["active_from", id_slice(spec.version_id)],
+        day_slices("active_from", spec.version_id),
         ["active_from", spec.version_id],
     )
     on_its_own = F.when(end < start, "reversed").when(end == start, "empty")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hourledger.defaults import REPORT_DATE
 from hourledger.functions.dates import month_offset
 from hourledger.operators.keyed import latest_per_key
-from hourledger.operators.ordering import id_slice, with_previous
+from hourledger.operators.ordering import day_slices, with_previous
 from hourledger.operators.quantiles import exact_quantiles
 from hourledger.operators.scd2 import covered_spans, covers, covers_a_day
 from hourledger.schemas import EMPLOYEES
@@ -65,7 +65,7 @@ def position_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Successive versions in one position are one stay, even across a rehire.
     """
-    in_order = {"keys": PERSON, "slices": ["active_from", id_slice("emp_id")], "order": ["active_from", "emp_id"]}
+    in_order = {"keys": PERSON, "slices": day_slices("active_from", "emp_id"), "order": ["active_from", "emp_id"]}
     versions = stored_tables(spark, data_dir).read(EMPLOYEES).filter(covers_a_day())
     stays = with_previous(versions, "position_from", F.col("position_name"), **in_order)
     stays = materialize(

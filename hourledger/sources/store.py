@@ -93,6 +93,13 @@ class Store:
         self.version = commit["version"]
         self._published = dict(self._current)
 
+    def superseded_folders(self) -> list[str]:
+        """The folders of earlier states and stopped runs. A run that is under way writes to none of them."""
+        in_use = {folder for table in self.tables() for folder in self.folders(table, published=True)}
+        written = files.list_matches(self.spark, f"{self.location}/*/*/{'[0-9]' * 10}-*")
+        past = [folder for folder in written if int(folder.rpartition("/")[2].partition("-")[0]) <= self.version]
+        return [folder for folder in past if folder not in in_use]
+
     def _write(self, table: Table, rows: DataFrame, kept: list[str]) -> DataFrame:
         folder = f"{self.location}/{table.path}/{self.version + 1:010d}-{uuid.uuid4().hex[:12]}"
         rows.write.parquet(folder, partitionBy=list(table.partition_by) or None)

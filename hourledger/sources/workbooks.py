@@ -36,6 +36,12 @@ RATE_CARD_FILE = "standard.xlsx"
 
 UNREADABLE_FILES = Table("quarantine", "unreadable_files")
 
+# Only a recursive listing keeps Spark from taking a subfolder such as "year=2024" for a partition.
+_WHOLE_FILES = {
+    "format": "binaryFile",
+    "schema": "path string, modificationTime timestamp, length bigint, content binary",
+    "recursiveFileLookup": "true",
+}
 _FILE_COLUMNS = ("file_id", "folder", "file_name", "modified_at", "kind")
 _RECORDS = (
     "file_id bigint, folder string, file_name string, modified_at timestamp_ntz, kind string, "
@@ -47,23 +53,32 @@ _RECORDS_PER_BATCH = 10_000
 
 def list_drop_folders(spark: SparkSession, pattern: str) -> DataFrame:
     """The files directly in a folder, or in each folder that a glob matches. Files in subfolders are not read."""
+    tree = spark.read.load(pattern, **_WHOLE_FILES)
+    found = _directly_in(pattern, tree.withColumn("path", F.col("_metadata.file_path")))
+    # Spark lists files of zero bytes but yields no row for them, and they have to show up as unreadable.
+    listed = spark.createDataFrame(pa.table({"path": pa.array(tree.inputFiles(), pa.string())}))
+    empty = _directly_in(pattern, listed).join(found, "path", "left_anti")
+    return _as_files(found.unionByName(empty, allowMissingColumns=True))
+
+
+def watch_drop_folders(spark: SparkSession, pattern: str) -> DataFrame:
+    """``list_drop_folders`` as a stream. Each name is taken once, and files of zero bytes are not seen."""
+    tree = spark.readStream.load(pattern, **_WHOLE_FILES)
+    return _as_files(_directly_in(pattern, tree.withColumn("path", F.col("_metadata.file_path"))))
 
+
+def _directly_in(pattern: str, files: DataFrame) -> DataFrame:
     def address(path: Column) -> Column:
-        return F.regexp_replace(path, "^([^:/]+):///", "$1:/").alias("path")
+        return F.regexp_replace(path, "^([^:/]+):///", "$1:/")
 
-    def depth(path: Column) -> Column:
-        return F.size(F.split(address(path), "/"))
+    folder = address(F.lit(qualify(files.sparkSession, pattern)))
+    is_direct = F.size(F.split("path", "/")) == F.size(F.split(folder, "/")) + 1
+    return files.withColumn("path", address(F.col("path"))).filter(is_direct)
 
-    # Only a recursive listing keeps Spark from taking a subfolder such as "year=2024" for a partition.
-    tree = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(pattern)
-    is_direct = depth(F.col("path")) == depth(F.lit(qualify(spark, pattern))) + 1
-    found = tree.select(address(F.col("_metadata.file_path")), "modificationTime", "content").filter(is_direct)
-    # Spark lists files of zero bytes but yields no row for them, and they have to show up as unreadable.
-    listed = spark.createDataFrame(pa.table({"path": pa.array(tree.inputFiles(), pa.string())}))
-    empty = listed.select(address(F.col("path"))).filter(is_direct).join(found, "path", "left_anti")
-    files = found.unionByName(empty, allowMissingColumns=True)
+
+def _as_files(found: DataFrame) -> DataFrame:
     path = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
-    return files.select(
+    return found.select(
         F.xxhash64("path", "modificationTime").alias("file_id"),
         F.regexp_replace(path, "/[^/]*$", "").alias("folder"),
         F.substring_index(path, "/", -1).alias("file_name"),

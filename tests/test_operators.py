@@ -150,8 +150,8 @@ def test_merging_a_list_equals_applying_its_changes_one_by_one(spark, rng):
 
     run_date, mark = day("2024-06-01"), START + timedelta(1)
     stored = [(n, rng.choice("abcxyz"), f"old {n}", some_day(), rng.choice([None, some_day()])) for n in range(1, 25)]
-    listed = [(n, skewed_key(rng), f"new {n}", some_day()) for n in rng.sample(range(400_000), 60)]
-    listed.append((400_001, "x", "too old to be a change", START))
+    listed = [(n, skewed_key(rng), f"new {n}", some_day()) for n in rng.sample(range(90_000_000), 60)]
+    listed.append((90_000_001, "x", "too old to be a change", START))
 
     history = defaultdict(list)
     for _, key, value, start, end in stored:
@@ -217,6 +217,12 @@ def test_one_edit_links_connect_what_all_pairs_would(spark, rng):
     assert_same_rows(roots_of(links), roots_of(pair for pair in combinations(texts, 2) if edits(*pair) == 1))
 
 
+def test_long_texts_are_compared_to_their_last_character(spark):
+    twins = ["я" * 2_000 + end for end in "ab"]
+    texts = [*twins, "я" * 2_000 + "cde", "ю" * 500_000]
+    assert roots_of(one_edit_links(frame(spark, "word string", zip(texts)), "word").collect()) == [(twins[1], twins[0])]
+
+
 def test_the_edit_distance_join_misses_no_pair(spark, rng):
     def numbers():
         return [(rng.choice("xxy"), "".join(rng.choices("01з😀", k=rng.randrange(7)))) for _ in range(60)]

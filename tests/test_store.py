@@ -5,6 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from hourledger import session
+from hourledger.cli import main
 from hourledger.schemas import EMPLOYEES, FACTS, TOPICS, Table
 from hourledger.sources.folder import Folder, SchemaMismatch
 from hourledger.sources.store import Store
@@ -33,6 +34,20 @@ def test_a_table_can_be_replaced_from_itself_under_a_reader(spark, store):
     assert (earlier.count(), rows_of(store.reopen().read(TOPICS))) == (2, [(2, "b")])
 
 
+def test_only_replaced_and_abandoned_folders_are_superseded(spark, store, capsys):
+    rows = frame(spark, TOPICS, [(1, "a")])
+    abandoned = store.reopen()
+    abandoned.append(TOPICS, rows)
+    store.append(TOPICS, rows)
+    store.publish()
+    expected = sorted([*abandoned.folders(TOPICS), *store.folders(TOPICS)])
+    store.replace(TOPICS, rows)
+    store.publish()
+    store.append(TOPICS, rows)  # a run that is still under way
+    assert main(["superseded", store.location]) == 0
+    assert capsys.readouterr().out.splitlines() == expected
+
+
 def test_the_second_of_two_writers_is_refused(store):
     other = store.reopen()
     store.publish()

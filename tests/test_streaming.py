@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from hourledger.forms import TIMESHEET
 from hourledger.schemas import RATE_SNAPSHOTS, STAFF_SNAPSHOTS, WORK_LOG, Table
 from hourledger.sources.store import Store
+from hourledger.sources.workbooks import watch_drop_folders
 from hourledger.streaming import deliveries, records, sinks, totals
 from hourledger.streaming.backfill import split_by_arrival
 from tests.building import day, frame, with_headers, write_tables, xlsx
@@ -92,6 +93,16 @@ def test_an_unreadable_file_does_not_stop_the_stream(spark, tmp_path):
     ]
 
 
+def test_files_dropped_into_a_watched_folder_are_taken_once(spark, tmp_path):
+    (tmp_path / "drop" / "old").mkdir(parents=True)
+    for name in ("headsectors_info_1", "old/headsectors_info_2", "headsectors_info 3"):
+        (tmp_path / "drop" / name).write_bytes(xlsx(with_headers(TIMESHEET, [("1", "Ann")])))
+        job = deliveries.ingest_deliveries(watch_drop_folders(spark, str(tmp_path / "drop")), str(tmp_path / "store"))
+        job.trigger(availableNow=True).start().awaitTermination()
+    lines = Store(spark, str(tmp_path / "store")).read(deliveries.DECODED_LINES)
+    assert rows_of(lines, "file_name") == [("headsectors_info 3",), ("headsectors_info_1",)]
+
+
 def test_folders_are_merged_without_losing_a_row(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(sinks, "MAX_FOLDERS", 2)
     store = Store(spark, str(tmp_path))

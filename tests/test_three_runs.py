@@ -178,4 +178,6 @@ def test_reports_and_commands_read_the_live_warehouse(spark, runs, tmp_path, cap
     published = Store(spark, str(tmp_path))
     assert (published.read(work.WORK_DETAIL).count(), published.read(lifecycle.STAFF_EVENTS).count()) == (7, 4)
     assert main(["sql", location, "SELECT sum(standard_hours) FROM works_previous_month", "--date", "2024-12-10"]) == 0
-    assert "20.5" in capsys.readouterr().out
+    assert main(["sql", location, "SELECT outcome FROM quarantine_rejected_work"]) == 0
+    shown = capsys.readouterr().out
+    assert "20.5" in shown and "before_hire" in shown
