@@ -121,6 +121,6 @@ def write_with_awkward_rows(sample: Path, target: Path, seed: int = 1) -> str:
     for table in ALL_TABLES:
         added = arrow_table(table, [(FIRST_ID + n, *row) for n, row in enumerate(extra.get(table.name, []))])
         rows = pa.concat_tables([pq.read_table(sample / f"{table.name}.parquet").cast(added.schema), added])
-        order = random.Random(seed).sample(range(len(rows)), len(rows))
+        order = pa.array(random.Random(seed).sample(range(len(rows)), len(rows)), pa.int64())
         pq.write_table(rows.take(order), target / f"{table.name}.parquet", row_group_size=1000)
     return str(target)
