@@ -7,8 +7,9 @@ from hourledger.functions.values import is_blank
 from hourledger.operators.joins import hash_bucket, heavy_buckets
 from hourledger.operators.summaries import at_each_grain
 from hourledger.schemas import WORK_LOG, Table
-from hourledger.sources.folder import Folder
+from hourledger.sources.folder import Tables
 from hourledger.sources.store import Store
+from hourledger.sources.warehouse import open_tables
 from hourledger.star import Star
 
 STAFF_SKETCHES = Table(
@@ -46,14 +47,14 @@ def extend_staff_sketches(star: Star, store: Store) -> None:
     store.publish()
 
 
-def approx_active_staff(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def approx_active_staff(spark: SparkSession, tables: Tables, output_dir: str | None = None) -> DataFrame:
     """Estimate how many people worked per topic, month and overall, from the saved sketches alone.
 
     The sketches are brought up to date first. With the same ``output_dir`` that takes only the new facts.
     """
     store = Store.at(spark, output_dir)
     columns = ["topic", "month_start"]
-    extend_staff_sketches(Star.at(spark, data_dir), store)
+    extend_staff_sketches(Star.at(spark, tables), store)
     return (
         store.read(STAFF_SKETCHES)
         .select(at_each_grain(SKETCH_GRAINS, columns), "entries", "staff")
@@ -62,9 +63,9 @@ def approx_active_staff(spark: SparkSession, data_dir: str, output_dir: str | No
     )
 
 
-def approx_hours_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_hours_quantiles(spark: SparkSession, tables: Tables) -> DataFrame:
     """Estimate the median, 90th and 99th percentile of an entry's hours for each position and month."""
-    star = Star.at(spark, data_dir)
+    star = Star.at(spark, tables)
     fractions = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     estimates = F.percentile_approx("standard_hours", list(fractions.values()), QUANTILE_ACCURACY)
     return (
@@ -74,13 +75,13 @@ def approx_hours_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def frequent_work_texts(spark: SparkSession, data_dir: str, min_share: float = 0.005) -> DataFrame:
+def frequent_work_texts(spark: SparkSession, tables: Tables, min_share: float = 0.005) -> DataFrame:
     """Descriptions that make up at least ``min_share`` of hourly work: candidates for new rate-card points.
 
     The counts are exact. A first pass counts hash buckets, and only texts in the few heavy ones are shuffled.
     """
     is_hourly = is_blank("amount_sheets", "double") | (F.col("amount_sheets") == 0)
-    texts = Folder(spark, data_dir).read(WORK_LOG).filter(is_hourly & ~is_blank("work_text")).select("work_text")
+    texts = open_tables(spark, tables).read(WORK_LOG).filter(is_hourly & ~is_blank("work_text")).select("work_text")
     bucket = hash_bucket(["work_text"], 1 << 16)
     heavy = F.broadcast(heavy_buckets(texts, bucket, min_share))  # at most 1 / min_share rows
     return (

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hourledger.functions.dates import month_offset, months_back
 from hourledger.session import materialize
+from hourledger.sources.folder import Tables
 from hourledger.star import Star
 
 FORECAST_START = date(2024, 10, 1)
@@ -17,12 +18,12 @@ MONTHLY_DECAY = 0.8  # a month weighs this much of the month after it
 MAX_CREDIBLE_HOURS = 200.0  # in learning, a single entry counts for no more than a month's work
 
 
-def forecast_topic_hours(spark: SparkSession, data_dir: str, start: date = FORECAST_START) -> DataFrame:
+def forecast_topic_hours(spark: SparkSession, tables: Tables, start: date = FORECAST_START) -> DataFrame:
     """Each topic's forecast hours for the quarter from ``start``'s month, learnt from earlier facts alone.
 
     Next to each forecast stand the hours really booked, and those of the last month before as a baseline.
     """
-    star = Star.at(spark, data_dir)
+    star = Star.at(spark, tables)
     hours = F.col("standard_hours")
     age = F.col("age")
     credible = F.least(F.nanvl(hours, F.lit(0.0)), F.lit(MAX_CREDIBLE_HOURS)).cast("decimal(18, 6)")

@@ -10,7 +10,7 @@ from hourledger.operators.joins import lookup_join
 from hourledger.operators.similarity import one_edit_links, overlapping_sets
 from hourledger.schemas import WORK_LOG
 from hourledger.session import materialize
-from hourledger.sources.folder import Folder
+from hourledger.sources.folder import Tables
 from hourledger.star import Star
 
 # A main topic holds at least one in this many of an employee's facts, so nobody has more than this many.
@@ -22,12 +22,12 @@ def _with_root(rows: DataFrame, components: DataFrame, node: str) -> DataFrame:
     return materialize(joined.withColumn("root", F.coalesce("root", node)))
 
 
-def work_teams(spark: SparkSession, data_dir: str) -> DataFrame:
+def work_teams(spark: SparkSession, tables: Tables) -> DataFrame:
     """The actual teams: employees connected through chains of shared main topics, named by their least number.
 
     The graph is one of topics, which each employee ties together, so a large topic does not pair up its staff.
     """
-    booked = materialize(Star.at(spark, data_dir).totals("service_number", "topic").drop("hours"))
+    booked = materialize(Star.at(spark, tables).totals("service_number", "topic").drop("hours"))
     totals = booked.groupBy("service_number").agg(F.sum("entries").alias("total"))
     is_main = (F.col("entries") * MAIN_TOPIC_PARTS >= F.col("total")) & (F.col("topic") != NO_TOPIC)
     people = materialize(
@@ -46,12 +46,12 @@ def work_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def topic_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_spelling_groups(spark: SparkSession, tables: Tables) -> DataFrame:
     """Group the spellings of hand-typed topics, and name each group by its most used one.
 
     Spellings belong together if, ignoring case and spaces, a chain of single typos leads from one to the other.
     """
-    star = Star(Folder(spark, data_dir))
+    star = Star.at(spark, tables)
     typed = star.source.read(WORK_LOG).select("topic", F.lit(1).alias("entries"))
     spellings = materialize(
         typed.unionByName(star.topics.select("topic", F.lit(0).alias("entries")))
@@ -69,9 +69,9 @@ def topic_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup_join(placed, groups, ["root"]).select("topic", "entries", "canonical_topic", "group_size")
 
 
-def topic_staff_overlap(spark: SparkSession, data_dir: str, min_shared: int = 3) -> DataFrame:
+def topic_staff_overlap(spark: SparkSession, tables: Tables, min_shared: int = 3) -> DataFrame:
     """Pairs of topics that share at least ``min_shared`` people, with the shared part of their joint staff."""
-    staff = Star.at(spark, data_dir).totals("topic", "service_number")
+    staff = Star.at(spark, tables).totals("topic", "service_number")
     return overlapping_sets(staff, "topic", "service_number", min_shared).selectExpr(
         "first AS topic_a", "second AS topic_b", "shared AS shared_staff", "shared / combined AS overlap"
     )

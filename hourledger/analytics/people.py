@@ -14,6 +14,7 @@ from hourledger.operators.keyed import union_all
 from hourledger.operators.scd2 import covers, is_open
 from hourledger.schemas import EMPLOYEES, Table
 from hourledger.session import cut_lineage, materialize, run_together
+from hourledger.sources.folder import Tables
 from hourledger.sources.store import publish_table
 from hourledger.star import Star
 
@@ -66,14 +67,14 @@ def career_features(star: Star, day: date) -> DataFrame:
     )
 
 
-def attrition_risk(spark: SparkSession, data_dir: str, day: date = SCORING_DAY) -> DataFrame:
+def attrition_risk(spark: SparkSession, tables: Tables, day: date = SCORING_DAY) -> DataFrame:
     """Each employee's probability of leaving, from what was known on ``day``, next to whether they did.
 
     Employees are hashed into folds, and each fold is scored by a logistic regression fitted on the others, so
     nobody's own fate shapes their risk.
     """
     people = materialize(
-        career_features(Star.at(spark, data_dir), day).withColumns(
+        career_features(Star.at(spark, tables), day).withColumns(
             {"fold": F.pmod(F.xxhash64("service_number"), F.lit(FOLDS)), "label": F.col("has_left").cast("double")}
         )
     )
@@ -119,13 +120,13 @@ def work_profiles(star: Star) -> tuple[DataFrame, list[str]]:
 
 
 def work_profile_clusters(
-    spark: SparkSession, data_dir: str, clusters: int = 6, output_dir: str | None = None
+    spark: SparkSession, tables: Tables, clusters: int = 6, output_dir: str | None = None
 ) -> DataFrame:
     """Group employees by the mix of rate-card chapters they work in, and write each group's mean profile.
 
     Returns each employee's group and their distance from its mean.
     """
-    profiles, chapters = work_profiles(Star.at(spark, data_dir))
+    profiles, chapters = work_profiles(Star.at(spark, tables))
     profiles = materialize(profiles)
     size = profiles.count()
     # k-means draws its start by position in the data, so the layout is fixed to get the same groups every time.

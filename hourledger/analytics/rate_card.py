@@ -16,7 +16,8 @@ from hourledger.operators.keyed import latest_per_key
 from hourledger.operators.quantiles import cumulative_weights
 from hourledger.schemas import STANDARD_POINTS, WORK_LOG
 from hourledger.session import materialize, scratch_dir
-from hourledger.sources.folder import Folder
+from hourledger.sources.folder import Tables, TableSource
+from hourledger.sources.warehouse import open_tables
 
 TRAINING_END = date(2025, 5, 15)
 
@@ -26,7 +27,7 @@ _WORDS = r"""
 """
 
 
-def _piece_rates(source: Folder) -> DataFrame:
+def _piece_rates(source: TableSource) -> DataFrame:
     """Each piecework ``standard_point`` with ``card_ratio``, the ratio of its newest version."""
     points = source.read(STANDARD_POINTS).filter(F.col("standard_id") != HOURLY_POINT)
     newest = latest_per_key(points, ["standard_id"], ["active_from", "standard_point_id"])
@@ -49,14 +50,14 @@ def train_point_model(examples: DataFrame) -> PipelineModel:
 
 
 def suggest_standard_point(
-    spark: SparkSession, data_dir: str, training_end: date = TRAINING_END, model_dir: str | None = None
+    spark: SparkSession, tables: Tables, training_end: date = TRAINING_END, model_dir: str | None = None
 ) -> DataFrame:
     """Suggest a rate-card point for piecework from its description.
 
     Learns from the lines with a known point that were received before ``training_end``, saves the model in the
     new folder ``model_dir``, and scores all other piecework with the saved model.
     """
-    source = Folder(spark, data_dir)
+    source = open_tables(spark, tables)
     lines = source.read(WORK_LOG).filter(is_positive("amount_sheets") & ~is_blank("work_text"))
     known = _piece_rates(source).select("standard_point", F.col("standard_point").alias("logged_point"))
     lines = lines.select("log_id", "received_on", "standard_point", "work_text")
@@ -75,13 +76,13 @@ def suggest_standard_point(
     return scored.select("log_id", "logged_point", "suggested_point", confidence)
 
 
-def calibrate_rates(spark: SparkSession, data_dir: str, min_entries: int = 5) -> DataFrame:
+def calibrate_rates(spark: SparkSession, tables: Tables, min_entries: int = 5) -> DataFrame:
     """Fit the hours per sheet that each point really takes, from the lines that report both amounts.
 
     The fit has the least absolute error, so tenfold typos do not sway it. That is the lower median of the lines'
     hours per sheet, weighted by their sheets, and it is found exactly, without iterating.
     """
-    source = Folder(spark, data_dir)
+    source = open_tables(spark, tables)
     point = ["standard_point"]
     sheets, hours, lines = F.col("amount_sheets"), F.col("amount_hours"), F.col("count")
     timed = source.read(WORK_LOG).filter(is_positive("amount_sheets") & is_positive("amount_hours"))

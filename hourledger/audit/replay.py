@@ -11,7 +11,8 @@ from hourledger.functions.json_values import parse_object
 from hourledger.operators.changes import diff_rows
 from hourledger.operators.keyed import latest_per_key
 from hourledger.schemas import AUDIT_LOG, EMPLOYEES, Table
-from hourledger.sources.warehouse import stored_tables
+from hourledger.sources.folder import Tables
+from hourledger.sources.warehouse import open_tables
 
 ENTRY_ORDER = ("action_ts", "audit_id")
 LOOK_BACK_TO = datetime(2024, 7, 1)
@@ -75,18 +76,18 @@ def drift(rows: DataFrame, log: DataFrame, table: Table) -> DataFrame:
     )
 
 
-def audit_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_field_changes(spark: SparkSession, tables: Tables) -> DataFrame:
     """The logged updates as a table of which field changed from what to what."""
-    return field_changes(stored_tables(spark, data_dir).read(AUDIT_LOG))
+    return field_changes(open_tables(spark, tables).read(AUDIT_LOG))
 
 
-def audit_point_in_time(spark: SparkSession, data_dir: str, before: datetime = LOOK_BACK_TO) -> DataFrame:
+def audit_point_in_time(spark: SparkSession, tables: Tables, before: datetime = LOOK_BACK_TO) -> DataFrame:
     """The employee dimension as it stood at an earlier moment, from the audit log alone."""
-    log = stored_tables(spark, data_dir).read(AUDIT_LOG)
+    log = open_tables(spark, tables).read(AUDIT_LOG)
     return replay(log.filter(F.col("action_ts") < wall_clock(before)), EMPLOYEES)
 
 
-def audit_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_drift(spark: SparkSession, tables: Tables) -> DataFrame:
     """Employee rows that were added, changed or removed without an audit entry."""
-    source = stored_tables(spark, data_dir)
+    source = open_tables(spark, tables)
     return drift(source.read(EMPLOYEES), source.read(AUDIT_LOG), EMPLOYEES)

@@ -8,8 +8,9 @@ from hourledger.operators.changes import change_image, diff_rows
 from hourledger.operators.keyed import assign_ids, latest_per_key
 from hourledger.schemas import AUDIT_LOG, STAFF_SNAPSHOTS, Table
 from hourledger.session import materialize
-from hourledger.sources.folder import Folder
+from hourledger.sources.folder import Tables
 from hourledger.sources.store import publish_table
+from hourledger.sources.warehouse import open_tables
 from hourledger.star import EMPLOYEE
 
 LIST_CHANGES = Table("audit", "staff_list_changes", AUDIT_LOG.ddl)
@@ -58,9 +59,9 @@ def history_from_lists(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def staff_snapshot_diff(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def staff_snapshot_diff(spark: SparkSession, tables: Tables, output_dir: str | None = None) -> DataFrame:
     """Write the inserts, updates and deletes between successive staff lists as audit entries, and return them."""
-    changes = materialize(list_changes(Folder(spark, data_dir).read(STAFF_SNAPSHOTS)))
+    changes = materialize(list_changes(open_tables(spark, tables).read(STAFF_SNAPSHOTS)))
     entries = changes.withColumns(
         {
             "audited_table": F.lit(STAFF_SNAPSHOTS.name),
@@ -74,6 +75,7 @@ def staff_snapshot_diff(spark: SparkSession, data_dir: str, output_dir: str | No
     return changes.selectExpr("snapshot_date", "service_number", "action_name", *sides)
 
 
-def rebuild_staff_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def rebuild_staff_history(spark: SparkSession, tables: Tables, output_dir: str | None = None) -> DataFrame:
     """Write and return employee history by the lists alone, in which undated edits, exits and returns all show."""
-    return publish_table(STAFF_HISTORY, history_from_lists(Folder(spark, data_dir).read(STAFF_SNAPSHOTS)), output_dir)
+    history = history_from_lists(open_tables(spark, tables).read(STAFF_SNAPSHOTS))
+    return publish_table(STAFF_HISTORY, history, output_dir)

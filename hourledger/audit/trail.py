@@ -20,7 +20,7 @@ from hourledger.sources.warehouse import Warehouse
 
 def wall_clock(at: datetime) -> Column:
     """``at`` as a timestamp without time zone, whatever zones the machine and the session are in."""
-    return F.lit(at.replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
+    return F.lit(at.isoformat()).cast("timestamp_ntz")
 
 
 def log_changes(warehouse: Warehouse, at: datetime, tables: Sequence[Table] = AUDITED_TABLES) -> DataFrame:
@@ -55,7 +55,8 @@ def audit_employee_changes(spark: SparkSession, data_dir: str, run_date: date =
     source = Folder(spark, data_dir)
     at = scheduled_start(run_date)
     warehouse = Warehouse.cloned_from(source, [EMPLOYEES, LOAD_INFO, AUDIT_LOG])
-    save_state(warehouse, [merge_list(warehouse, STAFF, list_in_force(source, STAFF.form, run_date), run_date)])
+    listed = list_in_force(source.read_checked(STAFF.form.table), run_date)
+    save_state(warehouse, [merge_list(warehouse, STAFF, listed, run_date)])
     changes = warehouse.pending_changes(EMPLOYEES)
     log_changes(warehouse, at, [EMPLOYEES])
     warehouse.publish()

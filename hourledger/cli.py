@@ -3,10 +3,14 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from datetime import date, datetime
+from inspect import signature
+from typing import Any
 
 from pyspark.sql import SparkSession
 
+from hourledger.catalog import READING_QUERIES
 from hourledger.plans import backup, branches, corrections, publishing, refresh, setup
 from hourledger.plans.staging import InputRefused
 from hourledger.quality.stored import ConstraintViolation
@@ -15,9 +19,11 @@ from hourledger.reports.work import publish_work_dashboard
 from hourledger.schemas import EMPLOYEES, HISTORY_MART, RECENT_MART
 from hourledger.session import build_session, short_lived_tables
 from hourledger.sources.database import Database
+from hourledger.sources.delivery import Delivery
 from hourledger.sources.folder import Folder, SchemaMismatch
 from hourledger.sources.store import Store
-from hourledger.sources.warehouse import Warehouse
+from hourledger.sources.warehouse import Layered, Warehouse
+from hourledger.sources.workbooks import list_drop_folders
 from hourledger.star import Star
 
 log = logging.getLogger(__name__)
@@ -40,7 +46,9 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
     """Make up for missed daily loads, in order."""
-    refresh.catch_up(Folder(spark, args.tables), args.warehouse, args.dates).orderBy("run_date").show(len(args.dates))
+    options = refresh.RunOptions(started_at=args.at, backups_dir=args.backups)
+    figures = refresh.catch_up(Folder(spark, args.tables), args.warehouse, args.dates, options)
+    figures.orderBy("run_date").show(len(args.dates))
 
 
 def _dashboards(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -65,6 +73,29 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     spark.sql(args.query).show(args.rows, truncate=False)
 
 
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a report, check or study. Those that look at raw inputs also need --drop or --tables."""
+    raw = Folder(spark, args.tables) if args.tables else None
+    if args.drop:
+        raw = Delivery.from_workbooks(list_drop_folders(spark, args.drop), args.date)
+    query = READING_QUERIES[args.name]
+    dates = dict.fromkeys(signature(query).parameters.keys() & {"as_of", "run_date"}, args.date)
+    result = query(spark, Layered(Warehouse.existing(spark, args.warehouse), raw), **dates | dict(args.set))
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(args.rows, truncate=False)
+
+
+def _argument(text: str) -> tuple[str, Any]:
+    """``NAME=VALUE``, with the value as a number, a date or a time where it reads as one."""
+    name, value = text.split("=", 1)
+    for parse in (int, float, date.fromisoformat, datetime.fromisoformat):
+        with suppress(ValueError):
+            return name, parse(value)
+    return name, value
+
+
 def _retry(spark: SparkSession, args: argparse.Namespace) -> None:
     """Book the rejected lines whose employee and rate are known by now."""
     facts = corrections.book_recovered_work(Warehouse.existing(spark, args.warehouse), args.date, args.at)
@@ -113,38 +144,64 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="hourledger", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, run: Callable) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable, dated: bool = True) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         sub.add_argument("warehouse", help="location of the warehouse")
-        sub.add_argument("--date", type=date.fromisoformat, default=date.today(), help="run date (default: today)")
+        if dated:
+            sub.add_argument("--date", type=date.fromisoformat, default=date.today(), help="run date (default: today)")
         sub.set_defaults(run=run, at=datetime.now())
         return sub
 
-    command("init", _init).add_argument("--stored", help="folder with the eight detail tables to take over")
-    load = command("refresh", _refresh)
-    inputs = load.add_mutually_exclusive_group(required=True)
-    inputs.add_argument("--drop", help="drop folder with the forms as xlsx or ods files")
-    inputs.add_argument("--tables", help="folder with the three raw tables as Parquet")
-    load.add_argument("--strict", action="store_true", help="refuse the delivery if any row is invalid")
-    for sub in (load, command("backup", _backup)):
-        sub.add_argument("--backups", help="folder for backups (default: <warehouse>/backups)")
-    missed = command("catch-up", _catch_up)
-    missed.add_argument("--tables", required=True, help="folder with the three raw tables as Parquet")
-    missed.add_argument("--dates", required=True, nargs="+", type=date.fromisoformat, help="the missed run dates")
-    command("dashboards", _dashboards).add_argument("--output", required=True, help="location of the datasets")
-    publish = command("publish", _publish)
-    publish.add_argument("--url", help=f"JDBC URL (default: the setting {publishing.DATABASE_URL_SETTING})")
-    publish.add_argument("--option", action="append", default=[], metavar="NAME=VALUE", help="a JDBC option")
-    query = command("sql", _sql)
-    query.add_argument("query")
-    query.add_argument("--rows", type=int, default=50, help="rows to show (default: 50)")
+    def add_raw_inputs(sub: argparse.ArgumentParser, required: bool) -> None:
+        inputs = sub.add_mutually_exclusive_group(required=required)
+        inputs.add_argument("--drop", help="drop folder with the forms as xlsx or ods files")
+        inputs.add_argument("--tables", help=tables_help)
+
+    tables_help = "folder with the three raw tables as Parquet"
+    backups_help = "folder for backups (default: <warehouse>/backups)"
+    rows_help = "rows to show (default: 50)"
+
+    sub = command("init", _init, dated=False)
+    sub.add_argument("--stored", help="folder with the eight detail tables to take over")
+
+    sub = command("refresh", _refresh)
+    add_raw_inputs(sub, required=True)
+    sub.add_argument("--strict", action="store_true", help="refuse the delivery if any row is invalid")
+    sub.add_argument("--backups", help=backups_help)
+
+    sub = command("catch-up", _catch_up, dated=False)
+    sub.add_argument("--tables", required=True, help=tables_help)
+    sub.add_argument("--dates", required=True, nargs="+", type=date.fromisoformat, help="the missed run dates")
+    sub.add_argument("--backups", help=backups_help)
+
+    sub = command("load-branches", _load_branches, dated=False)
+    sub.add_argument("--drops", required=True, help="a drop folder, or a glob of several")
+
+    sub = command("dashboards", _dashboards)
+    sub.add_argument("--output", required=True, help="location of the datasets")
+
+    sub = command("publish", _publish, dated=False)
+    sub.add_argument("--url", help=f"JDBC URL (default: the setting {publishing.DATABASE_URL_SETTING})")
+    sub.add_argument("--option", action="append", default=[], metavar="NAME=VALUE", help="a JDBC option")
+
+    sub = command("sql", _sql)
+    sub.add_argument("query")
+    sub.add_argument("--rows", type=int, default=50, help=rows_help)
+
+    sub = command("query", _query)
+    sub.add_argument("name", choices=READING_QUERIES, metavar="name", help="one of: %(choices)s")
+    add_raw_inputs(sub, required=False)
+    sub.add_argument("--set", action="append", default=[], type=_argument, metavar="NAME=VALUE", help="an argument")
+    sub.add_argument("--output", help="new folder for the whole result as Parquet")
+    sub.add_argument("--rows", type=int, default=50, help=rows_help)
+
     command("retry", _retry)
     command("restate", _restate)
     command("rebuild-mart", _rebuild_mart)
-    command("restore", _restore).add_argument("--backup", required=True, help="folder of one backup")
-    command("reset", _reset).add_argument("--confirm", action="store_true", required=True)
-    command("superseded", _superseded)
-    command("load-branches", _load_branches).add_argument("--drops", required=True, help="folder or glob of folders")
+    command("backup", _backup, dated=False).add_argument("--backups", help=backups_help)
+    command("restore", _restore, dated=False).add_argument("--backup", required=True, help="folder of one backup")
+    command("reset", _reset, dated=False).add_argument("--confirm", action="store_true", required=True)
+    command("superseded", _superseded, dated=False)
     return parser
 
 

@@ -139,8 +139,8 @@ def load_standards(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
 def _load_versions(source: Folder, dimension: VersionedDimension, run_date: date) -> DataFrame:
     warehouse = Warehouse.cloned_from(source, [dimension.table, LOAD_INFO])
     spec = dimension.versioning
-    mark = merge_list(warehouse, dimension, list_in_force(source, dimension.form, run_date), run_date)
-    state.save_state(warehouse, [mark])
+    listed = list_in_force(source.read_checked(dimension.form.table), run_date)
+    state.save_state(warehouse, [merge_list(warehouse, dimension, listed, run_date)])
     warehouse.publish()
     numbered = with_version_numbers(warehouse.read(dimension.table), spec)
     return numbered.select(*spec.keys, "version_no", *spec.attributes, "active_from", "active_to")

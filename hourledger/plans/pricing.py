@@ -13,7 +13,8 @@ from hourledger.functions.values import standard_hours
 from hourledger.operators.asof import asof_join
 from hourledger.operators.joins import lookup_join
 from hourledger.schemas import EMPLOYEES, STANDARD_POINTS, WORK_LOG
-from hourledger.sources.folder import Folder
+from hourledger.sources.folder import Tables
+from hourledger.sources.warehouse import open_tables
 from hourledger.star import EMPLOYEE
 
 LOADED = "loaded"
@@ -84,19 +85,19 @@ def sum_by_month(lines: DataFrame, employees: DataFrame, points: DataFrame, by:
     )
 
 
-def monthly_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_hours(spark: SparkSession, tables: Tables) -> DataFrame:
     """Standard hours per employee, topic and month, straight from the valid lines of the raw log.
 
     A promotion within a month splits that month. Work after an exit counts under the last position.
     """
-    source = Folder(spark, data_dir)
+    source = open_tables(spark, tables)
     lines = TIMESHEET.valid(source.read(WORK_LOG))
     return sum_by_month(lines, source.read(EMPLOYEES), source.read(STANDARD_POINTS), [*EMPLOYEE, "topic"])
 
 
-def position_on_work_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def position_on_work_date(spark: SparkSession, tables: Tables) -> DataFrame:
     """Every raw line with the employee version of its day, how old that was and whether it had ended."""
-    source = Folder(spark, data_dir)
+    source = open_tables(spark, tables)
     lines = source.read(WORK_LOG).select("log_id", "service_number", "work_date")
     has_ended = F.coalesce(F.col("active_to") <= F.col("work_date"), F.lit(False))
     return with_employee(lines, source.read(EMPLOYEES), "left").select(

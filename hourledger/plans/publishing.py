@@ -13,6 +13,7 @@ from hourledger.operators.keyed import union_all
 from hourledger.schemas import HISTORY_MART, RECENT_MART
 from hourledger.session import is_local, materialize
 from hourledger.sources.database import Database
+from hourledger.sources.folder import Tables
 from hourledger.star import Star
 
 DATABASE_URL_SETTING = "spark.hourledger.database.url"
@@ -54,7 +55,7 @@ def read_published_mart(database: Database) -> DataFrame:
 
 
 def publish_mart_to_database(
-    spark: SparkSession, data_dir: str, url: str | None = None, run_date: date = REPORT_DATE
+    spark: SparkSession, tables: Tables, url: str | None = None, run_date: date = REPORT_DATE
 ) -> DataFrame:
     """Sum all stored facts into the two mart tiers, publish them and return them from the database.
 
@@ -62,7 +63,7 @@ def publish_mart_to_database(
     """
     database = reporting_database(spark, url)
     is_aged = before_month(retention_cutoff(run_date))
-    sums = materialize(Star.at(spark, data_dir).monthly_sums())
+    sums = materialize(Star.at(spark, tables).monthly_sums())
     for _ in range(2):
         publish_mart(database, sums.filter(~is_aged), sums.filter(is_aged))
     return read_published_mart(database)

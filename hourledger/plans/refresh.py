@@ -143,7 +143,7 @@ def refresh_from_workbooks(
         return refresh(warehouse, delivery, run_date, options)
 
 
-def catch_up(source: Folder, warehouse_dir: str, run_dates: list[date]) -> DataFrame:
+def catch_up(source: Folder, warehouse_dir: str, run_dates: list[date], options: RunOptions = RunOptions()) -> DataFrame:
     """Make up for missed runs in order, each on what had been received by its date.
 
     Returns, per run, the sizes of the dimensions and the mart afterwards and the facts it added.
@@ -155,7 +155,7 @@ def catch_up(source: Folder, warehouse_dir: str, run_dates: list[date]) -> DataF
     for run_date in sorted(run_dates):
         delivery = Delivery.from_tables(source, run_date)
         received = delivery.work_log.filter(F.col("received_on") <= run_date)
-        result = refresh(warehouse.reopen(), replace(delivery, work_log=received), run_date)
+        result = refresh(warehouse.reopen(), replace(delivery, work_log=received), run_date, options)
         figures.append(_run_figures(warehouse.reopen(), result.facts, run_date))
     return union_all(figures)
 

@@ -18,9 +18,9 @@ from hourledger.operators.joins import lookup_join
 from hourledger.operators.keyed import assign_ids, union_all, upsert_by_key
 from hourledger.schemas import LOAD_INFO, WORK_LOG, Table
 from hourledger.session import materialize
-from hourledger.sources.folder import Folder
+from hourledger.sources.folder import Tables
 from hourledger.sources.store import publish_table
-from hourledger.sources.warehouse import Warehouse, stored_tables
+from hourledger.sources.warehouse import Warehouse, open_tables
 
 # The keys of the state. Work marks may be spread over any number of keys with their prefix.
 EMPLOYEES_MARK = "employees_last_date"
@@ -123,7 +123,7 @@ def save_state(warehouse: Warehouse, entries: Iterable[DataFrame | None], table:
     warehouse.replace(table, upsert_by_key(state, updates, ["state_key"]))
 
 
-def read_load_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_load_state(spark: SparkSession, tables: Tables) -> DataFrame:
     """The saved state as the loads understand it: one typed row per mark or cursor.
 
     A row with neither ``last_date`` nor ``last_id`` is a value that they cannot use. They take it for no mark at
@@ -133,7 +133,7 @@ def read_load_state(spark: SparkSession, data_dir: str) -> DataFrame:
     marks = F.when(key.startswith(WORK_MARKS), parse_object(F.col("state_value")))
     day = F.when(key.isin(EMPLOYEES_MARK, STANDARDS_MARK), _field("last_date", "string")).otherwise(F.col("day"))
     return (
-        stored_tables(spark, data_dir)
+        open_tables(spark, tables)
         .read(LOAD_INFO)
         .select("*", F.explode_outer(marks).alias("service_number", "day"))
         .select(
@@ -145,12 +145,12 @@ def read_load_state(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def export_load_state(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def export_load_state(spark: SparkSession, tables: Tables, output_dir: str | None = None) -> DataFrame:
     """Write the marks that the valid raw rows imply, with one entry of work marks per timesheet file.
 
     A value holds one field per distinct employee of one sheet, however many lines they have.
     """
-    source = Folder(spark, data_dir)
+    source = open_tables(spark, tables)
     lines = TIMESHEET.valid(source.read(WORK_LOG))
     marks = lines.groupBy("source_file", "service_number").agg(F.max("work_date").alias("mark"))
     entries = [_grouped_marks(marks, F.col("source_file"))]

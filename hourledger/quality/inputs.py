@@ -18,25 +18,26 @@ from hourledger.plans.staging import VIOLATIONS
 from hourledger.schemas import EMPLOYEES, LOAD_INFO, STAFF_SNAPSHOTS, STANDARD_POINTS, WORK_LOG, Table
 from hourledger.session import materialize
 from hourledger.sources.delivery import latest_snapshot, list_in_force
-from hourledger.sources.folder import Folder
+from hourledger.sources.folder import Tables
 from hourledger.sources.store import publish_table
+from hourledger.sources.warehouse import open_tables
 from hourledger.star import EMPLOYEE
 
 UNLOADED_WORK = Table("quarantine", "unloaded_work", f"{WORK_LOG.ddl}, outcome string")
 
 
-def validate_inputs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def validate_inputs(spark: SparkSession, tables: Tables, output_dir: str | None = None) -> DataFrame:
     """Write and return every broken not-null, length and range rule in the three raw inputs."""
-    source = Folder(spark, data_dir)
+    source = open_tables(spark, tables)
     return publish_table(VIOLATIONS, union_all(form.violations(source.read(form.table)) for form in FORMS), output_dir)
 
 
-def reconcile_log_outcomes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def reconcile_log_outcomes(spark: SparkSession, tables: Tables, output_dir: str | None = None) -> DataFrame:
     """Count per file what a load does with its lines, and write those that it would not take, with the reason.
 
     Every line has exactly one outcome, so the counts add up to the log.
     """
-    source = Folder(spark, data_dir)
+    source = open_tables(spark, tables)
     log = source.read(WORK_LOG)
     flagged = state.flag_behind_mark(TIMESHEET.valid(log), state.work_marks(source.read(LOAD_INFO)))
     judged = (
@@ -54,16 +55,16 @@ def reconcile_log_outcomes(spark: SparkSession, data_dir: str, output_dir: str |
     )
 
 
-def missing_keys(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def missing_keys(spark: SparkSession, tables: Tables, run_date: date = RUN_DATE) -> DataFrame:
     """The employees and rate-card points that a load on ``run_date`` would close, because their list lacks them.
 
     Leaving somebody out by mistake looks just like an exit, so this is worth reading before the load.
     """
-    source = Folder(spark, data_dir)
+    source = open_tables(spark, tables)
 
     def absent(dimension: VersionedDimension) -> DataFrame:
         (key,) = dimension.versioning.keys
-        listed = list_in_force(source, dimension.form, run_date)
+        listed = list_in_force(source.read(dimension.form.table), run_date)
         open_versions = source.read(dimension.table).filter(is_open())
         held = open_versions.groupBy(key).agg(F.min("active_from").alias("open_since"))
         gone = held.limit(0) if listed is None else held.join(listed.select(key).distinct(), key, "left_anti")
@@ -72,9 +73,9 @@ def missing_keys(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE)
     return union_all([absent(STAFF), absent(RATES)])
 
 
-def lost_staff_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def lost_staff_changes(spark: SparkSession, tables: Tables) -> DataFrame:
     """Hires, returns and edits in the newest staff list that no load will take, being dated up to its mark."""
-    source = Folder(spark, data_dir)
+    source = open_tables(spark, tables)
     employees = source.read(EMPLOYEES)
     mark = state.saved_date(source.read(LOAD_INFO), state.EMPLOYEES_MARK)
     listed = STAFF_LIST.valid(latest_snapshot(source.read(STAFF_SNAPSHOTS)))
@@ -89,12 +90,12 @@ def lost_staff_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def match_unknown_employees(spark: SparkSession, data_dir: str, max_edits: int = 2) -> DataFrame:
+def match_unknown_employees(spark: SparkSession, tables: Tables, max_edits: int = 2) -> DataFrame:
     """Suggest a known employee for each unknown service number in the log, so that its work can be recovered.
 
     A candidate has the same name, ignoring case and spaces, and a number at most ``max_edits`` typos away.
     """
-    source = Folder(spark, data_dir)
+    source = open_tables(spark, tables)
     employees = source.read(EMPLOYEES)
     typed = ["service_number", "employee_name"]
     folded_name = F.replace(F.lower("employee_name"), F.lit(" ")).alias("name")

@@ -36,9 +36,9 @@ from hourledger.schemas import (
     Table,
 )
 from hourledger.session import run_together
-from hourledger.sources.folder import Folder, TableSource
+from hourledger.sources.folder import Tables, TableSource
 from hourledger.sources.store import publish_table
-from hourledger.sources.warehouse import Warehouse, stored_tables
+from hourledger.sources.warehouse import Warehouse, open_tables
 from hourledger.star import Star
 
 # The length and range constraints of the star schema. Besides, no column but active_to may be null.
@@ -118,9 +118,9 @@ def require_sound_changes(warehouse: Warehouse) -> None:
         raise ConstraintViolation("; ".join("{}.{} breaks {} ({} times)".format(*row) for row in found))
 
 
-def check_stored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_stored_rows(spark: SparkSession, tables: Tables) -> DataFrame:
     """Per table of the star schema, how many rows there are and how many break a not-null, length or range rule."""
-    source = stored_tables(spark, data_dir)
+    source = open_tables(spark, tables)
     checked = count_rows({table.name: source.read(table) for table in STAR_TABLES}, "table_name", "checked_rows")
     violations = union_all(_rule_violations(table, source.read(table)) for table in STAR_TABLES)
     invalid = violations.groupBy("table_name").agg(
@@ -129,35 +129,35 @@ def check_stored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked.join(invalid, "table_name", "left").fillna(0, "invalid_rows")
 
 
-def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_references(spark: SparkSession, tables: Tables) -> DataFrame:
     """The ids that break one of the five foreign keys of the star schema, with the rows that hold them."""
-    source = stored_tables(spark, data_dir)
+    source = open_tables(spark, tables)
     return _missing_parents(source, {child: source.read(child) for child in FOREIGN_KEYS})
 
 
-def check_unique_keys(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def check_unique_keys(spark: SparkSession, tables: Tables, output_dir: str | None = None) -> DataFrame:
     """Write the repeated values of every key that should be unique, and sum the findings up per table."""
-    source = Folder(spark, data_dir)
+    source = open_tables(spark, tables)
     keys = UNIQUE_KEYS | EXPECTED_KEYS
-    tables = {table: with_whole_key(source.read(table), key) for table, key in keys.items()}
+    keyed = {table: with_whole_key(source.read(table), key) for table, key in keys.items()}
     repeats = union_all(
         _repeated_keys(rows, keys[table]).select(
             F.lit(table.name).alias("table_name"), F.to_json(F.struct(*keys[table])).alias("key_value"), "copies"
         )
-        for table, rows in tables.items()
+        for table, rows in keyed.items()
     )
     findings = (
         publish_table(REPEATED_KEYS, repeats, output_dir)
         .groupBy("table_name")
         .agg(F.count("*").alias("repeated_keys"), F.sum(F.col("copies") - 1).alias("surplus_rows"))
     )
-    checked = count_rows({table.name: rows for table, rows in tables.items()}, "table_name", "checked_rows")
+    checked = count_rows({table.name: rows for table, rows in keyed.items()}, "table_name", "checked_rows")
     return checked.join(findings, "table_name", "left").fillna(0)
 
 
-def check_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_version_history(spark: SparkSession, tables: Tables) -> DataFrame:
     """Gaps, overlaps, reversed or empty intervals and versions that change nothing, in both histories."""
-    source = stored_tables(spark, data_dir)
+    source = open_tables(spark, tables)
     return union_all(_history_problems(source.read(dimension.table), dimension) for dimension in (STAFF, RATES))
 
 
@@ -188,9 +188,9 @@ def _history_problems(versions: DataFrame, dimension: VersionedDimension) -> Dat
     ).dropna(subset="problem")
 
 
-def work_outside_validity(spark: SparkSession, data_dir: str) -> DataFrame:
+def work_outside_validity(spark: SparkSession, tables: Tables) -> DataFrame:
     """Hours booked while the employee was not employed, or under a rate-card point that had been withdrawn."""
-    star = Star.at(spark, data_dir)
+    star = Star.at(spark, tables)
     by_point = (
         star.joined(star.dates, star.amounts, star.points)
         .groupBy("standard_id", "calendar_date")

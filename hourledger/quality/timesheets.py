@@ -14,15 +14,16 @@ from hourledger.operators.scd2 import is_open
 from hourledger.schemas import EMPLOYEES, STAFF_SNAPSHOTS, WORK_LOG
 from hourledger.session import materialize
 from hourledger.sources.delivery import latest_snapshot
-from hourledger.sources.folder import Folder
+from hourledger.sources.folder import Tables
+from hourledger.sources.warehouse import open_tables
 
 LATE_AFTER_DAYS = 7
 
 
-def duplicate_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_entries(spark: SparkSession, tables: Tables) -> DataFrame:
     """Entries booked more than once, within a file or across files. A load counts every copy."""
     return (
-        with_repeated_hash(Folder(spark, data_dir).read(WORK_LOG), ENTRY)
+        with_repeated_hash(open_tables(spark, tables).read(WORK_LOG), ENTRY)
         .groupBy(*ENTRY)
         .agg(
             F.min("log_id").alias("first_log_id"),
@@ -35,11 +36,11 @@ def duplicate_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def reporting_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+def reporting_delay(spark: SparkSession, tables: Tables) -> DataFrame:
     """Per file, how many days after the work its lines arrive. Late lines are the ones that marks discard."""
     delay, lines = F.col("delay"), F.col("count")
     delays = (
-        Folder(spark, data_dir)
+        open_tables(spark, tables)
         .read(WORK_LOG)
         .dropna(subset="work_date")
         .groupBy("source_file", F.datediff("received_on", "work_date").alias("delay"))
@@ -59,14 +60,14 @@ def reporting_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_timesheets(
-    spark: SparkSession, data_dir: str, first_day: date = REPORT_DATE, end: date = RUN_DATE, min_days: int = 5
+    spark: SparkSession, tables: Tables, first_day: date = REPORT_DATE, run_date: date = RUN_DATE, min_days: int = 5
 ) -> DataFrame:
     """Stretches of at least ``min_days`` working days on which a continuing employee booked nothing.
 
-    The period runs from ``first_day`` up to, but not including, ``end``. Working days are numbered without the
-    weekends, so a stretch is just the gap between two booked numbers and no calendar is laid out per employee.
+    The period runs from ``first_day`` up to, but not including, ``run_date``. Working days are numbered without
+    the weekends, so a stretch is just the gap between two booked numbers and no calendar is laid out per employee.
     """
-    source = Folder(spark, data_dir)
+    source = open_tables(spark, tables)
     monday = F.lit(first_day - timedelta(days=first_day.weekday()))
 
     def working_days_before(day: Column) -> Column:
@@ -81,11 +82,11 @@ def missing_timesheets(
     day = F.col("work_date")
     booked = (
         source.read(WORK_LOG)
-        .filter((day >= first_day) & (day < end) & (F.weekday(day) < 5))
+        .filter((day >= first_day) & (day < run_date) & (F.weekday(day) < 5))
         .select("service_number", working_days_before(day).alias("number"), F.lit(False).alias("continues"))
         .distinct()
     )
-    edges = F.array(working_days_before(F.lit(first_day)) - 1, working_days_before(F.lit(end)))
+    edges = F.array(working_days_before(F.lit(first_day)) - 1, working_days_before(F.lit(run_date)))
     bounds = continuing.select("service_number", F.explode(edges).alias("number"), F.lit(True).alias("continues"))
     in_order = Window.partitionBy("service_number").orderBy("number")
     number, following = F.col("number"), F.col("following")
@@ -102,13 +103,13 @@ def missing_timesheets(
     )
 
 
-def unusual_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+def unusual_entries(spark: SparkSession, tables: Tables) -> DataFrame:
     """Piecework lines whose sheet count lies more than three spreads above the upper quartile of their point.
 
     The spread is the interquartile range, but at least one sheet.
     """
     piecework = (
-        Folder(spark, data_dir)
+        open_tables(spark, tables)
         .read(WORK_LOG)
         .filter(is_positive("amount_sheets") & ~is_blank("standard_point"))
         .select("log_id", "standard_point", "amount_sheets")

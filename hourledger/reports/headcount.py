@@ -13,12 +13,13 @@ from hourledger.operators.quantiles import exact_quantiles
 from hourledger.operators.scd2 import covered_spans, covers, covers_a_day
 from hourledger.schemas import EMPLOYEES
 from hourledger.session import materialize
-from hourledger.sources.warehouse import stored_tables
+from hourledger.sources.folder import Tables
+from hourledger.sources.warehouse import open_tables
 
 PERSON = ["service_number"]
 
 
-def monthly_headcount(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def monthly_headcount(spark: SparkSession, tables: Tables, as_of: date = REPORT_DATE) -> DataFrame:
     """Headcount and mean days since the first hire, by position, at every month end before ``as_of``'s month.
 
     A version is reduced to the range of month ends it covers, and equal ranges are counted together before they
@@ -30,7 +31,7 @@ def monthly_headcount(spark: SparkSession, data_dir: str, as_of: date = REPORT_D
     person = Window.partitionBy(*PERSON)
     version = F.struct("active_from", "emp_id", "position_name")
     ranges = (
-        stored_tables(spark, data_dir)
+        open_tables(spark, tables)
         .read(EMPLOYEES)
         .groupBy(
             *PERSON,
@@ -60,13 +61,13 @@ def monthly_headcount(spark: SparkSession, data_dir: str, as_of: date = REPORT_D
     )
 
 
-def position_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def position_transitions(spark: SparkSession, tables: Tables) -> DataFrame:
     """How often people move from one position to another, and the median days they held the first.
 
     Successive versions in one position are one stay, even across a rehire.
     """
     in_order = {"keys": PERSON, "slices": day_slices("active_from", "emp_id"), "order": ["active_from", "emp_id"]}
-    versions = stored_tables(spark, data_dir).read(EMPLOYEES).filter(covers_a_day())
+    versions = open_tables(spark, tables).read(EMPLOYEES).filter(covers_a_day())
     stays = with_previous(versions, "position_from", F.col("position_name"), **in_order)
     stays = materialize(
         stays.filter(~F.col("position_name").eqNullSafe(F.col("position_from"))).select(
@@ -83,9 +84,9 @@ def position_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.join(exact_quantiles(moves, pair, "days", {"median_days": 0.5}), pair)
 
 
-def cohort_retention(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def cohort_retention(spark: SparkSession, tables: Tables, as_of: date = REPORT_DATE) -> DataFrame:
     """For each year's hires, the share employed on each anniversary up to ``as_of``. The rehired count again."""
-    employees = stored_tables(spark, data_dir).read(EMPLOYEES)
+    employees = open_tables(spark, tables).read(EMPLOYEES)
     hires = employees.groupBy(*PERSON).agg(F.min("active_from").alias("hired"))
     day = F.add_months("hired", F.col("years_after") * 12)
 
@@ -106,7 +107,7 @@ def cohort_retention(spark: SparkSession, data_dir: str, as_of: date = REPORT_DA
 
 
 def headcount_projection(
-    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE, years: int = 10
+    spark: SparkSession, tables: Tables, as_of: date = REPORT_DATE, years: int = 10
 ) -> DataFrame:
     """Headcount by position for the coming years, if the last year's moves, exits and intake go on.
 
@@ -118,7 +119,7 @@ def headcount_projection(
 
     today = F.lit(as_of)
     flows = materialize(
-        stored_tables(spark, data_dir)
+        open_tables(spark, tables)
         .read(EMPLOYEES)
         .groupBy(*PERSON)
         .agg(position_on(F.add_months(today, -12)).alias("origin"), position_on(today).alias("position_name"))

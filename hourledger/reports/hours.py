@@ -9,7 +9,7 @@ from hourledger.operators.ordering import top_per_group
 from hourledger.operators.summaries import at_each_grain
 from hourledger.schemas import RATE_SNAPSHOTS
 from hourledger.sources.delivery import latest_snapshot
-from hourledger.sources.folder import Folder
+from hourledger.sources.folder import Tables
 from hourledger.star import Star
 
 ROLLUP_GRAINS = {
@@ -23,10 +23,10 @@ ROLLUP_GRAINS = {
 FULL_WEEK_HOURS = 40
 
 
-def hours_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def hours_rollup(spark: SparkSession, tables: Tables) -> DataFrame:
     """Hours, entries and exact distinct staff by topic and by position, per month and overall."""
     columns = ["topic", "position_name", "month_start"]
-    sums = Star.at(spark, data_dir).totals("service_number", *columns)
+    sums = Star.at(spark, tables).totals("service_number", *columns)
     return (
         sums.select(at_each_grain(ROLLUP_GRAINS, columns), "service_number", "hours", "entries")
         .groupBy("grain", *columns)
@@ -38,15 +38,15 @@ def hours_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def top_employees_per_topic(spark: SparkSession, data_dir: str, places: int = 3) -> DataFrame:
+def top_employees_per_topic(spark: SparkSession, tables: Tables, places: int = 3) -> DataFrame:
     """The employees with the most hours on each topic in each month. Rounding noise does not decide a place."""
     group = ["topic", "month_start"]
-    sums = Star.at(spark, data_dir).totals(*group, "service_number")
+    sums = Star.at(spark, tables).totals(*group, "service_number")
     leaders = top_per_group(sums, "place", group, [F.round("hours", 6).desc(), "service_number"], places)
     return leaders.select(*group, "place", "service_number", "hours")
 
 
-def employee_hours_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def employee_hours_trend(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each employee's monthly hours without gaps, with the month before, a three-month mean and the year to date.
 
     The windows see one row per employee and month, however many facts the employee has.
@@ -56,7 +56,7 @@ def employee_hours_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     last_idle_month = F.coalesce(F.add_months(F.lead("month_start").over(by_month), -1), "month_start")
     months = F.posexplode(F.sequence("month_start", "until", F.expr("INTERVAL 1 MONTH")))
     return (
-        Star.at(spark, data_dir)
+        Star.at(spark, tables)
         .totals("service_number", "month_start")
         .withColumn("until", last_idle_month)
         .select("service_number", "hours", months.alias("idle_months", "month_start"))
@@ -72,11 +72,11 @@ def employee_hours_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def weekly_overload(spark: SparkSession, data_dir: str, limit: float = FULL_WEEK_HOURS) -> DataFrame:
+def weekly_overload(spark: SparkSession, tables: Tables, limit: float = FULL_WEEK_HOURS) -> DataFrame:
     """The days on which an employee's hours over the past seven days exceed a full working week."""
     week = Window.partitionBy("service_number").orderBy(F.unix_date("calendar_date")).rangeBetween(-6, 0)
     return (
-        Star.at(spark, data_dir)
+        Star.at(spark, tables)
         .totals("service_number", "calendar_date")
         .select(
             "service_number",
@@ -89,12 +89,12 @@ def weekly_overload(spark: SparkSession, data_dir: str, limit: float = FULL_WEEK
     )
 
 
-def rate_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def rate_change_impact(spark: SparkSession, tables: Tables) -> DataFrame:
     """Per topic, the stored piecework as booked and as the newest rate card would value it.
 
     Work whose point is not on that card is unpriced and keeps its booked hours.
     """
-    star = Star(Folder(spark, data_dir))
+    star = Star.at(spark, tables)
     usable = latest_snapshot(star.source.read(RATE_SNAPSHOTS)).filter(is_positive("ratio"))
     card = latest_per_key(usable, ["standard_id"], ["last_update_date", "rate_row_id"])
     piecework = (

@@ -7,8 +7,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourledger.forms import RATE_CARD, STAFF_LIST, TIMESHEET, Form
+from hourledger.forms import FORMS, RATE_CARD, STAFF_LIST, TIMESHEET, Form
 from hourledger.operators.keyed import assign_ids
+from hourledger.schemas import Table
 from hourledger.session import materialize, run_together
 from hourledger.sources.folder import Folder, conform
 from hourledger.sources.workbooks import Workbooks
@@ -19,9 +20,8 @@ def latest_snapshot(snapshots: DataFrame) -> DataFrame:
     return snapshots.filter(F.col("snapshot_date") == snapshots.agg(F.max("snapshot_date")).scalar())
 
 
-def list_in_force(source: Folder, form: Form, run_date: date) -> DataFrame | None:
-    """The last list of a form handed in by ``run_date``, or None if there is none."""
-    snapshots = source.read_checked(form.table)
+def list_in_force(snapshots: DataFrame, run_date: date) -> DataFrame | None:
+    """The last list that was handed in by ``run_date``, or None if there is none."""
     day = snapshots.filter(F.col("snapshot_date") <= run_date).agg(F.max("snapshot_date")).first()[0]
     return None if day is None else snapshots.filter(F.col("snapshot_date") == day)
 
@@ -42,16 +42,20 @@ class Delivery:
         offered = {TIMESHEET: self.work_log, STAFF_LIST: self.staff, RATE_CARD: self.rates}
         return {form: rows for form, rows in offered.items() if rows is not None}
 
+    def read(self, table: Table) -> DataFrame:
+        """A raw table, so that checks can run on a delivery before it is loaded."""
+        offered = {form.table: rows for form, rows in self.by_form().items()}
+        return offered[table] if table in offered else self.work_log.sparkSession.createDataFrame([], table.ddl)
+
     @classmethod
     def from_tables(cls, source: Folder, run_date: date) -> "Delivery":
-        return cls(
-            *run_together(
-                source.spark,
-                partial(source.read_checked, TIMESHEET.table),
-                partial(list_in_force, source, STAFF_LIST, run_date),
-                partial(list_in_force, source, RATE_CARD, run_date),
-            )
-        )
+        """From a folder with the three raw tables: the whole log, and the lists in force on ``run_date``."""
+
+        def offered(form: Form) -> DataFrame | None:
+            rows = source.read_checked(form.table)
+            return rows if form is TIMESHEET else list_in_force(rows, run_date)
+
+        return cls(*run_together(source.spark, *(partial(offered, form) for form in FORMS)))
 
     @classmethod
     def from_workbooks(cls, files: DataFrame, run_date: date) -> "Delivery":

@@ -26,6 +26,9 @@ class TableSource(Protocol):
     def read(self, table: Table) -> DataFrame: ...
 
 
+Tables = str | TableSource  # what a query reads: a source, or the location of one
+
+
 def conform(rows: DataFrame, table: Table, *extra: str) -> DataFrame:
     """The declared columns of ``table`` in their order and types, followed by the ``extra`` ones."""
     if table.ddl is None:

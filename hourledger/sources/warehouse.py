@@ -1,7 +1,9 @@
 """The warehouse: a store whose tables have serial ids and whose changes can be listed before publishing."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial
+from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from hourledger.operators.changes import as_inserts, diff_rows
 from hourledger.operators.keyed import assign_ids, union_all
 from hourledger.schemas import FOREIGN_KEYS, WAREHOUSE_TABLES, Table
 from hourledger.session import run_together
-from hourledger.sources.folder import Folder, TableSource
+from hourledger.sources.folder import Folder, Tables, TableSource
 from hourledger.sources.store import Store
 
 
@@ -72,7 +74,23 @@ class Warehouse(Store):
         return diff_rows(self.read(table, before), self.read(table, after), [table.id_column], table.columns)
 
 
-def stored_tables(spark: SparkSession, location: str) -> TableSource:
-    """The warehouse at ``location`` if there is one, else the folder of tables there."""
-    warehouse = Warehouse(spark, location)
-    return warehouse if warehouse.version else Folder(spark, location)
+@dataclass(frozen=True)
+class Layered:
+    """Stored tables from one source, and the raw inputs that await loading from another."""
+
+    stored: TableSource
+    raw: TableSource | None = None
+
+    def read(self, table: Table) -> DataFrame:
+        source = self.raw if table.layer == "input" else self.stored
+        if source is None:
+            raise FileNotFoundError(f"The raw table {table.name} is needed, and a warehouse alone does not hold it.")
+        return source.read(table)
+
+
+def open_tables(spark: SparkSession, tables: Tables) -> TableSource:
+    """For a location, the warehouse there if there is one, else the folder of tables. A source stands for itself."""
+    if not isinstance(tables, str | PathLike):
+        return tables
+    warehouse = Warehouse(spark, str(tables))
+    return Layered(warehouse) if warehouse.version else Folder(spark, str(tables))

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from hourledger.operators.joins import lookup_join, narrowed_to
 from hourledger.schemas import DATES, EMPLOYEES, FACTS, STANDARD_POINTS, TOPICS, WORKS_INFO
-from hourledger.sources.folder import TableSource
-from hourledger.sources.warehouse import stored_tables
+from hourledger.sources.folder import Tables, TableSource
+from hourledger.sources.warehouse import open_tables
 
 EMPLOYEE = ("service_number", "employee_name", "position_name")
 
@@ -28,9 +28,9 @@ class Star:
         self.facts = source.read(FACTS) if facts is None else facts
 
     @classmethod
-    def at(cls, spark: SparkSession, location: str) -> "Star":
+    def at(cls, spark: SparkSession, tables: Tables) -> "Star":
         """The star of a warehouse, or of a folder with its tables."""
-        return cls(stored_tables(spark, location))
+        return cls(open_tables(spark, tables))
 
     @cached_property
     def employees(self) -> DataFrame:

@@ -166,7 +166,7 @@ def test_a_strict_run_fails_without_loading(source, warehouse):
 
 def test_the_maintenance_commands_work_one_after_the_other(spark, source, warehouse):
     def hours_after(command: str, *options: str) -> list[tuple]:
-        assert main([command, warehouse.location, "--date", str(RUN_DATE), *options]) == 0
+        assert main([command, warehouse.location, *options]) == 0
         return rows_of(mart.read_mart(warehouse.reopen()), "month", "hours")
 
     database = publishing.reporting_database(spark)

@@ -170,6 +170,21 @@ def test_a_rehire_turns_the_exit_into_a_change_without_position(runs):
     assert events(2) == [promotion, ("002", day("2024-12-10"), "change_position", None, None), hire]
 
 
+def test_a_drop_folder_can_be_checked_against_the_warehouse_before_it_is_loaded(spark, runs, tmp_path):
+    (tmp_path / "employees.xlsx").write_bytes(xlsx(with_headers(STAFF_LIST, [ANN_PROMOTED, CY])))
+    command = ["query", runs[2].location, "missing_keys", "--output", str(tmp_path / "found")]
+    assert main(command) == 1
+    assert main([*command, "--drop", str(tmp_path)]) == 0
+    assert rows_of(spark.read.parquet(str(tmp_path / "found"))) == [("dm_employees", "002", day("2025-03-01"))]
+
+
+def test_the_audit_log_shows_the_employees_of_an_earlier_day(spark, runs, tmp_path):
+    output = str(tmp_path / "found")
+    command = ["query", runs[2].location, "audit_point_in_time", "--set", "before=2025-01-01", "--output", output]
+    assert main(command) == 0
+    assert rows_of(spark.read.parquet(output)) == rows_of(runs[1].read(EMPLOYEES))
+
+
 def test_reports_and_commands_read_the_live_warehouse(spark, runs, tmp_path, capsys):
     location = runs[2].location
     assert work.employee_hours(spark, location, RUN_DATES[1]).count() == 5

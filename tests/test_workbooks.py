@@ -5,6 +5,7 @@ from datetime import datetime
 
 import pytest
 
+from hourledger.cli import main
 from hourledger.forms import RATE_CARD, STAFF_LIST, TIMESHEET
 from hourledger.plans import branches
 from hourledger.plans.staging import quarantine_of
@@ -174,13 +175,13 @@ def test_each_branch_is_valued_by_its_own_lists(spark, tmp_path):
         ]:
             (tmp_path / "drops" / folder / file).write_bytes(ods(with_headers(form, rows)))
 
-    mart = branches.load_branch_folders(spark, f"{tmp_path}/drops/*", str(tmp_path / "output"))
-    assert [(row[0][-1], *row[1:]) for row in rows_of(mart)] == [
+    assert main(["load-branches", str(tmp_path / "output"), "--drops", f"{tmp_path}/drops/*"]) == 0
+    store = Store(spark, str(tmp_path / "output"))
+    assert [(row[0][-1], *row[1:]) for row in rows_of(store.read(branches.BRANCH_MART))] == [
         ("a", "1", "Ann", "clerk", "T1", 2025, 3, 2.0, 2),
         ("a", "1", "Ann", "clerk", "Вне темы", 2025, 3, 4.0, 1),
         ("b", "1", "Bo", "clerk", "T1", 2025, 3, 8.0, 2),
     ]
-    store = Store(spark, str(tmp_path / "output"))
     rejects = rows_of(store.read(branches.BRANCH_REJECTS), "source_row", "outcome")
     assert rejects == [(4, "unknown_standard"), (5, "unknown_employee"), (5, "unknown_employee")]
     invalid = store.read(quarantine_of(branches.per_branch(TIMESHEET.staged)))
