@@ -143,7 +143,9 @@ def refresh_from_workbooks(
         return refresh(warehouse, delivery, run_date, options)
 
 
-def catch_up(source: Folder, warehouse_dir: str, run_dates: list[date], options: RunOptions = RunOptions()) -> DataFrame:
+def catch_up(
+    source: Folder, warehouse_dir: str, run_dates: list[date], options: RunOptions = RunOptions()
+) -> DataFrame:
     """Make up for missed runs in order, each on what had been received by its date.
 
     Returns, per run, the sizes of the dimensions and the mart afterwards and the facts it added.
