@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourledger.session import cut_lineage
+from hourledger.session import cut_lineage, fits_broadcast
 
 # Salted pieces land on tasks at random, so they are cut well below a task's fair share of the rows.
 PIECES_PER_TASK = 16
@@ -50,7 +50,7 @@ def lookup_join(
     only the table rows of those keys are copied. The salt is drawn from ``row_id``, or else from the whole row.
     The keys are counted in ``probe``, if given: a frame that has the same ones as ``rows`` but is cheaper to compute.
     """
-    if not _fits_broadcast(table):
+    if not fits_broadcast(table):
         rows, table = _salt_heavy_keys(rows, table, on, row_id, rows if probe is None else probe)
         on = [*on, "_salt"]
     renamed = {key: f"_matched_{key}" for key in on}
@@ -66,15 +66,10 @@ def narrowed_to(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFra
     Spark cannot broadcast the kept side of an outer or anti join, and would shuffle the whole table for the sake
     of a few rows. Their key hashes can still be broadcast, to thin the table out as it is read.
     """
-    if _fits_broadcast(table):
+    if fits_broadcast(table):
         return table
     hashes = rows.select(F.xxhash64(*on).alias("_hash")).distinct()
-    return table.join(hashes, F.xxhash64(*on) == F.col("_hash"), "left_semi") if _fits_broadcast(hashes) else table
-
-
-def _fits_broadcast(table: DataFrame) -> bool:
-    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return table.join(hashes, F.xxhash64(*on) == F.col("_hash"), "left_semi") if fits_broadcast(hashes) else table
 
 
 def _salt_heavy_keys(

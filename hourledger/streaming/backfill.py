@@ -2,13 +2,14 @@
 
 from collections.abc import Callable
 from functools import partial
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hourledger.schemas import AUDIT_LOG, RATE_SNAPSHOTS, STAFF_SNAPSHOTS, WORK_LOG, WORKBOOKS, Table
-from hourledger.session import run_together, scratch_dir
+from hourledger.session import estimated_bytes, run_together, scratch_dir
 from hourledger.sources.folder import Folder
 from hourledger.sources.store import Store
 
@@ -19,6 +20,9 @@ ARRIVAL_COLUMNS = {
     WORKBOOKS: "modified_at",
     AUDIT_LOG: "action_ts",
 }
+BYTES_PER_PARTITION = 16 << 20
+
+_starting = Lock()
 
 
 def split_by_arrival(rows: DataFrame, column: str, parts: int) -> list[DataFrame]:
@@ -45,8 +49,26 @@ def backfill(job: Callable[..., DataStreamWriter], source: Folder, *tables: Tabl
     home = scratch_dir(spark, "backfill")
     inboxes = [f"{home}/inbox/{table.name}" for table in tables]
     pieces = [split_by_arrival(source.read(table), ARRIVAL_COLUMNS[table], deliveries) for table in tables]
+    size = sum(estimated_bytes(source.read(table)) for table in tables)
     for delivery in zip(*pieces):
         run_together(spark, *(partial(rows.write.parquet, inbox, "append") for rows, inbox in zip(delivery, inboxes)))
         streams = [spark.readStream.schema(table.ddl).parquet(inbox) for table, inbox in zip(tables, inboxes)]
-        job(*streams, f"{home}/tables").trigger(availableNow=True).start().awaitTermination()
+        _start(spark, job(*streams, f"{home}/tables").trigger(availableNow=True), size).awaitTermination()
     return Store(spark, f"{home}/tables")
+
+
+def _start(spark: SparkSession, writer: DataStreamWriter, input_bytes: int) -> StreamingQuery:
+    """Start a stream with no more partitions than its input calls for.
+
+    A stream keeps the number that the session had at its start. Spark never merges partitions that hold state,
+    and each of them writes its own files in every batch.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    enough = max(input_bytes // BYTES_PER_PARTITION, spark.sparkContext.defaultParallelism)
+    with _starting:
+        usual = spark.conf.get(setting)
+        spark.conf.set(setting, min(int(usual), enough))
+        try:
+            return writer.start()
+        finally:
+            spark.conf.set(setting, usual)

@@ -8,11 +8,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from hourledger.forms import TIMESHEET
-from hourledger.schemas import RATE_SNAPSHOTS, STAFF_SNAPSHOTS, WORK_LOG, Table
+from hourledger.schemas import AUDIT_LOG, RATE_SNAPSHOTS, STAFF_SNAPSHOTS, WORK_LOG, Table
+from hourledger.sources.folder import Folder
 from hourledger.sources.store import Store
 from hourledger.sources.workbooks import watch_drop_folders
 from hourledger.streaming import deliveries, records, sinks, totals
-from hourledger.streaming.backfill import split_by_arrival
+from hourledger.streaming.backfill import backfill, split_by_arrival
 from tests.building import day, frame, with_headers, write_tables, xlsx
 from tests.comparing import rows_of
 
@@ -124,3 +125,11 @@ def test_a_backfill_delivers_every_row_once_and_in_order(spark):
     rows = frame(spark, WORK_LOG, [line(n, 1 + n // 4, 1) for n in range(40)])
     pieces = [rows_of(piece, "received_on", "log_id") for piece in split_by_arrival(rows, "received_on", 3)]
     assert all(pieces) and sum(pieces, []) == rows_of(rows, "received_on", "log_id")
+
+
+def test_a_small_backfill_takes_few_partitions_and_leaves_the_session_as_it_was(spark, samples, configure):
+    configure({"spark.sql.shuffle.partitions": "5000"})
+    store = backfill(records.keep_audit_activity, Folder(spark, str(samples / "sf0.001")), AUDIT_LOG)
+    assert store.notes["last_batch"] == 2
+    assert len(store.read(records.AUDIT_ACTIVITY.table).inputFiles()) <= 3 * spark.sparkContext.defaultParallelism
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
