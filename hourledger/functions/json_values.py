@@ -3,12 +3,14 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def parse_object(text: Column, data_type: str = "map<string, string>") -> Column:
     """The JSON object in ``text``, or null if the text is anything but exactly one object."""
     # Spark stops reading after the first value. Inside brackets, whatever follows it is noticed.
     bracketed = F.concat(F.lit("["), text, F.lit("]"))
-    values = F.from_json(bracketed, f"array<{data_type}>", {"allowSingleQuotes": "false"})
+    values = F.from_json(bracketed, f"array<{data_type}>", _STRICT)
     return F.get(values, F.when(F.size(values) == 1, 0))
 
 

@@ -18,7 +18,6 @@ from hourledger.sources.store import Store
 from hourledger.sources.workbooks import UNREADABLE_FILES, Workbooks, list_drop_folders, read_report
 from hourledger.star import EMPLOYEE
 
-RAW_TIMESHEETS = Table("raw", "branch_work_log")
 BRANCH_FACTS = Table("dds", "branch_fct_works")
 BRANCH_MART = Table("cdm", "branch_full_works")
 BRANCH_REJECTS = Table("quarantine", "branch_rejected_work")
@@ -26,8 +25,8 @@ BRANCH_REJECTS = Table("quarantine", "branch_rejected_work")
 BRANCH = ("folder",)
 
 
-def raw_list(form: Form) -> Table:
-    """The table with each folder's current list as it was typed."""
+def raw_table(form: Form) -> Table:
+    """The table with the lines of a form as they were typed, from all folders."""
     return Table("raw", f"branch_{form.staged.name}")
 
 
@@ -39,7 +38,8 @@ def per_branch(table: Table) -> Table:
 def ingest_timesheets(store: Store, files: DataFrame) -> DataFrame:
     """Replace the raw log with the lines of all readable timesheets, report the others, and return the log."""
     workbooks = Workbooks.decode(files, [TIMESHEET])
-    return _publish_with_failures(store, workbooks, RAW_TIMESHEETS, workbooks.lines(TIMESHEET).drop("file_name"))
+    lines = workbooks.lines(TIMESHEET).drop("file_name")
+    return _publish(store, TIMESHEET, lines, workbooks.failures())
 
 
 def ingest_lists(store: Store, files: DataFrame, form: Form) -> DataFrame:
@@ -48,18 +48,21 @@ def ingest_lists(store: Store, files: DataFrame, form: Form) -> DataFrame:
     A folder with only broken files keeps its list, whereas a file with nothing but headers empties it.
     """
     workbooks = Workbooks.decode(files, [form])
-    table = raw_list(form)
+    table = raw_table(form)
     lines = workbooks.current_lines(form).select("folder", "source_row", "file_id", *form.headers)
     if store.folders(table):
         lines = lines.unionByName(store.read(table).join(workbooks.newest_files(form), "folder", "left_anti"))
-    return _publish_with_failures(store, workbooks, table, lines)
+    return _publish(store, form, lines, workbooks.failures())
 
 
-def _publish_with_failures(store: Store, workbooks: Workbooks, table: Table, lines: DataFrame) -> DataFrame:
+def _publish(store: Store, form: Form, lines: DataFrame, failures: DataFrame) -> DataFrame:
+    """Replace the lines of one form and its part of the report on unreadable files."""
+    if store.folders(UNREADABLE_FILES):
+        failures = failures.unionByName(store.read(UNREADABLE_FILES).filter(F.col("kind") != form.kind))
     written, _ = run_together(
         store.spark,
-        partial(store.replace, table, lines),
-        partial(store.replace, UNREADABLE_FILES, workbooks.failures()),
+        partial(store.replace, raw_table(form), lines),
+        partial(store.replace, UNREADABLE_FILES, failures),
     )
     store.publish()
     return written

@@ -62,7 +62,10 @@ def list_drop_folders(spark: SparkSession, pattern: str) -> DataFrame:
 
 
 def watch_drop_folders(spark: SparkSession, pattern: str) -> DataFrame:
-    """``list_drop_folders`` as a stream. Each name is taken once, and files of zero bytes are not seen."""
+    """``list_drop_folders`` as a stream.
+
+    Each name is taken once, so move files in only when they are complete. Files of zero bytes are not seen.
+    """
     tree = spark.readStream.load(pattern, **_WHOLE_FILES)
     return _as_files(_directly_in(pattern, tree.withColumn("path", F.col("_metadata.file_path"))))
 

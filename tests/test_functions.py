@@ -74,7 +74,8 @@ def test_only_whole_iso_dates_parse(spark):
 def test_only_a_single_json_object_parses(spark):
     # The malformed texts are made up for the test.
     texts = [' {"a": "b"} ', '{"a": "b"} x', '{"a": "b"}, {}', '[{"a": "b"}]', "{'a': 'b'}", '{"a": "b", "c"', "", None]
-    assert evaluate(spark, parse_object(F.col("x")), "string", texts) == [{"a": "b"}] + [None] * 7
+    texts.append('{"a": "b", "c": NaN}')
+    assert evaluate(spark, parse_object(F.col("x")), "string", texts) == [{"a": "b"}] + [None] * 8
 
 
 def test_json_is_compact_ordered_and_keeps_nulls(spark):

@@ -119,9 +119,11 @@ def test_every_file_is_accounted_for(spark, tmp_path):
     for _ in range(2):
         branches.ingest_work_log_workbooks(spark, data_dir, output_dir)
     store = Store(spark, output_dir)
-    lines = rows_of(store.read(branches.RAW_TIMESHEETS), "file_id", "source_row")
+    lines = rows_of(store.read(branches.raw_table(TIMESHEET)), "file_id", "source_row")
     assert lines == [(1, 2), (1, 4), (2, 2), (2, 3), (2, 4)]
     assert store.read(UNREADABLE_FILES).count() == 5
+    branches.ingest_staff_workbooks(spark, data_dir, output_dir)
+    assert rows_of(store.reopen().read(UNREADABLE_FILES), "kind") == [("staff",)] + [("work_log",)] * 5
 
 
 def test_drop_folders_are_read_without_subfolders_but_with_empty_files(spark, tmp_path):
