@@ -6,6 +6,7 @@ way. The jobs use it wherever raw rows meet a table that grows, and plain joins
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from hourledger.session import cut_lineage, fits_broadcast
 PIECES_PER_TASK = 16
 # Keys are salted by hash bucket. This many buckets to a piece keep the copied part of a table to a few percent.
 BUCKETS_PER_PIECE = 64
+FILTER_BITS_SETTING = "spark.sql.optimizer.runtime.bloomFilter.maxNumBits"
 
 
 def hash_bucket(keys: Sequence[str], buckets: int) -> Column:
@@ -61,15 +63,35 @@ def lookup_join(
 
 
 def narrowed_to(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    """A large ``table`` less most of what matches none of ``rows``, provided that takes no shuffle.
+    """A large ``table`` less nearly all of what matches none of ``rows``, without shuffling it.
 
-    Spark cannot broadcast the kept side of an outer or anti join, and would shuffle the whole table for the sake
-    of a few rows. Their key hashes can still be broadcast, to thin the table out as it is read.
+    A join would shuffle the whole table for the sake of a few rows. This thins it out as it is read, by a Bloom
+    filter of their keys. No match is ever lost, so an exact join can follow. The keys must have the same types.
     """
-    if fits_broadcast(table):
-        return table
-    hashes = rows.select(F.xxhash64(*on).alias("_hash")).distinct()
-    return table.join(hashes, F.xxhash64(*on) == F.col("_hash"), "left_semi") if fits_broadcast(hashes) else table
+    return table if fits_broadcast(table) else _probe_filter(table, rows, on, "left_semi")
+
+
+def without_matches(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An exact anti join that shuffles only that part of ``table`` which is likely to match one of ``rows``."""
+    if fits_broadcast(rows):
+        return table.join(rows, list(on), "left_anti")
+    doubtful = _probe_filter(table, rows, on, "left_semi").join(rows, list(on), "left_anti")
+    return _probe_filter(table, rows, on, "left_anti").unionByName(doubtful)
+
+
+def _probe_filter(table: DataFrame, rows: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """Join to a Bloom filter that is kept as a table of 64-bit words; a key sets four bits in one of them.
+
+    Only words in use are broadcast, and at most as many as Spark's limit for its own filters allows. The default
+    of 8 MB lets 3% of strangers pass at eight million keys.
+    """
+    words = max(int(table.sparkSession.conf.get(FILTER_BITS_SETTING)) // 64, 1)
+    digest = F.xxhash64(*on)
+    word = F.pmod(F.shiftright(digest, 24), F.lit(words))
+    places = (F.shiftright(digest, 6 * probe).bitwiseAND(63).cast("int") for probe in range(4))
+    bits = reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", F.expr("1L"), at) for at in places))
+    bloom = rows.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    return table.join(F.broadcast(bloom), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits), how)
 
 
 def _salt_heavy_keys(

@@ -109,6 +109,16 @@ def short_lived_tables(spark: SparkSession) -> Iterator[None]:
             file_system.delete(table, True)
 
 
+def outcome_of(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the result of ``compute``, and remove the scratch tables that it needed on the way."""
+    path = scratch_dir(spark, "rows")
+    with short_lived_tables(spark):
+        rows = compute()
+        rows.write.parquet(path)
+    _short_lived.get([]).append(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def cut_lineage(rows: DataFrame) -> DataFrame:
     """A reliable checkpoint of ``rows``, for results whose size does not steer a join."""
     checkpoint_dir(rows.sparkSession)
