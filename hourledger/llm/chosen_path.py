@@ -43,12 +43,13 @@ class ChosenPath:
     """Documents are linked if the Jaccard similarity of their sets of shingles is at least ``threshold``.
 
     ``recall`` is the chance of finding a pair that is just at the threshold and stays in large nodes down to
-    ``max_depth``; all other pairs fare better. Nodes of that depth are compared exhaustively, whatever their size.
+    ``max_depth``, where nodes are compared exhaustively whatever their size. All other pairs fare better: with the
+    default 14 trees, a pair at the threshold whose first nodes are small is missed about once in 100,000.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
-    recall: float = 0.999
+    recall: float = 0.99
     leaf_size: int = 256
     max_depth: int = 5
     seed: int = 0
@@ -66,10 +67,14 @@ class ChosenPath:
 
     @property
     def trees(self) -> int:
-        together, survival = self.threshold**self.tokens_per_step, 1.0
+        """The fewest that reach ``recall``. All trees share one sketch, so its luck is averaged over."""
+        agreeing = np.arange(SKETCH_TOKENS + 1)
+        chances = np.array([math.comb(SKETCH_TOKENS, tokens) for tokens in agreeing], float)
+        chances *= self.threshold**agreeing * (1 - self.threshold) ** agreeing[::-1]
+        together, survival = (agreeing / SKETCH_TOKENS) ** self.tokens_per_step, 1.0
         for _ in range(self.max_depth):
             survival = 1 - (1 - together * survival) ** BRANCHES
-        return math.ceil(math.log(1 - self.recall, 1 - survival))
+        return next(trees for trees in count(1) if chances @ (1 - survival) ** trees <= 1 - self.recall)
 
     @property
     def least_common_tokens(self) -> float:

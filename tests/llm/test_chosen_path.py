@@ -41,8 +41,9 @@ def test_crowds_chains_and_their_fringes_lose_no_link_when_nodes_overflow(spark,
     texts += [edited(prose(200, 2), range(0, 12 * step, 6)) for step in range(16)]
     texts += [f"{prose(40, 3)} {prose(25, 100 + n)}" for n in range(60)]
     draw.shuffle(texts)
-    found = near_duplicate_classes(documents(spark, enumerate(texts)), ChosenPath(leaf_size=4, max_depth=max_depth))
-    assert rows_of(found) == by_all_pairs(texts)
+    # Hundreds of pairs lie near the threshold, and not one may be missed.
+    join = ChosenPath(recall=0.99999, leaf_size=4, max_depth=max_depth)
+    assert rows_of(near_duplicate_classes(documents(spark, enumerate(texts)), join)) == by_all_pairs(texts)
 
 
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
