@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from hourledger.functions.values import is_blank
 from hourledger.operators.joins import hash_bucket, heavy_buckets
 from hourledger.operators.summaries import at_each_grain
-from hourledger.schemas import WORK_LOG, Table
+from hourledger.schemas import FACTS, WORK_LOG, Table
 from hourledger.sources.folder import Tables
 from hourledger.sources.store import Store
-from hourledger.sources.warehouse import open_tables
+from hourledger.sources.warehouse import open_tables, warehouse_of
 from hourledger.star import Star
 
 STAFF_SKETCHES = Table(
@@ -26,7 +26,14 @@ QUANTILE_ACCURACY = 2_000  # ranks are off by at most one part in this many
 
 
 def extend_staff_sketches(star: Star, store: Store) -> None:
-    """Fold the facts that the saved sketches have not seen into them, keeping one per topic and month."""
+    """Fold the facts that the saved sketches have not seen into them, keeping one per topic and month.
+
+    If facts that they have seen were rewritten or removed in the warehouse since, they are built anew.
+    """
+    if warehouse := warehouse_of(star.source):
+        if not set(store.notes.get("sketched_folders", ())) <= set(warehouse.folders(FACTS)):
+            store.clear(STAFF_SKETCHES)
+        store.notes["sketched_folders"] = warehouse.folders(FACTS)
     saved = store.read(STAFF_SKETCHES)
     group = ["topic", "month_start"]
     seen = saved.agg(F.max("last_fact_id")).first()[0]

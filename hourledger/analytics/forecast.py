@@ -1,46 +1,44 @@
-"""Forecasting each topic's hours as its recent share of a forecast for the whole firm."""
+"""Forecasting each topic's hours by a weighted median of its own months."""
 
-from collections.abc import Mapping
 from datetime import date
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourledger.functions.dates import month_offset, months_back
-from hourledger.session import materialize
 from hourledger.sources.folder import Tables
 from hourledger.star import Star
 
 FORECAST_START = date(2024, 10, 1)
 HORIZON_MONTHS = 3
-MONTHLY_DECAY = 0.8  # a month weighs this much of the month after it
-MAX_CREDIBLE_HOURS = 200.0  # in learning, a single entry counts for no more than a month's work
+MONTHLY_DECAY = 0.7  # a month weighs this much of the month after it
 
 
 def forecast_topic_hours(spark: SparkSession, tables: Tables, start: date = FORECAST_START) -> DataFrame:
     """Each topic's forecast hours for the quarter from ``start``'s month, learnt from earlier facts alone.
 
-    Next to each forecast stand the hours really booked, and those of the last month before as a baseline.
+    The forecast is the median of the topic's months since it began, idle ones included, with more weight on the
+    recent. That has the least absolute error, and a month with a mistyped amount does not sway it. Hours that are
+    not finite are not learnt from. Next to each forecast stand the hours really booked, and those of the last
+    month before as a baseline.
     """
     star = Star.at(spark, tables)
-    hours = F.col("standard_hours")
-    age = F.col("age")
-    credible = F.least(F.nanvl(hours, F.lit(0.0)), F.lit(MAX_CREDIBLE_HOURS)).cast("decimal(18, 6)")
-    monthly = materialize(
+    hours, age = F.col("standard_hours"), F.col("age")
+    # Sums of decimals do not depend on the order of adding. Only amounts too large for them are summed as doubles.
+    exact = hours.try_cast("decimal(24, 6)")
+    huge = F.when(exact.isNull() & (hours < float("inf")), hours).otherwise(0.0)
+    finite = F.coalesce(F.sum(exact).cast("double"), F.lit(0.0)) + F.sum(huge)
+    monthly = (
         star.facts.join(star.dates, "date_id")
         .groupBy("topic_id", months_back(start, F.col("calendar_date")).alias("age"))
-        .agg(F.sum(hours).alias("hours"), F.sum(credible).alias("credible"))
-        .join(star.topics, "topic_id")
+        .agg(F.sum(hours).alias("hours"), finite.alias("finite"))
     )
-    firm = dict(monthly.filter(age > 0).groupBy(age).agg(F.sum("credible").cast("double")).collect())  # by month
 
-    # A topic's share is taken over the months since it began, so a young topic is not diluted.
-    firm_hours_since = {
-        first: sum(firm[month] * MONTHLY_DECAY**month for month in sorted(firm) if month <= first) for first in firm
-    }
-    weighted = F.sum(F.when(age > 0, F.col("credible") * F.pow(MONTHLY_DECAY, age)).cast("decimal(38, 9)"))
-    share = F.try_divide(weighted.cast("double"), _lookup(firm_hours_since, F.max(age)))
+    topic = Window.partitionBy("topic_id")
+    weight = F.when((age > 0) & (F.col("finite") < float("inf")), F.pow(MONTHLY_DECAY, age - 1))
+    all_months = (1 - F.pow(MONTHLY_DECAY, F.max(age).over(topic))) / (1 - MONTHLY_DECAY)
+    as_busy = F.sum(weight).over(topic.orderBy(F.desc("finite"), age))
+    monthly = monthly.withColumn("is_typical", weight.isNotNull() & (as_busy >= all_months / 2))
 
     def booked(months_ago: int) -> Column:
         return F.coalesce(F.sum(F.when(age == months_ago, F.col("hours"))), F.lit(0.0))
@@ -50,33 +48,9 @@ def forecast_topic_hours(spark: SparkSession, tables: Tables, start: date = FORE
             F.lit(month_offset(start, ahead)).alias("month_start"),
             booked(-ahead).alias("actual_hours"),
             booked(1).alias("baseline_hours"),
-            (F.coalesce(share, F.lit(0.0)) * firm_forecast(firm, start, ahead)).alias("forecast_hours"),
+            F.max(F.when(F.col("is_typical"), F.col("finite")).otherwise(0.0)).alias("forecast_hours"),
         )
 
     quarter = F.when(F.max(age) > 0, F.array(*map(outlook, range(HORIZON_MONTHS))))
-    return monthly.groupBy("topic").agg(quarter.alias("quarter")).select("topic", F.inline("quarter"))
-
-
-def firm_forecast(hours_by_age: Mapping[int, float], start: date, months_ahead: int) -> float:
-    """The firm's hours in a coming month: the trend of its hours per working day, times that month's days.
-
-    The trend is kept within 25% of the recent level.
-    """
-    if not hours_by_age:
-        return 0.0
-    ages = np.array(sorted(hours_by_age))
-    pace = np.array([hours_by_age[age] / _working_days(start, -age) for age in ages.tolist()])
-    weights = MONTHLY_DECAY ** np.arange(len(ages))
-    level = np.average(pace, weights=weights)
-    trend = np.polyval(np.polyfit(-ages, pace, 1, w=np.sqrt(weights)), months_ahead) if len(ages) > 2 else level
-    return float(np.clip(trend, 0.75 * level, 1.25 * level)) * _working_days(start, months_ahead)
-
-
-def _working_days(start: date, months: int) -> int:
-    return int(np.busday_count(month_offset(start, months), month_offset(start, months + 1)))
-
-
-def _lookup(values: Mapping[int, float], key: Column) -> Column:
-    keys = F.lit(list(values)).cast("array<int>")
-    numbers = F.lit(list(values.values())).cast("array<double>")
-    return F.map_from_arrays(keys, numbers)[key]
+    forecasts = monthly.groupBy("topic_id").agg(quarter.alias("quarter"))
+    return forecasts.join(star.topics, "topic_id").select("topic", F.inline("quarter"))

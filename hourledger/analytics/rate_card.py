@@ -2,11 +2,7 @@
 
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, SQLTransformer, StringIndexer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourledger.forms import HOURLY_POINT
@@ -14,17 +10,19 @@ from hourledger.functions.values import is_blank, is_positive
 from hourledger.operators.joins import lookup_join
 from hourledger.operators.keyed import latest_per_key
 from hourledger.operators.quantiles import cumulative_weights
-from hourledger.schemas import STANDARD_POINTS, WORK_LOG
-from hourledger.session import materialize, scratch_dir
+from hourledger.schemas import STANDARD_POINTS, WORK_LOG, Table
+from hourledger.session import materialize
 from hourledger.sources.folder import Tables, TableSource
+from hourledger.sources.store import Store
 from hourledger.sources.warehouse import open_tables
 
 TRAINING_END = date(2025, 5, 15)
+SMOOTHING = 0.1
+# A word that every text has. Its counts are the numbers of examples, and it gives each text a score for each point.
+START_MARK = "^"
 
-# Words are runs of letters, whatever their case. The start mark gives even a text without letters a feature.
-_WORDS = r"""
-    SELECT *, array_append(regexp_extract_all(lower(upper(work_text)), '\\p{L}+', 0), '^') AS words FROM __THIS__
-"""
+WORD_COUNTS = Table("models", "point_words", "word string, point string, examples bigint")
+POINT_PRIORS = Table("models", "point_priors", "point string, log_prior double, word_cost double")
 
 
 def _piece_rates(source: TableSource) -> DataFrame:
@@ -34,19 +32,53 @@ def _piece_rates(source: TableSource) -> DataFrame:
     return newest.selectExpr("standard_id AS standard_point", "ratio AS card_ratio")
 
 
-def train_point_model(examples: DataFrame) -> PipelineModel:
-    """Fit multinomial naive Bayes from the words of ``work_text`` to ``logged_point``.
+def _words() -> Column:
+    """The distinct runs of letters in ``work_text``, whatever their case, and the start mark."""
+    found = F.regexp_extract_all(F.lower(F.upper("work_text")), F.lit(r"\p{L}+"), 0)
+    return F.array_append(F.sort_array(F.array_distinct(found)), START_MARK)
 
-    Training is one pass of counting, and scoring needs no shuffle.
+
+def train_point_model(examples: DataFrame, model: Store) -> None:
+    """Publish multinomial naive Bayes from the words of ``work_text`` to ``logged_point`` as two tables.
+
+    Training is one pass of counting. Every word is kept, however many there are.
     """
-    labels = StringIndexer(inputCol="logged_point", outputCol="label", stringOrderType="alphabetAsc").fit(examples)
-    stages = [
-        SQLTransformer(statement=_WORDS),
-        CountVectorizer(inputCol="words", outputCol="features", vocabSize=1 << 15, binary=True),
-        NaiveBayes(smoothing=0.1),
-        IndexToString(inputCol="prediction", outputCol="suggested_point", labels=labels.labels),
-    ]
-    return Pipeline(stages=stages).fit(labels.transform(examples))
+    occurrences = examples.select(F.explode(_words()).alias("word"), F.col("logged_point").alias("point"))
+    counts = model.replace(WORD_COUNTS, occurrences.groupBy("word", "point").agg(F.count("*").alias("examples")))
+    vocabulary = counts.agg(F.count_distinct("word")).scalar()
+    prior = F.log(F.sum(F.when(F.col("word") == START_MARK, F.col("examples")))).alias("log_prior")
+    points = counts.groupBy("point").agg(prior, F.sum("examples").alias("words"))
+    model.replace(POINT_PRIORS, points.withColumn("word_cost", F.log(F.col("words") / SMOOTHING + vocabulary)))
+    model.publish()
+
+
+def with_suggested_point(lines: DataFrame, model: Store) -> DataFrame:
+    """Add ``suggested_point`` and its ``confidence``; both are null if the model has seen no examples.
+
+    Each distinct set of words is scored once. A known word costs every point its ``word_cost``, and earns those
+    back some of it that it was seen with. Words that the model has never seen say nothing.
+    """
+    key = F.unhex(F.sha2(F.array_join(_words(), " "), 256)).alias("text_key")
+    texts = materialize(lines.select("work_text").distinct().select(key, _words().alias("words")).distinct())
+    seen_with = model.read(WORD_COUNTS).groupBy("word").agg(F.collect_list(F.struct("point", "examples")).alias("seen"))
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    known = lookup_join(texts.select("text_key", F.explode("words").alias("word")), seen_with, ["word"])
+    evidence = (
+        known.repartition(tasks, "text_key")
+        .select("text_key", F.posexplode("seen"))
+        .groupBy("text_key", F.col("col.point").alias("point"))
+        .agg(F.sum(F.log1p(F.col("col.examples") / SMOOTHING)).alias("earned"), F.expr("count_if(pos = 0) AS firsts"))
+        .join(F.broadcast(model.read(POINT_PRIORS)), "point")  # one row for each point of the rate card
+    )
+    text = Window.partitionBy("text_key")
+    score = F.col("log_prior") + F.col("earned") - F.sum("firsts").over(text) * F.col("word_cost")
+    scored = evidence.withColumn("score", score).withColumn("lag", F.max("score").over(text) - F.col("score"))
+    suggestions = scored.groupBy("text_key").agg(
+        F.min(F.when(F.col("lag") < 1e-9, F.col("point"))).alias("suggested_point"),
+        F.round(1 / F.sum(F.exp(-F.col("lag"))), 6).alias("confidence"),
+    )
+    keyed = lines.select("*", key).drop("work_text")
+    return lookup_join(keyed, materialize(suggestions), ["text_key"], "left").drop("text_key")
 
 
 def suggest_standard_point(
@@ -54,8 +86,8 @@ def suggest_standard_point(
 ) -> DataFrame:
     """Suggest a rate-card point for piecework from its description.
 
-    Learns from the lines with a known point that were received before ``training_end``, saves the model in the
-    new folder ``model_dir``, and scores all other piecework with the saved model.
+    Learns from the lines with a known point that were received before ``training_end``, saves the model in
+    ``model_dir``, and scores all other piecework with the saved model.
     """
     source = open_tables(spark, tables)
     lines = source.read(WORK_LOG).filter(is_positive("amount_sheets") & ~is_blank("work_text"))
@@ -63,16 +95,9 @@ def suggest_standard_point(
     lines = lines.select("log_id", "received_on", "standard_point", "work_text")
     lines = lookup_join(lines, known, ["standard_point"], "left")
     is_example = F.col("logged_point").isNotNull() & (F.col("received_on") < training_end)
-    examples = materialize(lines.filter(is_example).select("logged_point", "work_text"))
-    others = lines.filter(~is_example)
-    if examples.isEmpty():
-        return others.selectExpr(
-            "log_id", "logged_point", "CAST(NULL AS string) AS suggested_point", "CAST(NULL AS double) AS confidence"
-        )
-    model_dir = model_dir or scratch_dir(spark, "point-model")
-    train_point_model(examples).save(model_dir)
-    confidence = F.round(F.array_max(vector_to_array("probability")), 6).alias("confidence")
-    scored = PipelineModel.load(model_dir).transform(others)
+    model = Store.at(spark, model_dir)
+    train_point_model(lines.filter(is_example), model)
+    scored = with_suggested_point(lines.filter(~is_example), model.reopen())
     return scored.select("log_id", "logged_point", "suggested_point", confidence)
 
 
@@ -86,7 +111,9 @@ def calibrate_rates(spark: SparkSession, tables: Tables, min_entries: int = 5) -
     point = ["standard_point"]
     sheets, hours, lines = F.col("amount_sheets"), F.col("amount_hours"), F.col("count")
     timed = source.read(WORK_LOG).filter(is_positive("amount_sheets") & is_positive("amount_hours"))
-    timed = materialize(lookup_join(timed.groupBy(*point, sheets, hours).count(), _piece_rates(source), point))
+    amounts = ["amount_sheets", "amount_hours"]
+    counted = timed.groupBy(*point, *amounts).count()
+    timed = materialize(lookup_join(counted, _piece_rates(source), point, salt_by=amounts, probe=timed))
     paces = timed.groupBy(*point, (hours / sheets).alias("pace")).agg(F.sum(sheets * lines).alias("sheets"))
     # Where the weights split exactly in half, rounding must not tip the fit to the greater of the two paces.
     reaches_half = F.col("cumulative") >= F.col("total") * (0.5 - 1e-13)

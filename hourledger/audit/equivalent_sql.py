@@ -5,15 +5,16 @@ from hourledger.plans.equivalent_sql import MERGED_DIMENSIONS, filled
 ATTRIBUTES = ("service_number", "employee_name", "position_name", "active_from", "active_to")
 
 
-def image(alias: str) -> str:
-    return "json_object(" + ", ".join(f"'{column}', {alias}.{column}" for column in ATTRIBUTES) + ")"
+def change_json(columns: tuple[str, ...]) -> str:
+    new, old = ("json_object(" + ", ".join(f"'{column}', {row}.{column}" for column in columns) + ")" for row in "no")
+    return f"if(o.emp_id IS NULL, {new}, json_object('NEW', {new}, 'OLD', {old}))::VARCHAR"
 
 
+# The ids of new versions are the load's to choose, so this leaves out the columns that hold them.
 EMPLOYEE_CHANGES = f"""
 WITH {MERGED_DIMENSIONS}
 SELECT n.service_number, version_no, if(o.emp_id IS NULL, 'INSERT', 'UPDATE') AS action_name,
-       TIMESTAMP '2025-06-15 06:00:00' AS action_ts,
-       if(o.emp_id IS NULL, {image("n")}, json_object('NEW', {image("n")}, 'OLD', {image("o")}))::VARCHAR AS row_data
+       TIMESTAMP '2025-06-15 06:00:00' AS action_ts, {change_json(ATTRIBUTES)} AS data_without_id
 FROM (
     SELECT *, (row_number() OVER (PARTITION BY service_number ORDER BY emp_id))::INT AS version_no FROM employees_1
 ) n

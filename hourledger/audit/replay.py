@@ -5,9 +5,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourledger.audit.trail import wall_clock
-from hourledger.functions.dates import parse_iso_date
-from hourledger.functions.json_values import parse_object
+from hourledger.functions.dates import parse_iso_date, wall_clock
+from hourledger.functions.json_values import parse_object, with_numbers_quoted, with_numbers_restored
 from hourledger.operators.changes import diff_rows
 from hourledger.operators.keyed import latest_per_key
 from hourledger.schemas import AUDIT_LOG, EMPLOYEES, Table
@@ -50,14 +49,20 @@ def _typed(text: Column, kind: str) -> Column:
 
 
 def field_changes(log: DataFrame) -> DataFrame:
-    """One row per update and field whose value differs between its two images, whatever the fields are."""
-    images = parse_object(F.col("row_data"), "struct<NEW: map<string, string>, OLD: map<string, string>>")
+    """One row per update and field whose value differs between its two images, whatever the fields are.
+
+    Numbers are compared and shown as they were written.
+    """
+    mark = F.concat(F.lit("~"), F.xxhash64("row_data").cast("string"), F.lit("~"))  # no text holds its own hash
+    quoted = with_numbers_quoted(F.col("row_data"), mark)
+    images = parse_object(quoted, "struct<NEW: map<string, string>, OLD: map<string, string>>")
     old, new, name = F.col("images.OLD"), F.col("images.NEW"), F.col("field_name")
     return (
         log.filter(F.col("action_name") == "UPDATE")
         .withColumn("images", _once(images))
         .withColumn("field_name", F.explode(F.array_union(F.map_keys(old), F.map_keys(new))))
-        .withColumns({"old_value": old[name], "new_value": new[name]})
+        .withColumn("old_value", with_numbers_restored(old[name], mark))
+        .withColumn("new_value", with_numbers_restored(new[name], mark))
         .filter(~F.col("old_value").eqNullSafe(F.col("new_value")))
         .select("audit_id", "field_name", "audited_table", "action_ts", "old_value", "new_value")
     )

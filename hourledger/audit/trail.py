@@ -1,36 +1,32 @@
 """Writing the audit log: one entry, with JSON images, for every row that a load really changes."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourledger.defaults import RUN_DATE, scheduled_start
+from hourledger.functions.dates import wall_clock
 from hourledger.operators.changes import change_image
 from hourledger.operators.keyed import union_all
 from hourledger.operators.scd2 import with_version_numbers
 from hourledger.plans.dimensions import STAFF, merge_list
 from hourledger.plans.state import save_state
-from hourledger.schemas import AUDIT_LOG, AUDITED_TABLES, EMPLOYEES, LOAD_INFO, Table
+from hourledger.schemas import AUDIT_LOG, EMPLOYEES, LOAD_INFO, Table
 from hourledger.sources.delivery import list_in_force
 from hourledger.sources.folder import Folder
 from hourledger.sources.warehouse import Warehouse
 
 
-def wall_clock(at: datetime) -> Column:
-    """``at`` as a timestamp without time zone, whatever zones the machine and the session are in."""
-    return F.lit(at.isoformat()).cast("timestamp_ntz")
-
-
-def log_changes(warehouse: Warehouse, at: datetime, tables: Sequence[Table] = AUDITED_TABLES) -> DataFrame:
-    """Append an entry for each pending insert, update and delete, and return the entries."""
+def log_changes(warehouse: Warehouse, at: datetime, changes: Mapping[Table, DataFrame]) -> DataFrame:
+    """Append an entry for each insert, update and delete of ``pending_changes``, and return the entries."""
+    if not changes:
+        return warehouse.read(AUDIT_LOG, [])
     image = change_image(F.col("OLD"), F.col("NEW")).alias("row_data")
     entries = union_all(
-        warehouse.pending_changes(table).select(
-            "action_name", F.lit(table.name).alias("audited_table"), F.col(table.id_column).alias("row_id"), image
-        )
-        for table in tables
+        feed.select("action_name", F.lit(table.name).alias("audited_table"), feed[0].alias("row_id"), image)
+        for table, feed in changes.items()
     )
     return warehouse.insert(AUDIT_LOG, entries.withColumn("action_ts", wall_clock(at)), ["audited_table", "row_id"])
 
@@ -46,21 +42,28 @@ def log_truncates(warehouse: Warehouse, tables: Sequence[Table], at: datetime) -
     return warehouse.insert(AUDIT_LOG, entries, ["audited_table"])
 
 
-def audit_employee_changes(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """Merge the newest staff list into a clone of the stored tables, audit that, and return the changes.
+def audit_employee_changes(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Merge the newest staff list into a clone of the stored tables, audit that, and return the entries.
 
-    The result names a version by its employee and number, so its images leave out the ``emp_id``. Those in the
-    log keep it, because a replay goes by it.
+    Each names its version by employee and number as well. ``data_without_id`` is its JSON less the ``emp_id``, by
+    which two warehouses can be compared whatever ids they gave out.
     """
     source = Folder(spark, data_dir)
     at = scheduled_start(run_date)
-    warehouse = Warehouse.cloned_from(source, [EMPLOYEES, LOAD_INFO, AUDIT_LOG])
+    warehouse = Warehouse.cloned_from(source, [EMPLOYEES, LOAD_INFO, AUDIT_LOG], warehouse_dir)
     listed = list_in_force(source.read_checked(STAFF.form.table), run_date)
     save_state(warehouse, [merge_list(warehouse, STAFF, listed, run_date)])
-    changes = warehouse.pending_changes(EMPLOYEES)
-    log_changes(warehouse, at, [EMPLOYEES])
+    entries = log_changes(warehouse, at, warehouse.pending_changes([EMPLOYEES]))
     warehouse.publish()
-    image = change_image(F.col("OLD").dropFields("emp_id"), F.col("NEW").dropFields("emp_id"))
-    return changes.join(with_version_numbers(warehouse.read(EMPLOYEES), STAFF.versioning), "emp_id").select(
-        "service_number", "version_no", "action_name", wall_clock(at).alias("action_ts"), image.alias("row_data")
+    id_field = r'"emp_id":(-?\d+),'  # within a value, the quotes would be escaped
+    entries = entries.withColumns(
+        {
+            "emp_id": F.regexp_extract("row_data", id_field, 1).cast("bigint"),
+            "data_without_id": F.regexp_replace("row_data", id_field, ""),
+        }
+    )
+    return entries.join(with_version_numbers(warehouse.read(EMPLOYEES), STAFF.versioning), "emp_id").select(
+        "service_number", "version_no", "emp_id", "action_name", "action_ts", "row_data", "data_without_id"
     )

@@ -3,7 +3,7 @@
 from hourledger.analytics import estimates, forecast, networks, people, rate_card
 from hourledger.audit import replay, staff_lists
 from hourledger.plans import pricing, state
-from hourledger.quality import inputs, stored, timesheets
+from hourledger.quality import inputs, mart, stored, timesheets
 from hourledger.reports import headcount, hours, lifecycle, work
 
 _QUERIES = (
@@ -11,7 +11,7 @@ _QUERIES = (
     pricing.position_on_work_date,
     state.read_load_state,
     state.export_load_state,
-    work.work_dashboard_refresh,
+    work.reports_from_mart,
     work.employee_hours,
     work.topic_hours,
     work.month_topics,
@@ -44,6 +44,7 @@ _QUERIES = (
     stored.check_references,
     stored.check_version_history,
     stored.work_outside_validity,
+    mart.validate_mart,
     replay.audit_field_changes,
     replay.audit_point_in_time,
     replay.audit_drift,

@@ -4,26 +4,27 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from contextlib import suppress
-from datetime import date, datetime
+from datetime import date, datetime, time
 from inspect import signature
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 from hourledger.catalog import READING_QUERIES
-from hourledger.plans import backup, branches, corrections, publishing, refresh, setup
+from hourledger.plans import backup, branches, corrections, publishing, reconciling, refresh, setup
 from hourledger.plans.staging import InputRefused
-from hourledger.quality.stored import ConstraintViolation
-from hourledger.reports.lifecycle import publish_staff_dashboard
-from hourledger.reports.work import publish_work_dashboard
-from hourledger.schemas import EMPLOYEES, HISTORY_MART, RECENT_MART
+from hourledger.quality.gate import ConstraintViolation
+from hourledger.reports.dashboards import publish_dashboards
+from hourledger.reports.views import VIEWS, report_views
+from hourledger.reports.work import recent_sums
+from hourledger.schemas import HISTORY_MART, RECENT_MART
 from hourledger.session import build_session, short_lived_tables
 from hourledger.sources.database import Database
 from hourledger.sources.delivery import Delivery
 from hourledger.sources.folder import Folder, SchemaMismatch
 from hourledger.sources.store import Store
 from hourledger.sources.warehouse import Layered, Warehouse
-from hourledger.sources.workbooks import list_drop_folders
+from hourledger.sources.workbooks import Workbooks, list_drop_folders
 from hourledger.star import Star
 
 log = logging.getLogger(__name__)
@@ -37,11 +38,13 @@ def _init(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run the daily load."""
+    """Run the daily load, and then publish the dashboards if a place for them is named."""
     options = refresh.RunOptions(started_at=args.at, backups_dir=args.backups, strict=args.strict)
-    run = refresh.refresh_from_workbooks if args.drop else refresh.refresh_from_tables
+    run = refresh.refresh_from_drop_folders if args.drop else refresh.refresh_from_tables
     result = run(spark, args.drop or args.tables, args.warehouse, args.date, options)
     log.info("Loaded %d facts.", result.facts.count())
+    if args.output:
+        _dashboards(spark, args)
 
 
 def _catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -54,22 +57,23 @@ def _catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
 def _dashboards(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace the datasets behind the work and the staff dashboard."""
     warehouse = Warehouse.existing(spark, args.warehouse)
-    store = Store(spark, args.output)
-    publish_work_dashboard(Star(warehouse), store, args.date)
-    publish_staff_dashboard(warehouse.read(EMPLOYEES), store, args.date)
+    publish_dashboards(warehouse, recent_sums(Star(warehouse), args.date), Store(spark, args.output), args.date)
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Replace the two mart tiers in a SQL database."""
+    """Replace the two mart tiers in a SQL database, and with --views the four report views."""
     warehouse = Warehouse.existing(spark, args.warehouse)
     url = args.url or spark.conf.get(publishing.DATABASE_URL_SETTING)
     database = Database(spark, url, dict(option.split("=", 1) for option in args.option))
     publishing.publish_mart(database, warehouse.read(RECENT_MART), warehouse.read(HISTORY_MART))
+    if args.views:
+        publishing.publish_views(database, report_views(warehouse, args.date))
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the result of a Spark SQL query over the tables and report views."""
-    setup.register_views(Warehouse.existing(spark, args.warehouse), args.date)
+    mentioned = [view for view in VIEWS if view in args.query.lower()]
+    setup.register_views(Warehouse.existing(spark, args.warehouse), args.date, mentioned)
     spark.sql(args.query).show(args.rows, truncate=False)
 
 
@@ -77,9 +81,10 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a report, check or study. Those that look at raw inputs also need --drop or --tables."""
     raw = Folder(spark, args.tables) if args.tables else None
     if args.drop:
-        raw = Delivery.from_workbooks(list_drop_folders(spark, args.drop), args.date)
+        raw = Delivery.from_workbooks(Workbooks.decode(list_drop_folders(spark, *args.drop)), args.date)
     query = READING_QUERIES[args.name]
-    dates = dict.fromkeys(signature(query).parameters.keys() & {"as_of", "run_date"}, args.date)
+    today = {date: args.date, datetime: datetime.combine(args.date, time.min)}
+    dates = {name: today[own.annotation] for name, own in signature(query).parameters.items() if own.annotation in today}
     result = query(spark, Layered(Warehouse.existing(spark, args.warehouse), raw), **dates | dict(args.set))
     if args.output:
         result.write.parquet(args.output)
@@ -113,6 +118,19 @@ def _rebuild_mart(spark: SparkSession, args: argparse.Namespace) -> None:
     corrections.consolidate_mart(Warehouse.existing(spark, args.warehouse), args.date, args.at)
 
 
+def _reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Repair the groups in which the mart disagrees with the facts. With --stored, take over that mart first."""
+    warehouse = Warehouse.existing(spark, args.warehouse)
+    if args.stored:
+        reconciling.take_over_mart(warehouse, Folder(spark, args.stored))
+    log.info("Repaired %d groups.", reconciling.repair_mart(warehouse, args.date).count())
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the folders that the daily loads have added. No row changes."""
+    setup.compact(Warehouse.existing(spark, args.warehouse))
+
+
 def _backup(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take a full backup, on which the incremental ones of later loads build."""
     taken = backup.take_backup(Warehouse.existing(spark, args.warehouse), args.at, args.backups)
@@ -136,8 +154,8 @@ def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _load_branches(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load the drop folders of new branches, each with its own staff list and rate card."""
-    branches.load_branch_folders(spark, args.drops, args.warehouse)
+    """Run the daily load of some branches, each with its own staff list, rate card and marks."""
+    branches.load_branch_folders(spark, args.drops, args.warehouse, args.date)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -154,7 +172,7 @@ def _parser() -> argparse.ArgumentParser:
 
     def add_raw_inputs(sub: argparse.ArgumentParser, required: bool) -> None:
         inputs = sub.add_mutually_exclusive_group(required=required)
-        inputs.add_argument("--drop", help="drop folder with the forms as xlsx or ods files")
+        inputs.add_argument("--drop", nargs="+", help="drop folders, or globs of them, with the forms as xlsx or ods files")
         inputs.add_argument("--tables", help=tables_help)
 
     tables_help = "folder with the three raw tables as Parquet"
@@ -167,6 +185,7 @@ def _parser() -> argparse.ArgumentParser:
     sub = command("refresh", _refresh)
     add_raw_inputs(sub, required=True)
     sub.add_argument("--strict", action="store_true", help="refuse the delivery if any row is invalid")
+    sub.add_argument("--dashboards", dest="output", help="location of the dashboards' datasets")
     sub.add_argument("--backups", help=backups_help)
 
     sub = command("catch-up", _catch_up, dated=False)
@@ -174,13 +193,14 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--dates", required=True, nargs="+", type=date.fromisoformat, help="the missed run dates")
     sub.add_argument("--backups", help=backups_help)
 
-    sub = command("load-branches", _load_branches, dated=False)
+    sub = command("load-branches", _load_branches)
     sub.add_argument("--drops", required=True, help="a drop folder, or a glob of several")
 
     sub = command("dashboards", _dashboards)
     sub.add_argument("--output", required=True, help="location of the datasets")
 
-    sub = command("publish", _publish, dated=False)
+    sub = command("publish", _publish)
+    sub.add_argument("--views", action="store_true", help="publish the report views too")
     sub.add_argument("--url", help=f"JDBC URL (default: the setting {publishing.DATABASE_URL_SETTING})")
     sub.add_argument("--option", action="append", default=[], metavar="NAME=VALUE", help="a JDBC option")
 
@@ -198,6 +218,8 @@ def _parser() -> argparse.ArgumentParser:
     command("retry", _retry)
     command("restate", _restate)
     command("rebuild-mart", _rebuild_mart)
+    command("reconcile", _reconcile).add_argument("--stored", help="folder with the two tiers of a stored mart")
+    command("compact", _compact, dated=False)
     command("backup", _backup, dated=False).add_argument("--backups", help=backups_help)
     command("restore", _restore, dated=False).add_argument("--backup", required=True, help="folder of one backup")
     command("reset", _reset, dated=False).add_argument("--confirm", action="store_true", required=True)

@@ -4,6 +4,7 @@ from datetime import date, datetime, time
 
 RUN_DATE = date(2025, 6, 15)
 REPORT_DATE = date(2025, 1, 15)
+MART_DATE = date(2024, 12, 15)
 LOAD_TIME = time(6, 0)
 
 

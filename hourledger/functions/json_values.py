@@ -4,14 +4,28 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# The text up to the next number that stands as a value, and that number.
+_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=\s*[,}\]])'
 
 
 def parse_object(text: Column, data_type: str = "map<string, string>") -> Column:
     """The JSON object in ``text``, or null if the text is anything but exactly one object."""
-    # Spark stops reading after the first value. Inside brackets, whatever follows it is noticed.
-    bracketed = F.concat(F.lit("["), text, F.lit("]"))
-    values = F.from_json(bracketed, f"array<{data_type}>", _STRICT)
-    return F.get(values, F.when(F.size(values) == 1, 0))
+    # Spark stops reading after the first value. What follows it may close a bracket or a brace, but cannot do both.
+    stands_alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    wrapped = F.from_json(F.concat(F.lit('{"value":'), text, F.lit("}")), f"value {data_type}", _STRICT)
+    return F.when(stands_alone, wrapped["value"])
+
+
+def with_numbers_quoted(text: Column, mark: Column) -> Column:
+    """JSON with each number turned into a string between two ``mark``, so that parsing keeps its every digit."""
+    return F.regexp_replace(text, F.lit(_NEXT_NUMBER), F.concat(F.lit('$1"'), mark, F.lit("$2"), mark, F.lit('"')))
+
+
+def with_numbers_restored(value: Column, mark: Column) -> Column:
+    """Undo ``with_numbers_quoted`` in a value that was parsed as text."""
+    for added in (F.concat(F.lit('"'), mark), F.concat(mark, F.lit('"')), mark):
+        value = F.replace(value, added)
+    return value
 
 
 def row_image(row: Column) -> Column:

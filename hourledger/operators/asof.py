@@ -21,6 +21,7 @@ def asof_join(
     tie_break: str,
     valid_from: str = "active_from",
     how: str = "inner",
+    probe: DataFrame | None = None,
 ) -> DataFrame:
     """Give each row the version of its key with the latest ``valid_from`` on or before its date ``at``.
 
@@ -29,24 +30,25 @@ def asof_join(
 
     Only the versions are sorted, after being thinned to one per key and day; each row meets at most one of them
     in an equi-join. The rows of a key with a long history first look up the quarter in which their version began,
-    so that they are not tested against all of its versions.
+    so that they are not tested against all of its versions. ``probe`` is that of ``lookup_join``.
     """
+    probe = rows if probe is None else probe
     timeline = latest_per_key(versions, [*on, valid_from], [tie_break])
     if not versions.groupBy(*on).count().filter(F.col("count") > SHORT_HISTORY).isEmpty():
         is_long = F.count("*").over(Window.partitionBy(*on)) > SHORT_HISTORY
         timeline = timeline.withColumn("_quarter", F.when(is_long, F.year(valid_from) * 4 + F.quarter(valid_from)))
         quarters = timeline.dropna(subset="_quarter").groupBy(*on, "_quarter").agg(F.min(valid_from).alias(valid_from))
-        rows = _interval_join(rows, materialize(quarters), on, at, valid_from, "left").drop(valid_from)
-        rows = rows.fillna(0, "_quarter")
+        rows = _interval_join(rows, materialize(quarters), on, at, valid_from, "left", probe).drop(valid_from)
+        rows = probe = rows.fillna(0, "_quarter")
         timeline = timeline.fillna(0, "_quarter")
         on = [*on, "_quarter"]
-    return _interval_join(rows, timeline, on, at, valid_from, how).drop("_quarter")
+    return _interval_join(rows, timeline, on, at, valid_from, how, probe).drop("_quarter")
 
 
 def _interval_join(
-    rows: DataFrame, timeline: DataFrame, on: Sequence[str], at: str, valid_from: str, how: str
+    rows: DataFrame, timeline: DataFrame, on: Sequence[str], at: str, valid_from: str, how: str, probe: DataFrame
 ) -> DataFrame:
     next_start = F.lead(valid_from).over(Window.partitionBy(*on).orderBy(valid_from))
     day, until = F.col(at), F.col("_until")
     in_force = (day >= F.col(valid_from)) & (until.isNull() | (day < until))
-    return lookup_join(rows, timeline.withColumn("_until", next_start), on, how, in_force).drop("_until")
+    return lookup_join(rows, timeline.withColumn("_until", next_start), on, how, in_force, probe=probe).drop("_until")

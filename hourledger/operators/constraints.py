@@ -107,12 +107,13 @@ def missing_parents(child: DataFrame, parents: Mapping[str, DataFrame]) -> DataF
     """Ids in ``child`` that their parent table lacks; ``parents`` maps each id column to that table.
 
     Returns ``column_name``, ``missing_id``, the number of ``child_rows`` and the ``first_row_id`` among them.
-    All foreign keys share one scan, and only distinct ids are shuffled.
+    All foreign keys share one scan, and only distinct ids are shuffled. As in SQL, null points to nothing.
     """
     pointer = ["column_name", "missing_id"]
     used = (
         child.select(F.col(child.columns[0]).alias("row_id"), *parents)
         .unpivot("row_id", list(parents), *pointer)
+        .dropna(subset="missing_id")
         .groupBy(*pointer)
         .agg(F.count("*").alias("child_rows"), F.min("row_id").alias("first_row_id"))
     )

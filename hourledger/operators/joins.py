@@ -42,18 +42,19 @@ def lookup_join(
     on: Sequence[str],
     how: str = "inner",
     where: Column | None = None,
-    row_id: str | None = None,
+    salt_by: Sequence[str] = (),
     probe: DataFrame | None = None,
 ) -> DataFrame:
     """Add the other columns of ``table`` to ``rows``, matching on the columns ``on`` and on ``where``.
 
     ``how`` is ``inner`` or ``left``. A table within the session's broadcast limit is left for Spark to
     broadcast. Beyond it, the rows of frequent keys are salted over as many tasks as their share calls for, and
-    only the table rows of those keys are copied. The salt is drawn from ``row_id``, or else from the whole row.
-    The keys are counted in ``probe``, if given: a frame that has the same ones as ``rows`` but is cheaper to compute.
+    only the table rows of those keys are copied. The salt is drawn from the columns ``salt_by``, or else from all
+    but the doubles; name them if the rows of a key differ in nothing else. The keys are counted in ``probe``, if
+    given: a frame that has the same ones as ``rows`` but is cheaper to compute.
     """
     if not fits_broadcast(table):
-        rows, table = _salt_heavy_keys(rows, table, on, row_id, rows if probe is None else probe)
+        rows, table = _salt_heavy_keys(rows, table, on, salt_by, rows if probe is None else probe)
         on = [*on, "_salt"]
     renamed = {key: f"_matched_{key}" for key in on}
     conditions = [F.col(key) == F.col(other) for key, other in renamed.items()]
@@ -95,7 +96,7 @@ def _probe_filter(table: DataFrame, rows: DataFrame, on: Sequence[str], how: str
 
 
 def _salt_heavy_keys(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], row_id: str | None, probe: DataFrame
+    rows: DataFrame, table: DataFrame, on: Sequence[str], salt_by: Sequence[str], probe: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     all_pieces = PIECES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bucket = hash_bucket(on, all_pieces * BUCKETS_PER_PIECE)
@@ -108,6 +109,6 @@ def _salt_heavy_keys(
 
     # A retried task must send each row where it went before. So the salt comes from the row's content, leaving out
     # doubles, which may be sums whose last bits differ when they are computed again.
-    content = [row_id] if row_id else [column for column, kind in rows.dtypes if kind != "double" or column in on]
+    content = salt_by or [column for column, kind in rows.dtypes if kind != "double" or column in on]
     every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))
     return salted(rows, F.pmod(F.xxhash64(*content), pieces)), salted(table, every_salt)

@@ -13,9 +13,9 @@ from hourledger.operators.ordering import Columns, with_rank
 ID_BUCKETS = 1 << 20
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of one or more frames with the same column names, repeats included."""
-    return reduce(DataFrame.unionByName, frames)
+def union_all(frames: Iterable[DataFrame], allow_missing: bool = False) -> DataFrame:
+    """All rows of one or more frames, repeats included. With ``allow_missing``, absent columns are null."""
+    return reduce(lambda rows, more: rows.unionByName(more, allow_missing), frames)
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourledger.operators.constraints import with_repeated_hash
@@ -10,6 +10,9 @@ from hourledger.operators.joins import lookup_join
 from hourledger.operators.ordering import top_per_group
 from hourledger.session import materialize
 
+# The groups of one member are paired up in blocks of about this size, so one join key makes a bounded number of pairs.
+GROUPS_PER_BLOCK = 256
+
 
 def _without_character(text: Column, position: Column) -> Column:
     """``text`` less its character at ``position``, counted from 1. Position 0 leaves it whole."""
@@ -21,20 +24,32 @@ def one_edit_links(texts: DataFrame, column: str) -> DataFrame:
 
     Two texts are one edit apart if they fit the same pattern, in which one gap stands for any character or for
     none. All texts of a pattern are tied to the least of them, which connects them without listing their pairs.
+
+    A pattern is known by running hashes of the characters on either side of its gap, so the work is linear in the
+    length of a text. The links are confirmed on the texts themselves.
     """
-    text, gap, width = F.col("text"), F.col("gap"), F.col("width")
-    pattern = F.concat_ws(":", gap, F.left(text, gap), F.substr(text, gap + width + 1))
-    fitted = (
-        _sharing_a_half(texts.select(F.col(column).alias("text")))
-        .withColumn("gap", F.explode(F.sequence(F.lit(0), F.length(text))))
-        .withColumn("width", F.explode(F.lit([0, 1])))
-        .filter(gap + width <= F.length(text))
-        .select("text", F.unhex(F.sha2(pattern, 256)).alias("pattern"))
-    )
-    shared = fitted.groupBy("pattern").count().filter(F.col("count") > 1).select("pattern")
-    fitted = materialize(fitted.join(materialize(shared), "pattern", "left_semi"))
-    least = fitted.groupBy("pattern").agg(F.min("text").alias("other"))
-    return lookup_join(fitted, least, ["pattern"]).select("text", "other")
+    candidates = _sharing_a_half(texts.select(F.col(column).alias("text")))
+    named = materialize(candidates.withColumn("id", F.unhex(F.sha2("text", 256))))
+    ended = F.split(F.concat("text", F.lit("$")), "")
+    characters = named.select("id", F.posexplode(ended).alias("gap", "character"))
+    in_order = Window.partitionBy("id").orderBy("gap")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    characters = characters.withColumn("rest", F.max("gap").over(whole) - F.col("gap"))
+    from_left, from_right = F.xxhash64("gap", "character"), F.xxhash64("rest", "character")
+
+    def before(own: Column) -> Column:
+        return F.bit_xor(own).over(in_order.rowsBetween(Window.unboundedPreceding, 0)).bitwiseXOR(own)
+
+    tail = F.bit_xor(from_right).over(whole).bitwiseXOR(before(from_right))
+    tails = F.array(tail, F.when(F.col("rest") > 0, tail.bitwiseXOR(from_right)))
+    pattern = ["head", "tail"]
+    fitted = characters.select("id", before(from_left).alias("head"), tails.alias("tails"))
+    fitted = materialize(fitted.select("id", "head", F.explode("tails").alias("tail")).dropna())
+    least = fitted.groupBy(*pattern).agg(F.min("id").alias("other_id"), F.count("*").alias("texts"))
+    links = lookup_join(fitted, materialize(least.filter("texts > 1")), pattern).filter("id != other_id")
+    links = lookup_join(materialize(links.select("id", "other_id").distinct()), named, ["id"])
+    links = lookup_join(links, named.toDF("other", "other_id"), ["other_id"], salt_by=["id"])
+    return links.select("text", "other").filter(F.levenshtein("text", "other", 1) >= 0)
 
 
 def _sharing_a_half(texts: DataFrame) -> DataFrame:
@@ -87,7 +102,8 @@ def overlapping_sets(members: DataFrame, group: str, member: str, min_shared: in
 
     This is prefix filtering. Each group holds back its ``min_shared - 1`` most widespread members; a pair that
     qualifies must still share a member that neither held back. So somebody who is in every group creates no
-    pairs, and is merely looked up for the pairs that others create.
+    pairs, and is merely looked up for the pairs that others create. The groups of any other widespread member
+    are cut into blocks, and each pair of blocks is a join key of its own.
     """
     members = materialize(members.select(F.col(group).alias("group"), F.col(member).alias("member")))
     spread = lookup_join(members, members.groupBy("member").count(), ["member"])
@@ -104,11 +120,8 @@ def overlapping_sets(members: DataFrame, group: str, member: str, min_shared: in
         return rows.withColumnsRenamed({"group": name, "size": f"{name}_size", "held": f"{name}_held"})
 
     offered = members.join(groups, "group").filter(~F.array_contains("held", F.col("member")))
-    offered = offered.select("group", "member")
     candidates = (
-        side(offered, "first")
-        .join(side(offered, "second"), "member")
-        .filter(F.col("first") < F.col("second"))
+        pairs_by_member(materialize(offered.select("group", "member")))
         .groupBy("first", "second")
         .agg(F.count("*").alias("offered_by_both"))
         .join(side(groups, "first"), "first")
@@ -122,3 +135,22 @@ def overlapping_sets(members: DataFrame, group: str, member: str, min_shared: in
     combined = F.max(F.col("first_size") + F.col("second_size")) - shared
     pairs = candidates.groupBy("first", "second").agg(shared.alias("shared"), combined.alias("combined"))
     return pairs.filter(F.col("shared") >= min_shared)
+
+
+def pairs_by_member(members: DataFrame) -> DataFrame:
+    """The groups ``first`` and ``second`` once for each member they share, spread evenly over the tasks."""
+    sizes = members.groupBy("member").agg(F.ceil(F.count("*") / GROUPS_PER_BLOCK).alias("blocks"))
+    blocked = lookup_join(members, sizes, ["member"])
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    key = ["member", "first_block", "second_block"]
+
+    def side(own: str, other: str) -> DataFrame:
+        # With the number of tasks spelt out, Spark does not merge them on seeing how small their input is.
+        return blocked.select(
+            "member",
+            F.col("group").alias(own),
+            F.pmod(F.xxhash64("group"), "blocks").alias(f"{own}_block"),
+            F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias(f"{other}_block"),
+        ).repartition(tasks, *key)
+
+    return side("first", "second").join(side("second", "first").hint("merge"), key).filter("first < second")

@@ -1,147 +1,212 @@
-"""Loading the drop folders of branches. Each folder stands alone, with its own staff list and rate card."""
+"""Loading the drop folders of branches.
 
+Each folder is a warehouse of its own, with its own staff list, rate card, versions and marks. They share one set of
+tables whose rows name their folder, so a thousand branches take the same few jobs as one.
+"""
+
+from collections.abc import Sequence
 from dataclasses import replace
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourledger.forms import RATE_CARD, STAFF_LIST, TIMESHEET, Form
-from hourledger.operators.scd2 import open_versions
+from hourledger.defaults import RUN_DATE
+from hourledger.forms import ENTRY, TIMESHEET, Form
+from hourledger.operators.joins import lookup_join
+from hourledger.operators.keyed import union_all
+from hourledger.operators.scd2 import is_open, merge_versions
 from hourledger.plans.dimensions import RATES, STAFF, VersionedDimension
 from hourledger.plans.pricing import is_matched, match_versions, with_outcome
-from hourledger.plans.staging import stage
-from hourledger.schemas import WORKBOOKS, Table
-from hourledger.session import materialize, run_together
+from hourledger.plans.staging import quarantine_of
+from hourledger.plans.state import WORK_MARKS
+from hourledger.schemas import EMPLOYEES, RECENT_MART, STANDARD_POINTS, WORKBOOKS, Table
+from hourledger.session import materialize, run_together, short_lived_tables
 from hourledger.sources.folder import Folder
-from hourledger.sources.store import Store
-from hourledger.sources.workbooks import UNREADABLE_FILES, Workbooks, list_drop_folders, read_report
+from hourledger.sources.warehouse import Warehouse
+from hourledger.sources.workbooks import UNREADABLE_FILES, Workbooks, list_drop_folders
 from hourledger.star import EMPLOYEE
 
-BRANCH_FACTS = Table("dds", "branch_fct_works")
-BRANCH_MART = Table("cdm", "branch_full_works")
+BRANCH_VERSIONS = {
+    table: Table("dds", f"branch_{table.name}", f"{table.ddl}, folder string") for table in (EMPLOYEES, STANDARD_POINTS)
+}
+BRANCH_FACTS = Table(
+    "dds",
+    "branch_fct_works",
+    "fact_id bigint, folder string, file_id bigint, source_row int, emp_id bigint, standard_point_id bigint, "
+    "work_date date, topic string, amount_sheets double, amount_hours double, work_text string, standard_hours double",
+)
+BRANCH_MARKS = Table("dds", "branch_load_info", "folder string, state_key string, service_number string, mark date")
+BRANCH_MART = Table("cdm", "branch_full_works", f"folder string, {RECENT_MART.ddl}, entries bigint")
 BRANCH_REJECTS = Table("quarantine", "branch_rejected_work")
 
 BRANCH = ("folder",)
-
-
-def raw_table(form: Form) -> Table:
-    """The table with the lines of a form as they were typed, from all folders."""
-    return Table("raw", f"branch_{form.staged.name}")
+MART_GROUP = BRANCH_MART.columns[:-2]
+# Up to when each of the runs of ``refresh_branches`` sees files. None is no limit.
+DELIVERY_TIMES = (datetime(2025, 6, 14, 12), datetime(2025, 6, 14, 18), None, None)
 
 
 def per_branch(table: Table) -> Table:
-    """The counterpart of a warehouse table whose rows also name their folder."""
+    """The counterpart of a staging table whose rows also name their folder, file and line."""
     return Table(table.layer, f"branch_{table.name}")
 
 
-def ingest_timesheets(store: Store, files: DataFrame) -> DataFrame:
-    """Replace the raw log with the lines of all readable timesheets, report the others, and return the log."""
-    workbooks = Workbooks.decode(files, [TIMESHEET])
-    lines = workbooks.lines(TIMESHEET).drop("file_name")
-    return _publish(store, TIMESHEET, lines, workbooks.failures())
+def load_branches(warehouse: Warehouse, workbooks: Workbooks, lines: DataFrame, run_date: date) -> DataFrame:
+    """One daily run, on the timesheet ``lines``, for each folder that has files. Returns the new facts.
 
-
-def ingest_lists(store: Store, files: DataFrame, form: Form) -> DataFrame:
-    """Replace the list of each folder that has a readable one, and return the lists of all folders.
-
-    A folder with only broken files keeps its list, whereas a file with nothing but headers empties it.
+    Other branches stay as they are. Unreadable files, invalid lines and lines without an employee or rate are set
+    aside with their file and line. All is published in one step, and a repeated run adds nothing.
     """
-    workbooks = Workbooks.decode(files, [form])
-    table = raw_table(form)
-    lines = workbooks.current_lines(form).select("folder", "source_row", "file_id", *form.headers)
-    if store.folders(table):
-        lines = lines.unionByName(store.read(table).join(workbooks.newest_files(form), "folder", "left_anti"))
-    return _publish(store, form, lines, workbooks.failures())
-
-
-def _publish(store: Store, form: Form, lines: DataFrame, failures: DataFrame) -> DataFrame:
-    """Replace the lines of one form and its part of the report on unreadable files."""
-    if store.folders(UNREADABLE_FILES):
-        failures = failures.unionByName(store.read(UNREADABLE_FILES).filter(F.col("kind") != form.kind))
-    written, _ = run_together(
-        store.spark,
-        partial(store.replace, raw_table(form), lines),
-        partial(store.replace, UNREADABLE_FILES, failures),
+    with short_lived_tables(warehouse.spark):
+        delivered = materialize(workbooks.report().select(*BRANCH).distinct())
+        warehouse.note_last_ids([*BRANCH_VERSIONS.values(), BRANCH_FACTS])
+        staged, _, *list_marks = run_together(
+            warehouse.spark,
+            partial(_stage, warehouse, TIMESHEET, lines, delivered),
+            partial(_replace_folders, warehouse, UNREADABLE_FILES, workbooks.failures(), delivered),
+            *(partial(_merge_lists, warehouse, workbooks, dimension, run_date) for dimension in (STAFF, RATES)),
+        )
+        employees, points = map(warehouse.read, BRANCH_VERSIONS.values())
+        marked = _with_mark(warehouse, staged, WORK_MARKS, [*BRANCH, "service_number"])
+        fresh = marked.filter("mark IS NULL OR work_date > mark").drop("mark")
+        matched = materialize(match_versions(fresh, employees, points, BRANCH))
+        rejects = with_outcome(matched.filter(~is_matched()).select(*staged.columns), employees, points, BRANCH)
+        facts, _ = run_together(
+            warehouse.spark,
+            partial(warehouse.insert, BRANCH_FACTS, matched.filter(is_matched()), ["file_id", "source_row"]),
+            partial(_keep_rejects, warehouse, rejects, matched),
+        )
+        # As in the main warehouse, the marks of a branch move only if it has loaded something.
+        seen = lookup_join(staged, facts.select(*BRANCH).distinct(), BRANCH)
+        work_marks = seen.select(*BRANCH, F.lit(WORK_MARKS), "service_number", "work_date")
+        run_together(
+            warehouse.spark,
+            partial(warehouse.append, BRANCH_MART, _monthly_sums(facts, employees)),
+            partial(_raise_marks, warehouse, [work_marks, *list_marks]),
+        )
+    warehouse.publish()
+    return facts
+
+
+def _replace_folders(warehouse: Warehouse, table: Table, rows: DataFrame, folders: DataFrame) -> None:
+    if warehouse.folders(table):
+        rows = rows.unionByName(warehouse.read(table).join(folders, list(BRANCH), "left_anti"))
+    warehouse.replace(table, rows)
+
+
+def _stage(warehouse: Warehouse, form: Form, lines: DataFrame, folders: DataFrame) -> DataFrame:
+    table, valid = per_branch(form.staged), materialize(form.valid(lines))
+    run_together(
+        warehouse.spark,
+        partial(_replace_folders, warehouse, table, valid, folders),
+        partial(_replace_folders, warehouse, quarantine_of(table), form.invalid(lines), folders),
     )
-    store.publish()
-    return written
-
+    return valid
 
-def load_branches(store: Store, files: DataFrame) -> DataFrame:
-    """Build staging, dimensions, facts and mart from the files of new branches, and return the mart.
 
-    Unreadable files, invalid lines and lines without an employee or rate are set aside with their file and line.
-    """
-    workbooks = Workbooks.decode(files)
-    staged, employees, points, _ = run_together(
-        store.spark,
-        lambda: stage(store, TIMESHEET, workbooks.lines(TIMESHEET), per_branch(TIMESHEET.staged)),
-        partial(_first_versions, store, workbooks, STAFF),
-        partial(_first_versions, store, workbooks, RATES),
-        partial(store.replace, UNREADABLE_FILES, workbooks.failures()),
-    )
-    matched = materialize(match_versions(staged, employees, points, BRANCH))
-    unmatched = matched.filter(~is_matched()).select(*staged.columns)
-    mart, _ = run_together(
-        store.spark,
-        partial(_facts_and_mart, store, matched.filter(is_matched()), employees),
-        lambda: store.replace(BRANCH_REJECTS, with_outcome(unmatched, employees, points, BRANCH)),
-    )
-    store.publish()
-    return mart
+def _with_mark(warehouse: Warehouse, lines: DataFrame, key: str, on: Sequence[str]) -> DataFrame:
+    marks = warehouse.read(BRANCH_MARKS).filter(F.col("state_key") == key).select(*on, "mark")
+    return lookup_join(lines, marks, on, "left", salt_by=["file_id", "source_row"])
 
 
-def _first_versions(store: Store, workbooks: Workbooks, dimension: VersionedDimension) -> DataFrame:
-    form = dimension.form
-    lines = stage(store, form, workbooks.current_lines(form), per_branch(form.staged))
+def _merge_lists(warehouse: Warehouse, workbooks: Workbooks, dimension: VersionedDimension, day: date) -> DataFrame:
+    """Merge each readable list into the versions of its own folder. Returns the dates that their marks must reach."""
+    form, table = dimension.form, BRANCH_VERSIONS[dimension.table]
     spec = replace(dimension.versioning, keys=(*BRANCH, *dimension.versioning.keys), line_id="source_row")
-    return store.replace(per_branch(dimension.table), open_versions(lines, spec, last_id=0))
-
-
-def _facts_and_mart(store: Store, accepted: DataFrame, employees: DataFrame) -> DataFrame:
-    facts = store.replace(BRANCH_FACTS, accepted.drop(*EMPLOYEE, "standard_point", "ratio"))
-    grain = ["topic", F.year("work_date").alias("year"), F.month("work_date").alias("month")]
-    mart = (
-        facts.groupBy("emp_id", *grain)
-        .agg(F.sum("standard_hours").alias("hours"), F.count("*").alias("entries"))
-        .join(employees, "emp_id")
-        .groupBy(*BRANCH, *EMPLOYEE, "topic", "year", "month")
-        .agg(F.sum("hours").alias("hours"), F.sum("entries").alias("entries"))
+    folders, listed = run_together(
+        warehouse.spark,
+        partial(materialize, workbooks.newest_files(form).select(*BRANCH)),
+        partial(materialize, _with_mark(warehouse, workbooks.current_lines(form), dimension.mark_key, BRANCH)),
+    )
+    is_change = form.is_valid(listed) & F.expr(f"mark IS NULL OR {spec.changed_on} > mark")
+    own, others = (warehouse.read(table).join(folders, list(BRANCH), how) for how in ("left_semi", "left_anti"))
+    merged = merge_versions(own, listed, is_change, spec, day, warehouse.last_id(table))
+    run_together(
+        warehouse.spark,
+        partial(warehouse.replace, table, merged.unionByName(others)),
+        partial(_stage, warehouse, form, listed.drop("mark"), folders),
     )
-    return store.replace(BRANCH_MART, mart)
+    return listed.filter(is_change).select(*BRANCH, F.lit(dimension.mark_key), F.lit(None), spec.changed_on)
 
 
-def ingest_timesheet_folders(spark: SparkSession, pattern: str, output_dir: str) -> DataFrame:
-    """``ingest_timesheets`` for the files directly in a drop folder, or in all that a glob matches."""
-    return ingest_timesheets(Store(spark, output_dir), list_drop_folders(spark, pattern))
+def _keep_rejects(warehouse: Warehouse, rejects: DataFrame, tried: DataFrame) -> None:
+    if warehouse.folders(BRANCH_REJECTS):
+        same_line = [*BRANCH, "file_name", *ENTRY]
+        again = tried.select(*same_line).distinct()
+        rejects = rejects.unionByName(warehouse.read(BRANCH_REJECTS).join(again, same_line, "left_anti"))
+    warehouse.replace(BRANCH_REJECTS, rejects)
 
 
-def load_branch_folders(spark: SparkSession, pattern: str, output_dir: str) -> DataFrame:
-    """``load_branches`` for a drop folder, or for all that a glob such as ``/drops/branch_*`` matches."""
-    return load_branches(Store(spark, output_dir), list_drop_folders(spark, pattern))
+def _raise_marks(warehouse: Warehouse, reached: Sequence[DataFrame]) -> None:
+    dates = union_all([warehouse.read(BRANCH_MARKS), *(rows.toDF(*BRANCH_MARKS.columns) for rows in reached)])
+    warehouse.replace(BRANCH_MARKS, dates.groupBy(*BRANCH_MARKS.columns[:-1]).agg(F.max("mark").alias("mark")))
 
 
-def ingest_work_log_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Read every delivered timesheet into one typed table, picking its columns by header."""
-    return ingest_timesheets(Store.at(spark, output_dir), Folder(spark, data_dir).read(WORKBOOKS))
+def _monthly_sums(facts: DataFrame, employees: DataFrame) -> DataFrame:
+    grain = ["topic", F.year("work_date").alias("year"), F.month("work_date").alias("month")]
+    sums = facts.groupBy("emp_id", *grain).agg(F.sum("standard_hours").alias("hours"), F.count("*").alias("entries"))
+    return _by_group(sums.join(employees, "emp_id"))
 
 
-def ingest_staff_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Reload each branch's staff list from the last of its delivered files that can be read."""
-    return ingest_lists(Store.at(spark, output_dir), Folder(spark, data_dir).read(WORKBOOKS), STAFF_LIST)
+def _by_group(sums: DataFrame) -> DataFrame:
+    return sums.groupBy(*MART_GROUP).agg(F.sum("hours").alias("hours"), F.sum("entries").alias("entries"))
 
 
-def ingest_rate_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Reload each branch's rate card from the last of its delivered files that can be read."""
-    return ingest_lists(Store.at(spark, output_dir), Folder(spark, data_dir).read(WORKBOOKS), RATE_CARD)
+def load_branch_folders(spark: SparkSession, pattern: str, output_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """``load_branches`` for a drop folder, or for all that a glob such as ``/drops/branch_*`` matches."""
+    workbooks = Workbooks.decode(list_drop_folders(spark, pattern))
+    return load_branches(Warehouse(spark, output_dir), workbooks, workbooks.lines(TIMESHEET), run_date)
 
 
-def workbook_read_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every delivered file: what it is, whether it could be read and how many lines it holds."""
-    return read_report(Folder(spark, data_dir).read(WORKBOOKS)).drop("modified_at")
+def workbooks_to_monthly_hours(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The first load of new branches, from all their files. Returns their monthly hours per employee and topic."""
+    warehouse, files = Warehouse.at(spark, output_dir), Folder(spark, data_dir).read(WORKBOOKS)
+    workbooks = Workbooks.decode(files)
+    load_branches(warehouse, workbooks, workbooks.lines(TIMESHEET), RUN_DATE)
+    return _by_group(warehouse.read(BRANCH_MART).join(files.select(*BRANCH).distinct(), list(BRANCH), "left_semi"))
 
 
-def workbooks_to_monthly_hours(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """From the delivered files to monthly standard hours per branch, employee and topic."""
-    return load_branches(Store.at(spark, output_dir), Folder(spark, data_dir).read(WORKBOOKS))
+def refresh_branches(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = RUN_DATE,
+    times: Sequence[datetime | None] = DELIVERY_TIMES,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Keep the branches up to date through one run at each of ``times``, on the files as they were saved by then.
+
+    Returns, per run and branch, the sizes of its dimensions and its mart afterwards and the facts it gained.
+    """
+    warehouse, files = Warehouse.at(spark, output_dir), Folder(spark, data_dir).read(WORKBOOKS)
+    workbooks, figures = Workbooks.decode(files), []
+    for number, moment in enumerate(times, start=1):
+        seen = workbooks.saved_before(moment) if moment else workbooks
+        facts = load_branches(warehouse, seen, seen.latest_lines(TIMESHEET), run_date)
+        warehouse = warehouse.reopen()
+        figures.append(_branch_figures(warehouse, files, facts).select(F.lit(number).alias("run_no"), "*"))
+    return union_all(figures)
+
+
+def _branch_figures(warehouse: Warehouse, files: DataFrame, new_facts: DataFrame) -> DataFrame:
+    employees, points = map(warehouse.read, BRANCH_VERSIONS.values())
+    parts = [
+        files.select(*BRANCH),
+        employees.select(*BRANCH, is_open().alias("employee")),
+        points.select(*BRANCH, is_open().alias("point")),
+        new_facts.select(*BRANCH, "standard_hours"),
+        warehouse.read(BRANCH_MART).select(*BRANCH, "entries"),
+    ]
+    return (
+        union_all(parts, allow_missing=True)
+        .groupBy(*BRANCH)
+        .agg(
+            F.count("employee").alias("employee_versions"),
+            F.count_if("employee").alias("open_employees"),
+            F.count("point").alias("standard_versions"),
+            F.count_if("point").alias("open_standards"),
+            F.count("standard_hours").alias("new_facts"),
+            F.coalesce(F.sum("standard_hours"), F.lit(0.0)).alias("new_hours"),
+            F.count("entries").alias("mart_rows"),
+        )
+    )

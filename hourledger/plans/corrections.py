@@ -9,15 +9,15 @@ from pyspark.sql import functions as F
 from hourledger.audit.trail import log_changes
 from hourledger.defaults import RUN_DATE
 from hourledger.forms import TIMESHEET
-from hourledger.operators.joins import lookup_join
-from hourledger.operators.keyed import upsert_by_key
+from hourledger.operators.joins import lookup_join, without_matches
 from hourledger.plans import state
 from hourledger.plans.dimensions import RATES, STAFF, add_work_info, merge_list
 from hourledger.plans.facts import REJECTED_WORK, advanced_marks, append_facts, keep_rejects
 from hourledger.plans.mart import extend_mart, recompute_mart
 from hourledger.plans.pricing import is_matched, match_versions
-from hourledger.quality.stored import require_sound_changes
+from hourledger.quality.gate import require_sound_changes
 from hourledger.schemas import (
+    AUDITED_TABLES,
     DATES,
     EMPLOYEES,
     FACTS,
@@ -31,7 +31,7 @@ from hourledger.session import materialize, run_together
 from hourledger.sources.delivery import Delivery
 from hourledger.sources.folder import Folder, TableSource
 from hourledger.sources.warehouse import Warehouse
-from hourledger.star import Star
+from hourledger.star import Star, by_work_month, work_month
 
 RECOVERED_WORK = Table("quarantine", "recovered_work")
 
@@ -80,14 +80,21 @@ def stale_facts(source: TableSource) -> DataFrame:
 
 
 def restate(warehouse: Warehouse) -> DataFrame:
-    """Correct the stale facts under their own ids, adding the work attributes they need. Returns them."""
+    """Correct the stale facts under their own ids, adding the work attributes they need. Returns them.
+
+    Only the folders of the months that have such facts are written anew.
+    """
     stale = materialize(stale_facts(warehouse))
     if not stale.isEmpty():
         star = Star(warehouse, stale)
         lines = materialize(star.joined(star.works.select("work_id", "work_text")).drop("work_id"))
-        corrected = lookup_join(lines, add_work_info(warehouse, lines), UNIQUE_KEYS[WORKS_INFO], row_id="fact_id")
+        corrected = lookup_join(lines, add_work_info(warehouse, lines), UNIQUE_KEYS[WORKS_INFO], salt_by=["fact_id"])
         corrected = materialize(corrected.select(*FACTS.columns))
-        warehouse.replace(FACTS, upsert_by_key(warehouse.read(FACTS), corrected, ["fact_id"]))
+        months = [row[0] for row in stale.select(work_month("work_date")).distinct().collect()]
+        touched = warehouse.folders_holding(FACTS, months)
+        sound = without_matches(warehouse.read(FACTS, touched), corrected.select("fact_id"), ["fact_id"])
+        warehouse.link(FACTS, [folder for folder in warehouse.folders(FACTS) if folder not in touched])
+        warehouse.append(FACTS, by_work_month(sound.unionByName(corrected), warehouse.read(DATES)))
     return stale
 
 
@@ -117,7 +124,8 @@ def consolidate_mart(warehouse: Warehouse, run_date: date, at: datetime) -> None
 
 def _publish_audited(warehouse: Warehouse, state_entries: list[DataFrame | None], at: datetime) -> None:
     state.save_state(warehouse, state_entries)
-    run_together(warehouse.spark, partial(require_sound_changes, warehouse), partial(log_changes, warehouse, at))
+    audit = partial(log_changes, warehouse, at, warehouse.pending_changes(AUDITED_TABLES))
+    run_together(warehouse.spark, partial(require_sound_changes, warehouse), audit)
     warehouse.publish()
 
 

@@ -83,15 +83,15 @@ def merge_list(
     return run_together(warehouse.spark, merge, partial(stage, warehouse, dimension.form, listed))[0]
 
 
-def add_missing(warehouse: Warehouse, table: Table, rows: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+def add_missing(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
     """Insert those of ``rows`` that an insert-only dimension lacks, and return all of them with their ids.
 
-    The dimension, or the part of it given as ``stored``, is read once. Later lookups use the result, which is
-    only as large as the load.
+    The dimension is read once, and only those of its rows are shuffled that the load is likely to hold. Later
+    lookups use the result, which is only as large as the load.
     """
     keys = list(UNIQUE_KEYS[table])
     is_stored = F.col(table.id_column).isNotNull()
-    stored = (warehouse.read(table) if stored is None else stored).select(table.id_column, *keys)
+    stored = warehouse.read(table).select(table.id_column, *keys)
     found, last_id = run_together(
         warehouse.spark,
         partial(materialize, rows.distinct().join(narrowed_to(stored, rows, keys), keys, "left")),
@@ -119,11 +119,7 @@ def add_dates(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
 def add_work_info(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Lines without a rate version are skipped; whether their employee is known does not matter."""
     rated = lines.filter(F.col("standard_point_id").isNotNull())
-    # This dimension is as large as the facts, but most of it belongs to rates that are no longer in use.
-    point = ["standard_point_id"]
-    in_use = warehouse.read(STANDARD_POINTS).join(rated.select(*point).distinct(), point, "left_semi")
-    stored = narrowed_to(warehouse.read(WORKS_INFO), in_use, point)
-    return add_missing(warehouse, WORKS_INFO, rated.select(*UNIQUE_KEYS[WORKS_INFO]), stored)
+    return add_missing(warehouse, WORKS_INFO, rated.select(*UNIQUE_KEYS[WORKS_INFO]))
 
 
 def load_employees(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -174,7 +170,7 @@ def load_work_info(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _publish_marking_new(warehouse: Warehouse, table: Table) -> DataFrame:
-    *stored, added = warehouse.folders(table)
+    stored, (_, added) = warehouse.folders(table, published=True), warehouse.pending_folders(table)
     warehouse.publish()
     old_rows = warehouse.read(table, stored).withColumn("is_new", F.lit(False))
-    return old_rows.unionByName(warehouse.read(table, [added]).withColumn("is_new", F.lit(True)))
+    return old_rows.unionByName(warehouse.read(table, added).withColumn("is_new", F.lit(True)))

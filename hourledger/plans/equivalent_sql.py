@@ -336,16 +336,16 @@ JOIN (VALUES (1, DATE '2024-10-01'), (2, DATE '2024-11-01'), (3, DATE '2025-01-0
 GROUP BY ALL
 """
 
-_REFRESHED = f"""
+REFRESHED_TABLES = f"""
 {MERGED_DIMENSIONS},
 new_facts AS MATERIALIZED (SELECT *, work_date AS calendar_date FROM ({priced(NEW_LINES, "employees_1", "points_1")})),
 mart AS ({mart_rows(f"{FACTS_PAST_CURSOR} UNION ALL BY NAME FROM new_facts", "2025-04-01")})
 """
 
-REFRESHED_MART_ROWS = f"WITH {_REFRESHED} SELECT * FROM mart"
+REFRESHED_MART_ROWS = f"WITH {REFRESHED_TABLES} SELECT * FROM mart"
 
 TOTALS_AFTER_RESTART = f"""
-WITH {_REFRESHED}, totals AS (
+WITH {REFRESHED_TABLES}, totals AS (
     SELECT 'dm_employees' AS table_name, count(*) AS row_count, NULL::DOUBLE AS hours FROM employees_1
     UNION ALL SELECT 'dm_standard_points', count(*), NULL FROM points_1
     UNION ALL SELECT 'dm_topics', count(*), NULL FROM ({EXTENDED_TOPICS})
@@ -428,5 +428,36 @@ def _reset_figures(table: str, rows_after: str, new_entries: int) -> str:
 
 
 COUNTS_AROUND_RESET = " UNION ALL ".join(
-    [*(_reset_figures(table, "0", 1) for table in EMPTIED_TABLES), _reset_figures("audit_log", "count(*) + 7", 0)]
+    [
+        *(_reset_figures(table, "0", 1) for table in EMPTIED_TABLES),
+        *(_reset_figures(table, "0", 0) for table in ("stored_mart_recent", "stored_mart_history")),
+        _reset_figures("audit_log", "count(*) + 7", 0),
+    ]
 )
+
+STORED_MART = """
+SELECT *, 'recent' AS tier FROM stored_mart_recent UNION ALL SELECT *, 'history' FROM stored_mart_history
+"""
+
+SOUND_MART = f"""
+SELECT * FROM ({STORED_MART})
+WHERE length(service_number) <= 10 AND length(employee_name) <= 50 AND length(position_name) <= 50
+  AND length(topic) <= 50 AND work_year >= 2000 AND work_month BETWEEN 1 AND 12 AND hours >= 0
+"""
+
+MART_DISAGREEMENTS = f"""
+SELECT service_number, employee_name, position_name, topic, year, month,
+       CASE WHEN f.n IS NULL THEN 'only_in_mart' WHEN m.n IS NULL THEN 'only_in_facts' ELSE 'differs' END AS finding,
+       coalesce(m.n, 0) AS mart_rows, coalesce(f.n, 0) AS fact_rows, m.hours AS mart_hours, f.hours AS fact_hours
+FROM (
+    SELECT service_number, employee_name, position_name, topic, work_year AS year, work_month AS month,
+           count(*) AS n, sum(hours) AS hours
+    FROM ({SOUND_MART}) GROUP BY ALL
+) m FULL JOIN (
+    SELECT service_number, employee_name, position_name, topic, year(calendar_date)::INT AS year,
+           month(calendar_date)::INT AS month, count(*) AS n, sum(standard_hours) AS hours
+    FROM ({PLACED_FACTS} WHERE fact_id <= {CURSOR}) GROUP BY ALL
+) f USING (service_number, employee_name, position_name, topic, year, month)
+WHERE m.n IS NULL OR f.n IS NULL OR isnan(m.hours) <> isnan(f.hours)
+   OR (NOT isnan(m.hours - f.hours) AND abs(m.hours - f.hours) > 0.001)
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourledger.forms import ENTRY, TIMESHEET
+from hourledger.functions.dates import RECENT_MONTHS
 from hourledger.operators.joins import lookup_join, narrowed_to
 from hourledger.operators.keyed import assign_ids
 from hourledger.plans import state
@@ -14,10 +15,12 @@ from hourledger.plans.dimensions import add_dates, add_topics, add_work_info
 from hourledger.plans.pricing import LOADED, is_matched, match_versions, with_outcome
 from hourledger.schemas import (
     AUDITED_TABLES,
+    DATES,
     EMPLOYEES,
     FACTS,
     LOAD_INFO,
     STANDARD_POINTS,
+    TOPICS,
     UNIQUE_KEYS,
     WORK_LOG,
     WORKS_INFO,
@@ -26,7 +29,7 @@ from hourledger.schemas import (
 from hourledger.session import materialize, run_together
 from hourledger.sources.folder import Folder
 from hourledger.sources.warehouse import Warehouse
-from hourledger.star import Star
+from hourledger.star import Star, work_month
 
 REJECTED_WORK = Table("quarantine", "rejected_work", f"{WORK_LOG.ddl}, outcome string")
 
@@ -38,13 +41,16 @@ def append_facts(
 
     The dimension rows come first: topics and dates for all lines ``seen``, and work attributes for the matched.
     ``line_key`` identifies a line. It is saved beside each fact, which can thus be traced to its line.
+
+    Facts are stored by the month of the work. The few that are dated far from their arrival share one folder,
+    which every report reads, until the warehouse is compacted.
     """
-    topics, dates, works, last_fact, cursor = run_together(
+    warehouse.note_last_ids([TOPICS, DATES, WORKS_INFO, FACTS])
+    topics, dates, works, cursor = run_together(
         warehouse.spark,
         partial(add_topics, warehouse, seen),
         partial(add_dates, warehouse, seen),
         partial(add_work_info, warehouse, matched),
-        partial(warehouse.last_id, FACTS),
         partial(state.saved_cursor, warehouse.read(LOAD_INFO)),
     )
     resolved = accepted = matched.filter(is_matched())
@@ -53,11 +59,13 @@ def append_facts(
         (topics.withColumnRenamed("topic_name", "topic"), ["topic"]),
         (dates.withColumnRenamed("calendar_date", "work_date"), ["work_date"]),
     ):
-        resolved = lookup_join(resolved, dimension, keys, row_id="log_id", probe=accepted)
-    resolved = resolved.select(*line_key, *FACTS.columns[1:])
+        resolved = lookup_join(resolved, dimension, keys, salt_by=["log_id"], probe=accepted)
+    is_timely = F.months_between("received_on", "work_date").between(0, RECENT_MONTHS)
+    month = F.when(is_timely, work_month("work_date")).alias(FACTS.split_by)
+    resolved = resolved.select(*line_key, *FACTS.columns[1:], month)
     # A fact numbered at or below the cursor would never reach the mart.
-    numbered = assign_ids(resolved, "fact_id", max(last_fact, cursor), line_key)
-    return warehouse.append(FACTS, numbered.sortWithinPartitions("date_id"), line_key)
+    numbered = assign_ids(resolved, "fact_id", max(warehouse.last_id(FACTS), cursor), line_key)
+    return warehouse.append(FACTS, numbered, line_key)
 
 
 def keep_rejects(warehouse: Warehouse, lines: DataFrame, tried: DataFrame) -> None:

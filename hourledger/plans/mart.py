@@ -57,13 +57,20 @@ def _with_tiers(recent: DataFrame, history: DataFrame) -> DataFrame:
     return recent.withColumn("tier", F.lit("recent")).unionByName(history.withColumn("tier", F.lit("history")))
 
 
+def tier_boundary(warehouse: Warehouse) -> date | None:
+    """The first day of the recent tier as the last load left it."""
+    if not warehouse.folders(MART_STATE):
+        return None
+    return state.saved_date(warehouse.read(MART_STATE), TIER_BOUNDARY, "first_day")
+
+
 def roll_over(warehouse: Warehouse, run_date: date) -> date:
     """Move the months that have aged to history, and return the first day of the recent tier.
 
     That day is saved and never moves back, so rows move once a month and no month is in both tiers.
     """
     cutoff = retention_cutoff(run_date)
-    saved = state.saved_date(warehouse.read(MART_STATE), TIER_BOUNDARY, "first_day")
+    saved = tier_boundary(warehouse)
     if saved and saved >= cutoff:
         return saved
     if warehouse.folders(RECENT_MART):
@@ -111,23 +118,31 @@ def append_to_mart(warehouse: Warehouse, facts: DataFrame, run_date: date) -> Ma
     rows, _ = run_together(
         warehouse.spark, append_sums, lambda: warehouse.append(ORPHAN_FACTS, orphan_facts(warehouse, facts))
     )
-    return MartLoad(rows, state.greatest_entry(facts, "fact_id", state.MART_CURSOR, "last_id"))
+    return MartLoad(rows, cursor_past(facts))
+
+
+def take_new_facts(warehouse: Warehouse) -> DataFrame:
+    """The facts past the cursor. The folders that an earlier call has taken whole are not even listed."""
+    unseen = warehouse.folders_after(FACTS, warehouse.notes.get("last_folder_in_mart"))
+    warehouse.notes["last_folder_in_mart"] = next(reversed(warehouse.folders(FACTS)), None)
+    return warehouse.read(FACTS, unseen).filter(F.col("fact_id") > state.saved_cursor(warehouse.read(LOAD_INFO)))
+
+
+def cursor_past(facts: DataFrame) -> DataFrame:
+    """The state entry that moves the cursor past ``facts``."""
+    return state.greatest_entry(facts, "fact_id", state.MART_CURSOR, "last_id")
 
 
 def extend_mart(warehouse: Warehouse, run_date: date) -> MartLoad:
-    """Take the facts past the cursor. The folders that an earlier call has taken whole are not even listed."""
-    folders = warehouse.folders(FACTS)
-    last_taken = warehouse.notes.get("last_folder_in_mart")
-    unseen = folders[folders.index(last_taken) + 1 :] if last_taken in folders else folders
-    warehouse.notes["last_folder_in_mart"] = folders[-1] if folders else None
-    cursor = state.saved_cursor(warehouse.read(LOAD_INFO))
-    return append_to_mart(warehouse, warehouse.read(FACTS, unseen).filter(F.col("fact_id") > cursor), run_date)
+    """Append the sums of the facts past the cursor."""
+    return append_to_mart(warehouse, take_new_facts(warehouse), run_date)
 
 
 def recompute_mart(warehouse: Warehouse, run_date: date) -> MartLoad:
     """Replace the mart with one row per group of all facts."""
     for table in (*MART_TABLES, ORPHAN_FACTS):
         warehouse.clear(table)
+    warehouse.mart_is_whole = True
     return append_to_mart(warehouse, warehouse.read(FACTS), run_date)
 
 

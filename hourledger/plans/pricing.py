@@ -1,6 +1,7 @@
 """Valuing timesheet lines at the position and the rate in force on the day of the work.
 
 ``scope`` names further columns that a line and its versions must agree in, such as the branch they belong to.
+``probe`` holds the lines as they were read, in which frequent keys can be counted without pricing them again.
 """
 
 from collections.abc import Sequence
@@ -21,10 +22,14 @@ LOADED = "loaded"
 
 
 def with_employee(
-    lines: DataFrame, employees: DataFrame, how: str = "inner", scope: Sequence[str] = ()
+    lines: DataFrame,
+    employees: DataFrame,
+    how: str = "inner",
+    scope: Sequence[str] = (),
+    probe: DataFrame | None = None,
 ) -> DataFrame:
     """Add the columns of each line's employee version."""
-    return asof_join(lines, employees, [*scope, "service_number"], "work_date", "emp_id", how=how)
+    return asof_join(lines, employees, [*scope, "service_number"], "work_date", "emp_id", how=how, probe=probe)
 
 
 def with_rate(lines: DataFrame, points: DataFrame, how: str = "inner", scope: Sequence[str] = ()) -> DataFrame:
@@ -40,7 +45,7 @@ def match_versions(
 ) -> DataFrame:
     """All lines with their rate, ``emp_id`` and ``position_name``. ``is_matched`` tells which have them all."""
     versions = employees.select(*scope, "service_number", "emp_id", "position_name", "active_from")
-    return with_employee(with_rate(lines, points, "left", scope), versions, "left", scope).drop("active_from")
+    return with_employee(with_rate(lines, points, "left", scope), versions, "left", scope, lines).drop("active_from")
 
 
 def is_matched() -> Column:
@@ -62,7 +67,7 @@ def with_outcome(
         .otherwise(LOADED)
     )
     joined = lookup_join(lines, launches, [*scope, "standard_point"], "left")
-    joined = lookup_join(joined, hires, [*scope, "service_number"], "left")
+    joined = lookup_join(joined, hires, [*scope, "service_number"], "left", probe=lines)
     return joined.select(*lines.columns, outcome.alias("outcome"))
 
 
@@ -79,7 +84,7 @@ def sum_by_month(lines: DataFrame, employees: DataFrame, points: DataFrame, by:
         .agg(F.sum("standard_hours").alias("hours"), F.count("*").alias("entries"))
     )
     return (
-        with_employee(daily, employees)
+        with_employee(daily, employees, probe=lines)
         .groupBy(*by, F.year("work_date").alias("year"), F.month("work_date").alias("month"))
         .agg(F.sum("hours").alias("hours"), F.sum("entries").alias("entries"))
     )

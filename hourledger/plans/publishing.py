@@ -1,20 +1,18 @@
-"""Landing the mart in a SQL database, where a reporting tool reads it."""
+"""Landing the mart and the report views in a SQL database, where a reporting tool reads it."""
 
 import os
 import uuid
-from datetime import date
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourledger.defaults import REPORT_DATE
-from hourledger.functions.dates import before_month, retention_cutoff
 from hourledger.operators.keyed import union_all
+from hourledger.reports.views import STAFF_VIEW, WORK_VIEWS
 from hourledger.schemas import HISTORY_MART, RECENT_MART
-from hourledger.session import is_local, materialize
+from hourledger.session import is_local
 from hourledger.sources.database import Database
-from hourledger.sources.folder import Tables
-from hourledger.star import Star
+from hourledger.star import EMPLOYEE
 
 DATABASE_URL_SETTING = "spark.hourledger.database.url"
 
@@ -48,22 +46,32 @@ def publish_mart(database: Database, recent: DataFrame, history: DataFrame) -> N
 def read_published_mart(database: Database) -> DataFrame:
     """Both tiers as the database holds them, with the ``table_name`` of each row."""
     tiers = union_all(
-        database.read(table.name, "month", range(1, 13)).withColumn("table_name", F.lit(table.name))
+        database.read(table.name, "month").withColumn("table_name", F.lit(table.name))
         for table in (RECENT_MART, HISTORY_MART)
     )
     return tiers.withColumn("hours", F.coalesce("hours", F.lit(float("nan"))))
 
 
-def publish_mart_to_database(
-    spark: SparkSession, tables: Tables, url: str | None = None, run_date: date = REPORT_DATE
-) -> DataFrame:
-    """Sum all stored facts into the two mart tiers, publish them and return them from the database.
+def publish_views(database: Database, views: Mapping[str, DataFrame]) -> None:
+    """Replace the ``report_views`` in the database at once, as tables whose text has no limit of length.
 
-    They are published twice over, as on two days running; the second time replaces the first.
+    Hours that are NaN or infinite, which most databases refuse, are stored as NULL and spelt out in ``odd_hours``.
     """
-    database = reporting_database(spark, url)
-    is_aged = before_month(retention_cutoff(run_date))
-    sums = materialize(Star.at(spark, tables).monthly_sums())
-    for _ in range(2):
-        publish_mart(database, sums.filter(~is_aged), sums.filter(is_aged))
-    return read_published_mart(database)
+    hours = F.col("standard_hours")
+    is_finite = F.abs(hours) < float("inf")
+    storable = {"standard_hours": F.when(is_finite, hours), "odd_hours": F.when(~is_finite, hours.cast("string"))}
+    tables = {
+        name: rows.withColumns(storable).drop("fact_id", "months_back") if name in WORK_VIEWS else rows
+        for name, rows in views.items()
+    }
+    database.replace_tables(tables)
+
+
+def read_published_views(database: Database) -> DataFrame:
+    """The rows of all four views as the database holds them, each with its ``view_name``."""
+    hours = F.coalesce("standard_hours", F.col("odd_hours").cast("double"))
+    views = {name: database.read(name, "line_no").withColumn("standard_hours", hours) for name in WORK_VIEWS}
+    views[STAFF_VIEW] = database.read(STAFF_VIEW, "date_update")
+    rows = union_all((own.withColumn("view_name", F.lit(name)) for name, own in views.items()), allow_missing=True)
+    work = "line_no", *EMPLOYEE, "topic", "year", "month", "standard_hours"
+    return rows.select("view_name", *work, "date_update", "change_info", "note")

@@ -5,10 +5,9 @@ earlier leaves the warehouse as it was, and a run that is repeated finds nothing
 """
 
 import logging
-from collections.abc import Callable
-from contextlib import suppress
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from datetime import date, datetime
+from datetime import date, datetime, time
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,17 +16,22 @@ from pyspark.sql import functions as F
 from hourledger.audit.trail import log_changes
 from hourledger.defaults import RUN_DATE, scheduled_start
 from hourledger.forms import TIMESHEET
+from hourledger.operators.joins import lookup_join
 from hourledger.operators.keyed import union_all
 from hourledger.operators.scd2 import is_open
 from hourledger.plans.backup import take_backup
 from hourledger.plans.dimensions import RATES, STAFF, merge_list
 from hourledger.plans.facts import advanced_marks, load_work
-from hourledger.plans.mart import extend_mart, read_mart
+from hourledger.plans.ingesting import keep_lists
+from hourledger.plans.mart import append_to_mart, cursor_past, read_mart, take_new_facts
+from hourledger.plans.reconciling import take_over_mart
 from hourledger.plans.staging import require_valid, stage
 from hourledger.plans.state import save_state
-from hourledger.quality.stored import require_sound_changes
+from hourledger.quality.gate import require_sound_mart, require_sound_star
 from hourledger.schemas import (
+    DATES,
     DETAIL_TABLES,
+    DROP_FILES,
     EMPLOYEES,
     FACTS,
     HISTORY_MART,
@@ -36,13 +40,14 @@ from hourledger.schemas import (
     STAFF_SNAPSHOTS,
     STANDARD_POINTS,
     STAR_TABLES,
+    TOPICS,
     WORKS_INFO,
 )
 from hourledger.session import run_together, short_lived_tables
 from hourledger.sources.delivery import Delivery
 from hourledger.sources.folder import Folder
 from hourledger.sources.warehouse import Warehouse
-from hourledger.sources.workbooks import UNREADABLE_FILES, list_drop_folders
+from hourledger.sources.workbooks import UNREADABLE_FILES, Workbooks, list_drop_folders
 
 log = logging.getLogger(__name__)
 
@@ -57,7 +62,7 @@ class RunOptions:
 
     ``started_at`` stamps the backup and the audit entries; by default it is the run date's scheduled start.
     A ``strict`` run refuses a delivery with any invalid row, instead of setting such rows aside.
-    ``after_step`` is told of each finished step: backup, staging, facts, checks and state.
+    ``after_step`` is told of each finished step: backup, staging, facts and state.
     """
 
     started_at: datetime | None = None
@@ -77,10 +82,14 @@ class RunResult:
 def refresh(warehouse: Warehouse, delivery: Delivery, run_date: date, options: RunOptions = RunOptions()) -> RunResult:
     """Back the warehouse up, load one delivery and publish the outcome."""
     started_at = options.started_at or scheduled_start(run_date)
-    take_backup(warehouse, started_at, options.backups_dir, incremental=True)
+    run_together(
+        warehouse.spark,
+        partial(take_backup, warehouse.reopen(), started_at, options.backups_dir, incremental=True),
+        partial(warehouse.note_last_ids, DETAIL_TABLES),
+    )
     options.after_step("backup")
     if options.strict:
-        require_valid(warehouse, delivery.by_form())
+        require_valid(warehouse.reopen(), delivery.by_form())
     if delivery.unreadable_files is not None:
         warehouse.replace(UNREADABLE_FILES, delivery.unreadable_files)
     with short_lived_tables(warehouse.spark):
@@ -100,29 +109,36 @@ def _load(
     )
     after_step("staging")
 
-    facts = load_work(warehouse, staged)
-    after_step("facts")
-
-    mart, work_marks, *_ = run_together(
+    facts, changes = run_together(
         warehouse.spark,
-        partial(extend_mart, warehouse, run_date),
-        partial(advanced_marks, warehouse, staged, facts),
-        partial(require_sound_changes, warehouse),
-        partial(_log_star_changes, warehouse, at),
+        partial(load_work, warehouse, staged),
+        partial(warehouse.pending_changes, [EMPLOYEES, STANDARD_POINTS]),
     )
-    after_step("checks")
+    after_step("facts")
 
-    save_state(warehouse, [staff_mark, rates_mark, work_marks, mart.cursor])
-    log_changes(warehouse, at, [LOAD_INFO])
-    after_step("state")
-    return RunResult(facts, mart.rows)
+    changes |= warehouse.pending_changes([TOPICS, DATES])
+    bulk = warehouse.pending_changes([WORKS_INFO, FACTS])
+    unsummed = take_new_facts(warehouse)
 
+    def extend_mart() -> DataFrame:
+        rows = append_to_mart(warehouse, unsummed, run_date).rows
+        require_sound_mart(warehouse)
+        return rows
 
-def _log_star_changes(warehouse: Warehouse, at: datetime) -> None:
-    """The entries of the two large tables get files of their own, which a replay of any other table can skip."""
-    large = [FACTS, WORKS_INFO]
-    log_changes(warehouse, at, large)
-    log_changes(warehouse, at, [table for table in STAR_TABLES if table not in large])
+    def save_progress() -> dict:
+        work_marks = advanced_marks(warehouse, staged, facts)
+        save_state(warehouse, [staff_mark, rates_mark, work_marks, cursor_past(unsummed)])
+        return warehouse.pending_changes([LOAD_INFO])
+
+    def save_and_audit() -> None:
+        # The entries of the two large tables get files of their own, which a replay of any other table can skip.
+        progress, _ = run_together(warehouse.spark, save_progress, partial(log_changes, warehouse, at, bulk))
+        log_changes(warehouse, at, changes | progress)
+
+    check_star = partial(require_sound_star, warehouse, changes | bulk)
+    mart_rows, *_ = run_together(warehouse.spark, extend_mart, check_star, save_and_audit)
+    after_step("state")
+    return RunResult(facts, mart_rows)
 
 
 def refresh_from_tables(
@@ -133,14 +149,22 @@ def refresh_from_tables(
     return refresh(Warehouse.existing(spark, warehouse_dir), delivery, run_date, options)
 
 
-def refresh_from_workbooks(
-    spark: SparkSession, drop_dir: str, warehouse_dir: str, run_date: date, options: RunOptions = RunOptions()
+def refresh_from_drop_folders(
+    spark: SparkSession, drop_dirs: Sequence[str], warehouse_dir: str, run_date: date, options: RunOptions = RunOptions()
 ) -> RunResult:
-    """Run the daily job on a drop folder with the forms as spreadsheet files."""
+    """Run the daily job on the spreadsheet files in some drop folders, each named by a path or a glob.
+
+    The warehouse remembers each folder's last readable lists, so a broken or missing file makes nobody leave. To
+    retire a folder, hand in lists that have only their headers.
+    """
     warehouse = Warehouse.existing(spark, warehouse_dir)
     with short_lived_tables(spark):
-        delivery = Delivery.from_workbooks(list_drop_folders(spark, drop_dir), run_date)
-        return refresh(warehouse, delivery, run_date, options)
+        return _refresh_from_files(warehouse, Workbooks.decode(list_drop_folders(spark, *drop_dirs)), run_date, options)
+
+
+def _refresh_from_files(warehouse: Warehouse, workbooks: Workbooks, run_date: date, options: RunOptions) -> RunResult:
+    delivery = Delivery.from_workbooks(workbooks, run_date, partial(keep_lists, warehouse, workbooks))
+    return refresh(warehouse, delivery, run_date, options)
 
 
 def catch_up(
@@ -191,24 +215,27 @@ def refresh_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     return catch_up(source, Warehouse.cloned_from(source, DETAIL_TABLES).location, [day[0] for day in days])
 
 
-def daily_refresh_restart(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """Rehearse recovery on a clone: cancel a run once its facts are written, run it again, then once more.
+def refresh_from_workbooks(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """On a clone of the stored tables and mart, run the daily job on the day after each delivery of ``drop_files``.
 
-    Returns what a reader finds after the ``retry`` and after the ``rerun``; both match an undisturbed run.
+    Returns the final mart by tier and group, and whether each employee is still ``employed``.
     """
-    location = Warehouse.cloned_from(Folder(spark, data_dir), DETAIL_TABLES).location
-
-    def cancel_after_facts(step: str) -> None:
-        if step == "facts":
-            raise Cancelled(step)
-
-    with suppress(Cancelled):
-        refresh_from_tables(spark, data_dir, location, run_date, RunOptions(after_step=cancel_after_facts))
-    phases = []
-    for phase in ("retry", "rerun"):
-        refresh_from_tables(spark, data_dir, location, run_date)
-        phases.append(table_totals(Warehouse(spark, location)).select(F.lit(phase).alias("phase"), "*"))
-    return union_all(phases)
+    source = Folder(spark, data_dir)
+    warehouse, files = Warehouse.cloned_from(source, DETAIL_TABLES, warehouse_dir), source.read_checked(DROP_FILES)
+    run_dates = files.select(F.date_add(F.to_date("modified_at"), 1)).distinct()
+    with short_lived_tables(spark):
+        workbooks, days, _ = run_together(
+            spark, partial(Workbooks.decode, files), run_dates.collect, partial(take_over_mart, warehouse, source)
+        )
+        warehouse.publish()
+        for (day,) in sorted(days):
+            seen = workbooks.saved_before(datetime.combine(day, time.min))
+            _refresh_from_files(warehouse.reopen(), seen, day, RunOptions())
+    warehouse = warehouse.reopen()
+    groups = read_mart(warehouse).groupBy("tier", *RECENT_MART.columns[:-1])
+    sums = groups.agg(F.count("*").alias("mart_rows"), F.sum("hours").alias("hours"))
+    staff = warehouse.read(EMPLOYEES).groupBy("service_number").agg(F.bool_or(is_open()).alias("employed"))
+    return lookup_join(sums, staff, ["service_number"], "left", probe=read_mart(warehouse)).fillna(False, "employed")
 
 
 def table_totals(warehouse: Warehouse) -> DataFrame:

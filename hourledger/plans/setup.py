@@ -1,5 +1,7 @@
-"""Creating the warehouse, offering it to Spark SQL, and emptying it for a reload."""
+"""Creating the warehouse, offering it to Spark SQL, compacting it, and emptying it for a reload."""
 
+from collections import Counter
+from collections.abc import Collection
 from datetime import date, datetime
 from functools import partial
 
@@ -11,17 +13,29 @@ from hourledger.defaults import REPORT_DATE, RUN_DATE, scheduled_start
 from hourledger.operators.summaries import count_rows
 from hourledger.plans.facts import REJECTED_WORK
 from hourledger.plans.mart import ORPHAN_FACTS
-from hourledger.reports.lifecycle import recent_events
-from hourledger.reports.work import detail_lines
-from hourledger.schemas import AUDIT_LOG, AUDITED_TABLES, DETAIL_TABLES, EMPLOYEES, MART_TABLES, WAREHOUSE_TABLES
+from hourledger.quality.mart import tier_rows
+from hourledger.reports.views import VIEWS, report_views
+from hourledger.schemas import (
+    AUDIT_LOG,
+    AUDITED_TABLES,
+    DATES,
+    DETAIL_TABLES,
+    FACTS,
+    HISTORY_MART,
+    MART_TABLES,
+    RECENT_MART,
+    STORED_TIERS,
+    WAREHOUSE_TABLES,
+    Table,
+)
 from hourledger.session import run_together
 from hourledger.sources.folder import Folder
+from hourledger.sources.store import part_of
 from hourledger.sources.warehouse import Warehouse
-from hourledger.star import Star
+from hourledger.star import by_work_month
 
-# The report views of the mart layer. The work views stand in the order of how many months they look back.
-STAFF_VIEW = "position_statistic"
-WORK_VIEWS = ("works_this_month", "works_previous_month", "works_month_before_previous")
+# Compacted files are clustered by the columns that their readers filter on.
+CLUSTERED_BY = {AUDIT_LOG: ("audited_table",), RECENT_MART: ("year", "month"), HISTORY_MART: ("year", "month")}
 
 
 def create_warehouse(spark: SparkSession, location: str | None, stored_dir: str | None = None) -> Warehouse:
@@ -38,19 +52,48 @@ def create_warehouse(spark: SparkSession, location: str | None, stored_dir: str
     if stored_dir:
         source = Folder(spark, stored_dir)
         stored = run_together(spark, *(partial(source.read_checked, table) for table in DETAIL_TABLES))
-        run_together(spark, *(partial(warehouse.replace, table, rows) for table, rows in zip(DETAIL_TABLES, stored)))
+        copies = dict(zip(DETAIL_TABLES, stored))
+        copies[FACTS] = by_work_month(copies[FACTS], copies[DATES])
+        run_together(spark, *(partial(warehouse.replace, table, rows) for table, rows in copies.items()))
+    warehouse.mart_is_whole = not stored_dir
     warehouse.publish()
     return warehouse
 
 
-def register_views(warehouse: Warehouse, as_of: date) -> None:
-    """Offer the four report views to Spark SQL under their names, and each table as ``<layer>_<name>``."""
+def register_views(warehouse: Warehouse, as_of: date, views: Collection[str] = VIEWS) -> None:
+    """Offer report views to Spark SQL under their names, and each table as ``<layer>_<name>``.
+
+    Together they show one published state, however long a session runs. Register them again to see later loads.
+    """
     for table in warehouse.tables():
         warehouse.read(table).createOrReplaceTempView(f"{table.layer}_{table.name}")
-    recent_events(warehouse.read(EMPLOYEES), as_of).createOrReplaceTempView(STAFF_VIEW)
-    lines = detail_lines(Star(warehouse), as_of)
-    for months_back, view in enumerate(WORK_VIEWS):
-        lines.filter(F.col("months_back") == months_back).createOrReplaceTempView(view)
+    for name, rows in report_views(warehouse, as_of, views).items():
+        rows.createOrReplaceTempView(name)
+
+
+def compact(warehouse: Warehouse) -> None:
+    """Merge the folders that the daily loads have added: one for each table, and for the facts one for each month.
+
+    No row changes. Months whose facts lie in one folder already are not rewritten.
+    """
+
+    def merge(table: Table) -> None:
+        if len(warehouse.folders(table)) > 1:
+            columns = CLUSTERED_BY.get(table, ())
+            rows = warehouse.read(table).hint("rebalance", *columns)
+            warehouse.replace(table, rows.sortWithinPartitions(*columns, table.id_column))
+
+    def merge_facts() -> None:
+        months = {folder: part_of(folder) for folder in warehouse.folders(FACTS)}
+        folders_of = Counter(months.values())
+        if scattered := [folder for folder, month in months.items() if not month or folders_of[month] > 1]:
+            warehouse.link(FACTS, [folder for folder in months if folder not in scattered])
+            warehouse.append(FACTS, by_work_month(warehouse.read(FACTS, scattered), dates))
+
+    dates = warehouse.read(DATES)
+    others = [table for table in (*WAREHOUSE_TABLES, ORPHAN_FACTS) if table != FACTS]
+    run_together(warehouse.spark, merge_facts, *(partial(merge, table) for table in others))
+    warehouse.publish()
 
 
 def empty_for_reload(warehouse: Warehouse, at: datetime, *, confirmed: bool = False) -> None:
@@ -62,6 +105,7 @@ def empty_for_reload(warehouse: Warehouse, at: datetime, *, confirmed: bool = Fa
         raise ValueError(f"Emptying the warehouse at {warehouse.location} has to be confirmed.")
     for table in (*AUDITED_TABLES, *MART_TABLES, REJECTED_WORK, ORPHAN_FACTS):
         warehouse.clear(table)
+    warehouse.mart_is_whole = True
     log_truncates(warehouse, AUDITED_TABLES, at)
     warehouse.publish()
 
@@ -77,19 +121,23 @@ def init_warehouse(
     warehouse = create_warehouse(spark, warehouse.location, data_dir)
     register_views(warehouse, as_of)
     objects = {f"{table.path}/table": warehouse.read(table) for table in WAREHOUSE_TABLES}
-    objects |= {f"cdm/{view}/view": spark.table(view) for view in (STAFF_VIEW, *WORK_VIEWS)}
+    objects |= {f"cdm/{view}/view": spark.table(view) for view in VIEWS}
     parts = F.split("object", "/")
     named = [parts[index].alias(name) for index, name in enumerate(("layer", "object_name", "kind"))]
     return count_rows(objects, "object").select(*named, "row_count")
 
 
 def reset_warehouse(spark: SparkSession, data_dir: str, at: datetime = scheduled_start(RUN_DATE)) -> DataFrame:
-    """Empty a clone of the stored tables. Returns each table's rows before and after, and its TRUNCATE entries."""
-    warehouse = Warehouse.cloned_from(Folder(spark, data_dir), DETAIL_TABLES)
+    """Empty a clone of the stored tables and mart. Returns each one's rows before and after, and TRUNCATE entries."""
+    source = Folder(spark, data_dir)
+    warehouse = Warehouse.cloned_from(source, DETAIL_TABLES)
+    run_together(spark, *(partial(warehouse.replace, tier, tier_rows(source, tier)) for tier in STORED_TIERS))
+    warehouse.publish()
 
     def counts(name: str) -> DataFrame:
         reader = warehouse.reopen()
-        return count_rows({table.name: reader.read(table) for table in DETAIL_TABLES}, "table_name", name)
+        tables = {STORED_TIERS.get(table, table).name: reader.read(table) for table in (*DETAIL_TABLES, *STORED_TIERS)}
+        return count_rows(tables, "table_name", name)
 
     before = counts("rows_before")
     empty_for_reload(warehouse, at, confirmed=True)

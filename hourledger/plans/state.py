@@ -66,7 +66,7 @@ def work_marks(state: DataFrame) -> DataFrame:
 def flag_behind_mark(lines: DataFrame, marks: DataFrame) -> DataFrame:
     """Add ``is_behind``: whether a line is dated on or before its employee's mark."""
     is_behind = F.coalesce(F.col("work_date") <= F.col("mark"), F.lit(False))
-    marked = lookup_join(lines, marks, ["service_number"], "left", row_id="log_id")
+    marked = lookup_join(lines, marks, ["service_number"], "left", salt_by=["log_id"])
     return marked.withColumn("is_behind", is_behind).drop("mark")
 
 

@@ -223,3 +223,16 @@ WORK_OUTSIDE_VALIDITY = " UNION ALL ".join(
         ),
     ]
 )
+
+MART_VIOLATIONS = f"""
+SELECT * FROM (
+    SELECT tier, mart_row_id,
+           unnest(['service_number', 'employee_name', 'position_name', 'topic', 'work_year', 'work_month', 'hours'])
+               AS column_name,
+           CASE coalesce(unnest([
+               length(service_number) > 10, length(employee_name) > 50, length(position_name) > 50, length(topic) > 50,
+               work_year < 2000, work_month NOT BETWEEN 1 AND 12, hours < 0
+           ])::INT, 2) WHEN 2 THEN 'required' WHEN 1 THEN if(unnest(range(7)) < 4, 'too_long', 'range') END AS rule
+    FROM ({loads.STORED_MART})
+) WHERE rule IS NOT NULL
+"""

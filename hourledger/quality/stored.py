@@ -1,10 +1,8 @@
 """The constraints of the stored warehouse, which Parquet does not enforce, and the soundness of its history."""
 
-from collections.abc import Callable, Mapping, Sequence
-from functools import partial
-from itertools import chain
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourledger.operators.asof import asof_join
@@ -35,10 +33,9 @@ from hourledger.schemas import (
     WORKS_INFO,
     Table,
 )
-from hourledger.session import run_together
 from hourledger.sources.folder import Tables, TableSource
 from hourledger.sources.store import publish_table
-from hourledger.sources.warehouse import Warehouse, open_tables
+from hourledger.sources.warehouse import open_tables
 from hourledger.star import Star
 
 # The length and range constraints of the star schema. Besides, no column but active_to may be null.
@@ -63,66 +60,34 @@ EXPECTED_KEYS = {
 REPEATED_KEYS = Table("quarantine", "repeated_keys", "table_name string, key_value string, copies bigint")
 
 
-class ConstraintViolation(Exception):
-    """Rows about to be published break a constraint of the warehouse."""
-
-
-def _rule_violations(table: Table, rows: DataFrame) -> DataFrame:
+def column_rules(table: Table) -> list[Rule]:
+    """The not-null, length and range rules of a table of the star schema."""
     ranges = {column: f"{column} {condition}" for column, condition in RANGES[table].items()}
-    rules = [
+    return [
         Rule(column, MAX_LENGTHS.get(column), ranges.get(column), optional=column == "active_to", null_only=True)
         for column in table.columns
     ]
-    return list_violations(rows, rules, table.name)
 
 
 def _repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return repeated_keys(with_repeated_hash(rows, key) if "work_text" in key else rows, key)
 
 
-def _missing_parents(source: TableSource, children: Mapping[Table, DataFrame]) -> DataFrame:
+def broken_references(source: TableSource, children: Mapping[Table, DataFrame]) -> DataFrame:
+    """``missing_parents`` for some rows of each of the tables that have foreign keys, with their ``child_table``."""
     return union_all(
-        missing_parents(children[child], {parent.id_column: source.read(parent) for parent in parents}).select(
+        missing_parents(rows, {parent.id_column: source.read(parent) for parent in FOREIGN_KEYS[child]}).select(
             F.lit(child.name).alias("child_table"), "*"
         )
-        for child, parents in FOREIGN_KEYS.items()
+        for child, rows in children.items()
     )
 
 
-def require_sound_changes(warehouse: Warehouse) -> None:
-    """Raise ``ConstraintViolation`` if the pending rows break a column rule, a unique key or a foreign key.
-
-    Faults that were published earlier do not block a load.
-    """
-    pending = {
-        table: warehouse.pending_changes(table).filter(F.col("NEW").isNotNull()).select("NEW.*")
-        for table in STAR_TABLES
-    }
-    fault = ["table_name", "column_name", "rule"]
-
-    def broken_rules() -> DataFrame:
-        return union_all(_rule_violations(table, rows) for table, rows in pending.items()).select(*fault)
-
-    def broken_links() -> DataFrame:
-        return _missing_parents(warehouse, pending).selectExpr("child_table", "column_name", "'foreign_key'")
-
-    def broken_key(table: Table) -> DataFrame:
-        key = UNIQUE_KEYS.get(table, (table.id_column,))
-        return _repeated_keys(pending[table], key).select(F.lit(table.name), F.lit(",".join(key)), F.lit("unique"))
-
-    def tally(check: Callable[[], DataFrame]) -> list[Row]:
-        return check().toDF(*fault).groupBy(*fault).count().collect()
-
-    checks = [broken_links, broken_rules, *(partial(broken_key, table) for table in pending)]
-    if found := sorted(chain(*run_together(warehouse.spark, *(partial(tally, check) for check in checks)))):
-        raise ConstraintViolation("; ".join("{}.{} breaks {} ({} times)".format(*row) for row in found))
-
-
 def check_stored_rows(spark: SparkSession, tables: Tables) -> DataFrame:
     """Per table of the star schema, how many rows there are and how many break a not-null, length or range rule."""
     source = open_tables(spark, tables)
     checked = count_rows({table.name: source.read(table) for table in STAR_TABLES}, "table_name", "checked_rows")
-    violations = union_all(_rule_violations(table, source.read(table)) for table in STAR_TABLES)
+    violations = union_all(list_violations(source.read(own), column_rules(own), own.name) for own in STAR_TABLES)
     invalid = violations.groupBy("table_name").agg(
         F.count_distinct("row_id").alias("invalid_rows"), F.min("row_id").alias("first_row_id")
     )
@@ -132,7 +97,7 @@ def check_stored_rows(spark: SparkSession, tables: Tables) -> DataFrame:
 def check_references(spark: SparkSession, tables: Tables) -> DataFrame:
     """The ids that break one of the five foreign keys of the star schema, with the rows that hold them."""
     source = open_tables(spark, tables)
-    return _missing_parents(source, {child: source.read(child) for child in FOREIGN_KEYS})
+    return broken_references(source, {child: source.read(child) for child in FOREIGN_KEYS})
 
 
 def check_unique_keys(spark: SparkSession, tables: Tables, output_dir: str | None = None) -> DataFrame:

@@ -1,6 +1,6 @@
 """What the reports return with their default dates, stated independently in DuckDB SQL for the tests."""
 
-from hourledger.plans.equivalent_sql import PLACED_FACTS
+from hourledger.plans.equivalent_sql import PLACED_FACTS, REFRESHED_TABLES, SOUND_MART
 
 AS_OF = "DATE '2025-01-15'"
 MONTHS_BACK = f"date_diff('month', date_trunc('month', calendar_date), date_trunc('month', {AS_OF}))::INT"
@@ -80,7 +80,7 @@ SELECT * EXCLUDE (ends), ends AND NOT is_retire AS is_change FROM (
 )
 """
 
-STAFF_EVENTS = f"""
+ALL_STAFF_EVENTS = f"""
 SELECT DISTINCT service_number, employee_name, event[1] AS position_name, event[2] AS date_update,
        event[3] AS change_info, event[4] AS note
 FROM (
@@ -92,9 +92,10 @@ FROM (
     ]) AS event
     FROM ({VERSION_FLAGS}) f JOIN dm_employees USING (emp_id)
 )
-WHERE event[2] > DATE '2024-01-15'
 """
 
+STAFF_EVENTS = f"SELECT * FROM ({ALL_STAFF_EVENTS}) WHERE date_update > DATE '2024-01-15'"
+
 STAFF_EVENT_COUNTS = f"""
 SELECT change_info, count(*) AS amount, count(*) / sum(count(*)) OVER () AS share
 FROM ({STAFF_EVENTS}) GROUP BY change_info
@@ -257,3 +258,48 @@ FROM fct_works JOIN dm_topics USING (topic_id) JOIN dm_works_info USING (work_id
 JOIN dm_standard_points USING (standard_point_id) LEFT JOIN card USING (standard_id)
 WHERE amount_sheets <> 0 GROUP BY ALL
 """
+
+MART_REPORTS = f"""
+SELECT *, hours / nullif(sum(hours) OVER (PARTITION BY report, months_back, if(report = 'topics', '', topic)), 0) AS share
+FROM (
+    SELECT ['topic_employees', 'topics', 'employees'][grouping(topic, service_number) + 1] AS report,
+           12 - work_month AS months_back, topic, service_number, employee_name, position_name, sum(hours) AS hours
+    FROM ({SOUND_MART}) WHERE tier = 'recent' AND work_year = 2024 AND work_month >= 10
+    GROUP BY work_month, GROUPING SETS (
+        (topic), (service_number, employee_name, position_name), (topic, service_number, employee_name, position_name)
+    )
+)
+"""
+
+PUBLISHED_VIEWS = f"""
+SELECT ['works_this_month', 'works_previous_month', 'works_month_before_previous'][months_back + 1] AS view_name,
+       line_no, service_number, employee_name, position_name, topic,
+       year({AS_OF} - to_months(months_back))::INT AS year, month({AS_OF} - to_months(months_back))::INT AS month,
+       standard_hours, NULL::DATE AS date_update, NULL::VARCHAR AS change_info, note
+FROM ({WORK_DETAIL})
+UNION ALL BY NAME SELECT 'position_statistic' AS view_name, * FROM ({STAFF_EVENTS})
+"""
+
+DASHBOARD_ITEMS = f"""
+WITH {REFRESHED_TABLES}, shown AS (
+    SELECT *, 6 - month AS months_back FROM mart WHERE year = 2025 AND month BETWEEN 4 AND 6
+), sums AS (
+    SELECT if(grouping(topic) = 1, 'employee_hours', 'topic_hours') AS report, months_back, topic,
+           coalesce(topic, service_number) AS item, sum(hours) AS total
+    FROM shown GROUP BY months_back, service_number, employee_name, position_name, ROLLUP (topic)
+), events AS (
+    FROM (WITH dm_employees AS (FROM employees_1) {ALL_STAFF_EVENTS}) WHERE date_update > DATE '2024-06-15'
+)
+SELECT report, months_back, item, count(*) AS row_count, sum(total) AS total, sum(share) AS share FROM (
+    SELECT report, months_back, item, total,
+           total / nullif(sum(total) OVER (PARTITION BY months_back, topic), 0) AS share
+    FROM sums
+    UNION ALL SELECT 'work_detail', (6 - month(calendar_date))::INT, service_number, standard_hours, NULL FROM (
+        FROM fct_works JOIN dm_dates USING (date_id) LEFT JOIN dm_employees USING (emp_id)
+        UNION ALL BY NAME FROM new_facts
+    ) WHERE calendar_date BETWEEN DATE '2025-04-01' AND DATE '2025-06-30'
+    UNION ALL SELECT 'lifecycle_events', NULL, change_info, NULL, NULL FROM events
+    UNION ALL SELECT 'lifecycle_event_counts', NULL, change_info, count(*), count(*) / sum(count(*)) OVER ()
+              FROM events GROUP BY change_info
+) GROUP BY ALL
+"""

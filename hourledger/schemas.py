@@ -9,12 +9,16 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Table:
-    """Name and columns of a table. Without ``ddl`` it takes the columns of the rows written to it."""
+    """Name and columns of a table. Without ``ddl`` it takes the columns of the rows written to it.
+
+    ``split_by`` names a column that is not the table's own. Rows that bring it along get a folder for each value.
+    """
 
     layer: str
     name: str
     ddl: str | None = None
     partition_by: tuple[str, ...] = ()
+    split_by: str | None = None
 
     @property
     def path(self) -> str:
@@ -57,6 +61,7 @@ WORKBOOKS = Table(
     "workbooks",
     "file_id bigint, folder string, file_name string, modified_at timestamp_ntz, file_bytes binary",
 )
+DROP_FILES = Table("input", "drop_files", WORKBOOKS.ddl)
 
 STAGED_WORK_LOG = Table("stg", "work_log", WORK_LOG.ddl)
 STAGED_STAFF = Table("stg", "employees", STAFF_SNAPSHOTS.ddl)
@@ -87,6 +92,7 @@ FACTS = Table(
     "dds",
     "fct_works",
     "fact_id bigint, emp_id bigint, topic_id bigint, date_id bigint, work_id bigint, standard_hours double",
+    split_by="work_month",
 )
 LOAD_INFO = Table("dds", "load_info", "state_id bigint, state_key string, state_value string")
 AUDIT_LOG = Table(
@@ -104,6 +110,16 @@ RECENT_MART = Table(
 HISTORY_MART = Table("cdm", "full_works_history", RECENT_MART.ddl)
 MART_STATE = Table("cdm", "load_info", LOAD_INFO.ddl)
 
+# The two tiers as they lie in a folder of stored tables.
+STORED_RECENT_MART = Table(
+    "cdm",
+    "stored_mart_recent",
+    "mart_row_id bigint, service_number string, employee_name string, position_name string, topic string, "
+    "work_year int, work_month int, hours double",
+)
+STORED_HISTORY_MART = Table("cdm", "stored_mart_history", STORED_RECENT_MART.ddl)
+STORED_TIERS = {RECENT_MART: STORED_RECENT_MART, HISTORY_MART: STORED_HISTORY_MART}
+
 STAGING_TABLES = (STAGED_WORK_LOG, STAGED_STAFF, STAGED_RATES)
 STAR_TABLES = (EMPLOYEES, STANDARD_POINTS, TOPICS, DATES, WORKS_INFO, FACTS)
 AUDITED_TABLES = (*STAR_TABLES, LOAD_INFO)

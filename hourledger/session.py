@@ -30,7 +30,9 @@ TUNING_DEFAULTS = {
     "spark.sql.sources.fileCompressionFactor": "5",
     # Lets a few small files be split over the cores, and many small workbooks be packed into one task.
     "spark.sql.files.openCostInBytes": "256k",
-    # Keeps the state of streams on disk instead of on the heap.
+}
+# Keeps the state of streams on disk instead of on the heap.
+STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -44,12 +46,18 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """A session tuned for the jobs, wherever neither ``settings`` nor ``spark-submit`` say otherwise."""
     builder = SparkSession.builder.appName("hourledger").config(map={**START_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    chosen = spark.conf.getAll
-    for name in TUNING_DEFAULTS.keys() - chosen.keys():
-        spark.conf.set(name, TUNING_DEFAULTS[name])
+    set_unless_chosen(spark, TUNING_DEFAULTS | STATE_ON_DISK)
     return spark
 
 
+def set_unless_chosen(spark: SparkSession, defaults: Mapping[str, str]) -> set[str]:
+    """Apply those of ``defaults`` that nobody has set, and return their names."""
+    open_names = defaults.keys() - spark.conf.getAll.keys()
+    for name in open_names:
+        spark.conf.set(name, defaults[name])
+    return open_names
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run in this process."""
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -1,5 +1,6 @@
 """What one run of the daily load is given: timesheet lines and the newest staff list and rate card."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from hourledger.forms import FORMS, RATE_CARD, STAFF_LIST, TIMESHEET, Form
 from hourledger.operators.keyed import assign_ids
+from hourledger.operators.ordering import id_slice
 from hourledger.schemas import Table
 from hourledger.session import materialize, run_together
 from hourledger.sources.folder import Folder, conform
@@ -45,7 +47,9 @@ class Delivery:
     def read(self, table: Table) -> DataFrame:
         """A raw table, so that checks can run on a delivery before it is loaded."""
         offered = {form.table: rows for form, rows in self.by_form().items()}
-        return offered[table] if table in offered else self.work_log.sparkSession.createDataFrame([], table.ddl)
+        if table not in offered:
+            return self.work_log.sparkSession.createDataFrame([], table.ddl)
+        return conform(offered[table], table)
 
     @classmethod
     def from_tables(cls, source: Folder, run_date: date) -> "Delivery":
@@ -58,18 +62,26 @@ class Delivery:
         return cls(*run_together(source.spark, *(partial(offered, form) for form in FORMS)))
 
     @classmethod
-    def from_workbooks(cls, files: DataFrame, run_date: date) -> "Delivery":
-        """From the files of one drop folder. A list that cannot be read counts as not handed in."""
-        workbooks = Workbooks.decode(files)
-
-        def as_snapshot(form: Form) -> DataFrame | None:
-            lists = workbooks.newest_files(form).count()
-            if lists > 1:
-                raise ValueError(f"A delivery comes from one folder, but {lists} hold a {form.kind} file.")
-            lines = workbooks.current_lines(form).withColumnRenamed("source_row", form.table.id_column)
-            return conform(lines.withColumn("snapshot_date", F.lit(run_date)), form.table) if lists else None
-
-        lines = workbooks.lines(TIMESHEET).withColumnRenamed("file_name", "source_file")
-        log = assign_ids(lines, "log_id", 0, ["file_id", "source_row"]).withColumn("received_on", F.lit(run_date))
-        log = materialize(conform(log, TIMESHEET.table))
-        return cls(log, as_snapshot(STAFF_LIST), as_snapshot(RATE_CARD), workbooks.failures())
+    def from_workbooks(
+        cls, workbooks: Workbooks, run_date: date, lists: Callable[[Form], DataFrame] | None = None
+    ) -> "Delivery":
+        """From the files of one or more drop folders, whose lists together make up the firm's.
+
+        ``lists`` gives the lines of all folders' lists; by default those of the newest readable files. If no folder
+        has a readable one, the list counts as not handed in. Its lines count in the order of file and row.
+        """
+
+        def offered(form: Form) -> DataFrame | None:
+            if form is TIMESHEET:
+                lines = assign_ids(workbooks.latest_lines(form), "log_id", 0, ["file_id", "source_row"])
+                added = {"source_file": F.concat_ws("/", "folder", "file_name"), "received_on": F.lit(run_date)}
+                return materialize(conform(lines.withColumns(added), form.table))
+            if workbooks.newest_files(form).isEmpty():
+                return None
+            key, place = list(form.headers)[:1], ["file_id", "source_row"]
+            lines = (lists or workbooks.current_lines)(form).withColumn("snapshot_date", F.lit(run_date))
+            lines = assign_ids(lines, form.table.id_column, 0, key, ["file_id", id_slice("source_row")], place)
+            return materialize(conform(lines, form.table, "folder", *place))
+
+        spark = workbooks.records.sparkSession
+        return cls(*run_together(spark, *(partial(offered, form) for form in FORMS)), workbooks.failures())

@@ -1,6 +1,7 @@
 """Small control files on whichever file system Hadoop is configured for."""
 
 import uuid
+from bisect import bisect_left
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import SparkSession
 
 def file_system_of(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's ``FileSystem`` and ``Path`` for a path."""
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
 
 
@@ -18,12 +19,33 @@ def qualify(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(target).toString()
 
 
-def list_matches(spark: SparkSession, pattern: str, last: int | None = None) -> list[str]:
-    """The paths that match a glob, in order of their names; with ``last``, only so many from the end."""
+def list_matches(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob, in order of their names."""
     file_system, target = file_system_of(spark, pattern)
-    found = file_system.globStatus(target) or []
-    start = 0 if last is None else max(len(found) - last, 0)
-    return [found[index].getPath().toString() for index in range(start, len(found))]
+    return [status.getPath().toString() for status in file_system.globStatus(target) or []]
+
+
+def last_in_series(spark: SparkSession, folder: str, name: str) -> int:
+    """How many files there are of a series that is named ``name.format(n)`` from 1 on, found without listing them."""
+    file_system, target = file_system_of(spark, folder)
+
+    def is_missing(number: int) -> bool:
+        return not file_system.exists(target.suffix("/" + name.format(number)))
+
+    beyond = 1
+    while not is_missing(beyond):
+        beyond *= 2
+    return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+
+
+def holds_rows(spark: SparkSession, folder: str) -> bool:
+    """Whether Spark has written any row to a Parquet folder. It takes no job, and at most one footer."""
+    file_system, pattern = file_system_of(spark, f"{folder}/part-*")
+    parts = file_system.globStatus(pattern)
+    if len(parts) != 1:  # only the first task writes a file without rows
+        return len(parts) > 1
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    return not reader.readFooter(spark._jsc.hadoopConfiguration(), parts[0]).getBlocks().isEmpty()
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -1,7 +1,7 @@
 """Pulls the raw cells of a form out of one xlsx or ods file.
 
-This is the only Python that runs on executors. It imports nothing else from the package, so that it can travel
-with the task. Cells stay as stored, a kind and a text; Spark gives them their types.
+This runs on executors. It imports nothing else from the package, so that it can travel with the task.
+Cells stay as stored, a kind and a text; Spark gives them their types.
 """
 
 import io
@@ -15,13 +15,13 @@ from zipfile import ZipFile
 TEXT, NUMBER, ISO_DATE, DAYS_1900, DAYS_1904, OTHER = "text", "number", "iso", "1900", "1904", "other"
 
 Cell = tuple[str, str]
-Line = tuple[int, int, dict[int, Cell]]  # first line number, number of equal lines, filled cells by column
+Run = tuple[range, Cell]  # the columns that hold one cell
+Line = tuple[int, int, list[Run]]  # first line number, number of equal lines, filled cells
 
-_MAX_COLUMNS = 16_384
-_MAX_LINES = 1 << 24
+_LAST_INT = (1 << 31) - 1
 _BUILT_IN_DATE_FORMATS = {*range(14, 18), 22, *range(27, 32), 36, *range(50, 59)}
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
-_ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
+_ESCAPED_CHARACTER = re.compile(r"_x([0-9A-Fa-f]{4})_")
 _OFFICE, _TABLE, _TEXT = (
     f"{{urn:oasis:names:tc:opendocument:xmlns:{name}:1.0}}" for name in ("office", "table", "text")
 )
@@ -39,17 +39,17 @@ def read_form(content: bytes, headers: Sequence[str]) -> list[tuple[int, int, li
             raise ValueError(f"the part {damaged} is damaged")
         is_ods = "content.xml" in archive.namelist()
         lines = [line for line in (_ods_lines if is_ods else _xlsx_lines)(archive) if line[2]]
-    if any(number < 1 or number + copies - 1 > _MAX_LINES for number, copies, _ in lines):
-        raise ValueError("a line lies outside the sheet")
-    first_row = next((cells for number, _, cells in lines if number == 1), {})
-    leftmost = {cell: column for column, cell in sorted(first_row.items(), reverse=True)}
+    if any(number < 1 or number + copies - 1 > _LAST_INT for number, copies, _ in lines):
+        raise ValueError("a line number is not a positive 32-bit integer")
+    first_row = next((cells for number, _, cells in lines if number == 1), [])
+    leftmost = {cell: columns.start for columns, cell in sorted(first_row, key=lambda run: -run[0].start)}
     if missing := [header for header in headers if (TEXT, header) not in leftmost]:
         raise MissingHeader(f"row 1 lacks {', '.join(missing)}")
-    form = []
+    wanted, form = [leftmost[TEXT, header] for header in headers], []
     for number, copies, cells in lines:
         if number == 1:
             number, copies = 2, copies - 1
-        picked = [cells.get(leftmost[TEXT, header]) for header in headers]
+        picked = [next((cell for columns, cell in cells if column in columns), None) for column in wanted]
         if copies > 0 and any(picked):
             form.append((number, copies, picked))
     return form
@@ -72,9 +72,11 @@ def _xlsx_lines(archive: ZipFile) -> Iterator[Line]:
             return TEXT, "".join(_xlsx_text(item) for item in cell.findall(f"{namespace}is"))
         if cell_type == "s":
             return TEXT, value and strings[int(value)]
+        if cell_type == "str":
+            return TEXT, _unescaped(value)
         if cell_type == "n" and int(cell.get("s", 0)) in date_styles:
             return DAYS_1904 if from_1904 else DAYS_1900, value
-        return {"n": NUMBER, "str": TEXT, "d": ISO_DATE}.get(cell_type, OTHER), value
+        return {"n": NUMBER, "d": ISO_DATE}.get(cell_type, OTHER), value
 
     number = 0
     for _, row in iterparse(archive.open(parts[first_tab])):
@@ -83,12 +85,12 @@ def _xlsx_lines(archive: ZipFile) -> Iterator[Line]:
         namespace = row.tag.removesuffix("row")
         number = int(row.get("r", number + 1))
         column = 0
-        cells = {}
+        cells = []
         for cell in row.findall(f"{namespace}c"):
             column = _column_number(cell.get("r", "")) or column + 1
             kind, value = read_cell(cell, namespace)
             if value:
-                cells[column] = kind, value
+                cells.append((range(column, column + 1), (kind, value)))
         yield number, 1, cells
         row.clear()
 
@@ -106,8 +108,13 @@ def _related_parts(archive: ZipFile, owner: str) -> dict[str, str]:
 def _xlsx_text(item: Element) -> str:
     """Plain or rich text, without phonetic hints."""
     runs = [run for part in item if not part.tag.endswith("}rPh") for run in part.iter()]
-    text = "".join(run.text or "" for run in runs if run.tag.endswith("}t"))
-    return _ESCAPED_CHARACTER.sub(lambda escape: chr(int(escape[1], 16)), text)
+    return _unescaped(*(run.text or "" for run in runs if run.tag.endswith("}t")))
+
+
+def _unescaped(*runs: str) -> str:
+    """The text of some runs, in which ``_xHHHH_`` stands for a UTF-16 code unit."""
+    text = "".join(_ESCAPED_CHARACTER.sub(lambda escape: chr(int(escape[1], 16)), run) for run in runs)
+    return text.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace")
 
 
 def _date_styles(styles: Element) -> set[int]:
@@ -137,12 +144,12 @@ def _ods_lines(archive: ZipFile) -> Iterator[Line]:
         if not tabs_read:
             copies = int(node.get(f"{_TABLE}number-rows-repeated", 1))
             column = 0
-            cells = {}
+            cells = []
             for cell in node:
-                end = min(column + int(cell.get(f"{_TABLE}number-columns-repeated", 1)), _MAX_COLUMNS)
+                end = column + int(cell.get(f"{_TABLE}number-columns-repeated", 1))
                 kind, value = _ods_cell(cell)
                 if value:
-                    cells.update(dict.fromkeys(range(column, end), (kind, value)))
+                    cells.append((range(column, end), (kind, value)))
                 column = end
             yield number, copies, cells
             number += copies

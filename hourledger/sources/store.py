@@ -7,7 +7,8 @@ therefore invisible, and can simply be run again. There may be one writer at a t
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from itertools import chain
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,9 @@ from hourledger.session import scratch_dir
 from hourledger.sources import files
 from hourledger.sources.folder import conform
 
+_COMMIT_NAME = "{:010d}.json"
+_NULL_PART = "__HIVE_DEFAULT_PARTITION__"  # Spark's folder name for null
+
 
 class Store:
     """The tables at ``location`` as last published, together with this object's own unpublished changes."""
@@ -25,9 +29,8 @@ class Store:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = files.qualify(spark, location)
-        newest = files.list_matches(spark, f"{self.location}/_commits/*.json", last=1)
-        commit = json.loads(files.read_text(spark, newest[0])) if newest else {}
-        self.version: int = commit.get("version", 0)
+        self.version = files.last_in_series(spark, f"{self.location}/_commits", _COMMIT_NAME)
+        commit = json.loads(files.read_text(spark, self._commit_path(self.version))) if self.version else {}
         self.notes: dict = commit.get("notes", {})  # small values that are published with the tables
         self._published: dict[str, dict] = commit.get("tables", {})
         self._current = dict(self._published)
@@ -52,6 +55,10 @@ class Store:
         entry = (self._published if published else self._current).get(table.path, {})
         return [name if ":" in name else f"{self.location}/{name}" for name in entry.get("folders", [])]
 
+    def folders_holding(self, table: Table, parts: Collection[str]) -> list[str]:
+        """The folders that can hold rows of some values of ``split_by``: their own, and those that are not split."""
+        return [folder for folder in self.folders(table) if part_of(folder) in (None, *parts)]
+
     def schema_of(self, table: Table) -> str:
         return table.ddl or self._current[table.path]["ddl"]
 
@@ -66,12 +73,12 @@ class Store:
         return reader.parquet(*folders)
 
     def append(self, table: Table, rows: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
-        """Add rows and return them as written. ``extra`` columns are saved beside the table's own."""
-        return self._write(table, conform(rows, table, *extra), self.folders(table))
+        """Add rows, if there are any, and return them as written. ``extra`` columns are saved beside the table's."""
+        return self._write(table, rows, self.folders(table), extra)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table and return them as written. They may derive from the table itself."""
-        return self._write(table, conform(rows, table), [])
+        return self._write(table, rows, [])
 
     def link(self, table: Table, folders: Sequence[str], ddl: str | None = None) -> None:
         """Make existing Parquet folders the whole table, without copying them."""
@@ -88,8 +95,7 @@ class Store:
     def publish(self) -> None:
         """Show all changes to readers at once. Raises ``FileExistsError`` if another writer came first."""
         commit = {"version": self.version + 1, "notes": self.notes, "tables": self._current}
-        path = f"{self.location}/_commits/{commit['version']:010d}.json"
-        files.create_text(self.spark, path, json.dumps(commit, indent=1))
+        files.create_text(self.spark, self._commit_path(self.version + 1), json.dumps(commit, indent=1))
         self.version = commit["version"]
         self._published = dict(self._current)
 
@@ -98,13 +104,31 @@ class Store:
         in_use = {folder for table in self.tables() for folder in self.folders(table, published=True)}
         written = files.list_matches(self.spark, f"{self.location}/*/*/{'[0-9]' * 10}-*")
         past = [folder for folder in written if int(folder.rpartition("/")[2].partition("-")[0]) <= self.version]
-        return [folder for folder in past if folder not in in_use]
+        in_part = {folder.rpartition("/")[0] for folder in in_use}
+        past = [files.list_matches(self.spark, f"{folder}/*=*") if folder in in_part else [folder] for folder in past]
+        return [folder for folder in chain(*past) if folder not in in_use]
+
+    def _commit_path(self, version: int) -> str:
+        return f"{self.location}/_commits/{_COMMIT_NAME.format(version)}"
 
-    def _write(self, table: Table, rows: DataFrame, kept: list[str]) -> DataFrame:
+    def _write(self, table: Table, rows: DataFrame, kept: list[str], extra: Sequence[str] = ()) -> DataFrame:
         folder = f"{self.location}/{table.path}/{self.version + 1:010d}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(folder, partitionBy=list(table.partition_by) or None)
-        self.link(table, [*kept, folder], table.ddl or rows.schema.toDDL())
-        return self.spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
+        split = [table.split_by] if table.split_by and table.split_by in rows.columns else []
+        rows = conform(rows, table, *extra, *split)
+        rows.write.parquet(folder, partitionBy=[*table.partition_by, *split] or None)
+        if split:
+            added = files.list_matches(self.spark, f"{folder}/*=*")
+        else:
+            added = [folder] if table.partition_by or files.holds_rows(self.spark, folder) else []
+        self.link(table, [*kept, *added], table.ddl or rows.schema.toDDL())
+        written = self.spark.read.schema(rows.schema).parquet(folder)
+        return written.select([name for name in rows.columns if name not in split])
+
+
+def part_of(folder: str) -> str | None:
+    """The value of ``split_by`` that all rows in a folder of a table have, if they are known to share one."""
+    value = folder.rpartition("/")[2].partition("=")[2]
+    return None if value in ("", _NULL_PART) else value
 
 
 def publish_table(table: Table, rows: DataFrame, location: str | None = None) -> DataFrame:

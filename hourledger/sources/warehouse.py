@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from hourledger.operators.changes import as_inserts, diff_rows
 from hourledger.operators.keyed import assign_ids, union_all
 from hourledger.schemas import FOREIGN_KEYS, WAREHOUSE_TABLES, Table
-from hourledger.session import run_together
+from hourledger.session import materialize, run_together
 from hourledger.sources.folder import Folder, Tables, TableSource
 from hourledger.sources.store import Store
 
@@ -42,36 +42,69 @@ class Warehouse(Store):
         warehouse.publish()
         return warehouse
 
+    @property
+    def mart_is_whole(self) -> bool:
+        """Whether the mart is known to sum up all facts. After tables were taken over, it has to be rebuilt first."""
+        return self.notes.get("mart_is_whole", False)
+
+    @mart_is_whole.setter
+    def mart_is_whole(self, is_whole: bool) -> None:
+        self.notes["mart_is_whole"] = is_whole
+
     def last_id(self, table: Table) -> int:
-        """The id above which the next write to a table must number its rows.
+        """The id above which the next write to a table must number its rows."""
+        self.note_last_ids([table])
+        return self.notes["last_ids"][table.path]
 
-        The first call also looks at the tables that point to this one, lest a new row take the id that an orphan
-        points to. The result is kept with the tables, so later calls read only the newest folder.
+    def note_last_ids(self, tables: Sequence[Table]) -> None:
+        """Bring the greatest ids of some tables up to date, in one job.
+
+        The first call also looks at the tables that point to each one, lest a new row take the id that an orphan
+        points to. The ids are kept with the tables, so later calls read only the folders written since, if any.
         """
-        known = self.notes.setdefault("last_ids", {})
-        if table.path in known:
-            holders = [self.read(table, self.folders(table)[-1:])]
-        else:
-            children = [child for child, parents in FOREIGN_KEYS.items() if table in parents]
-            holders = [self.read(holder) for holder in (table, *children)]
-        ids = union_all(holder.select(table.id_column) for holder in holders)
-        known[table.path] = max(ids.agg(F.max(table.id_column)).first()[0] or 0, known.get(table.path, 0))
-        return known[table.path]
+        known, read_until = self.notes.setdefault("last_ids", {}), self.notes.setdefault("ids_read_until", {})
+        ids = []
+        for table in tables:
+            holders = {table: self.folders_after(table, read_until.get(table.path))}
+            if table.path not in known:
+                holders |= {child: self.folders(child) for child, parents in FOREIGN_KEYS.items() if table in parents}
+            own = f"'{table.path}' AS path", f"{table.id_column} AS id"
+            ids += [self.read(holder, folders).selectExpr(*own) for holder, folders in holders.items() if folders]
+        found = dict(union_all(ids).groupBy("path").agg(F.max("id")).collect()) if ids else {}
+        for table in tables:
+            known[table.path] = max(found.get(table.path) or 0, known.get(table.path, 0))
+            read_until[table.path] = next(reversed(self.folders(table)), None)
+
+    def folders_after(self, table: Table, last_seen: str | None) -> list[str]:
+        """The folders that were added after ``last_seen``; all of them if that is no part of the table any more."""
+        folders = self.folders(table)
+        return folders[folders.index(last_seen) + 1 :] if last_seen in folders else folders
 
     def insert(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Append rows under fresh ids, which follow from their unique ``keys``, and return them as written."""
         return self.append(table, assign_ids(rows, table.id_column, self.last_id(table), keys))
 
-    def pending_changes(self, table: Table) -> DataFrame:
-        """The change feed from the published table to its present state.
+    def pending_folders(self, table: Table) -> tuple[list[str], list[str]]:
+        """The folders that the table has lost since it was published, and those that it has gained."""
+        before, after = self.folders(table, published=True), self.folders(table)
+        common = set(before) & set(after)
+        return [name for name in before if name not in common], [name for name in after if name not in common]
+
+    def pending_changes(self, tables: Sequence[Table]) -> dict[Table, DataFrame]:
+        """The change feed from the published to the present state, for each of the tables that has been written to.
 
-        If rows were only appended, the rest of the table is not read.
+        Only folders that differ are read. Where rows have to be compared, that is done once.
         """
-        before = self.folders(table, published=True)
-        after = self.folders(table)
-        if after[: len(before)] == before:
-            return as_inserts(self.read(table, after[len(before) :]), [table.id_column])
-        return diff_rows(self.read(table, before), self.read(table, after), [table.id_column], table.columns)
+
+        def feed(table: Table) -> DataFrame:
+            lost, gained = self.pending_folders(table)
+            if not lost:
+                return as_inserts(self.read(table, gained), [table.id_column])
+            states = self.read(table, lost), self.read(table, gained)
+            return materialize(diff_rows(*states, [table.id_column], table.columns))
+
+        changed = [table for table in tables if any(self.pending_folders(table))]
+        return dict(zip(changed, run_together(self.spark, *(partial(feed, table) for table in changed))))
 
 
 @dataclass(frozen=True)
@@ -88,6 +121,12 @@ class Layered:
         return source.read(table)
 
 
+def warehouse_of(source: TableSource) -> Warehouse | None:
+    """The warehouse whose tables ``source`` gives, if it is not a plain folder of them."""
+    stored = source.stored if isinstance(source, Layered) else source
+    return stored if isinstance(stored, Warehouse) else None
+
+
 def open_tables(spark: SparkSession, tables: Tables) -> TableSource:
     """For a location, the warehouse there if there is one, else the folder of tables. A source stands for itself."""
     if not isinstance(tables, str | PathLike):

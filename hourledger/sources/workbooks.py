@@ -6,7 +6,7 @@ where they are read, each on its own, so a bad file costs nothing but its line i
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -16,10 +16,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hourledger.forms import FORMS, RATE_CARD, STAFF_LIST, TIMESHEET, Form
-from hourledger.functions.dates import parse_iso_date
+from hourledger.functions.dates import parse_iso_date, wall_clock
 from hourledger.functions.values import number_to_text
 from hourledger.operators.joins import lookup_join
-from hourledger.operators.keyed import latest_per_key
+from hourledger.operators.keyed import latest_per_key, union_all
 from hourledger.schemas import Table
 from hourledger.session import materialize
 from hourledger.sources import sheet_cells
@@ -49,10 +49,17 @@ _RECORDS = (
     "first_row int, copies int, cells array<struct<kind: string, value: string>>"
 )
 _RECORDS_PER_BATCH = 10_000
+# A line that is stored once with a huge repeat count is spelt out in steps of this many.
+_LINES_PER_STEP = 1 << 16
 
 
-def list_drop_folders(spark: SparkSession, pattern: str) -> DataFrame:
-    """The files directly in a folder, or in each folder that a glob matches. Files in subfolders are not read."""
+def list_drop_folders(spark: SparkSession, *patterns: str) -> DataFrame:
+    """The files directly in some folders, each named by a path or a glob. Files in subfolders are not read."""
+    files = union_all(_files_in(spark, pattern) for pattern in patterns)
+    return files if len(patterns) == 1 else files.dropDuplicates(["file_id"])
+
+
+def _files_in(spark: SparkSession, pattern: str) -> DataFrame:
     tree = spark.read.load(pattern, **_WHOLE_FILES)
     found = _directly_in(pattern, tree.withColumn("path", F.col("_metadata.file_path")))
     # Spark lists files of zero bytes but yields no row for them, and they have to show up as unreadable.
@@ -122,14 +129,25 @@ class Workbooks:
 
     def lines(self, form: Form) -> DataFrame:
         """The typed lines of every readable file of a form. A cell that does not convert is null."""
-        last_row = F.col("first_row") + F.col("copies") - 1
         typed = [
             _CONVERSIONS[form.table.types[column]](F.col("cells")[index]).alias(column)
             for index, column in enumerate(form.headers)
         ]
-        source_row = F.explode(F.sequence("first_row", last_row)).alias("source_row")
         runs = self.records.filter((F.col("kind") == form.kind) & F.col("status").isNull())
-        return runs.select("file_id", source_row, "folder", "file_name", *typed)
+        steps = runs.withColumn("done", F.explode(F.sequence(F.lit(0), F.col("copies") - 1, F.lit(_LINES_PER_STEP))))
+        first, count = F.col("first_row") + F.col("done"), F.least(F.expr("copies - done"), F.lit(_LINES_PER_STEP))
+        source_row = F.explode(F.sequence(first, first + (count - 1))).alias("source_row")
+        return steps.select("file_id", source_row, "folder", "file_name", *typed)
+
+    def saved_before(self, moment: datetime) -> "Workbooks":
+        """The files as they stood at an earlier time."""
+        return Workbooks(self.records.filter(F.col("modified_at") < wall_clock(moment)))
+
+    def latest_lines(self, form: Form) -> DataFrame:
+        """The lines of each file as it was last saved. If that cannot be read, the file gives nothing."""
+        files = self.report().filter(F.col("kind") == form.kind)
+        latest = latest_per_key(files, ["folder", "file_name"], ["modified_at", "file_id"])
+        return lookup_join(self.lines(form), latest.select("file_id"), ["file_id"])
 
     def newest_files(self, form: Form) -> DataFrame:
         """Per folder, the last saved file of a form that can be read, even if it has only headers."""

@@ -3,19 +3,30 @@
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourledger.operators.joins import lookup_join, narrowed_to
 from hourledger.schemas import DATES, EMPLOYEES, FACTS, STANDARD_POINTS, TOPICS, WORKS_INFO
 from hourledger.sources.folder import Tables, TableSource
-from hourledger.sources.warehouse import open_tables
+from hourledger.sources.warehouse import open_tables, warehouse_of
 
 EMPLOYEE = ("service_number", "employee_name", "position_name")
 
 _GROWING_DIMENSIONS = (EMPLOYEES.id_column, TOPICS.id_column, WORKS_INFO.id_column)
 
 
+def work_month(day: str) -> Column:
+    """The name of the folder in which a warehouse keeps the facts of a day."""
+    return F.date_format(day, "yyyy-MM")
+
+
+def by_work_month(facts: DataFrame, dates: DataFrame) -> DataFrame:
+    """Facts arranged to be stored with one folder for each month, in files of a good size."""
+    months = F.broadcast(dates.select("date_id", work_month("calendar_date").alias(FACTS.split_by)))
+    return facts.join(months, "date_id", "left").hint("rebalance", FACTS.split_by)
+
+
 class Star:
     """The facts of ``source``, or only the given ones, with their dimensions.
 
@@ -26,6 +37,7 @@ class Star:
     def __init__(self, source: TableSource, facts: DataFrame | None = None):
         self.source = source
         self.facts = source.read(FACTS) if facts is None else facts
+        self._warehouse = warehouse_of(source) if facts is None else None
 
     @classmethod
     def at(cls, spark: SparkSession, tables: Tables) -> "Star":
@@ -62,11 +74,15 @@ class Star:
     def between(self, first_day: date, end: date) -> "Star":
         """The facts from ``first_day`` up to, but not including, ``end``.
 
-        The period's ids, one per day, become a filter on the scan, which then skips the files of other periods.
+        Of a warehouse only the folders of these months are listed. The period's ids, one per day, become a filter
+        on the scan.
         """
         day = F.col("calendar_date")
-        days = self.dates.filter((day >= first_day) & (day < end)).select("date_id").collect()
-        return Star(self.source, self.facts.filter(F.col("date_id").isin([row.date_id for row in days])))
+        days = self.dates.filter((day >= first_day) & (day < end))
+        months, facts = dict(days.select("date_id", work_month("calendar_date")).collect()), self.facts
+        if self._warehouse:
+            facts = self._warehouse.read(FACTS, self._warehouse.folders_holding(FACTS, months.values()))
+        return Star(self.source, facts.filter(F.col("date_id").isin(list(months))))
 
     def joined(self, *dimensions: DataFrame, how: str = "inner") -> DataFrame:
         """Each fact with the columns of ``dimensions``, which are looked up by their first column, the id."""
@@ -75,7 +91,7 @@ class Star:
             key = dimension.columns[:1]
             if key[0] in _GROWING_DIMENSIONS:
                 wanted = narrowed_to(dimension, self.facts, key)
-                rows = lookup_join(rows, wanted, key, how, row_id="fact_id", probe=self.facts)
+                rows = lookup_join(rows, wanted, key, how, salt_by=["fact_id"], probe=self.facts)
             else:
                 rows = rows.join(dimension, key, how)
         return rows

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hourledger.schemas import AUDIT_LOG, RATE_SNAPSHOTS, STAFF_SNAPSHOTS, WORK_LOG, WORKBOOKS, Table
-from hourledger.session import estimated_bytes, run_together, scratch_dir
+from hourledger.session import STATE_ON_DISK, estimated_bytes, run_together, scratch_dir, set_unless_chosen
 from hourledger.sources.folder import Folder
 from hourledger.sources.store import Store
 
@@ -58,9 +58,9 @@ def backfill(job: Callable[..., DataStreamWriter], source: Folder, *tables: Tabl
 
 
 def _start(spark: SparkSession, writer: DataStreamWriter, input_bytes: int) -> StreamingQuery:
-    """Start a stream with no more partitions than its input calls for.
+    """Start a stream with no more partitions than its input calls for, and its state on disk unless told otherwise.
 
-    A stream keeps the number that the session had at its start. Spark never merges partitions that hold state,
+    A stream keeps the settings that the session had at its start. Spark never merges partitions that hold state,
     and each of them writes its own files in every batch.
     """
     setting = "spark.sql.shuffle.partitions"
@@ -68,7 +68,10 @@ def _start(spark: SparkSession, writer: DataStreamWriter, input_bytes: int) -> S
     with _starting:
         usual = spark.conf.get(setting)
         spark.conf.set(setting, min(int(usual), enough))
+        added = set_unless_chosen(spark, STATE_ON_DISK)
         try:
             return writer.start()
         finally:
             spark.conf.set(setting, usual)
+            for name in added:
+                spark.conf.unset(name)

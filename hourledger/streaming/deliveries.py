@@ -44,16 +44,24 @@ def pass_entries_once(lines: DataFrame, location: str) -> DataStreamWriter:
     """Append each entry to ``DISTINCT_ENTRIES`` when it is first seen, however much later its copies come.
 
     This is an aggregation, not ``dropDuplicates``, so that copies collapse before the shuffle. Within a stream
-    ``current_timestamp`` names the batch: an entry is new if it was first and last seen in the same one.
+    ``current_timestamp`` names the batch: an entry is new if it was first and last seen in the same one. Should the
+    clock stand still or go back, that batch is checked against the entries already passed on.
     """
     entries = (
-        lines.withColumn("batch", F.current_timestamp())
+        lines.withColumn("batch", F.unix_micros(F.current_timestamp()))
         .groupBy(*ENTRY)
-        .agg(F.min("log_id").alias("log_id"), (F.min("batch") == F.max("batch")).alias("is_new"))
+        .agg(F.min("log_id").alias("log_id"), F.min("batch").alias("first_seen"), F.max("batch").alias("last_seen"))
     )
 
     def append_new(store: Store, seen: DataFrame) -> None:
-        append_batch(store, DISTINCT_ENTRIES, seen.filter("is_new").select("log_id", *ENTRY))
+        new = materialize(seen.filter("first_seen = last_seen"))
+        earliest, latest = new.agg(F.min("first_seen"), F.max("first_seen")).first()
+        passed_until = store.notes.get("passed_until", 0)
+        if earliest is not None and earliest <= passed_until:
+            passed = store.read(DISTINCT_ENTRIES).select(F.struct(*ENTRY).alias("entry"))
+            new = new.join(passed, F.struct(*ENTRY) == F.col("entry"), "left_anti")
+        store.notes["passed_until"] = max(passed_until, latest or 0)
+        append_batch(store, DISTINCT_ENTRIES, new.select("log_id", *ENTRY))
 
     return into_store(entries, location, append_new)
 

@@ -41,10 +41,14 @@ def append_batch(store: Store, table: Table, rows: DataFrame) -> None:
     """Append to a table that gains rows with every batch.
 
     Folders merge like the digits of a counter that carries, so their number and the times that a row is
-    rewritten both grow with the logarithm of the batches.
+    rewritten both grow with the logarithm of the batches that had rows.
     """
+    before = store.folders(table)
     store.append(table, rows)
-    batches = store.version + 1
+    if store.folders(table) == before:
+        return
+    counters = store.notes.setdefault("batches_with_rows", {})
+    batches = counters[table.path] = counters.get(table.path, 0) + 1
     carried = 1
     while batches % MAX_FOLDERS == 0:
         batches //= MAX_FOLDERS

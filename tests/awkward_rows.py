@@ -81,6 +81,10 @@ def awkward_rows(seed: int) -> dict[str, list[tuple]]:
     def list_line(keys: list, first: tuple, second: tuple) -> tuple:
         return pick(LIST_DAYS), pick([*keys, "new"], BLANKS), pick(*first), pick(*second), pick(NEW_DAYS, BAD_DAYS)
 
+    def mart_row() -> tuple:
+        texts = [pick(pool[:3], [*BLANKS, "😀" * 11, "я" * 51]) for pool in (NUMBERS, NAMES, POSITIONS, TOPICS)]
+        return *texts, pick([2024], [None, 1999, 2000]), pick([9, 10, 12], [None, 0, 13]), pick(AMOUNTS, BAD_AMOUNTS)
+
     employees = [(pick(NUMBERS, ["", "NaN"]), pick(NAMES, [""]), pick(POSITIONS), *interval()) for _ in range(45)]
     starts = [day("2023-06-01") + timedelta(5 * step) for step in range(130)]
     employees += [("long", "Бо", pick(POSITIONS), start, start + timedelta(pick([5], [0, 3, 70]))) for start in starts]
@@ -112,6 +116,8 @@ def awkward_rows(seed: int) -> dict[str, list[tuple]]:
         "fct_works": facts + facts[1:20],
         "load_info": [*state, ("other_works_last_dates", '{"7": "2030-01-01"}')],
         "audit_log": [audit_entry() for _ in range(120)],
+        "stored_mart_recent": [mart_row() for _ in range(200)],
+        "stored_mart_history": [mart_row() for _ in range(100)],
     }
 
 

@@ -12,9 +12,18 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from hourledger.forms import Form
-from hourledger.schemas import DETAIL_TABLES, RATE_SNAPSHOTS, STAFF_SNAPSHOTS, WORK_LOG, WORKBOOKS, Table
-
-ALL_TABLES = (WORK_LOG, STAFF_SNAPSHOTS, RATE_SNAPSHOTS, WORKBOOKS, *DETAIL_TABLES)
+from hourledger.schemas import (
+    DETAIL_TABLES,
+    DROP_FILES,
+    RATE_SNAPSHOTS,
+    STAFF_SNAPSHOTS,
+    STORED_TIERS,
+    WORK_LOG,
+    WORKBOOKS,
+    Table,
+)
+
+ALL_TABLES = (WORK_LOG, STAFF_SNAPSHOTS, RATE_SNAPSHOTS, WORKBOOKS, DROP_FILES, *DETAIL_TABLES, *STORED_TIERS.values())
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),

@@ -3,6 +3,7 @@
 import math
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
+from itertools import islice, product
 from pathlib import Path
 
 import numpy as np
@@ -12,8 +13,10 @@ import pytest
 from hourledger.analytics import estimates, people, rate_card
 from hourledger.analytics.equivalent_sql import EXACT_ACTIVE_STAFF
 from hourledger.analytics.forecast import forecast_topic_hours
-from hourledger.schemas import EMPLOYEES, FACTS, Table
+from hourledger.schemas import EMPLOYEES, FACTS, STAR_TABLES, Table
+from hourledger.sources.folder import Folder
 from hourledger.sources.store import Store
+from hourledger.sources.warehouse import Warehouse
 from tests.building import ALL_TABLES, arrow_table, day, write_tables
 from tests.comparing import assert_same_rows, rows_of, run_sql
 
@@ -46,6 +49,14 @@ def test_staff_estimates_stay_close_when_the_sketches_are_extended(spark, large_
         assert found[group][0] == entries and abs(found[group][1] - employees) <= 0.03 * employees
 
 
+def test_sketches_are_built_anew_after_their_facts_were_rewritten(spark, awkward_dir, tmp_path):
+    warehouse = Warehouse.cloned_from(Folder(spark, awkward_dir), STAR_TABLES)
+    assert estimates.approx_active_staff(spark, warehouse.location, str(tmp_path)).count() > 0
+    warehouse.clear(FACTS)
+    warehouse.publish()
+    assert estimates.approx_active_staff(spark, warehouse.location, str(tmp_path)).isEmpty()
+
+
 def test_small_staffs_are_counted_exactly_even_with_odd_numbers(spark, awkward_dir):
     found = estimates.approx_active_staff(spark, awkward_dir)
     assert_same_rows(found.collect(), run_sql(EXACT_ACTIVE_STAFF, awkward_dir))
@@ -92,6 +103,13 @@ def test_suggestions_depend_on_the_whole_text_but_not_on_its_case(spark, tmp_pat
     assert found[0][3] == found[1][3]
 
 
+def test_a_rare_word_decides_among_forty_thousand_commoner_ones(spark, tmp_path):
+    common = " ".join(map("".join, islice(product("абвгдежзиклмнопр", repeat=4), 40_000)))
+    training = [("2025-05-01", "1.1", common)] * 3 + [("2025-05-01", "1.10", "редкость")] * 2
+    found = rate_card.suggest_standard_point(spark, piecework(tmp_path, [*training, ("2025-06-01", None, "редкость")]))
+    assert rows_of(found, "suggested_point") == [("1.10",)]
+
+
 def test_without_examples_nothing_is_suggested(spark, tmp_path):
     data_dir = piecework(tmp_path, [("2025-06-01", "1.1", "чертёж")])
     assert rows_of(rate_card.suggest_standard_point(spark, data_dir)) == [(0, "1.1", None, None)]
@@ -103,6 +121,15 @@ def test_the_forecast_beats_repeating_the_last_month(spark, large_dir):
     assert forecast_error < 0.95 * baseline_error
 
 
+def test_a_steady_topic_is_forecast_at_its_level_whatever_its_size_or_one_slip(spark, tmp_path):
+    dates = [(month, day(f"2024-{month:02d}-05"), 2024, month, 5) for month in range(1, 10)]
+    hours = {1: [1000.0] * 9, 2: [8.0] * 8 + [80_000.0], 3: [50.0]}
+    facts = [(10 * topic + n, 1, topic, n, 1, own) for topic in hours for n, own in enumerate(hours[topic], 1)]
+    topics = [(1, "large"), (2, "slip"), (3, "stopped")]
+    found = forecast_topic_hours(spark, write_tables(tmp_path, dm_dates=dates, dm_topics=topics, fct_works=facts))
+    assert set(rows_of(found, "topic", "forecast_hours")) == {("large", 1000.0), ("slip", 8.0), ("stopped", 0.0)}
+
+
 def test_the_forecast_is_finite_and_blind_to_later_facts(spark, awkward_dir, tmp_path):
     booked = """SELECT topic_name, month_start,
                        coalesce(sum(standard_hours) FILTER (date_trunc('month', calendar_date) = month_start), 0),

@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 
 from hourledger.cli import main
 from hourledger.forms import RATE_CARD, TIMESHEET
-from hourledger.plans import backup, corrections, mart, publishing, setup, staging, state
-from hourledger.plans.dimensions import STAFF, merge_list
+from hourledger.plans import backup, corrections, mart, publishing, reconciling, setup, staging, state
+from hourledger.plans.dimensions import RATES, STAFF, merge_list
 from hourledger.plans.facts import REJECTED_WORK, advance_work_marks, load_work
 from hourledger.plans.refresh import Cancelled, RunOptions, refresh_from_tables
-from hourledger.quality.stored import ConstraintViolation, check_stored_rows, require_sound_changes
+from hourledger.quality.gate import ConstraintViolation, require_sound_changes
+from hourledger.quality.stored import check_stored_rows
 from hourledger.schemas import (
     AUDIT_LOG,
+    DATES,
     DETAIL_TABLES,
     EMPLOYEES,
     FACTS,
@@ -27,11 +29,12 @@ from hourledger.schemas import (
     STAFF_SNAPSHOTS,
     STAGED_RATES,
     STAGED_WORK_LOG,
+    STANDARD_POINTS,
     TOPICS,
     WORK_LOG,
 )
 from hourledger.sources.folder import Folder, SchemaMismatch
-from hourledger.sources.store import Store
+from hourledger.sources.store import Store, part_of
 from hourledger.sources.warehouse import Warehouse
 from tests.building import arrow_table, day, frame, write_tables
 from tests.comparing import rows_of
@@ -224,6 +227,65 @@ def test_new_rows_that_break_a_constraint_are_refused_but_old_ones_are_not(spark
     ]
 
 
+def test_an_old_fault_does_not_keep_its_row_from_being_closed_or_summed(spark, tmp_path):
+    faulty = {
+        "dm_standard_points": [(1, "п" * 21, 0.5, "drawing", HIRED, None)],
+        "dm_dates": [(1, day("1999-01-10"), 1999, 1, 10)],
+    }
+    warehouse = Warehouse.cloned_from(Folder(spark, write_tables(tmp_path, **TABLES | faulty)), DETAIL_TABLES)
+    merge_list(warehouse, RATES, frame(spark, RATE_SNAPSHOTS, []), RUN_DATE)
+    assert rows_of(mart.extend_mart(warehouse, RUN_DATE).rows, "year") == [(1999,)]
+    require_sound_changes(warehouse)
+    assert rows_of(warehouse.read(STANDARD_POINTS), "active_to") == [(RUN_DATE,)]
+
+
+def test_a_repeat_of_a_stored_key_and_a_bad_mart_row_are_refused(spark, warehouse, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    warehouse.append(TOPICS, frame(spark, TOPICS, TABLES["dm_topics"]))
+    warehouse.append(RECENT_MART, frame(spark, RECENT_MART, [("001", "Ann", "lead", "T1", 1999, 13, -5.0)]))
+    with pytest.raises(ConstraintViolation) as refusal:
+        require_sound_changes(warehouse)
+    assert [fault.rpartition(" (")[0] for fault in str(refusal.value).split("; ")] == [
+        "dm_topics.topic_id breaks unique",
+        "dm_topics.topic_name breaks unique",
+        *(f"{RECENT_MART.name}.{column} breaks range" for column in ("hours", "month", "year")),
+    ]
+
+
+def test_a_repair_replaces_only_the_groups_that_disagree(spark, tmp_path):
+    group, august = ("001", "Ann", "engineer", "T1"), day("2024-08-08")
+    recent = [(*group, 2025, 1, 100.0), (*group, 2025, 1, 1.0005), (*group, 2024, 12, 3.0), (*group, 2024, 13, 1.0)]
+    stored = {
+        "dm_dates": [*TABLES["dm_dates"], (2, august, 2024, 8, 8)],
+        "fct_works": [*TABLES["fct_works"], (4, 1, 1, 2, 1, 7.0), (5, 1, 1, 2, 1, 50.0)],
+        "load_info": [(1, state.MART_CURSOR, '{"last_id": 4}')],
+        "stored_mart_recent": [(n, *row) for n, row in enumerate(recent)],
+    }
+    data_dir, location = write_tables(tmp_path, **TABLES | stored), str(tmp_path / "copy")
+    found = reconciling.reconcile_mart(spark, data_dir, warehouse_dir=location)
+    assert rows_of(found, "month", "finding") == [(8, "only_in_facts"), (12, "only_in_mart")]
+    repaired = Warehouse.existing(spark, location)
+    tiers = [(1, "recent", 1.0005), (1, "recent", 100.0), (8, "history", 7.0)]
+    assert rows_of(mart.read_mart(repaired), "month", "tier", "hours") == tiers
+    assert rows_of(repaired.read(reconciling.INVALID_MART_ROWS), "mart_row_id") == [(3,)]
+    assert rows_of(repaired.read(LOAD_INFO)) == stored["load_info"] and reconciling.disagreements(repaired).isEmpty()
+
+
+def test_compacting_keeps_all_rows_and_a_restatement_rewrites_only_its_month(spark, warehouse):
+    warehouse.append(DATES, frame(spark, DATES, [(2, MAY, 2025, 5, 5)]))
+    warehouse.append(FACTS, frame(spark, FACTS, [(4, 1, 1, 2, 1, 2.0), (5, 1, 1, 404, 1, 2.0)]))
+    warehouse.publish()
+    before = contents(warehouse, [FACTS, DATES])
+    setup.compact(warehouse)
+    assert contents(warehouse, [FACTS, DATES]) == before and len(warehouse.folders(DATES)) == 1
+    january, may, undated = warehouse.folders(FACTS)
+    assert list(map(part_of, (january, may, undated))) == ["2025-01", "2025-05", None]
+    assert corrections.restate(warehouse).count() == 1
+    warehouse.publish()
+    assert may in warehouse.folders(FACTS) and warehouse.read(FACTS).count() == 5
+    assert {january, may} & set(warehouse.superseded_folders()) == {january}
+
+
 def test_stored_rows_that_break_a_rule_are_counted(spark, tmp_path):
     faulty = {"dm_dates": [(1, JANUARY, 2025, 1, 10), (2, MAY, 2000, 13, 5)], "dm_topics": [(7, None), (8, "")]}
     found = check_stored_rows(spark, write_tables(tmp_path, **TABLES | faulty)).filter("invalid_rows > 0")

@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from hourledger.operators.asof import SHORT_HISTORY, asof_join
 from hourledger.operators.changes import diff_rows
 from hourledger.operators.components import connected_components
-from hourledger.operators.joins import lookup_join, narrowed_to
+from hourledger.operators.joins import lookup_join, narrowed_to, without_matches
 from hourledger.operators.keyed import assign_ids, latest_per_key, upsert_by_key
 from hourledger.operators.ordering import id_slice, with_line_numbers, with_previous, with_rank
 from hourledger.operators.quantiles import exact_quantiles
 from hourledger.operators.scd2 import Versioning, covered_spans, merge_versions, with_version_numbers
-from hourledger.operators.similarity import edit_distance_join, one_edit_links, overlapping_sets
+from hourledger.operators.similarity import edit_distance_join, one_edit_links, overlapping_sets, pairs_by_member
 from hourledger.operators.summaries import count_rows, with_share
 from tests.building import day, frame
 from tests.comparing import assert_same_rows, rows_of
@@ -88,10 +88,24 @@ def test_lookup_join_spreads_a_hot_key_over_the_tasks(spark, configure):
     assert max(Counter(row.task for row in joined).values()) < 30_000 / 4
 
 
-def test_a_large_table_is_narrowed_only_by_few_rows(spark):
+def test_rows_that_differ_only_in_a_double_are_spread_by_it(spark, configure):
+    configure(SHUFFLE_EVERYTHING)
+    rows = spark.range(30_000).selectExpr("id div 29000 AS key", "id / 7 AS amount")
+    joined = lookup_join(rows, spark.range(2).toDF("key"), ["key"], salt_by=["amount"])
+    assert max(row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()) < 30_000 / 4
+
+
+def test_a_large_table_is_narrowed_by_few_rows_and_by_many(spark):
     table = spark.range(3_000_000)
     assert rows_of(narrowed_to(table, spark.range(5, 7), ["id"])) == [(5,), (6,)]
-    assert narrowed_to(table, spark.range(2_000_000), ["id"]) is table
+    narrowed = narrowed_to(table, spark.range(2_000_000), ["id"])
+    wanted, passed = narrowed.selectExpr("count_if(id < 2000000)", "count(*)").first()
+    assert wanted == 2_000_000 and passed < 2_005_000
+
+
+def test_an_anti_join_stays_exact_when_its_filter_overflows(spark, configure):
+    configure({**SHUFFLE_EVERYTHING, "spark.sql.optimizer.runtime.bloomFilter.maxNumBits": "1024"})
+    assert rows_of(without_matches(spark.range(2000), spark.range(500), ["id"])) == list(zip(range(500, 2000)))
 
 
 def test_ranks_and_neighbours_carry_across_slices(spark, rng):
@@ -218,8 +232,9 @@ def test_one_edit_links_connect_what_all_pairs_would(spark, rng):
 
 
 def test_long_texts_are_compared_to_their_last_character(spark):
-    twins = ["я" * 2_000 + end for end in "ab"]
-    texts = [*twins, "я" * 2_000 + "cde", "ю" * 500_000]
+    # Were each pattern to carry its text, these would make hundreds of gigabytes.
+    twins = ["я" * 100_000 + end for end in "ab"]
+    texts = [*twins, "я" * 100_000 + "cde", "ю" * 500_000]
     assert roots_of(one_edit_links(frame(spark, "word string", zip(texts)), "word").collect()) == [(twins[1], twins[0])]
 
 
@@ -252,6 +267,12 @@ def test_two_members_of_every_set_create_no_pairs(spark):
     assert overlapping_sets(members, "topic", "person", 3).count() == 50_000
 
 
+def test_the_pairs_of_one_widespread_member_are_spread_over_the_tasks(spark):
+    pairs = pairs_by_member(spark.range(2_001).selectExpr("id AS group", "id div 2000 AS member"))
+    per_task = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 2_000 * 1_999 // 2 and max(per_task) < sum(per_task) / 3
+
+
 def test_a_share_of_nothing_is_null(spark):
     rows = frame(spark, "key string, hours double", [("a", 1.0), ("a", 3.0), ("b", 0.0)])
     assert rows_of(with_share(rows, "hours", ["key"])) == [("a", 1.0, 0.25), ("a", 3.0, 0.75), ("b", 0.0, None)]

@@ -6,15 +6,16 @@ import pytest
 
 from hourledger.analytics import estimates, networks, rate_card
 from hourledger.analytics import equivalent_sql as analytics_sql
-from hourledger.audit import replay, staff_lists, trail
+from hourledger.audit import replay, staff_lists
 from hourledger.audit import equivalent_sql as audit_sql
 from hourledger.plans import (
     corrections,
     dimensions,
+    drills,
     facts,
     mart,
     pricing,
-    publishing,
+    reconciling,
     refresh,
     setup,
     setup_sql,
@@ -24,7 +25,8 @@ from hourledger.plans import (
 from hourledger.plans import equivalent_sql as plans_sql
 from hourledger.quality import inputs, stored, timesheets
 from hourledger.quality import equivalent_sql as quality_sql
-from hourledger.reports import headcount, hours, lifecycle, work
+from hourledger.quality.mart import validate_mart
+from hourledger.reports import dashboards, headcount, hours, lifecycle, work
 from hourledger.reports import equivalent_sql as reports_sql
 from hourledger.streaming import deliveries, records, totals
 from hourledger.streaming import equivalent_sql as streaming_sql
@@ -32,11 +34,16 @@ from tests.comparing import assert_matches_sql
 
 STATEMENTS = {
     refresh.daily_refresh: plans_sql.REFRESHED_MART_ROWS,
-    refresh.daily_refresh_restart: plans_sql.TOTALS_AFTER_RESTART,
+    drills.daily_refresh_restart: plans_sql.TOTALS_AFTER_RESTART,
     refresh.refresh_catch_up: plans_sql.CATCH_UP_FIGURES,
     setup.init_warehouse: setup_sql.WAREHOUSE_OBJECTS,
     setup.reset_warehouse: plans_sql.COUNTS_AROUND_RESET,
-    publishing.publish_mart_to_database: plans_sql.PUBLISHED_MART,
+    drills.publish_mart_to_database: plans_sql.PUBLISHED_MART,
+    drills.publish_views_to_database: reports_sql.PUBLISHED_VIEWS,
+    dashboards.refresh_and_publish_dashboards: reports_sql.DASHBOARD_ITEMS,
+    reconciling.reconcile_mart: plans_sql.MART_DISAGREEMENTS,
+    work.reports_from_mart: reports_sql.MART_REPORTS,
+    validate_mart: quality_sql.MART_VIOLATIONS,
     staging.stage_work_log: plans_sql.STAGED_LINES,
     staging.strict_refresh_gate: plans_sql.GATE_ATTEMPTS,
     pricing.monthly_hours: plans_sql.MONTHLY_HOURS,
@@ -52,7 +59,7 @@ STATEMENTS = {
     mart.rebuild_mart: plans_sql.WHOLE_MART,
     corrections.retry_rejected_work: plans_sql.RECOVERED_LINES,
     corrections.restate_facts: plans_sql.RESTATED_FACTS,
-    work.work_dashboard_refresh: reports_sql.DASHBOARD_INDEX,
+    drills.work_dashboard_refresh: reports_sql.DASHBOARD_INDEX,
     work.employee_hours: reports_sql.EMPLOYEE_HOURS,
     work.topic_hours: reports_sql.TOPIC_HOURS,
     work.month_topics: reports_sql.MONTH_TOPICS,
@@ -85,7 +92,6 @@ STATEMENTS = {
     stored.check_references: quality_sql.MISSING_PARENTS,
     stored.check_version_history: quality_sql.HISTORY_PROBLEMS,
     stored.work_outside_validity: quality_sql.WORK_OUTSIDE_VALIDITY,
-    trail.audit_employee_changes: audit_sql.EMPLOYEE_CHANGES,
     replay.audit_field_changes: audit_sql.FIELD_CHANGES,
     replay.audit_point_in_time: audit_sql.EMPLOYEES_AT_MID_2024,
     replay.audit_drift: audit_sql.EMPLOYEE_DRIFT,

@@ -48,6 +48,19 @@ def test_only_replaced_and_abandoned_folders_are_superseded(spark, store, capsys
     assert capsys.readouterr().out.splitlines() == expected
 
 
+def test_appending_nothing_adds_no_folder(spark, store):
+    rows = spark.range(9, numPartitions=3).selectExpr("id AS topic_id", "'a' AS topic_name")
+    for condition in ("topic_id < 0", "topic_id = 0", "topic_id = 8"):
+        store.append(TOPICS, rows.filter(condition))
+    assert len(store.folders(TOPICS)) == store.read(TOPICS).count() == 2
+
+
+def test_the_newest_commit_is_found_among_any_number(store):
+    for version in range(10):
+        assert store.reopen().version == version
+        store.publish()
+
+
 def test_the_second_of_two_writers_is_refused(store):
     other = store.reopen()
     store.publish()

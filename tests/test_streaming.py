@@ -2,10 +2,12 @@
 
 import uuid
 from datetime import datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from hourledger.forms import TIMESHEET
 from hourledger.schemas import AUDIT_LOG, RATE_SNAPSHOTS, STAFF_SNAPSHOTS, WORK_LOG, Table
@@ -59,6 +61,13 @@ def test_a_batch_that_fails_counts_once_when_it_is_repeated(deliver, monkeypatch
     assert rows_of(store.read(deliveries.DISTINCT_ENTRIES), "log_id") == [(1,), (4,), (6,)]
 
 
+def test_entries_pass_once_even_if_the_clock_stands_still(deliver, monkeypatch):
+    monkeypatch.setattr(F, "current_timestamp", lambda: F.lit(datetime(2025, 3, 1)))
+    deliver(deliveries.pass_entries_once, {WORK_LOG: [line(1, 1, 1)]})
+    store = deliver(deliveries.pass_entries_once, {WORK_LOG: [line(2, 2, 1), line(3, 2, 2)]})
+    assert rows_of(store.read(deliveries.DISTINCT_ENTRIES), "log_id") == [(1,), (3,)]
+
+
 def test_a_day_that_is_split_over_batches_is_judged_as_one(deliver):
     deliver(deliveries.apply_marks, {WORK_LOG: [line(1, 10, 5), line(2, 11, 9)]})
     store = deliver(deliveries.apply_marks, {WORK_LOG: [line(3, 11, 6), line(4, 11, 5), line(5, 12, 9)]})
@@ -133,3 +142,11 @@ def test_a_small_backfill_takes_few_partitions_and_leaves_the_session_as_it_was(
     assert store.notes["last_batch"] == 2
     assert len(store.read(records.AUDIT_ACTIVITY.table).inputFiles()) <= 3 * spark.sparkContext.defaultParallelism
     assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
+
+
+def test_a_backfill_keeps_its_state_on_disk_on_a_plain_session(spark, tmp_path):
+    plain = spark.newSession()
+    source = Folder(plain, write_tables(tmp_path, work_log=[line(1, 1, 1)]))
+    store = backfill(deliveries.pass_entries_once, source, WORK_LOG, deliveries=1)
+    assert "RocksDB" in Path(store.location.removeprefix("file:"), "_progress/offsets/0").read_text()
+    assert "RocksDB" not in plain.conf.get("spark.sql.streaming.stateStore.providerClass")

@@ -1,7 +1,6 @@
 """A small firm through three daily loads from spreadsheet files, with results worked out by hand."""
 
 import json
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,14 +12,15 @@ from hourledger.plans import state
 from hourledger.plans.backup import default_backups_dir, latest_backup
 from hourledger.plans.facts import REJECTED_WORK
 from hourledger.plans.mart import read_mart
-from hourledger.plans.refresh import refresh_from_workbooks, table_totals
-from hourledger.plans.setup import create_warehouse
+from hourledger.plans.refresh import refresh_from_drop_folders, table_totals
+from hourledger.plans.setup import create_warehouse, register_views
 from hourledger.reports import lifecycle, work
 from hourledger.schemas import (
     AUDIT_LOG,
     AUDITED_TABLES,
     EMPLOYEES,
     FACTS,
+    FOREIGN_KEYS,
     HISTORY_MART,
     LOAD_INFO,
     RECENT_MART,
@@ -69,14 +69,13 @@ def runs(spark, tmp_path_factory) -> list[Warehouse]:
     """The warehouse as a reader finds it after each run. The third run's rate card is a file of zero bytes."""
     warehouse = create_warehouse(spark, str(tmp_path_factory.mktemp("warehouse")))
     cards = [*(xlsx(with_headers(RATE_CARD, rates)) for rates in RATES), b""]
-    after = []
+    drop, after = tmp_path_factory.mktemp("drop"), []
     for run_date, staff, card, lines in zip(RUN_DATES, STAFF, cards, TIMESHEETS):
-        drop: Path = tmp_path_factory.mktemp("drop")
         (drop / "employees.xlsx").write_bytes(xlsx(with_headers(STAFF_LIST, staff)))
         (drop / "standard.xlsx").write_bytes(card)
         (drop / "headsectors_info_1.xlsx").write_bytes(xlsx(with_headers(TIMESHEET, lines[:2])))
         (drop / "headsectors_info_2.ods").write_bytes(ods(with_headers(TIMESHEET, lines[2:])))
-        refresh_from_workbooks(spark, str(drop), warehouse.location, run_date)
+        refresh_from_drop_folders(spark, [str(drop)], warehouse.location, run_date)
         after.append(warehouse.reopen())
     return after
 
@@ -149,6 +148,25 @@ def test_reports_sum_the_partial_rows_of_the_mart(runs):
     assert rows_of(november, "service_number", "hours", "share") == [("001", 11.0, 1.0)]
 
 
+def test_a_run_without_new_lines_adds_no_folder_to_the_facts_or_their_dimensions(runs):
+    assert all(runs[2].folders(table) == runs[1].folders(table) for table in (FACTS, *FOREIGN_KEYS[FACTS][1:]))
+
+
+def test_hours_reports_read_the_mart_and_the_detail_only_the_months_it_shows(runs):
+    from_mart = work.recent_sums(Star(runs[1]), RUN_DATES[1])
+    assert all("/cdm/" in file for file in from_mart.inputFiles())
+    from_facts = work.report_months(Star(runs[1]).monthly_sums(), RUN_DATES[1])
+    assert rows_of(work.hours_by_topic(from_mart)) == rows_of(work.hours_by_topic(from_facts))
+    december = Star(runs[1]).between(day("2024-12-01"), day("2025-01-01")).facts
+    assert december.count() == 2 and not any("2024-11" in file for file in december.inputFiles())
+    assert any("2024-11" in file for file in runs[1].read(FACTS).inputFiles())
+
+
+def test_the_work_views_number_their_lines_and_name_their_month(spark, runs):
+    register_views(runs[1], RUN_DATES[1])
+    assert rows_of(spark.table("works_this_month"), "line_no", "year", "month") == [(1, 2024, 12), (2, 2024, 12)]
+
+
 def test_detail_notes_quote_the_rate_of_the_day(runs):
     december = work.detail_lines(Star(runs[1]), RUN_DATES[1]).filter("months_back = 0")
     assert rows_of(december, "note") == [("draft: 10 ед. (номер стандарта: 1.1 - 0.75)",), ("meeting: 2.5 час(а/ов)",)]
@@ -178,9 +196,10 @@ def test_a_drop_folder_can_be_checked_against_the_warehouse_before_it_is_loaded(
     assert rows_of(spark.read.parquet(str(tmp_path / "found"))) == [("dm_employees", "002", day("2025-03-01"))]
 
 
-def test_the_audit_log_shows_the_employees_of_an_earlier_day(spark, runs, tmp_path):
+@pytest.mark.parametrize("option", [["--set", "before=2025-01-01"], ["--date", "2025-01-01"]])
+def test_the_audit_log_shows_the_employees_of_an_earlier_day(spark, runs, tmp_path, option):
     output = str(tmp_path / "found")
-    command = ["query", runs[2].location, "audit_point_in_time", "--set", "before=2025-01-01", "--output", output]
+    command = ["query", runs[2].location, "audit_point_in_time", *option, "--output", output]
     assert main(command) == 0
     assert rows_of(spark.read.parquet(output)) == rows_of(runs[1].read(EMPLOYEES))
 

@@ -7,7 +7,7 @@ import pytest
 
 from hourledger.cli import main
 from hourledger.forms import RATE_CARD, STAFF_LIST, TIMESHEET
-from hourledger.plans import branches
+from hourledger.plans import branches, ingesting
 from hourledger.plans.staging import quarantine_of
 from hourledger.schemas import WORK_LOG, WORKBOOKS
 from hourledger.sources.folder import Folder
@@ -67,6 +67,20 @@ def test_xlsx_cells_convert_by_the_type_of_their_column(spark):
     ]
 
 
+def test_escapes_are_decoded_in_every_kind_of_text_cell(spark):
+    written, meant = "a_x2028__xD83D__xde00__x000D__x005F_x0041_", "a\u2028😀\r_x0041_"
+    lines = [(written,), ('<c t="s"><v>0</v></c>',), (f'<c t="str"><f>A1</f><v>{written}</v></c>',), ("_xD83D_",)]
+    content = xlsx(with_headers(RATE_CARD, lines), f"<si><t>{written}</t></si>")
+    assert [line[1] for line in decoded(spark, RATE_CARD, "standard.xlsx", content)] == [meant] * 3 + ["\ufffd"]
+
+
+def test_far_lines_and_columns_and_long_runs_are_read(spark):
+    filler = '<table:table-cell table:number-columns-repeated="900000000" office:value-type="float" office:value="1"/>'
+    lines = [(filler, *RATE_CARD.headers.values()), (), (filler, "far")]
+    found = decoded(spark, RATE_CARD, "standard.xlsx", ods(lines, repeats={1: 2**31 - 70_002, 2: 70_000}))
+    assert found == [(row, "far", None, None, None) for row in range(2**31 - 70_000, 2**31)]
+
+
 def test_dates_follow_the_calendar_of_their_file(spark):
     lines = with_headers(RATE_CARD, [("0", 1, "hourly", '<c s="1"><v>44257</v></c>')])
     found = decoded(spark, RATE_CARD, "standard.xlsx", xlsx(lines), xlsx(lines, date1904=True))
@@ -111,18 +125,18 @@ def test_every_file_is_accounted_for(spark, tmp_path):
         ("old/headsectors_info_9", good): ("other", "ignored", None),
     }
     data_dir = write_tables(tmp_path, workbooks=delivered(*(("a", *file) for file in files)))
-    report = branches.workbook_read_report(spark, data_dir).orderBy("file_id").collect()
+    report = ingesting.workbook_read_report(spark, data_dir).orderBy("file_id").collect()
     assert [(row.kind, row.status, row.data_rows) for row in report] == list(files.values())
     assert all(bool(row.message) == (row.status in ("unreadable", "missing_header")) for row in report)
 
     output_dir = str(tmp_path / "output")
     for _ in range(2):
-        branches.ingest_work_log_workbooks(spark, data_dir, output_dir)
+        ingesting.ingest_work_log_workbooks(spark, data_dir, output_dir)
     store = Store(spark, output_dir)
-    lines = rows_of(store.read(branches.raw_table(TIMESHEET)), "file_id", "source_row")
+    lines = rows_of(store.read(ingesting.raw_table(TIMESHEET)), "file_id", "source_row")
     assert lines == [(1, 2), (1, 4), (2, 2), (2, 3), (2, 4)]
     assert store.read(UNREADABLE_FILES).count() == 5
-    branches.ingest_staff_workbooks(spark, data_dir, output_dir)
+    ingesting.ingest_staff_workbooks(spark, data_dir, output_dir)
     assert rows_of(store.reopen().read(UNREADABLE_FILES), "kind") == [("staff",)] + [("work_log",)] * 5
 
 
@@ -146,7 +160,7 @@ def test_drop_folders_are_read_without_subfolders_but_with_empty_files(spark, tm
     first = [("филиал 1", "employees.xlsx", "unreadable"), ("филиал 1", "headsectors_info_1 (копия)+50%.xlsx", "ok")]
     assert report("филиал 1") == first
     assert report("филиал *") == [*first, ("филиал 2", "headsectors_info_4.xlsx", "ok")]
-    lines = branches.ingest_timesheet_folders(spark, f"{tmp_path}/филиал 1/", str(tmp_path / "output"))
+    lines = ingesting.ingest_timesheet_folders(spark, f"{tmp_path}/филиал 1/", str(tmp_path / "output"))
     assert rows_of(lines, *TIMESHEET.headers) == [LINE]
 
 
@@ -156,7 +170,7 @@ def test_a_list_is_replaced_only_from_a_readable_file(spark, tmp_path):
 
     def ingest(run: str, *files: tuple) -> list[tuple]:
         data_dir = write_tables(tmp_path / run, workbooks=delivered(*files))
-        lists = branches.ingest_staff_workbooks(spark, data_dir, str(tmp_path / "output"))
+        lists = ingesting.ingest_staff_workbooks(spark, data_dir, str(tmp_path / "output"))
         return rows_of(lists, "folder", "employee_name")
 
     broken = ("a", "employees.xlsx", b"plain text")
@@ -177,8 +191,10 @@ def test_each_branch_is_valued_by_its_own_lists(spark, tmp_path):
         ]:
             (tmp_path / "drops" / folder / file).write_bytes(ods(with_headers(form, rows)))
 
-    assert main(["load-branches", str(tmp_path / "output"), "--drops", f"{tmp_path}/drops/*"]) == 0
+    for pattern in ("a", "[b-z]"):
+        assert main(["load-branches", str(tmp_path / "output"), "--drops", f"{tmp_path}/drops/{pattern}"]) == 0
     store = Store(spark, str(tmp_path / "output"))
+    assert len(set(rows_of(store.read(branches.BRANCH_FACTS), "fact_id"))) == 5
     assert [(row[0][-1], *row[1:]) for row in rows_of(store.read(branches.BRANCH_MART))] == [
         ("a", "1", "Ann", "clerk", "T1", 2025, 3, 2.0, 2),
         ("a", "1", "Ann", "clerk", "Вне темы", 2025, 3, 4.0, 1),
@@ -192,8 +208,8 @@ def test_each_branch_is_valued_by_its_own_lists(spark, tmp_path):
 
 def test_the_sample_workbooks_give_the_hours_of_a_line_by_line_calculation(spark, samples):
     data_dir = str(samples / "sf0.01")
-    staff = STAFF_LIST.valid(branches.ingest_staff_workbooks(spark, data_dir)).collect()
-    rates = RATE_CARD.valid(branches.ingest_rate_workbooks(spark, data_dir)).collect()
+    staff = STAFF_LIST.valid(ingesting.ingest_staff_workbooks(spark, data_dir)).collect()
+    rates = RATE_CARD.valid(ingesting.ingest_rate_workbooks(spark, data_dir)).collect()
     hours, entries = Counter(), Counter()
 
     def in_force(rows, line, column, key):
@@ -201,7 +217,7 @@ def test_the_sample_workbooks_give_the_hours_of_a_line_by_line_calculation(spark
         started = [row for row in own if row.last_update_date <= line.work_date]
         return max(started, key=lambda row: (row.last_update_date, row.source_row), default=None)
 
-    for line in TIMESHEET.valid(branches.ingest_work_log_workbooks(spark, data_dir)).collect():
+    for line in TIMESHEET.valid(ingesting.ingest_work_log_workbooks(spark, data_dir)).collect():
         person = in_force(staff, line, "service_number", line.service_number)
         rate = in_force(rates, line, "standard_id", line.standard_point)
         if person and rate:
