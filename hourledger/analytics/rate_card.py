@@ -98,7 +98,7 @@ def suggest_standard_point(
     model = Store.at(spark, model_dir)
     train_point_model(lines.filter(is_example), model)
     scored = with_suggested_point(lines.filter(~is_example), model.reopen())
-    return scored.select("log_id", "logged_point", "suggested_point", confidence)
+    return scored.select("log_id", "logged_point", "suggested_point", "confidence")
 
 
 def calibrate_rates(spark: SparkSession, tables: Tables, min_entries: int = 5) -> DataFrame:

@@ -83,8 +83,9 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.drop:
         raw = Delivery.from_workbooks(Workbooks.decode(list_drop_folders(spark, *args.drop)), args.date)
     query = READING_QUERIES[args.name]
+    parameters = signature(query).parameters.values()
     today = {date: args.date, datetime: datetime.combine(args.date, time.min)}
-    dates = {name: today[own.annotation] for name, own in signature(query).parameters.items() if own.annotation in today}
+    dates = {own.name: today[own.annotation] for own in parameters if own.annotation in today}
     result = query(spark, Layered(Warehouse.existing(spark, args.warehouse), raw), **dates | dict(args.set))
     if args.output:
         result.write.parquet(args.output)
@@ -172,7 +173,7 @@ def _parser() -> argparse.ArgumentParser:
 
     def add_raw_inputs(sub: argparse.ArgumentParser, required: bool) -> None:
         inputs = sub.add_mutually_exclusive_group(required=required)
-        inputs.add_argument("--drop", nargs="+", help="drop folders, or globs of them, with the forms as xlsx or ods files")
+        inputs.add_argument("--drop", nargs="+", help="folders, or globs of them, with the forms as spreadsheets")
         inputs.add_argument("--tables", help=tables_help)
 
     tables_help = "folder with the three raw tables as Parquet"

@@ -41,15 +41,20 @@ def one_edit_links(texts: DataFrame, column: str) -> DataFrame:
         return F.bit_xor(own).over(in_order.rowsBetween(Window.unboundedPreceding, 0)).bitwiseXOR(own)
 
     tail = F.bit_xor(from_right).over(whole).bitwiseXOR(before(from_right))
-    tails = F.array(tail, F.when(F.col("rest") > 0, tail.bitwiseXOR(from_right)))
-    pattern = ["head", "tail"]
-    fitted = characters.select("id", before(from_left).alias("head"), tails.alias("tails"))
-    fitted = materialize(fitted.select("id", "head", F.explode("tails").alias("tail")).dropna())
+    tails = F.array(tail, tail.bitwiseXOR(from_right)).alias("tails")
+    pattern = ["gap", "after", "head", "tail"]
+    fitted = materialize(
+        characters.select("id", "gap", "rest", before(from_left).alias("head"), tails)
+        .selectExpr("*", "posexplode(tails) AS (width, tail)")
+        .selectExpr("id", "gap", "rest - width AS after", "head", "tail")
+        .filter("after >= 0")
+    )
     least = fitted.groupBy(*pattern).agg(F.min("id").alias("other_id"), F.count("*").alias("texts"))
     links = lookup_join(fitted, materialize(least.filter("texts > 1")), pattern).filter("id != other_id")
-    links = lookup_join(materialize(links.select("id", "other_id").distinct()), named, ["id"])
-    links = lookup_join(links, named.toDF("other", "other_id"), ["other_id"], salt_by=["id"])
-    return links.select("text", "other").filter(F.levenshtein("text", "other", 1) >= 0)
+    links = materialize(links.groupBy("id", "other_id").agg(F.min(F.struct("gap", "after")).alias("at")))
+    links = lookup_join(lookup_join(links, named, ["id"]), named.toDF("other", "other_id"), ["other_id"], probe=links)
+    fit = "left(text, at.gap) = left(other, at.gap) AND right(text, at.after) = right(other, at.after)"
+    return links.filter(fit).select("text", "other")
 
 
 def _sharing_a_half(texts: DataFrame) -> DataFrame:

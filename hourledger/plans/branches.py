@@ -26,7 +26,6 @@ from hourledger.session import materialize, run_together, short_lived_tables
 from hourledger.sources.folder import Folder
 from hourledger.sources.warehouse import Warehouse
 from hourledger.sources.workbooks import UNREADABLE_FILES, Workbooks, list_drop_folders
-from hourledger.star import EMPLOYEE
 
 BRANCH_VERSIONS = {
     table: Table("dds", f"branch_{table.name}", f"{table.ddl}, folder string") for table in (EMPLOYEES, STANDARD_POINTS)

@@ -150,7 +150,11 @@ def refresh_from_tables(
 
 
 def refresh_from_drop_folders(
-    spark: SparkSession, drop_dirs: Sequence[str], warehouse_dir: str, run_date: date, options: RunOptions = RunOptions()
+    spark: SparkSession,
+    drop_dirs: Sequence[str],
+    warehouse_dir: str,
+    run_date: date,
+    options: RunOptions = RunOptions(),
 ) -> RunResult:
     """Run the daily job on the spreadsheet files in some drop folders, each named by a path or a glob.
 

@@ -260,7 +260,8 @@ WHERE amount_sheets <> 0 GROUP BY ALL
 """
 
 MART_REPORTS = f"""
-SELECT *, hours / nullif(sum(hours) OVER (PARTITION BY report, months_back, if(report = 'topics', '', topic)), 0) AS share
+SELECT *,
+       hours / nullif(sum(hours) OVER (PARTITION BY report, months_back, if(report = 'topics', '', topic)), 0) AS share
 FROM (
     SELECT ['topic_employees', 'topics', 'employees'][grouping(topic, service_number) + 1] AS report,
            12 - work_month AS months_back, topic, service_number, employee_name, position_name, sum(hours) AS hours

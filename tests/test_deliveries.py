@@ -38,7 +38,8 @@ def decoded_files(spark, data_dir, table) -> list[SimpleNamespace]:
         for row in rows.withColumn("is_valid", form.is_valid(rows)).orderBy("source_row").collect():
             lines[row.file_id].append(row)
     files = workbooks.report().orderBy("modified_at", "file_id").collect()
-    return [SimpleNamespace(**own.asDict(), lines=None if own.data_rows is None else lines[own.file_id]) for own in files]
+    lines |= {own.file_id: None for own in files if own.data_rows is None}
+    return [SimpleNamespace(**own.asDict(), lines=lines[own.file_id]) for own in files]
 
 
 class Ledger:
@@ -62,7 +63,8 @@ class Ledger:
                 group = line.service_number, *person, filled(line.topic, NO_TOPIC), *line.work_date.timetuple()[:2]
                 facts.append((group, line.amount_sheets * rate[0] if line.amount_sheets else line.amount_hours or 0.0))
         for line in lines if facts else ():
-            self.work_marks[line.service_number] = max(self.work_marks.get(line.service_number, date.min), line.work_date)
+            number = line.service_number
+            self.work_marks[number] = max(self.work_marks.get(number, date.min), line.work_date)
         return facts
 
     def merge(self, kind: str, lines: list, run_date: date) -> None:
