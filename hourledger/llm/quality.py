@@ -168,7 +168,8 @@ def _features(batch: pa.RecordBatch) -> Columns:
 
     def repeated_share(length: int) -> np.ndarray:
         firsts = np.flatnonzero(np.arange(len(hashes)) + length <= words.bounds[1:][words.owners])
-        keys = np.sort(words.owners[firsts].astype(np.uint64) << 40 | span_hashes(hashes, firsts, firsts + length) >> 24)
+        grams = span_hashes(hashes, firsts, firsts + length)
+        keys = np.sort(words.owners[firsts].astype(np.uint64) << 40 | grams >> 24)
         return np.bincount((keys[1:][keys[1:] == keys[:-1]] >> 40).astype(np.int64), minlength=rows) / n_words
 
     characters = tally(np.repeat(np.arange(rows), np.diff(words.offsets)), _KIND_OF_BYTE[words.data], len(_KINDS) + 2)

@@ -93,8 +93,8 @@ def chat_digests(conversations: DataFrame, template: ChatTemplate = ChatTemplate
     A SHA-256 cannot be computed in parts, so unlike the formatting this holds each conversation in one row.
     """
     segments = F.sort_array(F.collect_list(F.struct("position", "part", "text", "loss"))).alias("segments")
-    chats = format_chats(conversations, template).groupBy("conv_id")
-    chats = chats.agg(segments, F.every("in_order").alias("in_order"), F.max_by("may_end", "position").alias("complete"))
+    verdicts = F.every("in_order").alias("in_order"), F.max_by("may_end", "position").alias("complete")
+    chats = format_chats(conversations, template).groupBy("conv_id").agg(segments, *verdicts)
     formatted = F.array_join("segments.text", "")
     trained = F.array_join(F.filter("segments", lambda segment: segment["loss"])["text"], "")
     chats = chats.withColumns({"turns": template.parsed(formatted), "trained": template.unescaped(trained)})

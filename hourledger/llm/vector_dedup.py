@@ -47,7 +47,8 @@ class Tables:
         radius = math.sqrt(2 - 2 * threshold)
         width = CELL_RADII * radius
         projections = math.ceil(math.log(CHANCE_MEETINGS / max(vectors, 1), _collision_chance(width / math.sqrt(2))))
-        return cls(math.ceil(math.log(1 - recall, 1 - _collision_chance(CELL_RADII) ** projections)), projections, width, seed)
+        count = math.ceil(math.log(1 - recall, 1 - _collision_chance(CELL_RADII) ** projections))
+        return cls(count, projections, width, seed)
 
     def buckets(self, units: np.ndarray) -> np.ndarray:
         """The bucket of each unit vector in each table.
@@ -177,7 +178,8 @@ def _tiles(members: DataFrame, balls: DataFrame, tile_size: int) -> DataFrame:
 
     own, other = block_key("party", F.pmod(F.xxhash64("vec_id"), "blocks")), block_key("rival", F.col("rival_block"))
     tile = F.xxhash64("bucket", F.least(own, other), F.greatest(own, other))
-    return met.select(tile.alias("tile"), "table", "vec_id", (own <= other).alias("left"), (own >= other).alias("right"))
+    sides = (own <= other).alias("left"), (own >= other).alias("right")
+    return met.select(tile.alias("tile"), "table", "vec_id", *sides)
 
 
 def _check_tiles(batch: pa.RecordBatch, bounds: list[int], tables: Tables, threshold: float) -> Columns:

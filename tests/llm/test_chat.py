@@ -49,7 +49,8 @@ def test_a_conversation_over_many_slices_keeps_its_state_and_offsets(spark):
 
 
 def test_nulls_ties_and_repeats_have_a_fixed_place(spark):
-    rows = [(None, 0, "user", "a"), (None, 1, None, "b"), *[(None, 1, "assistant", "c")] * 2, (None, None, "user", None)]
+    rows = [(None, 0, "user", "a"), (None, 1, None, "b"), *[(None, 1, "assistant", "c")] * 2]
+    rows.append((None, None, "user", None))
     found = format_chats(chats(spark, rows[::-1])).filter("part = 1")
     assert rows_of(found, "position", "role", "text", "in_order", "loss") == [
         (1, "user", "a", True, False),

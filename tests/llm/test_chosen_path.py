@@ -19,7 +19,8 @@ def by_all_pairs(texts: list[str | None], length: int = 5) -> list[tuple]:
         own = re.findall(rb"[^\x20\x09-\x0d]+", (text or "").encode().lower())
         sets.append({tuple(own[at : at + length]) for at in range(max(len(own) - length + 1, 1)) if own})
     pairs = combinations(enumerate(sets), 2)
-    roots = least_reachable(range(len(texts)), [(m, n) for (m, a), (n, b) in pairs if a and 5 * len(a & b) >= 4 * len(a | b)])
+    links = [(m, n) for (m, a), (n, b) in pairs if a and 5 * len(a & b) >= 4 * len(a | b)]
+    roots = least_reachable(range(len(texts)), links)
     return [(n, len(own), roots[n], roots[n] == n) for n, own in enumerate(sets)]
 
 

@@ -48,7 +48,8 @@ def test_every_decision_takes_effect_and_clean_documents_are_left_alone(spark, c
 def test_cutting_passages_corrects_the_length_and_drops_what_is_emptied(spark, corpus):
     rows = [(1, PASSAGE, None), (2, f"é rest\n{PASSAGE}", 1), (3, PASSAGE, 5), (4, None, 9), (5, "", 0)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, n_chars bigint")
-    assert rows_of(corpus_pipeline.cut_repeated_passages(spark, docs, corpus)) == [rows[0], (2, "é rest\n", 7), *rows[3:]]
+    cut = corpus_pipeline.cut_repeated_passages(spark, docs, corpus)
+    assert rows_of(cut) == [rows[0], (2, "é rest\n", 7), *rows[3:]]
 
 
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())

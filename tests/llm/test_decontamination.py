@@ -44,10 +44,10 @@ def test_texts_of_few_distinct_words_match_a_search_of_all_alignments(spark, con
 def test_each_odd_row_is_judged_by_its_own_text(spark):
     item, short, tiny = prose(20, 1), prose(7, 2), prose(3, 3)
     tested = benchmark(spark, [(1, item), (1, item), (None, short), (2, tiny), (3, None), (4, "")])
-    halves = item.split()[:10], item.split()[10:]
-    clean = [*enumerate(ODD_TEXTS), (20, tiny), (21, edited(short, [6])), (22, " ".join(halves[0])), (23, " ".join(halves[1]))]
+    halves = (22, " ".join(item.split()[:10])), (23, " ".join(item.split()[10:]))
+    clean = [*enumerate(ODD_TEXTS), (20, tiny), (21, edited(short, [6])), *halves]
     restyled = " -\n".join(f"«{word.upper()}»," for word in item.split())
-    leaks = [(20, restyled), (None, item), (30, f"so {short}"), (30, f"so {short}"), (31, f"{prose(200_000, 4)} {item}")]
+    leaks = [(20, restyled), (None, item), *[(30, f"so {short}")] * 2, (31, f"{prose(200_000, 4)} {item}")]
     assert rows_of(drop_contaminated(documents(spark, clean + leaks), tested)) == [own + CLASHING for own in clean]
 
 

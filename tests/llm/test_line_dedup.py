@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hourledger.llm.line_dedup import WINNOW_WIDTH, Units, remove_repeats
+from tests.comparing import assert_same_rows
 from tests.llm.made_up import CLASHING, ODD_TEXTS, documents, prose, words
 
 
@@ -35,7 +36,8 @@ def test_every_passage_of_fifty_words_is_found_inside_lines_and_nothing_around_i
     passages = {n: words(50, n) for n in range(30)}
     rows = [(n, f"{prose(9, 100 + n)} {' '.join(own)} {prose(9, 200 + n)}") for n, own in passages.items()]
     for n, own in passages.items():
-        rows.append((100 + n, f"{prose(n + 1, 300 + n)} {' '.join(own[:20])}\n{' '.join(own[20:])} {prose(7, 400 + n)}"))
+        wrapped = " ".join(own[:20]) + "\n" + " ".join(own[20:])
+        rows.append((100 + n, f"{prose(n + 1, 300 + n)} {wrapped} {prose(7, 400 + n)}"))
     found = {row.doc_id: row for row in remove_repeats(documents(spark, rows)).collect()}
     for doc_id, text in rows:
         if doc_id < 100:
@@ -59,7 +61,7 @@ def test_odd_rows_all_come_back_with_their_other_columns(spark):
     found = remove_repeats(documents(spark, [*rows, (30, long), (31, long)]).withColumn("removed", F.lit(1)))
     assert found.columns == ["doc_id", "text", *CLASHING, "removed"]
     expected = [*enumerate(ODD_TEXTS), (20, line), (20, line), (None, ""), (21, "a\n"), (21, "b"), (30, long), (31, "")]
-    assert sorted((row[:-1] for row in found.collect()), key=str) == sorted((own + CLASHING for own in expected), key=str)
+    assert_same_rows([row[:-1] for row in found.collect()], [own + CLASHING for own in expected])
 
 
 def test_no_documents_give_no_rows(spark):

@@ -26,7 +26,7 @@ def unigram_model(scores: dict[str, float]) -> bytes:
     """A model file, written field by field, with an unknown piece and the given ones. They are made up for the test."""
 
     def piece(text: str, score: float, kind: int) -> bytes:
-        fields = bytes([0x0A, len(text.encode())]) + text.encode() + b"\x15" + struct.pack("<f", score) + bytes([0x18, kind])
+        fields = bytes([0x0A, len(text.encode())]) + text.encode() + struct.pack("<BfBB", 0x15, score, 0x18, kind)
         return bytes([0x0A, len(fields)]) + fields
 
     return piece("<unk>", 0, 2) + b"".join(piece(text, score, 1) for text, score in scores.items())

@@ -24,11 +24,13 @@ def test_held_out_labels_are_predicted_without_being_seen(spark, samples, tmp_pa
     truth = {row["doc_id"]: row["quality"] for row in pq.read_table(folder / "labels.parquet").to_pylist()}
     scored = queries.quality_scores(spark, str(folder)).collect()
     for label in (0, 1):
-        assert np.mean([row.predicted == label for row in scored if row.held_out and truth.get(row.doc_id) == label]) > 0.9
+        judged = [row for row in scored if row.held_out and truth.get(row.doc_id) == label]
+        assert np.mean([row.predicted == label for row in judged]) > 0.9
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in scored)
 
     flipped = F.when(queries.is_held_out(), 1 - F.col("quality")).otherwise(F.col("quality"))
-    queries.read_table(spark, folder, "labels").withColumn("quality", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    labels = queries.read_table(spark, folder, "labels")
+    labels.withColumn("quality", flipped).write.parquet(f"{tmp_path}/labels.parquet")
     bare = queries.read_table(spark, folder, "documents").select("doc_id", "text")
     bare.repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
     assert sorted(queries.quality_scores(spark, str(tmp_path)).collect()) == sorted(scored)
