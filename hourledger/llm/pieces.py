@@ -24,7 +24,7 @@ from sentencepiece import SentencePieceProcessor
 
 from hourledger.llm.batches import Batches, Columns, map_batches, per_worker, run_bounds, text_slices
 from hourledger.llm.documents import whole_text
-from hourledger.llm.tokenizing import ENCODING_SLICE_BYTES, WordMemo, id_lists
+from hourledger.llm.tokenizing import WordMemo, id_lists
 from hourledger.llm.words import utf8_of
 
 # SentencePiece's mark for a space, its text for an unknown piece, and how far that scores below the worst piece.
@@ -45,7 +45,7 @@ def encode_pieces(docs: DataFrame, model: bytes) -> DataFrame:
     codec = per_worker(docs.sparkSession, model, PieceCodec)
 
     def encode(batches: Batches) -> Iterator[Columns]:
-        for batch in text_slices(batches, ENCODING_SLICE_BYTES):
+        for batch in text_slices(batches):
             ids = codec().encode(batch["text"])
             yield [batch["doc_id"], ids, ids.value_lengths(), pc.equal(codec().decode(ids), batch["text"])]
 
@@ -115,13 +115,12 @@ class PieceCodec:
         return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
     def segment(self, words: pa.Array) -> pa.ListArray:
-        """The ids of each of some distinct marked words."""
-        order = pc.sort_indices(words).to_numpy()
+        """The ids of each of some marked words, which are distinct and sorted."""
         # One node for each character on the current path of the trie: the forward score, the last piece of the best
         # segmentation with its ids, and the longest end of the path with which some piece begins.
         path, previous, found = [(0.0, "", (), "")], "", []
         steps, neighbours, merges = self._steps, self._neighbours, self._merges
-        for word in words.take(order).to_pylist():
+        for word in words.to_pylist():
             shared = 0
             for own, other in zip(word, previous):
                 if own != other:
@@ -144,7 +143,7 @@ class PieceCodec:
                 path.append(best)
             found.append(self._trace_back(path))
             previous = word
-        return id_lists(found).take(np.argsort(order))
+        return id_lists(found)
 
     def _trace_back(self, path: list[tuple]) -> list[int]:
         backwards, end = [], len(path) - 1

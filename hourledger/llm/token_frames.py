@@ -22,10 +22,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hourledger.llm.batches import Batches, Columns, map_batches, offsets_of, run_bounds, text_slices
+from hourledger.llm.batches import SLICE_BYTES, Batches, Columns, map_batches, offsets_of, run_bounds, text_slices
 from hourledger.llm.documents import identified_texts
 from hourledger.llm.task_files import created_file, open_file
-from hourledger.llm.tokenizing import ENCODING_SLICE_BYTES, TextEncoder
+from hourledger.llm.tokenizing import TextEncoder
 from hourledger.sources.files import qualify
 
 # Magic numbers and layouts of the seekable format. Any skippable magic but the seek table's is free for our own frame.
@@ -57,7 +57,7 @@ def write_token_frames(
     """
     folder = qualify(docs.sparkSession, folder)
     width = 2 if max(encoder.vocabulary_size - 1, end_id) < 1 << 16 else 4
-    slice_bytes = min(ENCODING_SLICE_BYTES, text_per_file)
+    slice_bytes = min(SLICE_BYTES, text_per_file)
 
     def write_partition(batches: Batches) -> Iterator[Columns]:
         slices = text_slices(batches, slice_bytes)

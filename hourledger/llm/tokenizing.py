@@ -1,8 +1,11 @@
 """Turning texts into token ids word by word, so that a word is segmented once however often it occurs."""
 
 import os
+import string
 from collections.abc import Callable
-from itertools import chain, pairwise
+from functools import partial
+from itertools import chain, pairwise, product
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -12,15 +15,24 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from hourledger.llm.batches import offsets_of, per_worker
-from hourledger.llm.words import strings_of, utf8_of
+from hourledger.llm.words import GOLDEN, MIX_1, MIX_2, mixed, strings_of, utf8_of
 
-# Every slice of texts is looked up in the whole memo, so slices are larger here than elsewhere.
-ENCODING_SLICE_BYTES = 4 << 20
-MEMO_BYTES = 64 << 20
+# A worker's memo takes 32 bytes for each slot and 4 for each id.
+MEMO_SLOTS, MEMO_IDS = 1 << 20, 1 << 23
+_WORDS_PER_STEP = 1 << 17  # few enough for the working arrays to stay in the processor's cache
+_KEY_BYTES = 24
+_KEY_MASKS = (255 * np.tri(_KEY_BYTES + 1, _KEY_BYTES, -1, np.uint8)).view(np.uint64)
 _WORDS_PER_CALL = 100
 # The bytes with which a white-space character can begin in UTF-8.
 _MAY_OPEN_SPACE = np.isin(np.arange(256), [*range(9, 14), *range(28, 33), 0xC2, 0xE1, 0xE2, 0xE3])
-_PROBE = "It's one of the  best.\nA test,\n\nof 12 345 \n words;\r\n\tin été - ok?! a\u00a0  b \u0301c "
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+# The first bytes of two-byte Latin and Cyrillic letters, and the last bytes of the only others among them, × and ÷.
+_OPENS_LETTER = np.isin(np.arange(256), [*range(0xC3, 0xCA), 0xD0, 0xD1])
+_MAY_CLOSE_SIGN = np.isin(np.arange(256), [0x97, 0xB7])
+_CLOSING_MARKS = ".,;:!?#$%&*)"
+# Lower-case Latin and Cyrillic letters, whose normal form does not depend on their neighbours.
+_PLAIN_LETTERS = "".join(map(chr, [*range(0x61, 0x7B), *range(0xDF, 0xF7), *range(0xF8, 0x100), *range(0x430, 0x460)]))
+_PROBE = "It's of the  best.\nA Test,\n\nof 12 345 \n e.g., Words;\r\n\tin été - OK.'s é.) a\u00a0  B \u0301c I\u0307 "
 
 Encoder = Callable[[pa.Array], pa.ListArray]
 
@@ -37,39 +49,71 @@ def id_lists(lists: list) -> pa.ListArray:
 
 
 class WordMemo:
-    """Encodes texts by their words and remembers those, up to ``MEMO_BYTES``; the frequent ones are met early."""
+    """Encodes texts by their words, and remembers the ids of short words in a table of fixed size.
+
+    A word has one slot, which holds its bytes, so a hit is always exact. A newcomer takes the slot over.
+    ``encode_words`` gets the unknown words distinct and sorted.
+    """
 
     def __init__(self, encode_words: Encoder):
         self._encode_words = encode_words
-        self._words, self._ids = pa.array([], pa.string()), id_lists([])
+        # A slot is a word's padded bytes, and then where its ids start, how many they are, and its length.
+        self._slots = np.zeros((MEMO_SLOTS, 4), np.uint64)
+        self._ids, self._used = np.empty(MEMO_IDS, np.int32), 0
 
     def encode(self, data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray) -> pa.ListArray:
         """The ids of the texts that ``offsets`` bound in ``data``, given the places where further words begin."""
         is_edge = np.zeros(len(data) + 1, bool)
         is_edge[cuts] = is_edge[offsets] = True
         edges = np.flatnonzero(is_edge)
-        words = strings_of(data, edges).dictionary_encode()
-        ids = self._look_up(words.dictionary).take(words.indices)
-        return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(edges, offsets)), ids.values)
-
-    def _look_up(self, distinct: pa.Array) -> pa.ListArray:
-        wanted_as = pc.index_in(self._words, value_set=distinct).fill_null(-1).to_numpy()
-        known = np.flatnonzero(wanted_as >= 0)
-        new = np.setdiff1d(np.arange(len(distinct)), wanted_as[known], assume_unique=True)
-        new_words = distinct.take(new)
-        new_ids = self._encode_words(new_words) if len(new) else id_lists([])
-        found = pa.concat_arrays([self._ids.take(known), new_ids])
-        if sum(part.nbytes for part in (self._words, self._ids, new_words, new_ids)) <= MEMO_BYTES:
-            self._words, self._ids = pa.concat_arrays([self._words, new_words]), pa.concat_arrays([self._ids, new_ids])
-        return found.take(np.argsort(np.concatenate([wanted_as[known], new])))
+        padded, ids, counts = np.concatenate([data, np.zeros(_KEY_BYTES, np.uint8)]), [], []
+        for first in range(0, len(edges), _WORDS_PER_STEP):
+            starts, own = self._look_up(padded, edges[first : first + _WORDS_PER_STEP + 1])
+            bounds = offsets_of(own)
+            ids.append(self._ids[np.repeat(starts - bounds[:-1], own) + np.arange(bounds[-1])])
+            counts.append(own)
+        bounds = offsets_of(np.concatenate(counts))[np.searchsorted(edges, offsets)]
+        return pa.ListArray.from_arrays(bounds, np.concatenate(ids))
+
+    def _look_up(self, padded: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the ids of each word start, and how many they are. Words that are not known are encoded now."""
+        if self._used >= MEMO_IDS:
+            self._slots[:], self._used = 0, 0
+        lengths = np.diff(edges)
+        windows = np.ndarray(len(padded) - _KEY_BYTES, f"V{_KEY_BYTES}", padded, strides=1)
+        keys = windows[edges[:-1]].view(np.uint64).reshape(-1, 3) & _KEY_MASKS.take(lengths, axis=0, mode="clip")
+        places = (mixed(keys @ np.array([GOLDEN, MIX_1, MIX_2], np.uint64)) & MEMO_SLOTS - 1).view(np.int64)
+        slots = self._slots.take(places, axis=0)
+        notes = slots[:, 3].view(np.int64)
+        starts, counts, is_new = notes >> 32, notes >> 8 & 0xFFFFFF, notes & 0xFF != lengths
+        for part in range(3):
+            is_new |= slots[:, part] != keys[:, part]
+        if len(new := np.flatnonzero(is_new)):
+            words = strings_of(padded, edges).take(new).dictionary_encode()
+            order = pc.sort_indices(words.dictionary)
+            bounds = self._keep(self._encode_words(words.dictionary.take(order)))
+            numbers = np.argsort(order)[words.indices]
+            starts[new], counts[new] = bounds[numbers], np.diff(bounds)[numbers]
+            short = new[lengths[new] <= _KEY_BYTES]
+            notes = starts[short] << 32 | counts[short] << 8 | lengths[short]
+            self._slots[places[short]] = np.column_stack([keys[short], notes.view(np.uint64)])
+        return starts, counts
+
+    def _keep(self, ids: pa.ListArray) -> np.ndarray:
+        """Store some lists of ids, and return the places that bound them."""
+        bounds = self._used + ids.offsets.to_numpy().astype(np.int64)
+        if bounds[-1] > len(self._ids):
+            self._ids = np.resize(self._ids, bounds[-1])
+        self._ids[self._used : bounds[-1]], self._used = ids.values.to_numpy(), bounds[-1]
+        return bounds
 
 
 class TextEncoder:
     """A tokenizer of the ``tokenizers`` library, given as the content of its JSON file, for use within tasks.
 
     No special tokens are added, and nothing is truncated or padded. With ``plain_specials``, their strings in a
-    text are ordinary text. Tokenizers whose tokens reach across white space show that on a probe, and are then
-    given whole texts instead of words.
+    text are ordinary text. A probe shows how far texts may be cut up, and whether a word's first letter may be put
+    in lower case, without changing the ids. Tokenizers whose tokens reach across white space get whole texts.
     """
 
     def __init__(self, spark: SparkSession, definition: bytes, plain_specials: bool = False):
@@ -92,17 +136,28 @@ def _load(definition: bytes, plain_specials: bool) -> Tokenizer:
 
 
 def _encoder_of(tokenizer: Tokenizer) -> Encoder:
-    memo = WordMemo(lambda words: _encode_words(tokenizer, words))
+    """The encoder with the least work that gives the right ids for the probe."""
 
-    def by_words(texts: pa.Array) -> pa.ListArray:
+    def by_words(memo: WordMemo, marks: str, folds_case: bool, texts: pa.Array) -> pa.ListArray:
         data, offsets = utf8_of(texts)
-        return memo.encode(data, offsets, _word_starts(data, offsets))
+        gaps = _word_starts(data, offsets)
+        if folds_case:
+            data = data.copy()
+            data[gaps[_IS_LETTER[data[gaps + 1]]] + 1] |= 0x20
+        return memo.encode(data, offsets, np.concatenate([gaps, _marks_after_letters(data, marks)]))
 
     def whole(texts: pa.Array) -> pa.ListArray:
         return id_lists([tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()])
 
-    probe = pa.array([_PROBE, " ".join(reversed(_PROBE.split(" ")))])
-    return by_words if by_words(probe).equals(whole(probe)) else whole
+    added = (f" {token.content} {token.content.title()}" for token in tokenizer.get_added_tokens_decoder().values())
+    marked = (f"a{mark}b" for mark in _CLOSING_MARKS)
+    probe = pa.array([_PROBE, " ".join(reversed(_PROBE.split(" "))), *added, *marked])
+    word_encoders = _shortcut_of(tokenizer), partial(_encode_words, tokenizer)
+    for encode_words, marks, folds_case in product(word_encoders, (_CLOSING_MARKS, ""), (True, False)):
+        encoder = partial(by_words, WordMemo(encode_words), marks, folds_case)
+        if encoder(probe).equals(whole(probe)):
+            return encoder
+    return whole
 
 
 def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -113,8 +168,49 @@ def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return gaps[~_MAY_OPEN_SPACE[data[gaps + 1]]]
 
 
+def _marks_after_letters(data: np.ndarray, marks: str) -> np.ndarray:
+    """The places of those ``marks`` that certainly follow a letter."""
+    table = bytes(chr(byte) in marks for byte in range(256))
+    places = np.flatnonzero(np.frombuffer(data[2:].tobytes().translate(table), bool)) + 2
+    before = data[places - 1]
+    return places[_IS_LETTER[before] | _OPENS_LETTER[data[places - 2]] & ~_MAY_CLOSE_SIGN[before]]
+
+
+def _shortcut_of(tokenizer: Tokenizer) -> Encoder:
+    """Hands words of a space and plain letters straight to the tokenizer's model, which takes a third of the time.
+
+    What the steps before the model make of each letter is asked of them once. Other words take the whole way.
+    """
+
+    def prepared(text: str) -> list[str]:
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)] if tokenizer.pre_tokenizer else []
+
+    pieces = {letter: prepared(f" a{letter}") for letter in ["", *_PLAIN_LETTERS]}
+    added = [token.content.strip() for token in tokenizer.get_added_tokens_decoder().values()]
+    if any(len(own) != 1 for own in pieces.values()) or any(set(own) <= pieces.keys() for own in added):
+        return partial(_encode_words, tokenizer)
+    (lead,) = pieces.pop("")
+    spelling = str.maketrans({" ": lead[:-1]} | {letter: own.removeprefix(lead) for letter, (own,) in pieces.items()})
+    tokenize = tokenizer.model.tokenize
+
+    def encode(words: pa.Array) -> pa.ListArray:
+        is_plain = pc.match_substring_regex(words, f"^ [{_PLAIN_LETTERS}]+$").to_numpy(zero_copy_only=False)
+        ids, bounds = [], [0]
+        for word in words.filter(is_plain).to_numpy(zero_copy_only=False):
+            ids += [token.id for token in tokenize(word.translate(spelling))]
+            bounds.append(len(ids))
+        plain = pa.ListArray.from_arrays(bounds, pa.array(ids, pa.int32()))
+        both = pa.concat_arrays([plain, _encode_words(tokenizer, words.filter(~is_plain))])
+        return both.take(np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1)
+
+    return encode
+
+
 def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
     """A call costs as much as a word, so words are strung together and the tokens dealt out again by offset."""
+    if not len(words):
+        return id_lists([])
     data, offsets = utf8_of(words)
     may_follow = np.isin(offsets[:-1], _word_starts(data, offsets))
     may_follow[::_WORDS_PER_CALL] = False
@@ -122,7 +218,8 @@ def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
     ids, counts = [], []
     for first, last in pairwise([*np.flatnonzero(~may_follow).tolist(), len(words)]):
         encoding = tokenizer.encode(data[offsets[first] : offsets[last]].tobytes().decode(), add_special_tokens=False)
-        owners = np.searchsorted(ends[first + 1 : last] - ends[first], [end for _, end in encoding.offsets])
+        token_ends = np.fromiter(map(itemgetter(1), encoding.offsets), np.int64, len(encoding))
+        owners = np.searchsorted(ends[first + 1 : last], token_ends + ends[first])
         ids.append(np.array(encoding.ids, np.int32))
         counts.append(np.bincount(owners, minlength=last - first))
     return pa.ListArray.from_arrays(offsets_of(np.concatenate(counts)), np.concatenate(ids))

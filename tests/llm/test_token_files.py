@@ -20,7 +20,7 @@ from hourledger.llm.tokenizing import TextEncoder, vocabulary_file
 from tests.comparing import rows_of
 from tests.llm.made_up import ODD_TEXTS, documents, prose
 
-FRAGMENTS = [*" \n\t\r\x1c  ́'.!1aZé梦Σ", "'s", "the", "  ", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\x1c  ́\x00'.,!1aZé梦Σ", "'s", "the", "  ", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -39,7 +39,8 @@ def ids_of(library: Tokenizer, text: str | None) -> list[int]:
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_encoding_word_by_word_gives_the_ids_of_whole_texts(spark, monkeypatch, name):
-    monkeypatch.setattr(tokenizing, "MEMO_BYTES", 20_000)
+    monkeypatch.setattr(tokenizing, "MEMO_SLOTS", 64)
+    monkeypatch.setattr(tokenizing, "MEMO_IDS", 500)
     library, encoder = Tokenizer.from_str(vocabulary_file(name).decode()), TextEncoder(spark, vocabulary_file(name))
 
     @settings(max_examples=300, deadline=None, database=None, derandomize=True)
