@@ -26,7 +26,7 @@ from hourledger.llm.batches import SLICE_BYTES, Batches, Columns, map_batches, o
 from hourledger.llm.documents import identified_texts
 from hourledger.llm.task_files import created_file, open_file
 from hourledger.llm.tokenizing import TextEncoder
-from hourledger.sources.files import qualify
+from hourledger.sources.files import list_matches, qualify
 
 # Magic numbers and layouts of the seekable format. Any skippable magic but the seek table's is free for our own frame.
 DOCUMENTS_MAGIC, SEEK_TABLE_MAGIC, FOOTER_MAGIC = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
@@ -50,12 +50,14 @@ def write_token_frames(
 ) -> None:
     """Write the ids of every text, each followed by ``end_id``, in ascending order of ``doc_id`` across the files.
 
-    A file takes about ``text_per_file`` bytes of text at most. Raises an error if ``folder`` has a catalog already.
+    A file takes about ``text_per_file`` bytes of text at most. ``folder`` must be empty or not exist yet.
 
     A null text counts as empty and gives just ``end_id``. Every row gets a frame: those that share an id are ordered
     by the hash of their text, and null ids come last. Other columns are ignored. An empty table gives an empty catalog.
     """
     folder = qualify(docs.sparkSession, folder)
+    if list_matches(docs.sparkSession, f"{folder}/*"):
+        raise FileExistsError(f"{folder} already exists and is not empty.")
     width = 2 if max(encoder.vocabulary_size - 1, end_id) < 1 << 16 else 4
     slice_bytes = min(SLICE_BYTES, text_per_file)
 
