@@ -28,27 +28,25 @@ def asof_join(
     Among versions that start on one day the greatest ``tie_break`` wins. A version holds until the next one
     starts, whatever end date it carries. Rows without a version are dropped, or kept with ``how="left"``.
 
-    Only the versions are sorted, after being thinned to one per key and day; each row meets at most one of them
-    in an equi-join. The rows of a key with a long history first look up the quarter in which their version began,
-    so that they are not tested against all of its versions. ``probe`` is that of ``lookup_join``.
+    Only the versions are sorted, and each row meets at most one of them in an equi-join. A long history is first
+    thinned to one version a day, and its rows look up the quarter in which their version began, so that they are
+    not tested against all of its versions. ``probe`` is that of ``lookup_join``.
     """
-    probe = rows if probe is None else probe
+
+    def join(rows: DataFrame, timeline: DataFrame, on: Sequence[str], how: str, probe: DataFrame | None) -> DataFrame:
+        next_start = F.lead(valid_from).over(Window.partitionBy(*on).orderBy(valid_from, tie_break))
+        day, until = F.col(at), F.col("_until")
+        in_force = (day >= F.col(valid_from)) & (until.isNull() | (day < until))
+        intervals = timeline.withColumn("_until", next_start)
+        return lookup_join(rows, intervals, on, how, in_force, probe=probe).drop("_until")
+
+    if versions.groupBy(*on).count().filter(F.col("count") > SHORT_HISTORY).isEmpty():
+        return join(rows, versions, on, how, probe)
+
+    is_long = F.count("*").over(Window.partitionBy(*on)) > SHORT_HISTORY
     timeline = latest_per_key(versions, [*on, valid_from], [tie_break])
-    if not versions.groupBy(*on).count().filter(F.col("count") > SHORT_HISTORY).isEmpty():
-        is_long = F.count("*").over(Window.partitionBy(*on)) > SHORT_HISTORY
-        timeline = timeline.withColumn("_quarter", F.when(is_long, F.year(valid_from) * 4 + F.quarter(valid_from)))
-        quarters = timeline.dropna(subset="_quarter").groupBy(*on, "_quarter").agg(F.min(valid_from).alias(valid_from))
-        rows = _interval_join(rows, materialize(quarters), on, at, valid_from, "left", probe).drop(valid_from)
-        rows = probe = rows.fillna(0, "_quarter")
-        timeline = timeline.fillna(0, "_quarter")
-        on = [*on, "_quarter"]
-    return _interval_join(rows, timeline, on, at, valid_from, how, probe).drop("_quarter")
-
-
-def _interval_join(
-    rows: DataFrame, timeline: DataFrame, on: Sequence[str], at: str, valid_from: str, how: str, probe: DataFrame
-) -> DataFrame:
-    next_start = F.lead(valid_from).over(Window.partitionBy(*on).orderBy(valid_from))
-    day, until = F.col(at), F.col("_until")
-    in_force = (day >= F.col(valid_from)) & (until.isNull() | (day < until))
-    return lookup_join(rows, timeline.withColumn("_until", next_start), on, how, in_force, probe=probe).drop("_until")
+    timeline = timeline.withColumn("_quarter", F.when(is_long, F.year(valid_from) * 4 + F.quarter(valid_from)))
+    firsts = (F.min(column).alias(column) for column in (valid_from, tie_break))
+    quarters = materialize(timeline.dropna(subset="_quarter").groupBy(*on, "_quarter").agg(*firsts))
+    rows = join(rows, quarters, on, "left", probe).drop(valid_from, tie_break).fillna(0, "_quarter")
+    return join(rows, timeline.fillna(0, "_quarter"), [*on, "_quarter"], how, None).drop("_quarter")

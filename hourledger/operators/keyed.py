@@ -26,9 +26,15 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 
 
 def upsert_by_key(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``target`` with the rows of ``updates`` in place of those that have the same keys."""
-    kept = target.join(updates.select(*keys), list(keys), "left_anti")
-    return kept.select(*target.columns).unionByName(updates.select(*target.columns))
+    """``target`` with the values of ``updates`` under their keys, which are unique on both sides.
+
+    Columns that ``updates`` lacks keep their values, and are null in new rows. Both sides are read once.
+    """
+    changed = [column for column in updates.columns if column not in keys]
+    rest = [column for column in target.columns if column not in updates.columns]
+    both = union_all([target.withColumn("_age", F.lit(1)), updates.withColumn("_age", F.lit(0))], allow_missing=True)
+    values = [F.min_by(name, "_age").alias(name) for name in changed] + [F.max(name).alias(name) for name in rest]
+    return both.groupBy(*keys).agg(*values).select(*target.columns)
 
 
 def assign_ids(

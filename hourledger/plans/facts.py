@@ -45,7 +45,6 @@ def append_facts(
     Facts are stored by the month of the work. The few that are dated far from their arrival share one folder,
     which every report reads, until the warehouse is compacted.
     """
-    warehouse.note_last_ids([TOPICS, DATES, WORKS_INFO, FACTS])
     topics, dates, works, cursor = run_together(
         warehouse.spark,
         partial(add_topics, warehouse, seen),
@@ -86,7 +85,11 @@ def keep_rejects(warehouse: Warehouse, lines: DataFrame, tried: DataFrame) -> No
 def load_work(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     """Make a fact or a reject of each staged line past its employee's mark. Returns the new facts."""
     fresh = state.past_mark(staged, state.work_marks(warehouse.read(LOAD_INFO)))
-    matched = materialize(match_versions(fresh, warehouse.read(EMPLOYEES), warehouse.read(STANDARD_POINTS)))
+    matched, _ = run_together(
+        warehouse.spark,
+        lambda: materialize(match_versions(fresh, warehouse.read(EMPLOYEES), warehouse.read(STANDARD_POINTS))),
+        partial(warehouse.note_last_ids, [TOPICS, DATES, WORKS_INFO, FACTS, LOAD_INFO]),
+    )
     facts, _ = run_together(
         warehouse.spark,
         partial(append_facts, warehouse, matched, staged),
@@ -95,13 +98,24 @@ def load_work(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     return facts
 
 
+def load_work_and_marks(warehouse: Warehouse, staged: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """``load_work`` and its ``advanced_marks``, worked out side by side."""
+    before = warehouse.folders(FACTS)
+    facts, marks = run_together(
+        warehouse.spark, partial(load_work, warehouse, staged), partial(_marks_past, warehouse, staged)
+    )
+    return facts, None if warehouse.folders(FACTS) == before else marks
+
+
 def advanced_marks(warehouse: Warehouse, staged: DataFrame, loaded: DataFrame) -> DataFrame | None:
     """State entries that move each employee's mark to their last staged date, rejected lines included.
 
     If nothing at all was ``loaded``, as when a list is missing, the marks stay and all lines get another chance.
     """
-    if loaded.isEmpty():
-        return None
+    return None if loaded.isEmpty() else _marks_past(warehouse, staged)
+
+
+def _marks_past(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     return state.mark_entries(state.raise_marks(state.work_marks(warehouse.read(LOAD_INFO)), staged))
 
 
@@ -109,9 +123,8 @@ def load_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the new lines into a clone of the stored tables. Returns the new facts through their dimensions."""
     source = Folder(spark, data_dir)
     warehouse = Warehouse.cloned_from(source, AUDITED_TABLES)
-    staged = TIMESHEET.valid(source.read(WORK_LOG))
-    facts = load_work(warehouse, staged)
-    state.save_state(warehouse, [advanced_marks(warehouse, staged, facts)])
+    facts, marks = load_work_and_marks(warehouse, TIMESHEET.valid(source.read(WORK_LOG)))
+    state.save_state(warehouse, [marks])
     warehouse.publish()
     star = Star(warehouse, facts)
     return star.joined(star.works, star.topics, star.dates).select(

@@ -21,7 +21,7 @@ from hourledger.operators.keyed import union_all
 from hourledger.operators.scd2 import is_open
 from hourledger.plans.backup import take_backup
 from hourledger.plans.dimensions import RATES, STAFF, merge_list
-from hourledger.plans.facts import advanced_marks, load_work
+from hourledger.plans.facts import load_work_and_marks
 from hourledger.plans.ingesting import keep_lists
 from hourledger.plans.mart import append_to_mart, cursor_past, read_mart, take_new_facts
 from hourledger.plans.reconciling import take_over_mart
@@ -109,9 +109,9 @@ def _load(
     )
     after_step("staging")
 
-    facts, changes = run_together(
+    (facts, work_marks), changes = run_together(
         warehouse.spark,
-        partial(load_work, warehouse, staged),
+        partial(load_work_and_marks, warehouse, staged),
         partial(warehouse.pending_changes, [EMPLOYEES, STANDARD_POINTS]),
     )
     after_step("facts")
@@ -126,7 +126,6 @@ def _load(
         return rows
 
     def save_progress() -> dict:
-        work_marks = advanced_marks(warehouse, staged, facts)
         save_state(warehouse, [staff_mark, rates_mark, work_marks, cursor_past(unsummed)])
         return warehouse.pending_changes([LOAD_INFO])
 

@@ -8,7 +8,7 @@ from collections.abc import Iterable
 from datetime import date
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hourledger.forms import RATE_CARD, STAFF_LIST, TIMESHEET
@@ -101,8 +101,9 @@ def mark_entries(marks: DataFrame) -> DataFrame:
 
     Marks are never lost, so the number of keys never falls and every key in use is written anew.
     """
-    marks = materialize(marks)
-    shards = 1 << (marks.count() // MARKS_PER_VALUE).bit_length()
+    written = Observation()
+    marks = materialize(marks.observe(written, F.count("*").alias("marks")))
+    shards = 1 << (written.get["marks"] // MARKS_PER_VALUE).bit_length()
     return _grouped_marks(marks, F.format_string("shard-%d", F.pmod(F.xxhash64("service_number"), F.lit(shards))))
 
 
@@ -116,11 +117,9 @@ def save_state(warehouse: Warehouse, entries: Iterable[DataFrame | None], table:
     entries = [entry for entry in entries if entry is not None]
     if not entries:
         return
-    state = warehouse.read(table)
-    updates = assign_ids(union_all(entries), "_fresh_id", warehouse.last_id(table), ["state_key"])
-    updates = updates.join(state.select("state_key", "state_id"), "state_key", "left")
-    updates = updates.withColumn("state_id", F.coalesce("state_id", "_fresh_id"))
-    warehouse.replace(table, upsert_by_key(state, updates, ["state_key"]))
+    rows = upsert_by_key(warehouse.read(table), union_all(entries), ["state_key"])
+    numbered = assign_ids(rows, "fresh_id", warehouse.last_id(table), ["state_key"])
+    warehouse.replace(table, numbered.withColumn("state_id", F.coalesce("state_id", "fresh_id")))
 
 
 def read_load_state(spark: SparkSession, tables: Tables) -> DataFrame:

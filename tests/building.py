@@ -22,6 +22,7 @@ from hourledger.schemas import (
     WORKBOOKS,
     Table,
 )
+from tests.comparing import run_sql
 
 ALL_TABLES = (WORK_LOG, STAFF_SNAPSHOTS, RATE_SNAPSHOTS, WORKBOOKS, DROP_FILES, *DETAIL_TABLES, *STORED_TIERS.values())
 
@@ -60,6 +61,18 @@ def write_tables(folder: Path, **rows: Iterable[tuple]) -> str:
     return str(folder)
 
 
+def altered(data_dir: str, target: Path, statements: dict[Table, str]) -> str:
+    """The tables of a folder, with some of them replaced by the result of a SQL statement."""
+    target.mkdir()
+    for table in ALL_TABLES:
+        file = f"{table.name}.parquet"
+        if table in statements:
+            pq.write_table(arrow_table(table, run_sql(statements[table], data_dir)), target / file)
+        else:
+            (target / file).write_bytes((Path(data_dir) / file).read_bytes())
+    return str(target)
+
+
 def zipped(parts: dict[str, str]) -> bytes:
     content = io.BytesIO()
     with ZipFile(content, "w") as archive:

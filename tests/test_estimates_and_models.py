@@ -7,17 +7,16 @@ from itertools import islice, product
 from pathlib import Path
 
 import numpy as np
-import pyarrow.parquet as pq
 import pytest
 
 from hourledger.analytics import estimates, people, rate_card
 from hourledger.analytics.equivalent_sql import EXACT_ACTIVE_STAFF
 from hourledger.analytics.forecast import forecast_topic_hours
-from hourledger.schemas import EMPLOYEES, FACTS, STAR_TABLES, Table
+from hourledger.schemas import EMPLOYEES, FACTS, STAR_TABLES
 from hourledger.sources.folder import Folder
 from hourledger.sources.store import Store
 from hourledger.sources.warehouse import Warehouse
-from tests.building import ALL_TABLES, arrow_table, day, write_tables
+from tests.building import altered, day, write_tables
 from tests.comparing import assert_same_rows, rows_of, run_sql
 
 
@@ -26,18 +25,6 @@ def large_dir(samples) -> str:
     return str(samples / "sf0.1")
 
 
-def altered(data_dir: str, target: Path, statements: dict[Table, str]) -> str:
-    """The tables of a folder, with some of them replaced by the result of a SQL statement."""
-    target.mkdir()
-    for table in ALL_TABLES:
-        file = f"{table.name}.parquet"
-        if table in statements:
-            pq.write_table(arrow_table(table, run_sql(statements[table], data_dir)), target / file)
-        else:
-            (target / file).write_bytes((Path(data_dir) / file).read_bytes())
-    return str(target)
-
-
 def test_staff_estimates_stay_close_when_the_sketches_are_extended(spark, large_dir, tmp_path):
     first_half = {FACTS: "FROM fct_works WHERE fact_id < (SELECT median(fact_id) FROM fct_works)"}
     estimates.approx_active_staff(spark, altered(large_dir, tmp_path / "half", first_half), str(tmp_path / "saved"))

@@ -87,12 +87,21 @@ def test_a_stopped_run_shows_nothing_and_its_retry_and_rerun_equal_an_undisturbe
     with pytest.raises(Cancelled):
         refresh_from_tables(spark, source.location, warehouse.location, RUN_DATE, RunOptions(after_step=stop))
     assert contents(warehouse) == before != expected
+    folders = []
     for _ in ("retry", "rerun"):
         refresh_from_tables(spark, source.location, warehouse.location, RUN_DATE)
         assert contents(warehouse) == expected
+        folders.append([warehouse.reopen().folders(table) for table in (FACTS, AUDIT_LOG, *MART_TABLES)])
+    assert folders[0] == folders[1]
     assert (2, "unrelated", '{"keep": "me"}') in expected[LOAD_INFO.path]
 
 
+def test_a_run_on_empty_tables_adds_nothing(spark, tmp_path):
+    warehouse = setup.create_warehouse(spark, str(tmp_path / "warehouse"))
+    refresh_from_tables(spark, write_tables(tmp_path / "tables"), warehouse.location, RUN_DATE)
+    assert not any(warehouse.reopen().folders(table) for table in (*DETAIL_TABLES, RECENT_MART))
+
+
 def test_rejects_are_booked_once_after_their_employee_is_known(spark, tmp_path):
     state_rows = [(1, state.MART_CURSOR, '{"last_id": 900000000}')]
     source = Folder(spark, write_tables(tmp_path, **TABLES | {"load_info": state_rows}))
