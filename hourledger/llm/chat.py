@@ -97,7 +97,8 @@ def format_chats(conversations: DataFrame, template: ChatTemplate = ChatTemplate
 
     A null text counts as empty. So does a null role, which is never in order. Null turn numbers come last, ties are
     ordered by role and text, and repeated rows are further turns. Rows without a ``conv_id`` form one conversation.
-    Other columns are ignored, and an empty table gives no rows. No conversation has to fit into one task.
+    Other columns are ignored, and an empty table gives no rows. No text is cut short, and no conversation has to fit
+    into one task.
     """
     role, turn = F.coalesce(F.col("role").cast("string"), F.lit("")), F.col("turn").cast("bigint")
     turns = conversations.select(

@@ -89,9 +89,9 @@ def near_duplicate_classes(docs: DataFrame, join: ChosenPath = ChosenPath()) ->
     Words are runs of anything but ASCII white space, with A to Z in lower case. A text with fewer words than a
     shingle is one shingle. Every link is confirmed on the full sets, as 64-bit hashes of their shingles.
 
-    A null text or one without words has no shingles and no links. Rows that share an id each get a result, and
-    the id is linked through any of their texts. A row without an id is kept, in a null class. Other columns are
-    ignored, and an empty table gives no rows.
+    A null text or one without words has no shingles and no links, and a long one counts whole. Rows that share an
+    id each get a result, and the id is linked through any of their texts. A row without an id is kept, in a null
+    class. Other columns are ignored, and an empty table gives no rows.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("doc_id", "text").alias("key"), "text")
     texts = texts.withColumn("text", whole_text())

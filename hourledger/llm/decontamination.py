@@ -63,9 +63,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds
     first and last word of the document that takes part, counted from 0. Words are compared by their letters and
     digits, regardless of case and accents; words that have none are skipped.
 
-    Null, empty and very short texts overlap nothing. Every row of ``docs`` is judged by its own text, even if its
-    id is repeated or null. Items that share an id, or have none, count as one. Other columns are ignored. With an
-    empty benchmark all is clean, and no documents give no rows.
+    Null, empty and very short texts overlap nothing, and long ones are searched whole. Every row of ``docs`` is
+    judged by its own text, even if its id is repeated or null. Items that share an id, or have none, count as one.
+    Other columns are ignored. With an empty benchmark all is clean, and no documents give no rows.
     """
     found = identified_texts(docs).select("row").join(_overlaps(docs, benchmark, seeds), "row", "left")
     overlaps = F.coalesce("overlaps", F.array())

@@ -69,8 +69,9 @@ def remove_repeats(docs: DataFrame, units: Units = Units(), rank: Column | None
     ``n_words``, and ``kept_in``, the document that holds the earliest occurrence of the cut's first unit. It
     replaces a column of that name; all others are passed through.
 
-    Every row is returned. Null and empty texts stay as they are. Different texts under one id are ordered by their
-    hash; rows equal in id and text count as one occurrence and get the same result. An empty table gives no rows.
+    Every row is returned. Null and empty texts stay as they are, and long ones are searched whole. Different texts
+    under one id are ordered by their hash; rows equal in id and text count as one occurrence and get the same
+    result. An empty table gives no rows.
     """
     cuts = outcome_of(docs.sparkSession, lambda: _later_occurrences(docs, units, rank))
     result_type = StructType.fromDDL(_CUT)

@@ -39,8 +39,9 @@ def encode_pieces(docs: DataFrame, model: bytes) -> DataFrame:
     ``model`` is the content of a unigram or BPE model file, without user-defined symbols. A round trip fails only
     where the model loses something: by normalising, on an unknown character, or on a literal ``▁``.
 
-    Null and empty texts give no pieces. Repeated rows and null ids are encoded like any other, further columns are
-    ignored, and an empty table gives no rows.
+    Null and empty texts give no pieces, and long ones are encoded whole. Of segmentations that tie, the one with the
+    longer last piece wins. Repeated rows and null ids are encoded like any other, further columns are ignored, and
+    an empty table gives no rows.
     """
     codec = per_worker(docs.sparkSession, model, PieceCodec)
 

@@ -43,8 +43,8 @@ def lookup_table(shards: Sequence[int], slots: int | None = None) -> list[int]:
 def assign_shards(docs: DataFrame, shards: Sequence[int], key: str = "doc_id", slots: int | None = None) -> DataFrame:
     """``docs`` with ``shard``, which depends on ``key`` alone. Nothing is shuffled.
 
-    Every row is returned, whatever its text. Rows with equal keys go to one shard, and so do all without one. A
-    column named ``shard`` is replaced and all others are passed through. An empty table gives no rows.
+    Every row is returned, be its text null, empty or long. Rows with equal keys go to one shard, and so do all
+    without one. A column named ``shard`` is replaced and all others are passed through. An empty table gives no rows.
     """
     owners = lookup_table(shards, slots)
     table = pa.table({"slot": pa.array(range(len(owners)), pa.int64()), "owner": pa.array(owners, pa.int32())})

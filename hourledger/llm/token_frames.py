@@ -11,6 +11,7 @@ a document. The catalog is committed last, so only a complete run can be read.
 """
 
 import struct
+from array import array
 from collections.abc import Iterator
 from itertools import chain, islice, pairwise
 
@@ -52,8 +53,9 @@ def write_token_frames(
 
     A file takes about ``text_per_file`` bytes of text at most. ``folder`` must be empty or not exist yet.
 
-    A null text counts as empty and gives just ``end_id``. Every row gets a frame: those that share an id are ordered
-    by the hash of their text, and null ids come last. Other columns are ignored. An empty table gives an empty catalog.
+    A null text counts as empty and gives just ``end_id``. Every row gets one frame, however long its text. Rows that
+    share an id are ordered by the hash of their text, and null ids come last. Other columns are ignored. An empty
+    table gives an empty catalog.
     """
     folder = qualify(docs.sparkSession, folder)
     if list_matches(docs.sparkSession, f"{folder}/*"):
@@ -122,19 +124,21 @@ def _write_file(
 ) -> tuple[pa.Array, np.ndarray]:
     """Returns the ``doc_id`` and the number of ids of each frame."""
     compressor = zstandard.ZstdCompressor(level=level)
-    entries, doc_ids = [], []
+    entries, documents = array("I"), []
     for batch in slices:
         ids, offsets = encoder.encode(batch["text"], end_id)
         for own in np.split(ids.astype(f"<u{width}"), offsets[1:-1]):
             content = own.tobytes()
-            entries.append((sink.write(compressor.compress(content)), len(content), _checksum(content)))
-        doc_ids += batch["doc_id"].to_pylist()
-    listing = bytes([width]) + np.array([(own or 0, own is None) for own in doc_ids], DOCUMENT_ENTRY).tobytes()
+            entries.extend((sink.write(compressor.compress(content)), len(content), _checksum(content)))
+        documents.append(np.array([(own or 0, own is None) for own in batch["doc_id"].to_pylist()], DOCUMENT_ENTRY))
+    documents = np.concatenate(documents)
+    listing = bytes([width]) + documents.tobytes()
     listing = _skippable(DOCUMENTS_MAGIC, struct.pack("<I", _checksum(listing)) + listing)
-    table = np.array([*entries, (sink.write(listing), 0, _checksum(b""))], SEEK_ENTRY)
+    entries.extend((sink.write(listing), 0, _checksum(b"")))
+    table = np.array(entries, "<u4").view(SEEK_ENTRY)
     footer = struct.pack(FOOTER, len(table), HAS_CHECKSUMS, FOOTER_MAGIC)
     sink.write(_skippable(SEEK_TABLE_MAGIC, table.tobytes() + footer))
-    return pa.array(doc_ids, pa.int64()), table["unpacked"][:-1] // width
+    return pa.array(documents["doc_id"].copy(), mask=documents["is_null"].copy()), table["unpacked"][:-1] // width
 
 
 def _read_tables(source: pa.NativeFile) -> tuple[np.ndarray, np.ndarray, int]:
