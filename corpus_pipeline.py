@@ -1,7 +1,8 @@
 """From raw documents to training tokens.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the corpus. All but the
-last return the columns they were given, whatever those are called. An empty table passes through as an empty one.
+last return the columns they were given, whatever those are called. An empty table passes through as an empty one,
+and texts of any length are taken whole.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
