@@ -1,5 +1,7 @@
 """Running vectorised Python over a DataFrame in pieces of bounded size."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 from typing import Any
@@ -11,28 +13,49 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from hourledger.session import set_unless_chosen
+
 # Working arrays take some tens of bytes per byte of text.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
+# Python workers share an executor's memory with what its JVM holds outside the heap. By default that includes several
+# Arrow batches of 64 MB for each task, and a buffer as large as a column chunk for each thread of a vectored read.
+LEAN_BUFFERS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES),
+    "parquet.hadoop.vectored.io.enabled": "false",
+}
 
 Batches = Iterable[pa.RecordBatch]
 Columns = Sequence[Any]  # one Arrow array, numpy array or list for each column of a result
 
 
 def map_batches(rows: DataFrame, compute: Callable[[Batches], Iterable[Columns]], schema: str) -> DataFrame:
-    """``mapInArrow`` for a function that yields plain columns; they are converted to the types of ``schema``."""
+    """``mapInArrow`` for a function that yields plain columns; they are converted to the types of ``schema``.
+
+    The session gets those of the ``LEAN_BUFFERS`` settings that nobody has chosen.
+    """
+    set_unless_chosen(rows.sparkSession, LEAN_BUFFERS)
     target = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
+        _release_memory()
         for columns in compute(batch for batch in batches if batch.num_rows):
             arrays = [
                 values.cast(field.type) if isinstance(values, pa.Array) else pa.array(values, field.type)
                 for values, field in zip(columns, target, strict=True)
             ]
             yield pa.RecordBatch.from_arrays(arrays, schema=target)
+        _release_memory()
 
     return rows.mapInArrow(run, schema)
 
 
+def _release_memory() -> None:
+    """Workers are reused, and their allocators would otherwise hold on to the most that any task has needed."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
+
+
 def map_texts(rows: DataFrame, compute: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
     """Apply ``compute`` to each of the ``text_slices`` of ``rows``."""
     return map_batches(rows, lambda batches: map(compute, text_slices(batches)), schema)

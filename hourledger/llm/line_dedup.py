@@ -83,7 +83,8 @@ def remove_repeats(docs: DataFrame, units: Units = Units(), rank: Column | None
         return pa.array(results, arrow_type, size=len(texts))
 
     touched = F.col("spans").isNotNull()
-    outcome = cut(F.when(touched, F.make_valid_utf8("document.text")), F.col("spans"))
+    # Otherwise Spark copies the function into a caller's filter, and each task runs it twice, in two workers.
+    outcome = cut.asNondeterministic()(F.when(touched, F.make_valid_utf8("document.text")), F.col("spans"))
     joined = packed(docs).join(cuts, "row", "left").select("document", outcome.alias("cut"))
     text = F.coalesce("cut.text", "document.text")
     edited = F.col("document").withField("text", text).withField("removed", F.col("cut.removed"))

@@ -50,6 +50,7 @@ def test_cutting_passages_corrects_the_length_and_drops_what_is_emptied(spark, c
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, n_chars bigint")
     cut = corpus_pipeline.cut_repeated_passages(spark, docs, corpus)
     assert rows_of(cut) == [rows[0], (2, "é rest\n", 7), *rows[3:]]
+    assert cut._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
 
 
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())
