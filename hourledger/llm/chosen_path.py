@@ -34,7 +34,9 @@ from hourledger.session import materialize, outcome_of
 SKETCH_TOKENS = 128
 BRANCHES = 2
 # A long document counts as several towards the size of a node, which bounds the text in a leaf.
-SHINGLES_PER_WEIGHT = 2048
+SHINGLES_PER_WEIGHT = 512
+# A large node is finished once the documents outside its largest class would fill no more than so many leaves.
+OUTSIDER_LEAVES = 2
 _MATRIX_CELLS = 1 << 21
 
 
@@ -50,7 +52,7 @@ class ChosenPath:
     shingle_words: int = 5
     threshold: float = 0.8
     recall: float = 0.99
-    leaf_size: int = 256
+    leaf_size: int = 1024
     max_depth: int = 5
     seed: int = 0
 
@@ -139,21 +141,23 @@ def _find_classes(sketched: DataFrame, texts: DataFrame, join: ChosenPath) -> Da
         members = _children(branching, join)
         leaves = members.select("path", "key", F.col("key").alias("class"), _chunk(join).alias("part"))
         if finishing is None:
-            texts = materialize(_rows_of(texts, members).dropDuplicates(["key", "doc_id"]))
-            sets = materialize(_rows_of(sets.drop("set_digest", "copies"), texts))
+            sets = _with_texts(sets, texts, members.select("key"))
         else:
             leaves = leaves.unionByName(finishing)
-        links = class_roots(links.unionByName(_compare(leaves, sets, texts, depth, join)))
+        links = class_roots(links.unionByName(_compare(leaves, sets, depth, join)))
         crowded = members.filter(F.col("size") > join.leaf_size)
         if crowded.isEmpty():
             return links
-        classed = with_class(crowded.join(sets.drop("sketch"), "key"), "doc_id", links)
+        classed = with_class(crowded.join(sets, "key"), "doc_id", links)
         finishing, unfinished = _finish_or_branch(classed, depth == join.max_depth, join)
         branching = unfinished.join(sets, "key")
 
 
-def _rows_of(table: DataFrame, wanted: DataFrame) -> DataFrame:
-    return narrowed_to(table, wanted, ["key"]).join(wanted.select("key"), "key", "left_semi")
+def _with_texts(sets: DataFrame, texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``wanted`` sets with their texts. No other document can get a link, so the corpus is not read again."""
+    sets, texts = (narrowed_to(table, wanted, ["key"]) for table in (sets, texts.toDF("text_of", "key", "text")))
+    found = sets.join(wanted, "key", "left_semi").join(texts.dropDuplicates(["key", "text_of"]), "key")
+    return materialize(found.filter("text_of = doc_id").select("key", "doc_id", "weight", "sketch", "text"))
 
 
 def _children(parents: DataFrame, join: ChosenPath) -> DataFrame:
@@ -189,7 +193,7 @@ def _finish_or_branch(classed: DataFrame, is_last: bool, join: ChosenPath) -> tu
         (F.sum("weight") - F.max("weight")).alias("outsiders"),
     )
     members = materialize(classed.join(materialize(nodes.filter("outsiders > 0")), "path"))
-    finishes = F.lit(is_last) | (F.col("outsiders") <= 4 * join.leaf_size)
+    finishes = F.lit(is_last) | (F.col("outsiders") <= OUTSIDER_LEAVES * join.leaf_size)
 
     def every_chunk(size: str) -> Column:
         return F.explode(F.sequence(F.lit(0), _chunks(size, join) - 1))
@@ -201,7 +205,7 @@ def _finish_or_branch(classed: DataFrame, is_last: bool, join: ChosenPath) -> tu
     return leaves, members.filter(~finishes).select("path", "key")
 
 
-def _compare(leaves: DataFrame, sets: DataFrame, texts: DataFrame, depth: int, join: ChosenPath) -> DataFrame:
+def _compare(leaves: DataFrame, sets: DataFrame, depth: int, join: ChosenPath) -> DataFrame:
     """Links that connect all similar pairs within each leaf: sketches sort out the hopeless, full sets decide.
 
     Most trees find the same suspects. Groups with the same first member are merged, so that a text is not sent
@@ -211,7 +215,7 @@ def _compare(leaves: DataFrame, sets: DataFrame, texts: DataFrame, depth: int, j
     placed = leaves.select(F.xxhash64("path", "part").alias("leaf"), part.alias("part"), "key", "class")
     placed = placed.join(sets.select("key", "sketch"), "key")
     suspects = map_groups(placed, "leaf", lambda *leaf: _suspects(*leaf, join), "group bigint, key bigint")
-    groups = suspects.distinct().join(texts, "key").drop("key")
+    groups = suspects.repartition("key").distinct().join(sets, "key").select("group", "doc_id", "text")
     return materialize(map_groups(groups, "group", lambda *group: _confirm(*group, join), LINKS))
 
 
