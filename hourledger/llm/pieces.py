@@ -1,9 +1,9 @@
 """SentencePiece encoding by a Viterbi search that shares its work between words, and decoding.
 
-A text is normalised, which turns spaces into the mark ``▁``, and cut before each run of marks. The best segmentation of
-a word's first n characters does not depend on what follows. So the distinct words are sorted, which lists them as a
-depth-first walk of their trie would, and each one extends the forward pass from where it leaves the path of the one
-before it.
+A text is normalised, which turns spaces into the mark ``▁``, and cut into words wherever no piece joins two
+characters: before each run of marks, and usually around line breaks and punctuation. The best segmentation of a word's
+first n characters does not depend on what follows. So the distinct words are sorted, which lists them as a depth-first
+walk of their trie would, and each one extends the forward pass from where it leaves the path of the one before it.
 
 For a unigram model the best segmentation has the highest sum of scores. The scores of a BPE model are merge ranks, and
 summing them gives other ids than its merges do. There, a piece may follow another only if merging the two as a text
@@ -11,8 +11,9 @@ yields just these two again. Exactly one path through a word keeps that rule, an
 (Berglund and van der Merwe, "Formalizing BPE Tokenization", 2023).
 """
 
-import math
-from collections.abc import Iterator
+import sys
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -29,7 +30,7 @@ from hourledger.llm.words import utf8_of
 
 # SentencePiece's mark for a space, its text for an unknown piece, and how far that scores below the worst piece.
 MARK, UNKNOWN_TEXT, UNKNOWN_PENALTY = "▁", " ⁇ ", 10.0
-_REMEMBERED_STEPS = 1 << 19
+_MOST_REMEMBERED = 1 << 20
 _IDS_PER_SLICE = 1 << 20
 
 
@@ -76,33 +77,28 @@ class PieceCodec:
 
     def __init__(self, model: bytes):
         self._library = library = SentencePieceProcessor(model_proto=model)
-        self._ids, self._scores, self._byte_ids, surfaces = {}, {}, {}, []
+        ids, byte_ids, surfaces = {}, {}, []
         for number in range(library.get_piece_size()):
             piece = library.id_to_piece(number)
             if library.is_byte(number):
-                self._byte_ids[int(piece[1:-1], 16)] = number
+                byte_ids[int(piece[1:-1], 16)] = number
                 surfaces.append(bytes.fromhex(piece[3:-1]))
             elif library.is_control(number) or library.is_unknown(number):
                 surfaces.append(UNKNOWN_TEXT.encode() if library.is_unknown(number) else b"")
             else:
                 surfaces.append(piece.replace(MARK, " ").encode())
                 if not library.is_unused(number):
-                    self._ids[piece], self._scores[piece] = number, library.get_score(number)
-        if any(MARK in piece.lstrip(MARK) for piece in self._ids):
+                    ids[piece] = number
+        if any(MARK in piece.lstrip(MARK) for piece in ids):
             raise ValueError("The model has pieces that reach across words.")
+        self._divides = _dividing_pairs(ids) if byte_ids else None
         self._surfaces = pa.array(surfaces, pa.binary())
-        self._prefixes = {piece[:end] for piece in self._ids for end in range(len(piece) + 1)}
-        self._unknown_score = min(self._scores.values()) - UNKNOWN_PENALTY
         self._adds_mark = library.normalize("a").startswith(MARK)
-        self._merges = _is_bpe(library)
-        self._steps, self._neighbours = {}, {}
-        self._memo = WordMemo(self.segment)
+        self._memo = WordMemo(_TrieSearch(library, ids, byte_ids).segment)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         data, offsets = utf8_of(pa.array([self._library.normalize(text) for text in texts.to_pylist()], pa.string()))
-        first, second, third = MARK.encode()
-        marks = np.flatnonzero((data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third))
-        return self._memo.encode(data, offsets, marks[np.diff(marks, prepend=-4) > 3])
+        return self._memo.encode(data, offsets, self._word_starts(data))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         unknown = self._library.unk_id()
@@ -115,32 +111,55 @@ class PieceCodec:
         texts = (data[start + skip : end].tobytes() for (start, end), skip in zip(pairwise(bounds), added))
         return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
+    def _word_starts(self, data: np.ndarray) -> np.ndarray:
+        """Without byte pieces only marks start words, since a run of unknown characters is then one piece."""
+        first, second, third = MARK.encode()
+        marks = np.flatnonzero((data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third))
+        marks = marks[np.diff(marks, prepend=-4) > 3]
+        if self._divides is None:
+            return marks
+        pairs = data[:-1].astype(np.uint16) << 8 | data[1:]
+        return np.concatenate([marks, np.flatnonzero(self._divides[pairs]) + 1])
+
+
+class _TrieSearch:
+    """The Viterbi search. It remembers which pieces end where, and which may follow which, up to a fixed number."""
+
+    def __init__(self, library: SentencePieceProcessor, ids: dict[str, int], byte_ids: dict[int, int]):
+        self._ids, self._byte_ids, self._unknown_id = ids, byte_ids, library.unk_id()
+        self._scores = {piece: library.get_score(number) for piece, number in ids.items()}
+        self._unknown_score = min(self._scores.values()) - UNKNOWN_PENALTY
+        self._prefixes = {piece[:end] for piece in ids for end in range(len(piece) + 1)}
+        self._merges = _is_bpe(library)
+        self._steps, self._follows, self._remembered = {}, defaultdict(dict), 0
+
     def segment(self, words: pa.Array) -> pa.ListArray:
         """The ids of each of some marked words, which are distinct and sorted."""
+        if self._remembered > _MOST_REMEMBERED:
+            self._steps, self._follows, self._remembered = {}, defaultdict(dict), 0
         # One node for each character on the current path of the trie: the forward score, the last piece of the best
         # segmentation with its ids, and the longest end of the path with which some piece begins.
         path, previous, found = [(0.0, "", (), "")], "", []
-        steps, neighbours, merges = self._steps, self._neighbours, self._merges
-        for word in words.to_pylist():
+        steps, merges = self._steps, self._merges
+        for word in words.to_numpy(zero_copy_only=False):
             shared = 0
             for own, other in zip(word, previous):
                 if own != other:
                     break
                 shared += 1
             del path[shared + 1 :]
+            tail = path[-1][3]
             for character in word[shared:]:
-                tail = path[-1][3] + character
-                tail, endings = steps.get(tail) or self._step(tail)
-                best = (-math.inf,)
-                for piece, length, score, ids in endings:
-                    before = path[-length]
+                tail, endings = steps.get(tail + character) or self._step(tail + character)
+                best = None
+                for piece, length, score, ids, follows in endings:
+                    forward, last, _, _ = path[-length]
                     if merges:
-                        pair = before[1], piece
-                        if neighbours[pair] if pair in neighbours else self._may_follow(pair):
-                            best = before[0] + score, piece, ids, tail
+                        if follows[last] if last in follows else self._may_follow(last, piece):
+                            best = forward + score, piece, ids, tail
                             break
-                    elif before[0] + score > best[0]:
-                        best = before[0] + score, piece, ids, tail
+                    elif best is None or forward + score > best[0]:
+                        best = forward + score, piece, ids, tail
                 path.append(best)
             found.append(self._trace_back(path))
             previous = word
@@ -152,34 +171,38 @@ class PieceCodec:
             _, piece, ids, _ = path[end]
             backwards += ids
             end -= len(piece)
-        if not self._byte_ids:
-            unknown = self._library.unk_id()  # a run of unknown characters is one piece
-            backwards = [own for after, own in pairwise([None, *backwards]) if not own == after == unknown]
+        if not self._byte_ids:  # a run of unknown characters is one piece
+            backwards = [own for after, own in pairwise([None, *backwards]) if not own == after == self._unknown_id]
         return backwards[::-1]
 
     def _step(self, tail: str) -> tuple[str, list[tuple]]:
         """What remains of ``tail`` for the next step, and the pieces it ends with: longest first, ids last first."""
         ends = [tail[start:] for start in range(len(tail) + 1)]
-        endings = [(end, len(end), self._scores[end], (self._ids[end],)) for end in ends if end in self._ids]
+        pieces = [(end, self._scores[end], [self._ids[end]]) for end in ends if end in self._ids]
         if tail[-1] not in self._ids:
             spelt = [self._byte_ids[byte] for byte in tail[-1].encode()[::-1] if self._byte_ids]
-            endings.append((tail[-1], 1, self._unknown_score, spelt or [self._library.unk_id()]))
-        return _remember(self._steps, tail, (next(end for end in ends if end in self._prefixes), endings))
+            pieces.append((tail[-1], self._unknown_score, spelt or [self._unknown_id]))
+        endings = [(sys.intern(piece), len(piece), *rest, self._follows[piece]) for piece, *rest in pieces]
+        self._steps[tail] = next(end for end in ends if end in self._prefixes), endings
+        self._remembered += len(endings)
+        return self._steps[tail]
 
-    def _may_follow(self, pair: tuple[str, str]) -> bool:
+    def _may_follow(self, last: str, piece: str) -> bool:
         """Whether merging the characters of two pieces, best and leftmost first, ends in these two pieces."""
-        parts = list("".join(pair))
+        parts = list(last + piece)
         while joins := [(self._scores[a + b], -at) for at, (a, b) in enumerate(pairwise(parts)) if a + b in self._ids]:
             at = -max(joins)[1]
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return _remember(self._neighbours, pair, parts == [piece for piece in pair if piece])
+        self._follows[piece][last] = parts == ([last, piece] if last else [piece])
+        self._remembered += 1
+        return self._follows[piece][last]
 
 
-def _remember(known: dict, key, value):
-    if len(known) >= _REMEMBERED_STEPS:
-        known.clear()
-    known[key] = value
-    return value
+def _dividing_pairs(pieces: Iterable[str]) -> np.ndarray:
+    """For every two bytes, whether the second begins a character and no piece holds them side by side."""
+    divides = np.tile(np.arange(256) & 0xC0 != 0x80, 256)
+    divides[[first << 8 | second for piece in pieces for first, second in pairwise(piece.encode())]] = False
+    return divides
 
 
 def _is_bpe(library: SentencePieceProcessor) -> bool:
