@@ -1,6 +1,7 @@
 """Running vectorised Python over a DataFrame in pieces of bounded size."""
 
 import ctypes
+import os
 import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
@@ -9,6 +10,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -23,6 +25,8 @@ LEAN_BUFFERS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES),
     "parquet.hadoop.vectored.io.enabled": "false",
 }
+# This module is unpickled anew for each task, so a worker notes its stage in its own environment.
+_LAST_STAGE = "HOURLEDGER_LAST_STAGE"
 
 Batches = Iterable[pa.RecordBatch]
 Columns = Sequence[Any]  # one Arrow array, numpy array or list for each column of a result
@@ -44,13 +48,16 @@ def map_batches(rows: DataFrame, compute: Callable[[Batches], Iterable[Columns]]
                 for values, field in zip(columns, target, strict=True)
             ]
             yield pa.RecordBatch.from_arrays(arrays, schema=target)
-        _release_memory()
 
     return rows.mapInArrow(run, schema)
 
 
 def _release_memory() -> None:
-    """Workers are reused, and their allocators would otherwise hold on to the most that any task has needed."""
+    """When a reused worker enters another stage, give back what its allocators have kept from the last one."""
+    stage = str(TaskContext.get().stageId())
+    if os.environ.get(_LAST_STAGE) == stage:
+        return
+    os.environ[_LAST_STAGE] = stage
     pa.default_memory_pool().release_unused()
     if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
         c_library.malloc_trim(0)
