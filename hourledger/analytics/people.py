@@ -3,11 +3,11 @@
 from datetime import date
 from functools import partial
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourledger.operators.keyed import union_all
@@ -87,8 +87,7 @@ def attrition_risk(spark: SparkSession, tables: Tables, day: date = SCORING_DAY)
         left = sum(row["count"] for row in others if row.has_left)
         if 0 < left < seen:
             model = LogisticRegression(regParam=0.01).fit(people.filter(F.col("fold") != fold))
-            scored = model.transform(scored)
-            risk = F.round(vector_to_array("probability")[1], 6)
+            risk = F.round(_probability(model), 6)
         else:  # with a single outcome there is nothing to fit but the base rate
             risk = F.lit((left + 1) / (seen + 2))
         return scored.select("service_number", "has_left", risk.alias("risk"))
@@ -96,6 +95,17 @@ def attrition_risk(spark: SparkSession, tables: Tables, day: date = SCORING_DAY)
     return union_all(run_together(spark, *(partial(score, fold) for fold in range(FOLDS))))
 
 
+def _probability(model: LogisticRegressionModel) -> Column:
+    """The probability of label 1, from the model's weights alone.
+
+    ``transform`` would send the training summary to the tasks, and with it the session, which cannot be
+    serialized once any job has used an ``Observation`` in it.
+    """
+    features = vector_to_array("features")
+    margin = sum(features[index] * float(weight) for index, weight in enumerate(model.coefficients.toArray()))
+    return 1 / (1 + F.exp(-(margin + model.intercept)))
+
+
 def work_profiles(star: Star) -> tuple[DataFrame, list[str]]:
     """Each employee's ``entries`` and ``profile``, their shares in the returned chapters of the rate card."""
     points = star.points.withColumn("chapter", F.substring_index("standard_id", ".", 1))

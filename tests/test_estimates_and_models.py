@@ -8,6 +8,8 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from hourledger.analytics import estimates, people, rate_card
 from hourledger.analytics.equivalent_sql import EXACT_ACTIVE_STAFF
@@ -138,6 +140,12 @@ def test_leavers_rank_above_stayers(spark, large_dir):
     assert np.mean(np.sign(leavers[:, None] - stayers) + 1) / 2 >= 0.7
 
 
+def test_risks_are_scored_in_a_session_that_has_observed_a_job(spark, samples):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    risks = {row.risk for row in people.attrition_risk(spark, str(samples / "sf0.01")).collect()}
+    assert len(risks) > people.FOLDS and all(0 <= risk <= 1 for risk in risks)
+
+
 def test_a_risk_rests_neither_on_the_own_fate_nor_on_later_work(spark, awkward_dir, tmp_path):
     employed = """SELECT service_number, count(active_to) = count(*) FROM dm_employees GROUP BY ALL
                   HAVING bool_or(active_from <= '2024-07-01' AND coalesce(active_to > '2024-07-01', true))"""
