@@ -80,6 +80,14 @@ def without_matches(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> Dat
     return _probe_filter(table, rows, on, "left_anti").unionByName(doubtful)
 
 
+def sparse_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], salt_by: Sequence[str] = ()) -> DataFrame:
+    """An exact left ``lookup_join`` that shuffles only those of ``rows`` which are likely to have a match."""
+    if fits_broadcast(table):
+        return lookup_join(rows, table, on, "left")
+    doubtful = lookup_join(_probe_filter(rows, table, on, "left_semi"), table, on, "left", salt_by=salt_by, probe=rows)
+    return doubtful.unionByName(_probe_filter(rows, table, on, "left_anti"), allowMissingColumns=True)
+
+
 def _probe_filter(table: DataFrame, rows: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """Join to a Bloom filter that is kept as a table of 64-bit words; a key sets four bits in one of them.
 

@@ -6,11 +6,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hourledger.functions.id_words import all_differ, id_word
 from hourledger.operators.joins import hash_bucket
 from hourledger.operators.ordering import Columns, with_rank
+from hourledger.session import materialize
 
 # Many times the tasks of even a large cluster, so that hashing the buckets to tasks comes out even.
 ID_BUCKETS = 1 << 20
+# The widest range of ids that one load may use up. It leaves room for millions of loads.
+MAX_ID_SPAN = 1 << 40
 
 
 def union_all(frames: Iterable[DataFrame], allow_missing: bool = False) -> DataFrame:
@@ -54,3 +58,19 @@ def assign_ids(
         ranked = bucketed.withColumn("_rank", F.row_number().over(Window.partitionBy("_bucket").orderBy(*keys)))
     new_id = (F.col("_rank").cast("bigint") - 1) * ID_BUCKETS + F.col("_bucket") + (after + 1)
     return ranked.select(new_id.alias(name), *rows.columns)
+
+
+def number_rows(rows: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:
+    """Add unique positive numbers that follow from ``keys``, and stay the same however often the result is read.
+
+    A single integer key that proves unique and within ``MAX_ID_SPAN`` is only shifted, which moves no row. Any
+    other key goes through ``assign_ids``.
+    """
+    if [kind for column, kind in rows.dtypes if column in keys] == ["bigint"]:
+        (key,) = keys
+        figures = all_differ(key).alias("is_unique"), F.min(key).alias("first"), F.max(key).alias("last")
+        words = rows.groupBy(id_word(key)).agg(*figures)
+        is_unique, first, last = words.agg(F.bool_and("is_unique"), F.min("first"), F.max("last")).first()
+        if is_unique and last - first < MAX_ID_SPAN:
+            return rows.select((F.col(key) - first + 1).alias(name), "*")
+    return materialize(assign_ids(rows, name, 0, keys), compact=True)

@@ -88,7 +88,8 @@ def restate(warehouse: Warehouse) -> DataFrame:
     if not stale.isEmpty():
         star = Star(warehouse, stale)
         lines = materialize(star.joined(star.works.select("work_id", "work_text")).drop("work_id"))
-        corrected = lookup_join(lines, add_work_info(warehouse, lines), UNIQUE_KEYS[WORKS_INFO], salt_by=["fact_id"])
+        works = add_work_info(warehouse, lines).rows
+        corrected = lookup_join(lines, works, UNIQUE_KEYS[WORKS_INFO], salt_by=["fact_id"])
         corrected = materialize(corrected.select(*FACTS.columns))
         months = [row[0] for row in stale.select(work_month("work_date")).distinct().collect()]
         touched = warehouse.folders_holding(FACTS, months)

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from hourledger.defaults import RUN_DATE
 from hourledger.forms import RATE_CARD, STAFF_LIST, TIMESHEET, Form
-from hourledger.operators.joins import narrowed_to
-from hourledger.operators.keyed import assign_ids
+from hourledger.operators.constraints import with_whole_key
+from hourledger.operators.joins import narrowed_to, sparse_lookup
+from hourledger.operators.keyed import assign_ids, union_all
 from hourledger.operators.scd2 import Versioning, merge_versions, with_version_numbers
 from hourledger.plans import state
 from hourledger.plans.pricing import with_rate
@@ -34,6 +35,8 @@ from hourledger.sources.delivery import list_in_force
 from hourledger.sources.folder import Folder
 from hourledger.sources.warehouse import Warehouse
 
+LINE_NO = "_line_no"
+
 
 @dataclass(frozen=True)
 class VersionedDimension:
@@ -83,30 +86,60 @@ def merge_list(
     return run_together(warehouse.spark, merge, partial(stage, warehouse, dimension.form, listed))[0]
 
 
-def add_missing(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class Members:
+    """The ``rows`` of an insert-only dimension that a load uses, with their ids.
+
+    ``has_repeats`` tells that one of their keys is stored more than once. If the load's lines were numbered, a new
+    row's id is ``last_id`` plus the number of its first line, and ``shared`` leaves out those with no other line.
+    """
+
+    table: Table
+    rows: DataFrame
+    has_repeats: bool
+    last_id: int
+    shared: DataFrame | None = None
+
+    def with_ids(self, lines: DataFrame) -> DataFrame:
+        """Add the id to the numbered lines of the load. Only those that may have a ``shared`` row are shuffled."""
+        keys, name = UNIQUE_KEYS[self.table], self.table.id_column
+        found = sparse_lookup(lines, self.shared, keys, salt_by=[LINE_NO])
+        return found.withColumn(name, F.coalesce(name, F.col(LINE_NO) + self.last_id))
+
+
+def add_missing(warehouse: Warehouse, table: Table, rows: DataFrame) -> Members:
     """Insert those of ``rows`` that an insert-only dimension lacks, and return all of them with their ids.
 
     The dimension is read once, and only those of its rows are shuffled that the load is likely to hold. Later
-    lookups use the result, which is only as large as the load.
+    lookups use the result, which is only as large as the load. Rows that bring a unique ``LINE_NO`` take their
+    ids from it, which spares them a second shuffle.
     """
-    keys = list(UNIQUE_KEYS[table])
-    is_stored = F.col(table.id_column).isNotNull()
-    stored = warehouse.read(table).select(table.id_column, *keys)
+    keys, name = list(UNIQUE_KEYS[table]), table.id_column
+    stored = narrowed_to(with_whole_key(warehouse.read(table).select(name, *keys), [name, *keys]), rows, keys)
+    both = union_all([rows, stored], allow_missing=True)
+    firsts = [F.min(column).alias(column) for column in both.columns if column not in keys]
+    tallied = both.groupBy(*keys).agg(*firsts, F.count_if(F.isnull(name)).alias("uses"), F.count(name).alias("stored"))
     found, last_id = run_together(
         warehouse.spark,
-        partial(materialize, rows.distinct().join(narrowed_to(stored, rows, keys), keys, "left")),
+        partial(materialize, tallied.filter("uses > 0"), compact=True),
         partial(warehouse.last_id, table),
     )
-    unseen = found.filter(~is_stored).drop(table.id_column)
-    added = warehouse.append(table, assign_ids(unseen, table.id_column, last_id, keys))
-    return added.unionByName(found.filter(is_stored))
+    unseen, is_numbered = found.filter("stored = 0").drop(name), LINE_NO in rows.columns
+    new = unseen.withColumn(name, F.col(LINE_NO) + last_id) if is_numbered else assign_ids(unseen, name, last_id, keys)
+    added, is_unique = run_together(
+        warehouse.spark, partial(warehouse.append, table, new), found.filter("stored > 1").isEmpty
+    )
+    known = found.filter("stored > 0")
+    known = (known if is_unique else known.drop(name).join(stored, keys)).select(*table.columns)
+    shared = known.unionByName(new.filter("uses > 1").select(*table.columns)) if is_numbered else None
+    return Members(table, added.unionByName(known), not is_unique, last_id, shared)
 
 
-def add_topics(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+def add_topics(warehouse: Warehouse, lines: DataFrame) -> Members:
     return add_missing(warehouse, TOPICS, lines.select(F.col("topic").alias("topic_name")))
 
 
-def add_dates(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+def add_dates(warehouse: Warehouse, lines: DataFrame) -> Members:
     days = lines.select(
         F.col("work_date").alias("calendar_date"),
         F.year("work_date").alias("cal_year"),
@@ -116,10 +149,11 @@ def add_dates(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     return add_missing(warehouse, DATES, days)
 
 
-def add_work_info(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+def add_work_info(warehouse: Warehouse, lines: DataFrame) -> Members:
     """Lines without a rate version are skipped; whether their employee is known does not matter."""
     rated = lines.filter(F.col("standard_point_id").isNotNull())
-    return add_missing(warehouse, WORKS_INFO, rated.select(*UNIQUE_KEYS[WORKS_INFO]))
+    number = [LINE_NO] if LINE_NO in lines.columns else []
+    return add_missing(warehouse, WORKS_INFO, rated.select(*UNIQUE_KEYS[WORKS_INFO], *number))
 
 
 def load_employees(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:

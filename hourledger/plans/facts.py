@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from hourledger.forms import ENTRY, TIMESHEET
 from hourledger.functions.dates import RECENT_MONTHS
 from hourledger.operators.joins import lookup_join, narrowed_to
-from hourledger.operators.keyed import assign_ids
+from hourledger.operators.keyed import assign_ids, number_rows
 from hourledger.plans import state
-from hourledger.plans.dimensions import add_dates, add_topics, add_work_info
-from hourledger.plans.pricing import LOADED, is_matched, match_versions, with_outcome
+from hourledger.plans.dimensions import LINE_NO, add_dates, add_topics, add_work_info
+from hourledger.plans.pricing import LOADED, doubtful_lines, with_employee, with_outcome, with_rate
 from hourledger.schemas import (
     AUDITED_TABLES,
     DATES,
@@ -21,12 +21,11 @@ from hourledger.schemas import (
     LOAD_INFO,
     STANDARD_POINTS,
     TOPICS,
-    UNIQUE_KEYS,
     WORK_LOG,
     WORKS_INFO,
     Table,
 )
-from hourledger.session import materialize, run_together
+from hourledger.session import fits_broadcast, materialize, run_together
 from hourledger.sources.folder import Folder
 from hourledger.sources.warehouse import Warehouse
 from hourledger.star import Star, work_month
@@ -35,35 +34,50 @@ REJECTED_WORK = Table("quarantine", "rejected_work", f"{WORK_LOG.ddl}, outcome s
 
 
 def append_facts(
-    warehouse: Warehouse, matched: DataFrame, seen: DataFrame, line_key: Sequence[str] = ("log_id",)
+    warehouse: Warehouse, rated: DataFrame, seen: DataFrame, line_key: Sequence[str] = ("log_id",)
 ) -> DataFrame:
-    """Append a fact for each line of ``match_versions`` that has both versions, and return the new facts.
+    """Append a fact for each line of ``with_rate`` that has both versions, and return the new facts.
 
-    The dimension rows come first: topics and dates for all lines ``seen``, and work attributes for the matched.
-    ``line_key`` identifies a line. It is saved beside each fact, which can thus be traced to its line.
+    The dimension rows come first: topics and dates for all lines ``seen``, and work attributes for the rated.
+    ``line_key`` identifies a line. It is saved beside each fact, which can thus be traced to its line. A line
+    trades its texts for ids before it travels to its employee.
 
     Facts are stored by the month of the work. The few that are dated far from their arrival share one folder,
     which every report reads, until the warehouse is compacted.
     """
+    lines = number_rows(rated.filter(F.col("standard_point_id").isNotNull()), LINE_NO, line_key)
     topics, dates, works, cursor = run_together(
         warehouse.spark,
         partial(add_topics, warehouse, seen),
         partial(add_dates, warehouse, seen),
-        partial(add_work_info, warehouse, matched),
+        partial(add_work_info, warehouse, lines),
         partial(state.saved_cursor, warehouse.read(LOAD_INFO)),
     )
-    resolved = accepted = matched.filter(is_matched())
-    for dimension, keys in (
-        (works, UNIQUE_KEYS[WORKS_INFO]),
-        (topics.withColumnRenamed("topic_name", "topic"), ["topic"]),
-        (dates.withColumnRenamed("calendar_date", "work_date"), ["work_date"]),
-    ):
-        resolved = lookup_join(resolved, dimension, keys, salt_by=["log_id"], probe=accepted)
     is_timely = F.months_between("received_on", "work_date").between(0, RECENT_MONTHS)
-    month = F.when(is_timely, work_month("work_date")).alias(FACTS.split_by)
-    resolved = resolved.select(*line_key, *FACTS.columns[1:], month)
+    lookups = {
+        "topic": topics.rows.withColumnRenamed("topic_name", "topic"),
+        "work_date": dates.rows.select("date_id", F.col("calendar_date").alias("work_date")),
+    }
+
+    def with_id(rows: DataFrame, key: str) -> DataFrame:
+        return lookup_join(rows, lookups[key], [key], salt_by=["log_id"], probe=lines)
+
+    resolved = lines.withColumn("is_timely", is_timely)
+    if fits_broadcast(lookups["topic"]):  # the names are then dropped before any shuffle
+        resolved = works.with_ids(with_id(resolved, "topic"))
+    else:
+        resolved = with_id(works.with_ids(resolved), "topic")
+    resolved = with_id(resolved, "work_date")
+    versions = warehouse.read(EMPLOYEES).select("service_number", "emp_id", "active_from")
+    resolved = resolved.select(*line_key, LINE_NO, "service_number", "work_date", "is_timely", *FACTS.columns[2:])
+    month = F.when(F.col("is_timely"), work_month("work_date")).alias(FACTS.split_by)
+    resolved = with_employee(resolved, versions, probe=lines).select(*line_key, LINE_NO, *FACTS.columns[1:], month)
     # A fact numbered at or below the cursor would never reach the mart.
-    numbered = assign_ids(resolved, "fact_id", max(warehouse.last_id(FACTS), cursor), line_key)
+    last_id = max(warehouse.last_id(FACTS), cursor)
+    if any(members.has_repeats for members in (topics, dates, works)):  # a line may then give several facts
+        numbered = assign_ids(resolved, "fact_id", last_id, line_key)
+    else:
+        numbered = resolved.withColumn("fact_id", F.col(LINE_NO) + last_id)
     return warehouse.append(FACTS, numbered, line_key)
 
 
@@ -85,15 +99,15 @@ def keep_rejects(warehouse: Warehouse, lines: DataFrame, tried: DataFrame) -> No
 def load_work(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     """Make a fact or a reject of each staged line past its employee's mark. Returns the new facts."""
     fresh = state.past_mark(staged, state.work_marks(warehouse.read(LOAD_INFO)))
-    matched, _ = run_together(
+    rated, _ = run_together(
         warehouse.spark,
-        lambda: materialize(match_versions(fresh, warehouse.read(EMPLOYEES), warehouse.read(STANDARD_POINTS))),
+        lambda: materialize(with_rate(fresh, warehouse.read(STANDARD_POINTS), "left").drop("ratio"), compact=True),
         partial(warehouse.note_last_ids, [TOPICS, DATES, WORKS_INFO, FACTS, LOAD_INFO]),
     )
     facts, _ = run_together(
         warehouse.spark,
-        partial(append_facts, warehouse, matched, staged),
-        partial(keep_rejects, warehouse, matched.filter(~is_matched()), matched),
+        partial(append_facts, warehouse, rated, staged),
+        partial(keep_rejects, warehouse, doubtful_lines(rated, warehouse.read(EMPLOYEES)), rated),
     )
     return facts
 

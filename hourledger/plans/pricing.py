@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hourledger.forms import TIMESHEET
 from hourledger.functions.values import standard_hours
 from hourledger.operators.asof import asof_join
-from hourledger.operators.joins import lookup_join
+from hourledger.operators.joins import lookup_join, narrowed_to
 from hourledger.schemas import EMPLOYEES, STANDARD_POINTS, WORK_LOG
 from hourledger.sources.folder import Tables
 from hourledger.sources.warehouse import open_tables
@@ -52,6 +52,20 @@ def is_matched() -> Column:
     return F.col("emp_id").isNotNull() & F.col("standard_point_id").isNotNull()
 
 
+def doubtful_lines(rated: DataFrame, employees: DataFrame) -> DataFrame:
+    """Of the lines of a left ``with_rate``, all that lack either version and few others, without shuffling them."""
+    hires = employees.groupBy("service_number").agg(F.min("active_from").alias("hired"))
+
+    def before_hire(days: DataFrame) -> DataFrame:
+        return days.join(hires, "service_number", "left").filter("hired IS NULL OR work_date < hired")
+
+    days = rated.select("service_number", "work_date")
+    early_staff = before_hire(days.groupBy("service_number").agg(F.min("work_date").alias("work_date")))
+    early_days = before_hire(narrowed_to(days, early_staff, ["service_number"]).distinct())
+    has_rate = F.col("standard_point_id").isNotNull()
+    return rated.filter(~has_rate).unionByName(narrowed_to(rated.filter(has_rate), early_days, days.columns))
+
+
 def with_outcome(
     lines: DataFrame, employees: DataFrame, points: DataFrame, scope: Sequence[str] = ()
 ) -> DataFrame:

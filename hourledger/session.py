@@ -38,6 +38,8 @@ STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Parquet options for rows with serial ids and repetitive text. The second stores ids as their differences.
+COMPACT_FILES = {"compression": "zstd", "parquet.writer.version": "v2"}
 
 _short_lived: ContextVar[list[str]] = ContextVar("short_lived_tables")
 
@@ -92,13 +94,13 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_dir(spark)}/hourledger-{application}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into a scratch table.
+def materialize(rows: DataFrame, compact: bool = False) -> DataFrame:
+    """Compute ``rows`` once, into a scratch table; a ``compact`` one takes less disk and a little more time.
 
     Unlike a cache the table outlives any executor, and Spark plans later joins by its true size.
     """
     path = scratch_dir(rows.sparkSession, "rows")
-    rows.write.parquet(path)
+    rows.write.options(**(COMPACT_FILES if compact else {})).parquet(path)
     _short_lived.get([]).append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

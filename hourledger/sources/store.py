@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hourledger.operators.keyed import union_all
 from hourledger.schemas import Table
-from hourledger.session import scratch_dir
+from hourledger.session import COMPACT_FILES, scratch_dir
 from hourledger.sources import files
 from hourledger.sources.folder import conform
 
@@ -115,7 +115,7 @@ class Store:
         folder = f"{self.location}/{table.path}/{self.version + 1:010d}-{uuid.uuid4().hex[:12]}"
         split = [table.split_by] if table.split_by and table.split_by in rows.columns else []
         rows = conform(rows, table, *extra, *split)
-        rows.write.parquet(folder, partitionBy=[*table.partition_by, *split] or None)
+        rows.write.options(**COMPACT_FILES).parquet(folder, partitionBy=[*table.partition_by, *split] or None)
         if split:
             added = files.list_matches(self.spark, f"{folder}/*=*")
         else:

@@ -9,7 +9,8 @@ import pytest
 from hourledger.plans.facts import load_facts
 from hourledger.plans.refresh import daily_refresh
 from hourledger.reports.work import work_detail
-from hourledger.schemas import FACTS, WORKS_INFO
+from hourledger.schemas import FACTS, WORK_LOG, WORKS_INFO
+from hourledger.sources.folder import Folder
 from tests.building import altered
 
 
@@ -62,3 +63,11 @@ def test_a_tenfold_history_is_not_shuffled(samples, tmp_path, configure, events_
 def test_a_load_starts_a_bounded_number_of_jobs(samples, events_of, query, most_jobs):
     jobs = events_of(query, str(samples / "sf0.01"), "JobStart")
     assert len(jobs) <= most_jobs
+
+
+@pytest.mark.parametrize(("query", "most_per_line"), [(load_facts, 1.5)])
+def test_a_load_shuffles_few_rows_for_each_line(spark, samples, events_of, query, most_per_line):
+    source = Folder(spark, str(samples / "sf0.01"))
+    tasks = (event.get("Task Metrics") for event in events_of(query, source.location, "TaskEnd"))
+    shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks if task)
+    assert shuffled < most_per_line * source.read(WORK_LOG).count()

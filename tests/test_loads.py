@@ -12,7 +12,7 @@ from hourledger.cli import main
 from hourledger.forms import RATE_CARD, TIMESHEET
 from hourledger.plans import backup, corrections, mart, publishing, reconciling, setup, staging, state
 from hourledger.plans.dimensions import RATES, STAFF, merge_list
-from hourledger.plans.facts import REJECTED_WORK, advance_work_marks, load_work
+from hourledger.plans.facts import REJECTED_WORK, advance_work_marks, load_facts, load_work
 from hourledger.plans.refresh import Cancelled, RunOptions, refresh_from_tables
 from hourledger.quality.gate import ConstraintViolation, require_sound_changes
 from hourledger.quality.stored import check_stored_rows
@@ -96,6 +96,18 @@ def test_a_stopped_run_shows_nothing_and_its_retry_and_rerun_equal_an_undisturbe
     assert (2, "unrelated", '{"keep": "me"}') in expected[LOAD_INFO.path]
 
 
+@pytest.mark.parametrize("stored_copies", [1, 2])
+def test_stored_shared_and_lone_work_attributes_all_reach_their_facts(spark, tmp_path, configure, stored_copies):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    sheets = {1: 4.0, 2: 2.0, 3: 2.0, 4: 6.0}
+    changed = {
+        "dm_works_info": [(n + 1, 4.0, 0.0, 1, "draft") for n in range(stored_copies)],
+        "work_log": [line(0, "002"), *(line(log_id, "001", amount) for log_id, amount in sheets.items())],
+    }
+    facts = load_facts(spark, write_tables(tmp_path, **TABLES | changed))
+    assert rows_of(facts, "log_id", "amount_sheets") == [(1, 4.0)] * (stored_copies - 1) + list(sheets.items())
+
+
 def test_a_run_on_empty_tables_adds_nothing(spark, tmp_path):
     warehouse = setup.create_warehouse(spark, str(tmp_path / "warehouse"))
     refresh_from_tables(spark, write_tables(tmp_path / "tables"), warehouse.location, RUN_DATE)

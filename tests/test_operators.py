@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from hourledger.operators.asof import SHORT_HISTORY, asof_join
 from hourledger.operators.changes import diff_rows
 from hourledger.operators.components import connected_components
-from hourledger.operators.joins import lookup_join, narrowed_to, without_matches
-from hourledger.operators.keyed import assign_ids, latest_per_key, upsert_by_key
+from hourledger.operators.joins import lookup_join, narrowed_to, sparse_lookup, without_matches
+from hourledger.operators.keyed import assign_ids, latest_per_key, number_rows, upsert_by_key
 from hourledger.operators.ordering import id_slice, with_line_numbers, with_previous, with_rank
 from hourledger.operators.quantiles import exact_quantiles
 from hourledger.operators.scd2 import Versioning, covered_spans, merge_versions, with_version_numbers
@@ -108,6 +108,12 @@ def test_an_anti_join_stays_exact_when_its_filter_overflows(spark, configure):
     assert rows_of(without_matches(spark.range(2000), spark.range(500), ["id"])) == list(zip(range(500, 2000)))
 
 
+def test_a_sparse_lookup_stays_exact_when_its_filter_overflows(spark, configure):
+    configure({**SHUFFLE_EVERYTHING, "spark.sql.optimizer.runtime.bloomFilter.maxNumBits": "1024"})
+    found = sparse_lookup(spark.range(2000), spark.range(500).selectExpr("id", "-id AS value"), ["id"])
+    assert rows_of(found) == [(n, -n if n < 500 else None) for n in range(2000)]
+
+
 def test_ranks_and_neighbours_carry_across_slices(spark, rng):
     rows = [(skewed_key(rng), n, rng.choice([None, 1, 2])) for n in rng.sample(range(-300_000, 300_000), 300)]
     expected, last = [], {}
@@ -139,6 +145,17 @@ def test_ids_are_unique_above_the_floor_and_independent_of_the_layout(spark):
     assert first.exceptAll(assign_ids(rows.repartition(5), "id", 500, ["name"])).isEmpty()
 
 
+def test_serial_keys_are_numbered_by_a_shift(spark):
+    rows = frame(spark, "id bigint", [(-1,), (0,), (63,), (200,)])
+    assert rows_of(number_rows(rows, "number", ["id"])) == [(1, -1), (2, 0), (65, 63), (202, 200)]
+
+
+@pytest.mark.parametrize("keys", [[5, 5, 6], [None, 1], [-(2**63), 2**63 - 1], []], ids=str)
+def test_keys_that_cannot_be_shifted_get_unique_numbers_too(spark, keys):
+    numbers = rows_of(number_rows(frame(spark, "id bigint", list(zip(keys))), "number", ["id"]), "number")
+    assert len(set(numbers)) == len(keys) and all(0 < number < 2**40 for (number,) in numbers)
+
+
 def test_the_latest_row_treats_null_as_earliest_and_keeps_its_own_nulls(spark):
     rows = frame(spark, "key string, at date, id int, value string", [("a", None, 9, "x"), ("a", START, 1, None)])
     assert rows_of(latest_per_key(rows, ["key"], ["at", "id"])) == [("a", START, 1, None)]
