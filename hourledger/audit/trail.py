@@ -19,8 +19,14 @@ from hourledger.sources.folder import Folder
 from hourledger.sources.warehouse import Warehouse
 
 
-def log_changes(warehouse: Warehouse, at: datetime, changes: Mapping[Table, DataFrame]) -> DataFrame:
-    """Append an entry for each insert, update and delete of ``pending_changes``, and return the entries."""
+def log_changes(
+    warehouse: Warehouse, at: datetime, changes: Mapping[Table, DataFrame], only_inserts: bool = False
+) -> DataFrame:
+    """Append an entry for each insert, update and delete of ``pending_changes``, and return the entries.
+
+    With ``only_inserts``, all rows have just been given their ids. The entries are then numbered by shifting those,
+    and need no shuffle.
+    """
     if not changes:
         return warehouse.read(AUDIT_LOG, [])
     image = change_image(F.col("OLD"), F.col("NEW")).alias("row_data")
@@ -28,7 +34,14 @@ def log_changes(warehouse: Warehouse, at: datetime, changes: Mapping[Table, Data
         feed.select("action_name", F.lit(table.name).alias("audited_table"), feed[0].alias("row_id"), image)
         for table, feed in changes.items()
     )
-    return warehouse.insert(AUDIT_LOG, entries.withColumn("action_ts", wall_clock(at)), ["audited_table", "row_id"])
+    entries = entries.withColumn("action_ts", wall_clock(at))
+    if not only_inserts:
+        return warehouse.insert(AUDIT_LOG, entries, ["audited_table", "row_id"])
+    audit_id, last_id = F.lit(None), warehouse.last_id(AUDIT_LOG)
+    for name, first, last in sorted(entries.groupBy("audited_table").agg(F.min("row_id"), F.max("row_id")).collect()):
+        audit_id = F.when(F.col("audited_table") == name, F.col("row_id") - first + (last_id + 1)).otherwise(audit_id)
+        last_id += last - first + 1
+    return warehouse.append(AUDIT_LOG, entries.withColumn("audit_id", audit_id))
 
 
 def log_truncates(warehouse: Warehouse, tables: Sequence[Table], at: datetime) -> DataFrame:

@@ -6,10 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hourledger.functions.id_words import id_bit, id_word
 from hourledger.functions.values import blank_condition
 from hourledger.operators.joins import narrowed_to
 from hourledger.operators.keyed import union_all
-from hourledger.session import materialize
+from hourledger.session import fits_broadcast, materialize
 
 
 @dataclass(frozen=True)
@@ -107,18 +108,26 @@ def missing_parents(child: DataFrame, parents: Mapping[str, DataFrame]) -> DataF
     """Ids in ``child`` that their parent table lacks; ``parents`` maps each id column to that table.
 
     Returns ``column_name``, ``missing_id``, the number of ``child_rows`` and the ``first_row_id`` among them.
-    All foreign keys share one scan, and only distinct ids are shuffled. As in SQL, null points to nothing.
+    All foreign keys share one scan. A large child is compared with its parents by words of 64 ids, and read again
+    only to count the rows of the ids that are missing. As in SQL, null points to nothing.
     """
     pointer = ["column_name", "missing_id"]
-    used = (
+    pointers = (
         child.select(F.col(child.columns[0]).alias("row_id"), *parents)
         .unpivot("row_id", list(parents), *pointer)
         .dropna(subset="missing_id")
-        .groupBy(*pointer)
-        .agg(F.count("*").alias("child_rows"), F.min("row_id").alias("first_row_id"))
     )
-    known = union_all(
-        narrowed_to(parent.select(column), child, [column]).select(F.lit(column), column).toDF(*pointer)
-        for column, parent in parents.items()
-    )
-    return used.join(known, pointer, "left_anti")
+    used = pointers.groupBy(*pointer).agg(F.count("*").alias("child_rows"), F.min("row_id").alias("first_row_id"))
+    word, bit = id_word("missing_id"), id_bit("missing_id")
+
+    def ids(rows: DataFrame, column: str) -> DataFrame:
+        return rows.select(F.lit(column), column).toDF(*pointer).withColumn("word", word)
+
+    known = union_all(narrowed_to(ids(rows, column), ids(child, column), ["word"]) for column, rows in parents.items())
+    if fits_broadcast(child):
+        return used.join(known, pointer, "left_anti")
+    sides = pointers.withColumns({"word": word, "used": bit}), known.withColumn("known", bit)
+    words = union_all(sides, allow_missing=True).groupBy(F.col("column_name").alias("parent"), "word")
+    gaps = materialize(words.agg(F.expr("bit_or(used) & ~coalesce(bit_or(known), 0) AS gaps")).filter("gaps != 0"))
+    in_word = (F.col("column_name") == F.col("parent")) & (word == F.col("word"))
+    return used.join(gaps, in_word & (F.col("gaps").bitwiseAND(bit) != 0), "left_semi")

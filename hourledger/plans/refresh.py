@@ -131,7 +131,8 @@ def _load(
 
     def save_and_audit() -> None:
         # The entries of the two large tables get files of their own, which a replay of any other table can skip.
-        progress, _ = run_together(warehouse.spark, save_progress, partial(log_changes, warehouse, at, bulk))
+        log_bulk = partial(log_changes, warehouse, at, bulk, only_inserts=True)
+        progress, _ = run_together(warehouse.spark, save_progress, log_bulk)
         log_changes(warehouse, at, changes | progress)
 
     check_star = partial(require_sound_star, warehouse, changes | bulk)

@@ -4,16 +4,20 @@ Only what the run brings is judged, so a fault that was published earlier never
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hourledger.functions.id_words import all_differ, id_word
 from hourledger.operators.constraints import invalid_rows
 from hourledger.operators.joins import narrowed_to
 from hourledger.operators.keyed import union_all
 from hourledger.quality.mart import MART_RULES, TIERS
 from hourledger.quality.stored import broken_references, column_rules
 from hourledger.schemas import DATES, FOREIGN_KEYS, RECENT_MART, STAR_TABLES, UNIQUE_KEYS, Table
+from hourledger.session import materialize
 from hourledger.sources.warehouse import Warehouse
 
 _FAULT = ("table_name", "column_name", "rule")
@@ -62,27 +66,40 @@ def _star_faults(warehouse: Warehouse, changes: Mapping[Table, DataFrame]) -> li
     if children:
         faults.append(broken_references(warehouse, children).selectExpr("child_table", "column_name", "'foreign_key'"))
     if written:
-        faults.append(_repeated_keys(warehouse, written))
+        faults += _repeated_keys(warehouse, written)
     return faults
 
 
-def _repeated_keys(warehouse: Warehouse, written: Mapping[Table, DataFrame]) -> DataFrame:
+def _repeated_keys(warehouse: Warehouse, written: Mapping[Table, DataFrame]) -> list[DataFrame]:
     """The new values of unique keys that another row has too, be it stored or new.
 
-    Keys travel as 128-bit hashes, and of the stored ones only those that a Bloom filter of the new lets pass.
+    Ids travel as bits and other keys as hashes, and of the stored ones only those that a Bloom filter of the new
+    lets pass. Only where two of these coincide are the keys themselves compared.
     """
-    keys, digests = [], ["digest", "check"]
+
+    def digested(rows: DataFrame, table: Table, key: Sequence[str]) -> DataFrame:
+        digest = F.col(table.id_column) if key == (table.id_column,) else F.xxhash64(*key)
+        return rows.select(F.struct(*key).alias("key"), digest.alias("digest")).withColumn("word", id_word("digest"))
+
+    names, new, held = [], [], []
     for table, feed in written.items():
         for key in dict.fromkeys([(table.id_column,), UNIQUE_KEYS.get(table, (table.id_column,))]):
-            listed = ",".join(key)
-            hashed = f"'{table.name}' AS table_name", f"'{listed}' AS column_name"
-            hashed += f"xxhash64({listed}) AS digest", f"xxhash64(1, {listed}) AS check"
-            new = feed.filter(F.array_contains(F.array(*map(_changes, key)), True)).select("NEW.*").selectExpr(*hashed)
-            held = narrowed_to(warehouse.read(table).selectExpr(*hashed), new, digests)
-            keys += [new.selectExpr("*", "true AS is_new"), held.selectExpr("*", "false AS is_new")]
-    holders = union_all(keys).groupBy(*_FAULT[:2], *digests)
-    repeated = holders.agg(F.expr("any(is_new) AND count_if(NOT is_new) > 1 AS is_repeated")).filter("is_repeated")
-    return repeated.selectExpr(*_FAULT[:2], "'unique'")
+            names.append((table.name, ",".join(key)))
+            new.append(digested(feed.filter(reduce(or_, map(_changes, key))).select("NEW.*"), table, key))
+            held.append(digested(warehouse.read(table), table, key))
+    digests = union_all(
+        narrowed_to(rows, new[number], ["word"]).select(F.lit(number).alias("key_no"), "word", "digest")
+        for number, rows in enumerate(held)
+    )
+    suspects = materialize(digests.groupBy("key_no", "word").agg(all_differ("digest").alias("ok")).filter("NOT ok"))
+
+    def confirmed(number: int) -> DataFrame:
+        words = suspects.filter(F.col("key_no") == number)
+        repeated = held[number].join(words, "word", "left_semi").groupBy("key").count().filter("count > 1")
+        repeated = repeated.join(new[number].join(words, "word", "left_semi"), "key", "left_semi")
+        return repeated.select(*map(F.lit, (*names[number], "unique")))
+
+    return [] if suspects.isEmpty() else [confirmed(row[0]) for row in suspects.select("key_no").distinct().collect()]
 
 
 def _mart_faults(warehouse: Warehouse) -> list[DataFrame]:

@@ -65,7 +65,7 @@ def test_a_load_starts_a_bounded_number_of_jobs(samples, events_of, query, most_
     assert len(jobs) <= most_jobs
 
 
-@pytest.mark.parametrize(("query", "most_per_line"), [(load_facts, 1.5)])
+@pytest.mark.parametrize(("query", "most_per_line"), [(load_facts, 1.5), (daily_refresh, 5)])
 def test_a_load_shuffles_few_rows_for_each_line(spark, samples, events_of, query, most_per_line):
     source = Folder(spark, str(samples / "sf0.01"))
     tasks = (event.get("Task Metrics") for event in events_of(query, source.location, "TaskEnd"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from hourledger.operators.asof import SHORT_HISTORY, asof_join
 from hourledger.operators.changes import diff_rows
 from hourledger.operators.components import connected_components
+from hourledger.operators.constraints import missing_parents
 from hourledger.operators.joins import lookup_join, narrowed_to, sparse_lookup, without_matches
 from hourledger.operators.keyed import assign_ids, latest_per_key, number_rows, upsert_by_key
 from hourledger.operators.ordering import id_slice, with_line_numbers, with_previous, with_rank
@@ -114,6 +115,21 @@ def test_a_sparse_lookup_stays_exact_when_its_filter_overflows(spark, configure)
     assert rows_of(found) == [(n, -n if n < 500 else None) for n in range(2000)]
 
 
+@pytest.mark.usefixtures("both_join_paths")
+def test_missing_parents_are_told_from_their_neighbours(spark, rng):
+    ids = [*range(-70, 140), -(2**63), 2**63 - 1]
+    known = {column: rng.sample(ids, 150) for column in ("a", "b")}
+    rows = [(n, rng.choice(ids), rng.choice([*ids, None])) for n in range(1000)]
+    orphans = defaultdict(list)
+    for number, *pointers in rows:
+        for column, pointer in zip(known, pointers):
+            if pointer not in (None, *known[column]):
+                orphans[column, pointer].append(number)
+    parents = {column: frame(spark, f"{column} bigint", list(zip(held))) for column, held in known.items()}
+    found = missing_parents(frame(spark, "id int, a bigint, b bigint", rows), parents)
+    assert rows_of(found) == sorted((*key, len(numbers), numbers[0]) for key, numbers in orphans.items())
+
+
 def test_ranks_and_neighbours_carry_across_slices(spark, rng):
     rows = [(skewed_key(rng), n, rng.choice([None, 1, 2])) for n in rng.sample(range(-300_000, 300_000), 300)]
     expected, last = [], {}
