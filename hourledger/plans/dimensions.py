@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourledger.defaults import RUN_DATE
@@ -74,18 +74,23 @@ def merge_list(
         return None
 
     def merge() -> DataFrame:
-        table = dimension.table
-        spec = dimension.versioning
-        is_change = dimension.form.is_valid(listed)
-        if mark := state.saved_date(warehouse.read(LOAD_INFO), dimension.mark_key):
-            is_change &= F.col(spec.changed_on) > mark
+        table, spec = dimension.table, dimension.versioning
+        is_change, new_mark = list_changes(warehouse, dimension, listed)
         merged = merge_versions(warehouse.read(table), listed, is_change, spec, run_date, warehouse.last_id(table))
         warehouse.replace(table, merged)
-        return state.greatest_entry(listed.filter(is_change), spec.changed_on, dimension.mark_key, "last_date")
+        return new_mark
 
     return run_together(warehouse.spark, merge, partial(stage, warehouse, dimension.form, listed))[0]
 
 
+def list_changes(warehouse: Warehouse, dimension: VersionedDimension, listed: DataFrame) -> tuple[Column, DataFrame]:
+    """Which lines of a full list are changes, and the state entry that moves the mark past them."""
+    is_change, day = dimension.form.is_valid(listed), dimension.versioning.changed_on
+    if mark := state.saved_date(warehouse.read(LOAD_INFO), dimension.mark_key):
+        is_change &= F.col(day) > mark
+    return is_change, state.greatest_entry(listed.filter(is_change), day, dimension.mark_key, "last_date")
+
+
 @dataclass(frozen=True)
 class Members:
     """The ``rows`` of an insert-only dimension that a load uses, with their ids.

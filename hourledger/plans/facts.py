@@ -1,6 +1,7 @@
 """Turning new timesheet lines into facts."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -121,6 +122,11 @@ def load_work_and_marks(warehouse: Warehouse, staged: DataFrame) -> tuple[DataFr
     return facts, None if warehouse.folders(FACTS) == before else marks
 
 
+def pending_facts(warehouse: Warehouse) -> DataFrame:
+    """The facts that ``load_work`` has appended since the last publication, each with its ``log_id``."""
+    return warehouse.read(replace(FACTS, ddl=f"{FACTS.ddl}, log_id bigint"), warehouse.pending_folders(FACTS)[1])
+
+
 def advanced_marks(warehouse: Warehouse, staged: DataFrame, loaded: DataFrame) -> DataFrame | None:
     """State entries that move each employee's mark to their last staged date, rejected lines included.
 

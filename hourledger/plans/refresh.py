@@ -1,9 +1,11 @@
 """The daily job: back up, stage, merge the dimensions, append facts and bring the mart up to date.
 
 All of a run's changes, its marks and cursor included, are published in one step at its end. A run that stops
-earlier leaves the warehouse as it was, and a run that is repeated finds nothing left to do.
+earlier leaves the warehouse as it was, and a run that is repeated finds nothing left to do. If a run on tables
+stops after writing its facts, the next one of the same date and on the same files goes on from there.
 """
 
+import hashlib
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
@@ -13,15 +15,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourledger import __version__
 from hourledger.audit.trail import log_changes
 from hourledger.defaults import RUN_DATE, scheduled_start
-from hourledger.forms import TIMESHEET
+from hourledger.forms import FORMS, TIMESHEET
 from hourledger.operators.joins import lookup_join
 from hourledger.operators.keyed import union_all
 from hourledger.operators.scd2 import is_open
 from hourledger.plans.backup import take_backup
-from hourledger.plans.dimensions import RATES, STAFF, merge_list
-from hourledger.plans.facts import load_work_and_marks
+from hourledger.plans.dimensions import RATES, STAFF, list_changes, merge_list
+from hourledger.plans.facts import advanced_marks, load_work_and_marks, pending_facts
 from hourledger.plans.ingesting import keep_lists
 from hourledger.plans.mart import append_to_mart, cursor_past, read_mart, take_new_facts
 from hourledger.plans.reconciling import take_over_mart
@@ -38,6 +41,7 @@ from hourledger.schemas import (
     LOAD_INFO,
     RECENT_MART,
     STAFF_SNAPSHOTS,
+    STAGED_WORK_LOG,
     STANDARD_POINTS,
     STAR_TABLES,
     TOPICS,
@@ -45,6 +49,7 @@ from hourledger.schemas import (
 )
 from hourledger.session import run_together, short_lived_tables
 from hourledger.sources.delivery import Delivery
+from hourledger.sources.files import list_matches, signatures
 from hourledger.sources.folder import Folder
 from hourledger.sources.warehouse import Warehouse
 from hourledger.sources.workbooks import UNREADABLE_FILES, Workbooks, list_drop_folders
@@ -79,8 +84,18 @@ class RunResult:
     mart_rows: DataFrame
 
 
-def refresh(warehouse: Warehouse, delivery: Delivery, run_date: date, options: RunOptions = RunOptions()) -> RunResult:
-    """Back the warehouse up, load one delivery and publish the outcome."""
+def refresh(
+    warehouse: Warehouse,
+    delivery: Delivery,
+    run_date: date,
+    options: RunOptions = RunOptions(),
+    run_key: str | None = None,
+) -> RunResult:
+    """Back the warehouse up, load one delivery and publish the outcome.
+
+    A ``run_key`` must differ for every other delivery or date. With one, the run takes up the staging tables,
+    dimensions and facts that a stopped run of that key has written, instead of working them out again.
+    """
     started_at = options.started_at or scheduled_start(run_date)
     run_together(
         warehouse.spark,
@@ -93,14 +108,15 @@ def refresh(warehouse: Warehouse, delivery: Delivery, run_date: date, options: R
     if delivery.unreadable_files is not None:
         warehouse.replace(UNREADABLE_FILES, delivery.unreadable_files)
     with short_lived_tables(warehouse.spark):
-        result = _load(warehouse, delivery, run_date, started_at, options.after_step)
+        result = _load(warehouse, delivery, run_date, started_at, options.after_step, run_key)
     warehouse.publish()
     return result
 
 
-def _load(
-    warehouse: Warehouse, delivery: Delivery, run_date: date, at: datetime, after_step: Callable[[str], None]
-) -> RunResult:
+def _load_star(
+    warehouse: Warehouse, delivery: Delivery, run_date: date, after_step: Callable[[str], None]
+) -> tuple[DataFrame, list[DataFrame | None], dict]:
+    """Write staging, dimensions and facts. Returns the new facts, the new marks and the changes to the versions."""
     staged, staff_mark, rates_mark = run_together(
         warehouse.spark,
         partial(stage, warehouse, TIMESHEET, delivery.work_log),
@@ -114,6 +130,35 @@ def _load(
         partial(load_work_and_marks, warehouse, staged),
         partial(warehouse.pending_changes, [EMPLOYEES, STANDARD_POINTS]),
     )
+    return facts, [staff_mark, rates_mark, work_marks], changes
+
+
+def _resume_star(
+    warehouse: Warehouse, delivery: Delivery, after_step: Callable[[str], None]
+) -> tuple[DataFrame, list[DataFrame | None], dict]:
+    """What ``_load_star`` returned to a stopped run, from the tables that it left."""
+    after_step("staging")
+    lists = (STAFF, delivery.staff), (RATES, delivery.rates)
+    marks = [list_changes(warehouse, dimension, listed)[1] for dimension, listed in lists if listed is not None]
+    facts = pending_facts(warehouse)
+    marks.append(advanced_marks(warehouse, warehouse.read(STAGED_WORK_LOG), facts))
+    return facts, marks, warehouse.pending_changes([EMPLOYEES, STANDARD_POINTS])
+
+
+def _load(
+    warehouse: Warehouse,
+    delivery: Delivery,
+    run_date: date,
+    at: datetime,
+    after_step: Callable[[str], None],
+    run_key: str | None,
+) -> RunResult:
+    if run_key and warehouse.take_up(run_key):
+        facts, marks, changes = _resume_star(warehouse, delivery, after_step)
+    else:
+        facts, marks, changes = _load_star(warehouse, delivery, run_date, after_step)
+        if run_key:
+            warehouse.set_aside(run_key)
     after_step("facts")
 
     changes |= warehouse.pending_changes([TOPICS, DATES])
@@ -126,7 +171,7 @@ def _load(
         return rows
 
     def save_progress() -> dict:
-        save_state(warehouse, [staff_mark, rates_mark, work_marks, cursor_past(unsummed)])
+        save_state(warehouse, [*marks, cursor_past(unsummed)])
         return warehouse.pending_changes([LOAD_INFO])
 
     def save_and_audit() -> None:
@@ -145,8 +190,11 @@ def refresh_from_tables(
     spark: SparkSession, input_dir: str, warehouse_dir: str, run_date: date, options: RunOptions = RunOptions()
 ) -> RunResult:
     """Run the daily job on a folder with the three raw tables."""
-    delivery = Delivery.from_tables(Folder(spark, input_dir), run_date)
-    return refresh(Warehouse.existing(spark, warehouse_dir), delivery, run_date, options)
+    source = Folder(spark, input_dir)
+    inputs = [signatures(spark, path) for form in FORMS for path in list_matches(spark, source.path_of(form.table))]
+    run_key = hashlib.sha256(repr((__version__, run_date, inputs)).encode()).hexdigest()
+    delivery = Delivery.from_tables(source, run_date)
+    return refresh(Warehouse.existing(spark, warehouse_dir), delivery, run_date, options, run_key)
 
 
 def refresh_from_drop_folders(

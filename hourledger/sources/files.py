@@ -25,6 +25,24 @@ def list_matches(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(target) or []]
 
 
+def signatures(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """The address, size and time of change of each file at or below ``path``."""
+    file_system, target = file_system_of(spark, path)
+    found = []
+    for status in file_system.listStatus(target):
+        name = status.getPath().toString()
+        if status.isDirectory():
+            found += signatures(spark, name)
+        else:
+            found.append((name, status.getLen(), status.getModificationTime()))
+    return sorted(found)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, target = file_system_of(spark, path)
+    return file_system.exists(target)
+
+
 def last_in_series(spark: SparkSession, folder: str, name: str) -> int:
     """How many files there are of a series that is named ``name.format(n)`` from 1 on, found without listing them."""
     file_system, target = file_system_of(spark, folder)

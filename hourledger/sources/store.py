@@ -99,6 +99,21 @@ class Store:
         self.version = commit["version"]
         self._published = dict(self._current)
 
+    def set_aside(self, name: str) -> None:
+        """Record the unpublished changes, so that a later writer can ``take_up`` them. Readers see nothing."""
+        draft = json.dumps({"notes": self.notes, "tables": self._current})
+        files.create_text(self.spark, self._draft_path(name, uuid.uuid4().hex[:12]), draft)
+
+    def take_up(self, name: str) -> bool:
+        """Go on from changes that were ``set_aside`` since the last publication, if their folders are still there."""
+        for path in files.list_matches(self.spark, self._draft_path(name, "*")):
+            draft = json.loads(files.read_text(self.spark, path))
+            own = (folder for entry in draft["tables"].values() for folder in entry["folders"] if ":" not in folder)
+            if all(files.exists(self.spark, f"{self.location}/{folder}") for folder in own):
+                self.notes, self._current = draft["notes"], draft["tables"]
+                return True
+        return False
+
     def superseded_folders(self) -> list[str]:
         """The folders of earlier states and stopped runs. A run that is under way writes to none of them."""
         in_use = {folder for table in self.tables() for folder in self.folders(table, published=True)}
@@ -111,6 +126,9 @@ class Store:
     def _commit_path(self, version: int) -> str:
         return f"{self.location}/_commits/{_COMMIT_NAME.format(version)}"
 
+    def _draft_path(self, name: str, attempt: str) -> str:
+        return f"{self.location}/_drafts/{self.version + 1:010d}/{name}-{attempt}.json"
+
     def _write(self, table: Table, rows: DataFrame, kept: list[str], extra: Sequence[str] = ()) -> DataFrame:
         folder = f"{self.location}/{table.path}/{self.version + 1:010d}-{uuid.uuid4().hex[:12]}"
         split = [table.split_by] if table.split_by and table.split_by in rows.columns else []

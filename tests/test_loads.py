@@ -108,6 +108,23 @@ def test_stored_shared_and_lone_work_attributes_all_reach_their_facts(spark, tmp
     assert rows_of(facts, "log_id", "amount_sheets") == [(1, 4.0)] * (stored_copies - 1) + list(sheets.items())
 
 
+@pytest.mark.parametrize("more_lines", [[], [line(5, "001")]], ids=["same files", "other files"])
+def test_a_retry_takes_up_the_facts_of_a_stopped_run_only_on_the_same_files(spark, source, warehouse, more_lines):
+    def stop(step: str) -> None:
+        if step == "facts":
+            raise Cancelled(step)
+
+    with pytest.raises(Cancelled):
+        refresh_from_tables(spark, source.location, warehouse.location, RUN_DATE, RunOptions(after_step=stop))
+    if more_lines:
+        pq.write_table(arrow_table(WORK_LOG, TABLES["work_log"] + more_lines), source.path_of(WORK_LOG))
+    result = refresh_from_tables(spark, source.location, warehouse.location, RUN_DATE)
+    assert rows_of(result.facts, "log_id") == [(1,), *(row[:1] for row in more_lines)]
+    assert warehouse.reopen().read(FACTS).count() == 4 + len(more_lines)
+    writes = list(Path(warehouse.location.removeprefix("file:"), FACTS.path).iterdir())
+    assert len(writes) == (2 if more_lines else 1)
+
+
 def test_a_run_on_empty_tables_adds_nothing(spark, tmp_path):
     warehouse = setup.create_warehouse(spark, str(tmp_path / "warehouse"))
     refresh_from_tables(spark, write_tables(tmp_path / "tables"), warehouse.location, RUN_DATE)
