@@ -35,4 +35,5 @@ def number_to_text(number: Column) -> Column:
     rounded = F.format_string("%.14e", number)
     denoised = F.when(rounded.try_cast("double") == number, rounded.try_cast("decimal(38, 0)").cast("string"))
     plain = F.call_function("format_number", number + 0.0, F.lit(_PLAIN_NUMBER))
-    return F.coalesce(F.when(F.abs(number) >= 1e15, denoised), plain)
+    whole = number.try_cast("bigint")  # far cheaper to print
+    return F.coalesce(F.when(F.abs(number) >= 1e15, denoised).when(whole == number, whole.cast("string")), plain)

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import datetime
+from xml.etree.ElementTree import fromstring
 
 import pytest
 
@@ -10,6 +11,7 @@ from hourledger.forms import RATE_CARD, STAFF_LIST, TIMESHEET
 from hourledger.plans import branches, ingesting
 from hourledger.plans.staging import quarantine_of
 from hourledger.schemas import WORK_LOG, WORKBOOKS
+from hourledger.sources import sheet_cells
 from hourledger.sources.folder import Folder
 from hourledger.sources.store import Store
 from hourledger.sources.workbooks import UNREADABLE_FILES, Workbooks, list_drop_folders, read_report
@@ -39,6 +41,14 @@ def test_the_sample_log_survives_a_trip_through_a_workbook(spark, samples, write
     assert found == [(number, *line) for number, line in enumerate(lines, 2)]
 
 
+def test_plain_text_is_read_without_being_searched_for_escapes(monkeypatch):
+    searched, unescaped = [], sheet_cells._unescaped
+    monkeypatch.setattr(sheet_cells, "_unescaped", lambda *runs: searched.extend(runs) or unescaped(*runs))
+    items = (fromstring(f'<si xmlns="sheet"><t>{text}</t></si>') for text in ("plain", "", "a_x000D_"))
+    assert list(map(sheet_cells._xlsx_text, items)) == ["plain", "", "a\r"]
+    assert searched == ["a_x000D_"]
+
+
 def test_xlsx_cells_convert_by_the_type_of_their_column(spark):
     strings = "<si><t>plain</t></si><si><r><t>ri</t></r><r><t>ch_x000D_</t></r><rPh><t>hint</t></rPh></si>"
     error, formula = '<c t="e"><f>NA()</f><v>#N/A</v></c>', "<c><f>15/2</f><v>7.5</v></c>"
