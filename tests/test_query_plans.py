@@ -71,6 +71,12 @@ def test_report_months_become_a_filter_on_the_fact_scan(spark, data_dir, plan_of
     assert re.search(r"fct_works.*PushedFilters: \[In\(date_id", plan)
 
 
+def test_detail_lines_meet_the_work_dimension_before_they_carry_names(spark, data_dir, plan_of, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = plan_of(work.detail_lines(Star.at(spark, data_dir), day("2025-01-15")))
+    assert re.findall(r"SortMergeJoin \[(\w+)#", plan)[-1] == "work_id"
+
+
 def test_rankings_are_trimmed_before_the_shuffle(spark, data_dir, plan_of):
     assert re.search("WindowGroupLimit.*Partial", plan_of(hours.top_employees_per_topic(spark, data_dir)))
 
