@@ -87,7 +87,8 @@ def keep_rejects(warehouse: Warehouse, lines: DataFrame, tried: DataFrame) -> No
 
     Earlier rejects wait there for a retry, unless they came again among the lines ``tried`` in this load.
     """
-    judged = with_outcome(lines.select(*WORK_LOG.columns), warehouse.read(EMPLOYEES), warehouse.read(STANDARD_POINTS))
+    employees, points = warehouse.read(EMPLOYEES), warehouse.read(STANDARD_POINTS)
+    judged = with_outcome(lines.select(*WORK_LOG.columns), employees, points, probe=tried)
     rejects = judged.filter(F.col("outcome") != LOADED)
     if warehouse.folders(REJECTED_WORK):
         waiting = warehouse.read(REJECTED_WORK)

@@ -67,7 +67,11 @@ def doubtful_lines(rated: DataFrame, employees: DataFrame) -> DataFrame:
 
 
 def with_outcome(
-    lines: DataFrame, employees: DataFrame, points: DataFrame, scope: Sequence[str] = ()
+    lines: DataFrame,
+    employees: DataFrame,
+    points: DataFrame,
+    scope: Sequence[str] = (),
+    probe: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``outcome``: ``loaded`` if a line has both versions, else the first reason why it has not."""
     hires = employees.groupBy(*scope, "service_number").agg(F.min("active_from").alias("_hired"))
@@ -80,8 +84,9 @@ def with_outcome(
         .when(F.col("work_date") < F.col("_launched"), "before_standard")
         .otherwise(LOADED)
     )
-    joined = lookup_join(lines, launches, [*scope, "standard_point"], "left")
-    joined = lookup_join(joined, hires, [*scope, "service_number"], "left", probe=lines)
+    probe = lines if probe is None else probe
+    joined = lookup_join(lines, launches, [*scope, "standard_point"], "left", probe=probe)
+    joined = lookup_join(joined, hires, [*scope, "service_number"], "left", probe=probe)
     return joined.select(*lines.columns, outcome.alias("outcome"))
 
 

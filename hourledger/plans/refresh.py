@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from hourledger import __version__
 from hourledger.audit.trail import log_changes
 from hourledger.defaults import RUN_DATE, scheduled_start
-from hourledger.forms import FORMS, TIMESHEET
+from hourledger.forms import FORMS, TIMESHEET, Form
 from hourledger.operators.joins import lookup_join
 from hourledger.operators.keyed import union_all
 from hourledger.operators.scd2 import is_open
@@ -117,9 +117,10 @@ def _load_star(
     warehouse: Warehouse, delivery: Delivery, run_date: date, after_step: Callable[[str], None]
 ) -> tuple[DataFrame, list[DataFrame | None], dict]:
     """Write staging, dimensions and facts. Returns the new facts, the new marks and the changes to the versions."""
+    is_new = F.col("received_on") > delivery.staged_until if delivery.staged_until else None
     staged, staff_mark, rates_mark = run_together(
         warehouse.spark,
-        partial(stage, warehouse, TIMESHEET, delivery.work_log),
+        partial(stage, warehouse, TIMESHEET, delivery.work_log, is_new=is_new),
         partial(merge_list, warehouse, STAFF, delivery.staff, run_date),
         partial(merge_list, warehouse, RATES, delivery.rates, run_date),
     )
@@ -186,13 +187,18 @@ def _load(
     return RunResult(facts, mart_rows)
 
 
+def _input_files(source: Folder, *forms: Form) -> list:
+    """The signatures of the files of some raw tables."""
+    spark = source.spark
+    return [signatures(spark, path) for form in forms for path in list_matches(spark, source.path_of(form.table))]
+
+
 def refresh_from_tables(
     spark: SparkSession, input_dir: str, warehouse_dir: str, run_date: date, options: RunOptions = RunOptions()
 ) -> RunResult:
     """Run the daily job on a folder with the three raw tables."""
     source = Folder(spark, input_dir)
-    inputs = [signatures(spark, path) for form in FORMS for path in list_matches(spark, source.path_of(form.table))]
-    run_key = hashlib.sha256(repr((__version__, run_date, inputs)).encode()).hexdigest()
+    run_key = hashlib.sha256(repr((__version__, run_date, _input_files(source, *FORMS))).encode()).hexdigest()
     delivery = Delivery.from_tables(source, run_date)
     return refresh(Warehouse.existing(spark, warehouse_dir), delivery, run_date, options, run_key)
 
@@ -224,16 +230,22 @@ def catch_up(
 ) -> DataFrame:
     """Make up for missed runs in order, each on what had been received by its date.
 
+    A run sees all those lines, but writes to staging only the ones received since the run before it. If the log's
+    files or the warehouse have changed in between, it writes them all.
+
     Returns, per run, the sizes of the dimensions and the mart afterwards and the facts it added.
     """
     warehouse = Warehouse.existing(source.spark, warehouse_dir)
     if not run_dates:
         return _run_figures(warehouse, warehouse.read(FACTS), RUN_DATE).limit(0)
-    figures = []
+    figures, last_date, as_left = [], None, None
     for run_date in sorted(run_dates):
+        warehouse, log_files = warehouse.reopen(), _input_files(source, TIMESHEET)
+        staged_until = last_date if (warehouse.version, log_files) == as_left else None
         delivery = Delivery.from_tables(source, run_date)
         received = delivery.work_log.filter(F.col("received_on") <= run_date)
-        result = refresh(warehouse.reopen(), replace(delivery, work_log=received), run_date, options)
+        result = refresh(warehouse, replace(delivery, work_log=received, staged_until=staged_until), run_date, options)
+        last_date, as_left = run_date, (warehouse.version, log_files)
         figures.append(_run_figures(warehouse.reopen(), result.facts, run_date))
     return union_all(figures)
 

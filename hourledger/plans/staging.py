@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourledger.forms import FORMS, RATE_CARD, STAFF_LIST, TIMESHEET, Form
@@ -33,15 +33,22 @@ def quarantine_of(staged: Table) -> Table:
     return Table("quarantine", f"invalid_{staged.name}")
 
 
-def stage(store: Store, form: Form, rows: DataFrame, table: Table | None = None) -> DataFrame:
-    """Replace a form's staging table with the valid rows, and its quarantine with the others."""
+def stage(
+    store: Store, form: Form, rows: DataFrame, table: Table | None = None, is_new: Column | None = None
+) -> DataFrame:
+    """Replace a form's staging table with the valid rows, and its quarantine with the others.
+
+    With ``is_new``, the two must hold exactly the rest of ``rows`` already. Those files are then kept, which also
+    spares an incremental backup from copying them again.
+    """
     table = table or form.staged
-    staged, _ = run_together(
+    write, rows = (store.replace, rows) if is_new is None else (store.append, rows.filter(is_new))
+    written, _ = run_together(
         store.spark,
-        partial(store.replace, table, form.valid(rows)),
-        partial(store.replace, quarantine_of(table), form.invalid(rows)),
+        partial(write, table, form.valid(rows)),
+        partial(write, quarantine_of(table), form.invalid(rows)),
     )
-    return staged
+    return written if is_new is None else store.read(table)
 
 
 def require_valid(store: Store, offered: Mapping[Form, DataFrame]) -> None:

@@ -33,12 +33,14 @@ class Delivery:
     """Raw rows of the three forms.
 
     A list that is None was not handed in and changes nothing, whereas an empty list says that nobody is left.
+    ``staged_until`` tells that staging holds exactly those lines of ``work_log`` that were received by that day.
     """
 
     work_log: DataFrame
     staff: DataFrame | None
     rates: DataFrame | None
     unreadable_files: DataFrame | None = None
+    staged_until: date | None = None
 
     def by_form(self) -> dict[Form, DataFrame]:
         offered = {TIMESHEET: self.work_log, STAFF_LIST: self.staff, RATE_CARD: self.rates}

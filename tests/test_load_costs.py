@@ -6,12 +6,14 @@ from pathlib import Path
 
 import pytest
 
-from hourledger.plans.facts import load_facts
+from hourledger.plans.facts import REJECTED_WORK, keep_rejects, load_facts
 from hourledger.plans.refresh import daily_refresh
 from hourledger.reports.work import work_detail
-from hourledger.schemas import FACTS, WORK_LOG, WORKS_INFO
+from hourledger.schemas import EMPLOYEES, FACTS, STANDARD_POINTS, WORK_LOG, WORKS_INFO
 from hourledger.sources.folder import Folder
-from tests.building import altered
+from hourledger.sources.warehouse import Warehouse
+from tests.building import altered, day, write_tables
+from tests.comparing import rows_of
 
 
 @pytest.fixture
@@ -71,3 +73,19 @@ def test_a_load_shuffles_few_rows_for_each_line(spark, samples, events_of, query
     tasks = (event.get("Task Metrics") for event in events_of(query, source.location, "TaskEnd"))
     shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks if task)
     assert shuffled < most_per_line * source.read(WORK_LOG).count()
+
+
+def test_the_lines_to_reject_are_searched_for_once(spark, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    made_up = (1, "a.xlsx", 2, day("2025-02-01"), "001", "Ann", day("2025-01-20"), 0.0, 8.0, "T1", "0", "drafting")
+    source = Folder(spark, write_tables(tmp_path, work_log=[made_up]))
+    warehouse, tried = Warehouse.cloned_from(source, [EMPLOYEES, STANDARD_POINTS]), source.read(WORK_LOG)
+    searched = spark.sparkContext.accumulator(0)
+
+    def search(line: tuple) -> tuple:
+        searched.add(1)
+        return line
+
+    keep_rejects(warehouse, tried.rdd.map(search).toDF(tried.schema), tried)
+    assert rows_of(warehouse.read(REJECTED_WORK).select("log_id", "outcome")) == [(1, "unknown_employee")]
+    assert searched.value == 1

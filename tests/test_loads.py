@@ -13,7 +13,7 @@ from hourledger.forms import RATE_CARD, TIMESHEET
 from hourledger.plans import backup, corrections, mart, publishing, reconciling, setup, staging, state
 from hourledger.plans.dimensions import RATES, STAFF, merge_list
 from hourledger.plans.facts import REJECTED_WORK, advance_work_marks, load_facts, load_work
-from hourledger.plans.refresh import Cancelled, RunOptions, refresh_from_tables
+from hourledger.plans.refresh import Cancelled, RunOptions, catch_up, refresh_from_tables
 from hourledger.quality.gate import ConstraintViolation, require_sound_changes
 from hourledger.quality.stored import check_stored_rows
 from hourledger.schemas import (
@@ -125,6 +125,38 @@ def test_a_retry_takes_up_the_facts_of_a_stopped_run_only_on_the_same_files(spar
     assert len(writes) == (2 if more_lines else 1)
 
 
+def line_of(month: int, log_id: int, number: str | None) -> tuple:
+    """A line that was worked and received on the fifth of a month."""
+    return tuple(MAY.replace(month=month) if cell in (MAY, RUN_DATE) else cell for cell in line(log_id, number))
+
+
+def test_catching_up_writes_and_backs_up_each_staged_line_once(spark, source, warehouse):
+    months = (3, 4, 5)
+    lines = [line_of(month, month + shift, number) for month in months for shift, number in ((0, "001"), (10, None))]
+    pq.write_table(arrow_table(WORK_LOG, lines), source.path_of(WORK_LOG))
+    figures = catch_up(source, warehouse.location, [MAY.replace(month=month) for month in months])
+    assert rows_of(figures.select("new_facts")) == [(1,)] * 3
+    reader, last_backup = warehouse.reopen(), backup.latest_backup(spark, backup.default_backups_dir(warehouse))
+    assert rows_of(reader.read(STAGED_WORK_LOG), "log_id") == [(3,), (4,), (5,)]
+    assert rows_of(reader.read(staging.quarantine_of(STAGED_WORK_LOG)), "log_id") == [(13,), (14,), (15,)]
+    assert rows_of(last_backup.read(STAGED_WORK_LOG), "log_id") == [(3,), (4,)]
+    for store, written in ((warehouse.location, 3), (f"{backup.default_backups_dir(warehouse)}/*", 2)):
+        assert spark.read.parquet(f"{store}/{STAGED_WORK_LOG.path}/*").count() == written
+
+
+def test_catching_up_stages_all_lines_again_if_the_log_has_changed_meanwhile(source, warehouse):
+    lines = [line_of(4, 1, "001")]
+    pq.write_table(arrow_table(WORK_LOG, lines), source.path_of(WORK_LOG))
+
+    def add_an_earlier_line(step: str) -> None:
+        if step == "state" and len(lines) == 1:
+            lines.append(line_of(3, 2, "001"))
+            pq.write_table(arrow_table(WORK_LOG, lines), source.path_of(WORK_LOG))
+
+    catch_up(source, warehouse.location, [MAY.replace(month=4), MAY], RunOptions(after_step=add_an_earlier_line))
+    assert rows_of(warehouse.reopen().read(STAGED_WORK_LOG), "log_id") == [(1,), (2,)]
+
+
 def test_a_run_on_empty_tables_adds_nothing(spark, tmp_path):
     warehouse = setup.create_warehouse(spark, str(tmp_path / "warehouse"))
     refresh_from_tables(spark, write_tables(tmp_path / "tables"), warehouse.location, RUN_DATE)
